@@ -1,0 +1,41 @@
+"""The later layers as views over staging, for checks and reports that need nothing stored."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.cleaning.layer import Clean
+from tallyhouse.reporting.dimensions import customer_members, product_members
+from tallyhouse.reporting.facts import derive_facts
+from tallyhouse.sources.folder import Tables
+from tallyhouse.sources.table import Table
+from tallyhouse.staging.layer import Staged
+from tallyhouse.tables import CLEAN_CUSTOMERS, CLEAN_PRODUCTS, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+
+
+class Preview:
+    """Stands in for a warehouse: derives clean entities, dimensions and facts from staging on demand.
+
+    Clean entities and dimensions come without their own keys; any other table is read from ``staging``.
+    """
+
+    def __init__(self, staging: Tables) -> None:
+        self.staging = staging
+
+    @cached_property
+    def clean(self) -> Clean:
+        """The clean layer of all staged rows."""
+        return Clean.derive(Staged.read(self.staging))
+
+    def read(self, table: Table) -> DataFrame:
+        """What the table would hold after a first load."""
+        views = {
+            CLEAN_CUSTOMERS: lambda: self.clean.customers,
+            CLEAN_PRODUCTS: lambda: self.clean.products,
+            DIM_CUSTOMER: lambda: customer_members(self.clean.customers, self.clean.lines),
+            DIM_PRODUCT: lambda: product_members(self.clean.products),
+            FACT_SALES: lambda: derive_facts(self.clean),
+        }
+        return views[table]() if table in views else self.staging.read(table)
