@@ -37,8 +37,9 @@ def follow_deliveries(warehouse: Warehouse, feeds: Folder, every: str | None = N
     ``dropDuplicates`` would send every copy to the task that holds its state. An aggregation combines copies
     before the shuffle: a delivery is new while the first and the last micro-batch that saw it are the same.
     """
-    headers, seen = feeds.stream(ORDER_HEADERS), F.current_timestamp()
-    sightings = headers.groupBy(*ORDER_DELIVERIES.columns).agg((F.min(seen) == F.max(seen)).alias("is_new"))
+    # In a stream this is the time of the micro-batch, which a replay takes from the checkpoint.
+    headers = feeds.stream(ORDER_HEADERS).withColumn("seen", F.current_timestamp())
+    sightings = headers.groupBy(*ORDER_DELIVERIES.columns).agg((F.min("seen") == F.max("seen")).alias("is_new"))
 
     def pass_on(updated: DataFrame, number: int) -> Load:
         return warehouse.append(ORDER_DELIVERIES, updated.where("is_new").drop("is_new"), mark=number)
