@@ -10,14 +10,14 @@ from tallyhouse.analytics import amendments, customers, sales, sketches
 from tallyhouse.cleaning.orders import sold_lines
 from tallyhouse.control.run import AS_OF
 from tallyhouse.operators.combine import stack
-from tallyhouse.reporting.preview import Preview
+from tallyhouse.reporting.facts import trial_facts
 from tallyhouse.sources.folder import Folder
 from tallyhouse.tables import STG_ORDERS, STG_PRODUCTS
 
 
 def fiscal_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and profit by fiscal quarter, category and customer type, with subtotals and a grand total."""
-    return sales.fiscal_rollup(Preview(Folder(spark, folder)))
+    return sales.fiscal_rollup(trial_facts(Folder(spark, folder)))
 
 
 def top_products_by_category(spark: SparkSession, folder: str, count: int = sales.BEST_SELLERS) -> DataFrame:

@@ -13,27 +13,38 @@ from tallyhouse.functions.money import MONEY_SUM, money_sum, or_zero, profit
 from tallyhouse.operators.joins import lookup, lookup_interval
 from tallyhouse.operators.ranking import latest, top
 from tallyhouse.reporting.calendar import fiscal_quarter
-from tallyhouse.sources.folder import Tables
-from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, LINE_KEY, STG_PRODUCTS
+from tallyhouse.tables import LINE_KEY, STG_PRODUCTS
 
 BEST_SELLERS = 10
 
 
-def fiscal_rollup(star: Tables) -> DataFrame:
-    """Lines, orders, revenue and profit by fiscal quarter, category and customer type; ALL marks a subtotal."""
+def fiscal_rollup(facts: DataFrame) -> DataFrame:
+    """Lines, orders, revenue and profit by fiscal quarter, category and customer type; ALL marks a subtotal.
+
+    A distinct count in a rollup would shuffle every order once per level. Instead an order is reduced to the
+    few cells that it has lines in, and at each level only the first of its cells in a group counts it.
+    """
     levels = ["fiscal_quarter", "category", "customer_type"]
-    sales = lookup(star.read(FACT_SALES), star.read(DIM_PRODUCT).select("product_id", "category"), ["product_id"])
-    sales = lookup(sales, star.read(DIM_CUSTOMER).select("customer_id", "customer_type"), ["customer_id"])
+    cells = facts.groupBy("order_id", fiscal_quarter("load_date").alias(levels[0]), *levels[1:]).agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("revenue"), F.sum("profit_amount").alias("profit")
+    )
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    differences = [F.when(F.lag(name).over(in_order) != F.col(name), depth) for depth, name in enumerate(levels, 1)]
+    totals = (
+        cells.withColumn("first_from_depth", F.coalesce(*differences, F.lit(0)))
+        .groupBy(*levels, "first_from_depth")
+        .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("lines", "revenue", "profit")))
+    )
+    groups = [F.when(F.col("depth") > index, F.col(name)).otherwise("ALL").alias(name) for index, name in enumerate(levels)]
     return (
-        sales.withColumn("fiscal_quarter", fiscal_quarter("load_date"))
-        .rollup(*levels)
+        totals.withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
+        .groupBy(*groups)
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            money_sum("total_amount").alias("revenue"),
-            money_sum("profit_amount").alias("profit"),
+            F.sum("lines").alias("line_count"),
+            F.expr("sum(orders) FILTER (WHERE first_from_depth <= depth)").alias("order_count"),
+            money_sum("revenue").alias("revenue"),
+            money_sum("profit").alias("profit"),
         )
-        .fillna("ALL", levels)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, cents
 from tallyhouse.functions.text import is_filled
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent, in 16 KB at most.
@@ -44,8 +44,8 @@ def monthly_buyers(orders: DataFrame) -> DataFrame:
 def monthly_amount_quantiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of the line totals of each month; each is an amount that occurs in the month."""
     # The summary holds floats, which whole cents pass through unchanged.
-    cents = (F.col("total_amount") * 100).cast("bigint")
-    estimates = F.percentile_approx(cents, [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx(cents("total_amount"), shares, QUANTILE_ACCURACY)
     return (
         orders.where("order_date IS NOT NULL AND total_amount IS NOT NULL")
         .groupBy(month_of("order_date").alias("order_month"))

@@ -38,21 +38,25 @@ def with_quality(customers: DataFrame) -> DataFrame:
     return flagged.withColumn("data_quality_score", score)
 
 
-def clean_customers(staged: DataFrame, jointly_numbered: int | None = None) -> DataFrame:
-    """One row per customer id, from its latest staged row that has a name; without the table's own key.
+def current_customers(staged: DataFrame, ranked_batch: int | None = None) -> DataFrame:
+    """The latest staged row of each customer that has a name.
 
-    Row numbers count within a source system. The batch ``jointly_numbered`` is known to be numbered across
-    systems, so there the row number alone decides between two systems that use the same id.
+    Row numbers count within a source system. The batch ``ranked_batch`` is known to be numbered by content
+    across systems, so there the row number alone decides between two systems that use the same id.
     """
     batch, system, row_number = STG_CUSTOMERS.key
-    if jointly_numbered is not None:
-        system = F.when(F.col(batch) != jointly_numbered, F.col(system))
-    current = latest(identified_customers(staged), ["source_id"], [batch, system, row_number])
+    if ranked_batch is not None:
+        system = F.when(F.col(batch) != ranked_batch, F.col(system))
+    return latest(identified_customers(staged), ["source_id"], [batch, system, row_number])
+
+
+def clean_customers(staged: DataFrame, ranked_batch: int | None = None) -> DataFrame:
+    """One row per customer id, with contact flags, standard type and score; without the table's own key."""
     return (
-        with_quality(normalize_customers(current))
+        with_quality(normalize_customers(current_customers(staged, ranked_batch)))
         .withColumn("customer_type_standardized", CUSTOMER_TYPES.standardize("customer_type"))
         .withColumnRenamed("source_id", "source_customer_id")
-        .select(CLEAN_CUSTOMERS.columns[1:])
+        .selectExpr(*CLEAN_CUSTOMERS.columns[1:])
     )
 
 
@@ -74,5 +78,5 @@ def clean_products(staged: DataFrame) -> DataFrame:
         normalize_products(current_products(staged))
         .withColumns(derived)
         .withColumnRenamed("product_id", "source_product_id")
-        .select(CLEAN_PRODUCTS.columns[1:])
+        .selectExpr(*CLEAN_PRODUCTS.columns[1:])
     )

@@ -65,9 +65,17 @@ def profit(quantity: ColumnOrName, price: ColumnOrName, cost: ColumnOrName) -> C
     return or_zero((as_column(price) - as_column(cost)) * as_column(quantity))
 
 
+def cents(amount: ColumnOrName) -> Column:
+    """An amount of money as a whole number of cents."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
 def markup_percent(cost: ColumnOrName, price: ColumnOrName) -> Column:
     """How far a money price lies above its cost, in percent of the cost to two places; null for no cost."""
-    return F.round(F.try_divide((as_column(price) - as_column(cost)) * 100, cost), 2)
+    # Dividing whole numbers is several times faster than dividing decimals; the third place decides the rounding.
+    cost, price = cents(cost), cents(price)
+    thousandths = F.call_function("div", (price - cost) * 100_000, F.nullifzero(cost))
+    return F.round(thousandths.cast("decimal(18,0)") * Decimal("0.001"), 2)
 
 
 def margin_percent(cost: ColumnOrName, price: ColumnOrName) -> Column:

@@ -18,8 +18,7 @@ from tallyhouse.quality.checks import check_completeness
 from tallyhouse.quality.reconciliation import reconcile_counts, reconcile_revenue
 from tallyhouse.session import in_parallel, materialize
 from tallyhouse.sources.folder import Tables
-from tallyhouse.staging.layer import Staged
-from tallyhouse.tables import ERROR_LOG, FACT_SALES, QUALITY_METRICS, RUN_STATISTICS
+from tallyhouse.tables import ERROR_LOG, QUALITY_METRICS, RUN_STATISTICS
 
 # A nightly run is overdue after this many hours; pending errors count for this long.
 STALE_AFTER_HOURS = 25
@@ -67,16 +66,10 @@ def check_health(run: Run, logs: Tables) -> Findings:
     return Findings(result, alerts)
 
 
-def run_all_checks(run: Run, tables: Tables, lines: DataFrame) -> DataFrame:
+def run_all_checks(run: Run, tables: Tables) -> DataFrame:
     """Run the completeness, reconciliation and health checks side by side; returns the alerts they logged."""
-    findings = in_parallel(
-        run.spark,
-        partial(check_completeness, run, tables),
-        partial(reconcile_counts, run, Staged.read(tables)),
-        partial(reconcile_revenue, run, lines, tables.read(FACT_SALES)),
-        partial(check_health, run, tables),
-    )
-    return stack(found.alerts for found in findings)
+    checks = (check_completeness, reconcile_counts, reconcile_revenue, check_health)
+    return stack(found.alerts for found in in_parallel(run.spark, *(partial(check, run, tables) for check in checks)))
 
 
 def quality_standings(metrics: DataFrame) -> DataFrame:

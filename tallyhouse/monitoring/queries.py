@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.monitoring import arrivals, errors, health, runs
-from tallyhouse.reporting.preview import Preview
+from tallyhouse.quality.preview import Preview
 from tallyhouse.sources.folder import Folder
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import AUDIT_LOG, ERROR_LOG, QUALITY_METRICS, RUN_STATISTICS, STG_CUSTOMERS, STG_ORDERS
@@ -23,8 +23,7 @@ def raise_alerts(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -
     """Run the quality, reconciliation and health checks, and add one alert per finding to the error log."""
     run, tables = Run.scratch(spark, run_time), Folder(spark, folder)
     run.warehouse.adopt(tables, ERROR_LOG)
-    layers = Preview(tables)
-    return health.run_all_checks(run, layers, layers.clean.lines)
+    return health.run_all_checks(run, Preview(tables, one_pass=True))
 
 
 def latest_quality_status(spark: SparkSession, folder: str) -> DataFrame:

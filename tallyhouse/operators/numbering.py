@@ -20,18 +20,15 @@ def greatest_key(rows: DataFrame, key: str) -> Column:
     return rows.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
-def _sorted_positions(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
-    # The last sort key lets the range partitioner divide a large group of equal rows.
-    origin = rows.withColumn("_origin", F.spark_partition_id())
-    return origin.orderBy(*order, "_origin").withColumn(position, F.monotonically_increasing_id()).drop("_origin")
-
-
 def number_ascending(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Give the rows distinct positive numbers that grow with ``order``, with gaps.
+    """Give the rows distinct positive numbers, with gaps, that grow with ``order``; no order takes no shuffle.
 
-    The numbers depend on where the sort cuts its ranges, so write the result before using it twice.
+    The numbers depend on how the rows are partitioned, so write the result before using it twice.
     """
-    return _sorted_positions(rows, order, name).withColumn(name, F.col(name) + 1)
+    if order:
+        # The last sort key lets the range partitioner divide a large group of equal rows.
+        rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    return rows.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def number_consecutively(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
@@ -40,7 +37,7 @@ def number_consecutively(rows: DataFrame, order: Sequence[str], name: str, after
     The sorted rows are stored first, which pins each to a range and a place in it. Only the sizes of the
     ranges, one number per shuffle partition, are collected and broadcast.
     """
-    placed = _sorted_positions(rows, order, "_place").withColumn("_range", F.spark_partition_id())
+    placed = number_ascending(rows, order, "_place").withColumn("_range", F.spark_partition_id())
     placed = materialize(placed, "numbering")
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=1)

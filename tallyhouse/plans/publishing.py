@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -14,11 +15,14 @@ from tallyhouse.control.run import PARTIAL, Run, Step, now
 from tallyhouse.functions.dates import date_key, month_of
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.ranking import latest
+from tallyhouse.session import in_turn
 from tallyhouse.sources.warehouse import Load, Split, Warehouse
 from tallyhouse.tables import PUBLISH_ATTEMPTS, PUBLISHED_LINES
 
 # How many months one pass over staging writes. More mean fewer scans, and more work to redo after a stop.
 MONTHS_PER_PASS = 3
+# Passes overlap, so that the cluster does not idle while the last tasks of one are finishing.
+PASSES_AT_ONCE = 3
 
 
 def publish_lines(
@@ -41,8 +45,9 @@ def publish_lines(
 
     with run.step("publish_order_lines", PUBLISHED_LINES) as step:
         attempt = add_record(warehouse, PUBLISH_ATTEMPTS, {"started": now()})
-        for months in batched(pending, months_per_pass):
-            load = _write_months(warehouse, lines.withColumn("attempt", F.lit(attempt)), months)
+        lines, passes = lines.withColumn("attempt", F.lit(attempt)), list(batched(pending, months_per_pass))
+        writes = [partial(_write_months, warehouse, lines, months) for months in passes]
+        for months, load in zip(passes, in_turn(run.spark, writes, PASSES_AT_ONCE), strict=True):
             for row in months:
                 if row is held:
                     step.status = PARTIAL

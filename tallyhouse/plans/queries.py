@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.control.run import AS_OF, BACKFILL, FULL, INCREMENTAL, Run, batch_id_of
 from tallyhouse.functions.money import money_sum, zeroed
 from tallyhouse.operators.combine import stack
-from tallyhouse.plans.loads import catch_up, run_load
+from tallyhouse.plans.loads import follow_up, run_load, unapplied
 from tallyhouse.plans.publishing import publish_lines, published_months
 from tallyhouse.reporting.calendar import days_between
+from tallyhouse.reporting.star import update_star
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged
@@ -66,9 +67,10 @@ def hourly_incremental_load(spark: SparkSession, folder: str, run_time: datetime
     """Build a warehouse from staging, apply a fresh batch from the extracts, and show each day before and after."""
     warehouse, tables = Warehouse.scratch(spark), Folder(spark, folder)
     warehouse.adopt(tables, *STAGING)
-    last_batch = catch_up(warehouse, run_time).batch_id
+    first_run = follow_up(warehouse, run_time)
+    update_star(first_run, unapplied(warehouse))
     before = warehouse.read(AGG_DAILY_SALES).selectExpr("agg_date", "total_revenue AS previous_revenue")
-    _load_after(last_batch, warehouse, tables, run_time, INCREMENTAL)
+    _load_after(first_run.batch_id, warehouse, tables, run_time, INCREMENTAL)
     figures = zeroed("total_quantity", "total_revenue", "previous_revenue")
     days = warehouse.read(AGG_DAILY_SALES).join(before, "agg_date", "full")
     return days.fillna({"total_orders": 0}).withColumns(figures).select("agg_date", "total_orders", *figures)

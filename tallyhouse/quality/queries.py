@@ -15,10 +15,10 @@ from tallyhouse.functions.text import is_filled
 from tallyhouse.functions.validators import MINIMUM_MARKUP
 from tallyhouse.operators.combine import stack
 from tallyhouse.quality import checks, constraints, profiling, reconciliation, validation
-from tallyhouse.reporting.preview import Preview
+from tallyhouse.quality.preview import Preview
 from tallyhouse.sources.folder import Folder
 from tallyhouse.staging.layer import Staged
-from tallyhouse.tables import EXTRACTS, FACT_SALES, PRODUCT_MASTER, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
+from tallyhouse.tables import EXTRACTS, PRODUCT_MASTER, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 
 
 def validate_customer_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,10 +134,9 @@ def check_data_quality(
 
 def reconcile_staging_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the staged and the clean rows of each batch; alert if over 5 percent of its customers are lost."""
-    return reconciliation.reconcile_counts(Run.scratch(spark), Staged.read(Folder(spark, folder))).result
+    return reconciliation.reconcile_counts(Run.scratch(spark), Folder(spark, folder)).result
 
 
 def reconcile_clean_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the lines and the revenue of clean orders and facts; alert above 1 percent of the revenue."""
-    layers = Preview(Folder(spark, folder))
-    return reconciliation.reconcile_revenue(Run.scratch(spark), layers.clean.lines, layers.read(FACT_SALES)).result
+    return reconciliation.reconcile_revenue(Run.scratch(spark), Preview(Folder(spark, folder), one_pass=True)).result

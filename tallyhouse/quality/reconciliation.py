@@ -13,8 +13,9 @@ from tallyhouse.functions.money import PERCENT, money_sum, percentage
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.combine import side_by_side, stack
 from tallyhouse.session import materialize
+from tallyhouse.sources.folder import Tables
 from tallyhouse.staging.layer import Staged
-from tallyhouse.tables import LINE_KEY
+from tallyhouse.tables import CLEAN_ORDERS, FACT_SALES, LINE_KEY
 
 # The shares of staged customers and of clean revenue that may go missing without an alert.
 CUSTOMER_TOLERANCE = Decimal("0.05")
@@ -48,9 +49,9 @@ def count_variances(staged: Staged, tolerance: Decimal = CUSTOMER_TOLERANCE) ->
     )
 
 
-def revenue_variance(lines: DataFrame, facts: DataFrame, tolerance: Decimal = REVENUE_TOLERANCE) -> DataFrame:
+def revenue_variance(clean_orders: DataFrame, facts: DataFrame, tolerance: Decimal = REVENUE_TOLERANCE) -> DataFrame:
     """One row that sets the current clean lines, of any status, against the facts."""
-    clean = lines.where(F.isnotnull("final_amount"))
+    clean = clean_orders.where("is_duplicate = 'N'")
     totals = side_by_side(
         clean.agg(F.count("*").alias("clean_orders"), money_sum("final_amount").alias("clean_revenue")),
         facts.agg(F.count("*").alias("fact_orders"), money_sum("total_amount").alias("fact_revenue")),
@@ -67,10 +68,10 @@ def revenue_variance(lines: DataFrame, facts: DataFrame, tolerance: Decimal = RE
     )
 
 
-def reconcile_counts(run: Run, staged: Staged, tolerance: Decimal = CUSTOMER_TOLERANCE) -> Findings:
+def reconcile_counts(run: Run, tables: Tables, tolerance: Decimal = CUSTOMER_TOLERANCE) -> Findings:
     """Compare staged with clean counts, and log a MEDIUM alert for each batch that loses too many customers."""
     with run.logging_errors("reconcile_staging_clean"):
-        result = materialize(count_variances(staged, tolerance), "count-variances")
+        result = materialize(count_variances(Staged.read(tables), tolerance), "count-variances")
         alerts = log_alerts(
             run,
             result.where("alert"),
@@ -83,10 +84,11 @@ def reconcile_counts(run: Run, staged: Staged, tolerance: Decimal = CUSTOMER_TOL
     return Findings(result, alerts)
 
 
-def reconcile_revenue(run: Run, lines: DataFrame, facts: DataFrame, tolerance: Decimal = REVENUE_TOLERANCE) -> Findings:
+def reconcile_revenue(run: Run, tables: Tables, tolerance: Decimal = REVENUE_TOLERANCE) -> Findings:
     """Compare clean with reported revenue, and log a CRITICAL alert if they are too far apart."""
     with run.logging_errors("reconcile_clean_reporting"):
-        result = materialize(revenue_variance(lines, facts, tolerance), "revenue-variance")
+        variance = revenue_variance(tables.read(CLEAN_ORDERS), tables.read(FACT_SALES), tolerance)
+        result = materialize(variance, "revenue-variance")
         alerts = log_alerts(
             run,
             result.where("alert"),

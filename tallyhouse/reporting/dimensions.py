@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.control.run import Run
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.merge import KEPT, UNCHANGED, is_written, merge
+from tallyhouse.sources.records import from_records
 from tallyhouse.sources.table import Table
-from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT
+from tallyhouse.tables import CLEAN_ORDERS, DIM_CUSTOMER, DIM_PRODUCT
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,8 @@ def with_order_profile(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return customers.join(profiles, "customer_id", "left").fillna({"order_count": 0})
 
 
-def customer_members(clean_customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Clean customers with their order figures, as the customer dimension names them."""
+def customer_members(clean_customers: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Clean customers with the figures of their lines, if there are any yet, as the dimension names them."""
     customers = clean_customers.selectExpr(
         "source_customer_id AS customer_id",
         "customer_name",
@@ -90,6 +91,8 @@ def customer_members(clean_customers: DataFrame, lines: DataFrame) -> DataFrame:
         "customer_type_standardized AS customer_type",
         "source_system",
     )
+    if lines is None:
+        lines = from_records(customers.sparkSession, CLEAN_ORDERS.ddl, [])
     return with_order_profile(customers, lines)
 
 

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.layer import Clean
-from tallyhouse.functions.codes import VOID_STATUSES
-from tallyhouse.functions.money import profit_percent, to_money
+from tallyhouse.cleaning.entities import current_customers, current_products
+from tallyhouse.cleaning.orders import current_lines, priced
+from tallyhouse.functions.codes import CATEGORIES, CUSTOMER_TYPES, VOID_STATUSES
+from tallyhouse.functions.money import or_zero, profit_percent, to_money
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import fill_keys
 from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallyhouse.sources.folder import Tables
-from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, LINE_KEY
+from tallyhouse.staging.layer import Staged
+from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+
+# Stands for a surrogate key where no dimension is stored that could hand one out.
+TRIAL_KEY = 0
 
 
 def assess_lines(
@@ -20,13 +24,17 @@ def assess_lines(
 ) -> DataFrame:
     """Turn each priced line into a fact, or give the first ``reason`` why it cannot be one.
 
-    ``customers`` and ``products`` hold one row per id with its surrogate key, products also their cost.
+    ``customers`` and ``products`` hold one row per id with its surrogate key, products also their ``unit_cost``.
+    Any further columns of theirs are passed on.
     """
-    keyed = lookup(lines, customers.select("customer_id", "customer_sk"), ["customer_id"])
-    keyed = lookup(keyed, products.select("product_id", "product_sk", "unit_cost"), ["product_id"])
+    keyed = lookup(lookup(lines, customers, ["customer_id"]), products, ["product_id"])
     cost = to_money(F.col("unit_cost") * F.col("order_quantity"))
-    costed = keyed.withColumns({"date_sk": calendar.key("order_date"), "cost_amount": cost})
-    costed = costed.withColumn("profit_amount", to_money(F.col("total_amount") - F.col("cost_amount")))
+    figures = {
+        "date_sk": calendar.key("order_date"),
+        "cost_amount": cost,
+        "profit_amount": to_money(F.col("total_amount") - cost),
+        "profit_percent": profit_percent("unit_cost", "unit_price"),
+    }
     reason = (
         F.when(F.col("status_code").isin(*VOID_STATUSES), "EXCLUDED_STATUS")
         .when(F.col("date_sk") == UNKNOWN_DATE_KEY, "BAD_DATE")
@@ -34,54 +42,63 @@ def assess_lines(
         .when(F.isnull("product_sk"), "UNKNOWN_PRODUCT")
         .when(F.isnull("final_amount") | F.isnull("profit_amount"), "OVERFLOW")
     )
-    return costed.select(
-        *LINE_KEY,
-        "customer_id",
-        "customer_sk",
-        "product_sk",
-        "date_sk",
+    assessed = keyed.withColumns(figures).withColumn("reason", reason)
+    return assessed.selectExpr(
+        "order_id",
+        *products.columns,
+        *customers.columns,
+        *figures,
         "order_quantity",
         "unit_price",
         "discount_percent",
         "discount_amount",
-        F.col("net_amount").alias("subtotal_amount"),
+        "net_amount AS subtotal_amount",
         "tax_amount",
-        F.col("final_amount").alias("total_amount"),
-        "cost_amount",
-        "profit_amount",
-        profit_percent("unit_cost", "unit_price").alias("profit_percent"),
-        F.col("status_code").alias("order_status"),
+        "final_amount AS total_amount",
+        "status_code AS order_status",
         "payment_method",
-        F.col("order_date").alias("load_date"),
-        "order_date",
+        "order_date AS load_date",
         "batch_id",
         "stg_order_id",
-        reason.alias("reason"),
-    )
+        "reason",
+    ).drop("unit_cost")
 
 
 def assess_against_star(lines: DataFrame, star: Tables) -> DataFrame:
     """``assess_lines`` with the current rows of the stored dimensions."""
     customers, products = (star.read(table).where("is_current = 'Y'") for table in (DIM_CUSTOMER, DIM_PRODUCT))
-    return assess_lines(lines, customers, products)
+    return assess_lines(
+        lines, customers.select("customer_id", "customer_sk"), products.select("product_id", "product_sk", "unit_cost")
+    )
 
 
-def assess_for_first_load(clean: Clean) -> DataFrame:
-    """``assess_lines`` with the keys that a first load of the dimensions would hand out; stores nothing."""
-    customers = clean.customers.withColumnRenamed("source_customer_id", "customer_id")
-    products = clean.products.withColumnRenamed("source_product_id", "product_id")
-    return assess_lines(
-        clean.lines,
-        fill_keys(customers, DIM_CUSTOMER.key, "customer_sk"),
-        fill_keys(products, DIM_PRODUCT.key, "product_sk"),
+def assess_staged(staged: Staged) -> DataFrame:
+    """``assess_lines`` as a trial, straight from staging: with category and customer type, but no real keys."""
+    customers = current_customers(staged.customers).select(
+        F.col("source_id").alias("customer_id"),
+        F.lit(TRIAL_KEY).alias("customer_sk"),
+        CUSTOMER_TYPES.standardize("customer_type").alias("customer_type"),
+    )
+    products = current_products(staged.products).select(
+        "product_id",
+        F.lit(TRIAL_KEY).alias("product_sk"),
+        or_zero("unit_cost").alias("unit_cost"),
+        CATEGORIES.standardize("category").alias("category"),
     )
+    return assess_lines(priced(current_lines(staged.orders)), customers, products)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
     """The assessed lines that are facts."""
-    return assessed.where(F.isnull("reason")).drop("reason", "order_date")
+    return assessed.where("reason IS NULL").drop("reason")
+
+
+def trial_facts(staging: Tables) -> DataFrame:
+    """The facts that a first load from these staging tables would store, with category and customer type."""
+    return accepted(assess_staged(Staged.read(staging)))
 
 
-def derive_facts(clean: Clean) -> DataFrame:
-    """The facts that a first load of the star schema would store."""
-    return accepted(assess_for_first_load(clean))
+def described_facts(star: Tables) -> DataFrame:
+    """The stored facts, with category and customer type from their dimensions."""
+    facts = lookup(star.read(FACT_SALES), star.read(DIM_PRODUCT).select("product_sk", "category"), ["product_sk"])
+    return lookup(facts, star.read(DIM_CUSTOMER).select("customer_sk", "customer_type"), ["customer_sk"])

@@ -21,7 +21,7 @@ from tallyhouse.control.run import AS_OF, FIRST_LOAD, Run, batch_id_of
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.reporting import dimensions, fact_loads, histories, star, summaries
 from tallyhouse.reporting.calendar import CALENDAR
-from tallyhouse.reporting.facts import derive_facts
+from tallyhouse.reporting.facts import trial_facts
 from tallyhouse.sources.folder import Folder, Tables
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -111,7 +111,7 @@ def lookup_date_keys(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The current, uncancelled order lines of known customers and products, with keys, cost and profit."""
     run, clean = Run.scratch(spark), _clean(Folder(spark, folder))
-    star.merge_dimensions(run, clean)
+    star.merge_dimensions(run, clean.customers, clean.products)
     fact_loads.load_facts(run, clean.lines)
     return run.warehouse.read(FACT_SALES).drop("batch_id", "stg_order_id", "posted_batch_id")
 
@@ -123,7 +123,7 @@ def append_new_facts(
 
     def load(run: Run, staging: Tables) -> DataFrame:
         clean = _clean(staging)
-        star.merge_dimensions(run, clean)
+        star.merge_dimensions(run, clean.customers, clean.products)
         fact_loads.append_unseen_facts(run, clean.lines)
         return run.warehouse.read(FACT_SALES)
 
@@ -136,8 +136,9 @@ def append_new_facts(
 def quarantine_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every current order line that does not become a fact, with the first reason that applies."""
     run = Run.scratch(spark)
-    step = fact_loads.quarantine_trial(run, _clean(Folder(spark, folder)))
-    return run.warehouse.read(step.table).select(*LINE_KEY, *STG_ORDERS.key, "customer_id", "order_date", "reason")
+    step = fact_loads.quarantine_trial(run, Staged.read(Folder(spark, folder)))
+    rejects = run.warehouse.read(step.table)
+    return rejects.selectExpr(*LINE_KEY, *STG_ORDERS.key, "customer_id", "load_date AS order_date", "reason")
 
 
 def assign_surrogate_keys(
@@ -158,7 +159,7 @@ def merge_agg_daily_sales(
     """The daily sales summary after two loads, and what the second did to each day."""
 
     def load(run: Run, staging: Tables) -> DataFrame:
-        return summaries.merge_daily_sales(run, derive_facts(_clean(staging)))
+        return summaries.merge_daily_sales(run, trial_facts(staging))
 
     return _load_twice(spark, folder, first_load, run_time, load)
 
@@ -166,14 +167,14 @@ def merge_agg_daily_sales(
 def agg_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and month-to-date revenue and order counts of each customer."""
     run = Run.scratch(spark)
-    step = summaries.load_customer_metrics(run, derive_facts(_clean(Folder(spark, folder))))
+    step = summaries.load_customer_metrics(run, trial_facts(Folder(spark, folder)))
     return run.warehouse.read(step.table)
 
 
 def agg_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units, revenue, profit and margin of each product."""
     run = Run.scratch(spark)
-    step = summaries.load_product_performance(run, derive_facts(_clean(Folder(spark, folder))))
+    step = summaries.load_product_performance(run, trial_facts(Folder(spark, folder)))
     return run.warehouse.read(step.table)
 
 

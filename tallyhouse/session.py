@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -23,6 +22,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide hot keys from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The streams keep state for every key they have seen, which belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,12 +41,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may do without that setting; it gets a temporary folder.
+    Only a session on a single machine may do without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         root = context.getCheckpointDir()
@@ -56,8 +60,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Run independent jobs at the same time, wait for all of them and raise the first failure."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+def in_parallel(spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Run independent jobs side by side, by default all at once; wait for all and raise the first failure."""
+    with ThreadPoolExecutor(at_once or len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def in_turn(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int) -> Iterator[T]:
+    """Yield the jobs' results in order while the next jobs already run; a failure cancels those still waiting."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield from pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs])

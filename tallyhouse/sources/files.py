@@ -18,10 +18,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def children(self, folder: str) -> list[str]:
+        """The paths of what lies directly in a folder, if there is one."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
 
     def read(self, path: str) -> bytes:
         """The content of a file."""

@@ -33,7 +33,8 @@ class Table:
     """A table with a declared schema; nothing is ever inferred from files.
 
     ``key`` identifies a row. ``defaults`` holds SQL for the columns that a load may leave out. A table with
-    ``ranged_by`` is stored in date ranges of that column. Rows offered with a ``reason`` go to ``quarantine``.
+    ``ranged_by`` is stored in date ranges of that column. A table with a ``quarantine`` sets the rows that are
+    offered with a ``reason`` aside, in that layout.
     """
 
     name: str

@@ -6,7 +6,8 @@ load that fails or is stopped leaves the table as it was, and a job may read the
     <root>/<table>/data/<load>/...
     <root>/<table>/versions/0000000007.json
 
-Nothing is overwritten or removed. Each table expects one writing application at a time.
+The rows that a load rejects are published in the same file, so a table and its quarantine always agree.
+Nothing is overwritten or removed. A warehouse expects one writing application at a time.
 """
 
 from __future__ import annotations
@@ -109,11 +110,16 @@ class Warehouse:
 
     def version(self, table: Table) -> Version:
         """The latest published state of the table."""
-        folder = f"{self.root}/{table.name}/versions"
-        name = self._files.last_name(f"{folder}/*.json")
-        if name is None:
+        # Versions are numbered without gaps, so the last is found by bisection, without listing them all.
+        number, stride = 0, 1
+        while stride:
+            if self._files.exists(self._version_path(table, number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number == 0:
             return Version()
-        entry = json.loads(self._files.read(f"{folder}/{name}"))
+        entry = json.loads(self._files.read(self._version_path(table, number)))
         return Version(entry["number"], entry["mark"], tuple(Part(*part) for part in entry["parts"]))
 
     def exists(self, table: Table) -> bool:
@@ -131,16 +137,21 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only some of its partitions, as it stands now; later loads don't reach the result."""
-        parts = [part for part in self.version(table).parts if partitions is None or part.partition in partitions]
+        parts = [part for part in self._accepted_parts(table) if partitions is None or part.partition in partitions]
         return _read(self.spark, table.ddl, parts)
 
+    def rejects(self, table: Table) -> DataFrame:
+        """The rows that the table's loads have set aside, each with its reason."""
+        parts = [part for part in self.version(table).parts if part.partition == REJECTED]
+        return _read(self.spark, table.quarantine.ddl, parts)
+
     def read_if_exists(self, table: Table) -> DataFrame | None:
         """The table, or None if it was never published."""
         return self.read(table) if self.exists(table) else None
 
     def count(self, table: Table) -> int:
         """The number of rows, without a scan where the loads have counted them."""
-        counts = [part.rows for part in self.version(table).parts]
+        counts = [part.rows for part in self._accepted_parts(table)]
         return self.read(table).count() if None in counts else sum(counts)
 
     def replace(
@@ -157,17 +168,11 @@ class Warehouse:
         Rows that belong to other partitions are added to those. ``REJECTED`` names the quarantine.
         """
         load = self.write(table, rows, measures=measures)
-        rejects = [part for part in load.parts if part.partition == REJECTED]
-        # The quarantine goes first: once the table itself shows the mark, the load is complete.
-        if table.quarantine is not None and (partitions is None or REJECTED in partitions):
-            self.publish(table.quarantine, rejects, replacing=None, mark=mark)
-        elif rejects and (mark is None or mark != self.mark(table.quarantine)):
-            self.publish(table.quarantine, rejects, replacing=(), mark=mark)
-        self.publish(table, [part for part in load.parts if part not in rejects], replacing=partitions, mark=mark)
+        self.publish(table, load.parts, replacing=partitions, mark=mark)
         return load
 
     def append(self, table: Table, rows: DataFrame, *, mark: int | None = None) -> Load:
-        """Add ``rows`` to the table. If a stopped append under ``mark`` left its rejects, they are not doubled."""
+        """Add ``rows`` to the table."""
         return self.replace(table, rows, partitions=(), mark=mark)
 
     def adopt(self, folder: Folder, *tables: Table) -> None:
@@ -218,8 +223,24 @@ class Warehouse:
             current = self.version(table)
             kept = [] if replacing is None else [part for part in current.parts if part.partition not in replacing]
             version = Version(current.number + 1, current.mark if mark is None else mark, (*kept, *parts))
-            path = f"{self.root}/{table.name}/versions/{version.number:010d}.json"
-            self._files.publish(path, json.dumps(version._asdict()).encode())
+            self._files.publish(self._version_path(table, version.number), json.dumps(version._asdict()).encode())
+
+    def unused_paths(self, table: Table) -> list[str]:
+        """The folders of replaced and of unfinished loads, which an operator may remove while no job runs."""
+        used = {part.path for part in self.version(table).parts}
+        unused = []
+        for load in self._files.children(f"{self.root}/{table.name}/data"):
+            if any(path.startswith(f"{load}/") for path in used):
+                unused += [path for path in self._files.children(load) if path.startswith(f"{load}/part=")]
+            else:
+                unused.append(load)
+        return [path for path in unused if path not in used]
+
+    def _accepted_parts(self, table: Table) -> list[Part]:
+        return [part for part in self.version(table).parts if part.partition != REJECTED]
+
+    def _version_path(self, table: Table, number: int) -> str:
+        return f"{self.root}/{table.name}/versions/{number:010d}.json"
 
     def _new_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}/data/{uuid.uuid4().hex}"

@@ -32,6 +32,10 @@ class Staged(NamedTuple):
         """The staging tables of a folder or a warehouse."""
         return cls(*map(tables.read, STAGING))
 
+    def after(self, batch_id: int | None) -> Staged:
+        """The rows of the batches later than ``batch_id``; all rows if that is None."""
+        return Staged(*(after_batch(rows, batch_id) for rows in self))
+
     def deliveries(self) -> DataFrame:
         """Where and when each row of the three tables arrived, and its number within the batch."""
         return stack(

@@ -152,18 +152,23 @@ DIM_PRODUCT = Table(
 FACT_REJECTS = Table(
     "fact_rejects",
     """order_id string, product_id string, batch_id bigint, stg_order_id bigint, customer_id string,
-    order_date date, order_quantity decimal(10,0), unit_price decimal(12,2), discount_percent decimal(5,2),
+    load_date date, order_quantity decimal(10,0), unit_price decimal(12,2), discount_percent decimal(5,2),
     tax_amount decimal(12,2), order_status string, payment_method string, reason string""",
     key=LINE_KEY,
 )
-_FACT = """order_id string, product_id string, customer_id string, customer_sk bigint, product_sk bigint,
+TRIAL_REJECTS = FACT_REJECTS.variant("fact_trial_rejects")
+FACT_SALES = Table(
+    "fact_sales",
+    """order_id string, product_id string, customer_id string, customer_sk bigint, product_sk bigint,
     date_sk bigint, order_quantity decimal(10,0), unit_price decimal(12,2), discount_percent decimal(5,2),
     discount_amount decimal(12,2), subtotal_amount decimal(12,2), tax_amount decimal(12,2),
     total_amount decimal(12,2), cost_amount decimal(12,2), profit_amount decimal(12,2),
     profit_percent decimal(5,2), order_status string, payment_method string, load_date date,
-    batch_id bigint, stg_order_id bigint, posted_batch_id bigint"""
-FACT_SALES = Table("fact_sales", _FACT, key=LINE_KEY, ranged_by="load_date", quarantine=FACT_REJECTS)
-FACT_CHANGES = Table("fact_changes", f"{_FACT}, order_date date, reason string, previous_date date", key=LINE_KEY)
+    batch_id bigint, stg_order_id bigint, posted_batch_id bigint""",
+    key=LINE_KEY,
+    ranged_by="load_date",
+    quarantine=FACT_REJECTS,
+)
 SALES_KEYS = Table(
     "sales_keys", "order_id string, product_id string, sales_id bigint, load_number int", key=LINE_KEY
 )
