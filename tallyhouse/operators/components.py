@@ -1,8 +1,8 @@
 """Connected components of a large graph.
 
 Follows the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(SoCC 2014), which needs few passes even for long chains. Its small-star step is widened from one node to
-one partition: whatever is connected within a partition is contracted at once.
+(SoCC 2014), which needs few passes even for long chains. Before each pass, whatever is connected within a
+partition is contracted at once; that saves passes, but only the two star steps guarantee an end.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -30,7 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(_contract_partitions(links), "components")
         if _is_settled(links):
             return links
-        links = _skip_to_grandparents(links)
+        links = _skip_to_grandparents(_keep_least_parent(links))
+
+
+def _keep_least_parent(links: DataFrame) -> DataFrame:
+    """The small-star step: a node keeps its least parent and points its other parents there.
+
+    After a contraction a node has one parent per partition at most, which bounds the window.
+    """
+    parents = Window.partitionBy("node").orderBy("root")
+    child = F.when(F.row_number().over(parents) == 1, F.col("node")).otherwise(F.col("root"))
+    return links.select(child.alias("node"), F.first("root").over(parents).alias("root")).where("node <> root")
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,10 +19,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.sources.records import from_records, to_arrow
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import EXTRACTS, LOGS, STAGING
 
 INPUT_TABLES = (*EXTRACTS, *STAGING, *LOGS)
 
+# Thresholds under which a few thousand rows are planned as terabytes would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 24,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
+
+class Frames:
+    """Input tables held in memory; those that ``contents`` leaves out are empty."""
+
+    def __init__(self, spark: SparkSession, contents: Mapping[Table, Iterable[Mapping]]) -> None:
+        self.spark, self.contents = spark, contents
+
+    def read(self, table: Table) -> DataFrame:
+        return frame(self.spark, table, self.contents.get(table, []))
+
 
 def typed(table: Table, records: Iterable[Mapping]) -> list[dict]:
     """Records whose decimals, dates and times may be written as plain numbers and text."""
@@ -86,6 +109,32 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert not unexpected and not missing, f"{names}\nunexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the rows and describe the plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stop(BaseException):
+    """Stands for the death of the application: no job catches it."""
+
+
+@contextmanager
+def failing(table: Table, error: BaseException, after: int = 0) -> Iterator[None]:
+    """Let ``after`` loads of a table through, and raise when the next ones are written but not yet published."""
+    publish, loads = Warehouse.publish, count()
+
+    def guarded(warehouse: Warehouse, target: Table, *args: object, **options: object) -> None:
+        if target.name == table.name and next(loads) >= after:
+            raise error
+        publish(warehouse, target, *args, **options)
+
+    with patch.object(Warehouse, "publish", guarded):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the enclosed code."""
