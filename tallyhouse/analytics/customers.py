@@ -11,6 +11,7 @@ from tallyhouse.cleaning.orders import sold_lines
 from tallyhouse.functions.dates import month_number, month_of
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import is_filled
+from tallyhouse.operators.joins import lookup_as_of
 from tallyhouse.reporting.calendar import CALENDAR
 
 
@@ -44,6 +45,20 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
+def type_migration(facts: DataFrame, customer_states: DataFrame) -> DataFrame:
+    """Customers, lines and revenue by the customer's type on the order date and its type now.
+
+    The dimension overwrites a type, and with it moves past revenue; this shows how much. The type on the order
+    date is null for sales from before the customer's first record.
+    """
+    typed = lookup_as_of(facts, customer_states, "customer_id", at="load_date", since="load_day", value="customer_type")
+    return typed.groupBy("customer_type_then", "customer_type_now").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count("*").alias("line_count"),
+        money_sum("total_amount").alias("revenue"),
+    )
+
+
 def buying_habits(lines: DataFrame, today: date) -> DataFrame:
     """How recently, how often and for how much each customer has bought."""
     return lines.groupBy("customer_id").agg(

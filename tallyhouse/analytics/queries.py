@@ -10,9 +10,10 @@ from tallyhouse.analytics import amendments, customers, sales, sketches
 from tallyhouse.cleaning.orders import sold_lines
 from tallyhouse.control.run import AS_OF
 from tallyhouse.operators.combine import stack
+from tallyhouse.reporting import histories
 from tallyhouse.reporting.facts import trial_facts
 from tallyhouse.sources.folder import Folder
-from tallyhouse.tables import STG_ORDERS, STG_PRODUCTS
+from tallyhouse.tables import STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 
 
 def fiscal_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +38,12 @@ def customer_cohort_retention(spark: SparkSession, folder: str, run_time: dateti
     return customers.cohort_retention(customers.purchases(Folder(spark, folder).read(STG_ORDERS), run_time.date()))
 
 
+def customer_type_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much revenue was earned while a customer had another type than it has now."""
+    staging = Folder(spark, folder)
+    return customers.type_migration(trial_facts(staging), histories.CUSTOMERS.daily_states(staging.read(STG_CUSTOMERS)))
+
+
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How much each day's revenue changed through amendments, cancellations and redating."""
     return amendments.restatements(Folder(spark, folder).read(STG_ORDERS))

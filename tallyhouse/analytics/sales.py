@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.entities import current_products
 from tallyhouse.cleaning.normalize import identified_products
 from tallyhouse.functions.codes import CATEGORIES
-from tallyhouse.functions.dates import day_of, month_number, month_of
+from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.functions.money import MONEY_SUM, money_sum, or_zero, profit
-from tallyhouse.operators.joins import lookup, lookup_interval
+from tallyhouse.operators.joins import lookup, lookup_as_of
 from tallyhouse.operators.ranking import latest, top
 from tallyhouse.reporting.calendar import fiscal_quarter
 from tallyhouse.tables import LINE_KEY, STG_PRODUCTS
@@ -66,25 +66,14 @@ def best_sellers(lines: DataFrame, staged_products: DataFrame, count: int = BEST
 
 def margins_then_and_now(lines: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Each dated line's cost and profit at the cost known on its order date, and at the latest cost."""
-    key = ["product_id"]
-    seen = identified_products(staged_products).withColumn("since", day_of("load_timestamp"))
-    costs = latest(seen, [*key, "since"], STG_PRODUCTS.key).select(
-        *key,
-        or_zero("unit_cost").alias("cost"),
-        "since",
-        F.lead("since").over(Window.partitionBy(*key).orderBy("since")).alias("until"),
-    )
-    present = costs.where(F.isnull("until")).selectExpr(*key, "cost AS cost_now", "since AS now_since")
-    past = costs.where(F.isnotnull("until"))
-
-    dated = lookup(lines.where(F.isnotnull("order_date")), present, key)
-    dated = lookup_interval(dated, past, key, at="order_date", start="since", end="until", period=month_number)
-    cost_then = F.when(F.col("order_date") >= F.col("now_since"), F.col("cost_now")).otherwise(F.col("cost"))
-    return dated.select(
+    seen = identified_products(staged_products).withColumn("load_day", day_of("load_timestamp"))
+    costs = latest(seen, ["product_id", "load_day"], STG_PRODUCTS.key).withColumn("cost", or_zero("unit_cost"))
+    dated = lines.where(F.isnotnull("order_date"))
+    return lookup_as_of(dated, costs, "product_id", at="order_date", since="load_day", value="cost").select(
         *LINE_KEY,
         "order_date",
-        cost_then.alias("cost_then"),
+        "cost_then",
         "cost_now",
-        profit("order_quantity", "unit_price", cost_then).cast(MONEY_SUM).alias("profit_then"),
+        profit("order_quantity", "unit_price", "cost_then").cast(MONEY_SUM).alias("profit_then"),
         profit("order_quantity", "unit_price", "cost_now").cast(MONEY_SUM).alias("profit_now"),
     )

@@ -10,7 +10,7 @@ from tallyhouse.cleaning.sql import (
 )
 from tallyhouse.functions.codes import CATEGORIES, ORDER_STATUSES
 from tallyhouse.functions.sql import count_if, filled, money_sum, standard
-from tallyhouse.reporting.sql import SALES_FACTS
+from tallyhouse.reporting.sql import CUSTOMER_VERSIONS, SALES_FACTS
 
 FISCAL_ROLLUP = f"""
 SELECT coalesce(label, 'ALL') AS fiscal_quarter, coalesce(category_standardized, 'ALL') AS category,
@@ -116,3 +116,13 @@ SELECT order_month, count(*) AS row_count, count(DISTINCT buyer) AS customers, c
        (SELECT count(*) FROM newcomers WHERE first_month <= order_month) AS customers_to_date
 FROM dated GROUP BY order_month
 """
+
+TYPE_MIGRATION = f"""
+WITH history AS ({CUSTOMER_VERSIONS})
+SELECT past.customer_type AS customer_type_then, present.customer_type AS customer_type_now,
+       count(DISTINCT f.customer_id) AS customers, count(*) AS line_count, {money_sum("total_amount")} AS revenue
+FROM ({SALES_FACTS}) f
+JOIN history present ON present.customer_id = f.customer_id AND present.is_current = 'Y'
+LEFT JOIN history past ON past.customer_id = f.customer_id AND load_date BETWEEN past.effective_date AND past.end_date
+GROUP BY 1, 2
+"""

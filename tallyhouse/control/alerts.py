@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.control.logs import add_rows
+from tallyhouse.control.logs import ERROR_FIELD_LIMITS, add_record, add_rows
 from tallyhouse.control.run import Run
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.tables import ERROR_LOG
@@ -22,20 +22,28 @@ class Findings(NamedTuple):
     alerts: DataFrame
 
 
+def _heading(severity: str) -> dict[str, str]:
+    if severity not in SEVERITIES:
+        raise ValueError(f"unknown severity: {severity}")
+    return {"procedure_name": f"ALERT_{severity}", "error_code": "ALERT", "status": "ACTIVE"}
+
+
+def send_alert(run: Run, severity: str, subject: str, message: str) -> int:
+    """Log a single active alert and return its error id."""
+    entry = {"error_message": subject[: ERROR_FIELD_LIMITS["error_message"]], "notes": message}
+    return add_record(run.warehouse, ERROR_LOG, {**_heading(severity), **entry, "error_timestamp": run.time})
+
+
 def log_alerts(
     run: Run, findings: DataFrame, check: str, severity: str, *, subject: Column, observed: str, message: Column
 ) -> DataFrame:
     """Log one active alert per row of ``findings``, which ``subject`` tells apart, and return the alerts."""
-    if severity not in SEVERITIES:
-        raise ValueError(f"unknown severity: {severity}")
     alerts = findings.select(
         F.lit(check).alias("check_name"),
         subject.cast("string").alias("subject"),
         F.lit(severity).alias("severity"),
         F.col(observed).cast("decimal(38,2)").alias("observed"),
-        F.lit(f"ALERT_{severity}").alias("procedure_name"),
-        F.lit("ALERT").alias("error_code"),
-        F.lit("ACTIVE").alias("status"),
+        *(F.lit(value).alias(name) for name, value in _heading(severity).items()),
         message.alias("message"),
     )
     entry = {

@@ -31,6 +31,7 @@ BLOCKING = (
     (("email",), ("email",)),
     (("phone",), ("phone",)),
     (("name",), ("name",)),
+    (("name", "city"), ("name", "address")),
     (("street", "city"), ("address",)),
     (("postal_code", "first_word"), ("name", "address")),
     (("postal_code", "second_word"), ("name", "address")),
@@ -97,7 +98,7 @@ def comparable_records(customers: DataFrame) -> DataFrame:
         email_contact("email").alias("email"),
         F.when(F.length(number) >= PHONE_DIGITS, F.right(number, F.lit(PHONE_DIGITS))).alias("phone"),
     )
-    cleared = records
+    cleared = records = records.distinct()
     for contact in ("email", "phone"):
         holders = records.groupBy(contact).agg(F.count_distinct("id").alias("holders"))
         cleared = lookup(cleared, holders.where(F.col("holders") > MAX_HOLDERS), [contact])

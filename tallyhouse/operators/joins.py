@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import HOUR, slot_number
+from tallyhouse.functions.dates import HOUR, month_number, slot_number
 
 
 def lookup(
@@ -48,6 +48,22 @@ def lookup_interval(
     return lookup(rows.withColumn("_period", period(at)), listed, [*keys, "_period"], how, covers).drop("_period")
 
 
+def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, *, at: str, since: str, value: str) -> DataFrame:
+    """Add ``<value>_then``, which the key had on the date ``at``, and ``<value>_now``, the last that it had.
+
+    ``states`` holds one row per key and date ``since``, so the window of a key is bounded by the calendar.
+    """
+    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    spans = states.select(key, F.col(value).alias("_value"), F.col(since).alias("_since"), until.alias("_until"))
+    present = spans.where("_until IS NULL").selectExpr(key, f"_value AS {value}_now", "_since AS _now_since")
+    past = spans.where("_until IS NOT NULL")
+    found = lookup_interval(
+        lookup(rows, present, [key]), past, [key], at=at, start="_since", end="_until", period=month_number
+    )
+    then = F.when(F.col(at) >= F.col("_now_since"), F.col(f"{value}_now")).otherwise(F.col("_value"))
+    return found.withColumn(f"{value}_then", then).drop("_value", "_since", "_until", "_now_since")
+
+
 def lookup_next(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], *, at: str, event_time: str, slot: int = HOUR
 ) -> DataFrame:

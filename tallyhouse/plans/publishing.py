@@ -26,17 +26,24 @@ PASSES_AT_ONCE = 3
 
 
 def publish_lines(
-    run: Run, staged_orders: DataFrame, *, months_per_pass: int = MONTHS_PER_PASS, hold_from: date | None = None
+    run: Run,
+    staged_orders: DataFrame,
+    *,
+    before: date | None = None,
+    hold_from: date | None = None,
+    months_per_pass: int = MONTHS_PER_PASS,
 ) -> Step:
     """Publish the last row of each line in each batch, committing one load month after the other.
 
     The table's mark is the last committed month and is published with its rows, so any attempt continues
-    right after it, and readers never see a month in part. With ``hold_from`` the attempt writes the first
-    month from that date on and stops short of committing it.
+    right after it, and readers never see a month in part. A committed month is final: while staging still
+    grows, publish only the months that begin ``before`` the present one. With ``hold_from`` the attempt writes
+    the first month from that date on and stops short of committing it.
     """
     warehouse = run.warehouse
     lines = identified_lines(staged_orders).withColumn("month", date_key(month_of("load_timestamp")))
-    pending = _pending_months(lines, warehouse.mark(PUBLISHED_LINES))
+    due = lines.where(month_of("load_timestamp") < before) if before else lines
+    pending = _pending_months(due, warehouse.mark(PUBLISHED_LINES))
     if not pending:
         return Step(PUBLISHED_LINES)
     held = next((row for row in pending if hold_from and row.month >= int(f"{hold_from:%Y%m%d}")), None)

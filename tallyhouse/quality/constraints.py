@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -136,6 +136,29 @@ def orphans(tables: Tables, relations: Iterable[Relation]) -> DataFrame:
     return stack(map(missing, relations)).where(is_filled("missing_key"))
 
 
+def integrity_report(tables: Tables, checked: Collection[Table]) -> DataFrame:
+    """One row per primary key of the checked tables and per foreign key among them, with what breaks it."""
+
+    def verdict(kind: str, name: str, broken: DataFrame) -> DataFrame:
+        return broken.select(
+            F.lit(kind).alias("constraint_type"),
+            F.lit(name).alias("constraint_name"),
+            F.count("*").alias("broken_keys"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("broken_rows"),
+        )
+
+    def primary(table: Table) -> DataFrame:
+        is_broken = F.greatest(F.col("count") > 1, *map(F.isnull, table.key))
+        return verdict("PRIMARY_KEY", table.label, tables.read(table).groupBy(*table.key).count().where(is_broken))
+
+    def foreign(relation: Relation) -> DataFrame:
+        return verdict("FOREIGN_KEY", relation.name, orphans(tables, [relation]).selectExpr("child_rows AS count"))
+
+    relations = [relation for relation in WAREHOUSE_RELATIONS if relation.child in checked]
+    report = stack([*map(primary, checked), *map(foreign, relations)])
+    return report.withColumn("status", F.when(F.col("broken_keys") == 0, "PASS").otherwise("FAIL"))
+
+
 def width_report(tables: Tables, widths: Mapping[Table, Mapping[str, int]]) -> DataFrame:
     """How many values of each column are longer than allowed, from one pass over each table."""
 

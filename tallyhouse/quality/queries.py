@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cleaning.layer import Clean
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.functions.codes import CATEGORIES, CUSTOMER_TYPES, ORDER_STATUSES, PAYMENT_METHODS
 from tallyhouse.functions.money import money_sum
@@ -16,6 +17,8 @@ from tallyhouse.functions.validators import MINIMUM_MARKUP
 from tallyhouse.operators.combine import stack
 from tallyhouse.quality import checks, constraints, profiling, reconciliation, validation
 from tallyhouse.quality.preview import Preview
+from tallyhouse.reporting.facts import assess_staged
+from tallyhouse.reporting.star import STAR, update_star
 from tallyhouse.sources.folder import Folder
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import EXTRACTS, PRODUCT_MASTER, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
@@ -110,6 +113,13 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.orphans(Folder(spark, folder), constraints.SOURCE_RELATIONS)
 
 
+def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema from staging and check every primary and foreign key of the stored tables."""
+    run = Run.scratch(spark)
+    update_star(run, Clean.derive(Staged.read(Folder(spark, folder))))
+    return constraints.integrity_report(run.warehouse, STAR)
+
+
 def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Count the source values that are too long for their staging columns."""
     return constraints.width_report(Folder(spark, folder), constraints.SOURCE_WIDTHS)
@@ -140,3 +150,8 @@ def reconcile_staging_clean(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_clean_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the lines and the revenue of clean orders and facts; alert above 1 percent of the revenue."""
     return reconciliation.reconcile_revenue(Run.scratch(spark), Preview(Folder(spark, folder), one_pass=True)).result
+
+
+def explain_revenue_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Break the gap between clean and reported revenue down by order month and reason."""
+    return reconciliation.revenue_by_outcome(assess_staged(Staged.read(Folder(spark, folder))))

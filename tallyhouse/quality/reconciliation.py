@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.control.alerts import Findings, log_alerts
 from tallyhouse.control.run import Run
+from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import PERCENT, money_sum, percentage
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.combine import side_by_side, stack
@@ -68,6 +69,18 @@ def revenue_variance(clean_orders: DataFrame, facts: DataFrame, tolerance: Decim
     )
 
 
+def revenue_by_outcome(assessed: DataFrame) -> DataFrame:
+    """Where the clean lines and revenue of each order month went: into a FACT, or out for one of the reasons."""
+    outcome = F.coalesce("reason", F.lit("FACT")).alias("outcome")
+    outcomes = (
+        assessed.where(F.isnotnull("total_amount"))
+        .groupBy(month_of("load_date").alias("order_month"), outcome)
+        .agg(F.count("*").alias("line_count"), money_sum("total_amount").alias("revenue"))
+    )
+    lines_of_month = F.sum("line_count").over(Window.partitionBy("order_month"))
+    return outcomes.withColumn("line_percent", percentage("line_count", lines_of_month).cast(PERCENT))
+
+
 def reconcile_counts(run: Run, tables: Tables, tolerance: Decimal = CUSTOMER_TOLERANCE) -> Findings:
     """Compare staged with clean counts, and log a MEDIUM alert for each batch that loses too many customers."""
     with run.logging_errors("reconcile_staging_clean"):

@@ -18,7 +18,7 @@ from tallyhouse.functions.sql import (
     valid_phone,
 )
 from tallyhouse.quality.constraints import SOURCE_WIDTHS
-from tallyhouse.reporting.sql import SALES_FACTS
+from tallyhouse.reporting.sql import ASSESSED_LINES, SALES_FACTS
 from tallyhouse.tables import EXTRACTS
 
 CONTACT_VERDICTS = f"""
@@ -247,3 +247,11 @@ FROM (SELECT count(*) AS clean_orders, {money_sum("final_amount")} AS clean_reve
       FROM ({CLEAN_ORDERS}) WHERE is_duplicate = 'N')
 POSITIONAL JOIN (SELECT count(*) AS fact_orders, {money_sum("total_amount")} AS fact_revenue FROM ({SALES_FACTS}))
 """
+
+REVENUE_BY_OUTCOME = f"""
+SELECT * EXCLUDE (month_lines), {quotient("100 * line_count", "month_lines")}::DECIMAL(5,2) AS line_percent
+FROM (SELECT date_trunc('month', order_date)::DATE AS order_month, coalesce(reason, 'FACT') AS outcome,
+             count(*) AS line_count, {money_sum("final")} AS revenue,
+             sum(count(*)) OVER (PARTITION BY order_month) AS month_lines
+      FROM ({ASSESSED_LINES}) WHERE fits GROUP BY order_month, outcome)
+"""

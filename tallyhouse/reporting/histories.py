@@ -16,7 +16,9 @@ from tallyhouse.functions.money import zeroed
 from tallyhouse.functions.text import strict_flag, tidied, tidy
 from tallyhouse.operators.history import versions
 from tallyhouse.operators.ranking import latest
+from tallyhouse.sources.folder import Tables
 from tallyhouse.sources.table import Table
+from tallyhouse.staging.layer import after_batch
 from tallyhouse.tables import (
     CUSTOMER_HISTORY,
     CUSTOMER_STATES,
@@ -38,8 +40,8 @@ class History:
 
     table: Table
     states: Table
+    source: Table
     tracked: tuple[str, ...]
-    recency: tuple[str, ...]
     observe: Callable[[DataFrame], DataFrame]
 
     @property
@@ -52,6 +54,10 @@ class History:
         seen = self.observe(staged).withColumn("load_day", day_of("load_timestamp"))
         return self._last_of_day(seen.select(self.states.columns))
 
+    def update(self, run: Run, staging: Tables) -> Step:
+        """Take in the staged batches that are later than the history's last load."""
+        return self.load(run, after_batch(staging.read(self.source), run.warehouse.mark(self.table)))
+
     def load(self, run: Run, staged: DataFrame) -> Step:
         """Take newly staged rows into the history. Only the keys among them have their versions redone."""
         warehouse = run.warehouse
@@ -73,7 +79,7 @@ class History:
         return step
 
     def _last_of_day(self, states: DataFrame) -> DataFrame:
-        return latest(states, [self.key, "load_day"], self.recency)
+        return latest(states, [self.key, "load_day"], self.source.key)
 
 
 def _customer_values(staged: DataFrame) -> DataFrame:
@@ -94,14 +100,14 @@ def _product_values(staged: DataFrame) -> DataFrame:
 CUSTOMERS = History(
     CUSTOMER_HISTORY,
     CUSTOMER_STATES,
+    source=STG_CUSTOMERS,
     tracked=("email", "phone", "city", "customer_type"),
-    recency=STG_CUSTOMERS.key,
     observe=_customer_values,
 )
 PRODUCTS = History(
     PRODUCT_HISTORY,
     PRODUCT_STATES,
+    source=STG_PRODUCTS,
     tracked=("unit_cost", "unit_price", "is_discontinued"),
-    recency=STG_PRODUCTS.key,
     observe=_product_values,
 )

@@ -23,7 +23,6 @@ from tallyhouse.reporting import dimensions, fact_loads, histories, star, summar
 from tallyhouse.reporting.calendar import CALENDAR
 from tallyhouse.reporting.facts import trial_facts
 from tallyhouse.sources.folder import Folder, Tables
-from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged, StagingAsOf
 from tallyhouse.tables import (
@@ -82,10 +81,8 @@ def merge_dim_product(
     return _load_twice(spark, folder, first_load, run_time, load)
 
 
-def _history(
-    spark: SparkSession, folder: str, history: histories.History, source: Table, first_load: datetime
-) -> DataFrame:
-    warehouse, staged = Warehouse.scratch(spark), Folder(spark, folder).read(source)
+def _history(spark: SparkSession, folder: str, history: histories.History, first_load: datetime) -> DataFrame:
+    warehouse, staged = Warehouse.scratch(spark), Folder(spark, folder).read(history.source)
     is_early = F.col("load_timestamp") < timestamp(first_load)
     history.load(Run(warehouse, first_load), staged.where(is_early))
     history.load(Run(warehouse, AS_OF), staged.where(~is_early))
@@ -94,12 +91,12 @@ def _history(
 
 def scd2_customer_history(spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
     """Dated versions of each customer's email, phone, city and type."""
-    return _history(spark, folder, histories.CUSTOMERS, STG_CUSTOMERS, first_load)
+    return _history(spark, folder, histories.CUSTOMERS, first_load)
 
 
 def scd2_product_history(spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
     """Dated versions of each product's cost, price and discontinued flag."""
-    return _history(spark, folder, histories.PRODUCTS, STG_PRODUCTS, first_load)
+    return _history(spark, folder, histories.PRODUCTS, first_load)
 
 
 def lookup_date_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +175,11 @@ def agg_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     return run.warehouse.read(step.table)
 
 
+def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the date dimension with its sales, also days without any, and its fiscal quarter so far."""
+    return summaries.on_calendar(CALENDAR.days(spark), summaries.daily_sales(trial_facts(Folder(spark, folder))))
+
+
 def build_reporting_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Build the dimensions, the facts and the daily summary; one row per table with its size and status."""
     return star.build_star(Run.scratch(spark), _clean(Folder(spark, folder)))

@@ -183,3 +183,15 @@ UNION ALL SELECT 'DIM_PRODUCT', count(*), NULL, 'SUCCESS' FROM ({CURRENT_PRODUCT
 UNION ALL SELECT 'FACT_SALES', count(*), {money_sum("total_amount")}, 'SUCCESS' FROM facts
 UNION ALL SELECT 'AGG_DAILY_SALES', count(DISTINCT load_date), {money_sum("total_amount")}, 'SUCCESS' FROM facts
 """
+
+SALES_CALENDAR = f"""
+SELECT strftime(d, '%Y%m%d')::BIGINT AS date_id, d AS date_value, upper(dayname(d)) AS day_of_week,
+       day(d)::INT AS day_of_month, month(d)::INT AS month_num, upper(monthname(d)) AS month_name,
+       quarter(d)::INT AS quarter_num, year(d)::INT AS year_num,
+       'FY' || year(d + 90) || 'Q' || quarter(d + 90) AS fiscal_quarter, year(d)::INT AS fiscal_year,
+       {flag("dayname(d) IN ('Saturday', 'Sunday')")} AS is_weekend,
+       {zeroed("total_orders", "total_revenue", "total_profit")},
+       coalesce(sum(s.total_revenue) OVER (PARTITION BY fiscal_quarter ORDER BY d), 0) AS quarter_to_date_revenue
+FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS d)
+LEFT JOIN ({DAILY_SALES}) s ON agg_date = d
+"""

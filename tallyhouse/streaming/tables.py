@@ -56,3 +56,16 @@ ERROR_INCIDENTS = Table(
     pending bigint, first_error_id bigint, micro_batch bigint""",
     key=("procedure_name", "error_code", "started"),
 )
+
+LIVE_TABLES = (
+    LIVE_ORDERS,
+    ORDER_DELIVERIES,
+    ORDER_COMPLETENESS,
+    BATCH_QUALITY,
+    LIVE_LINES,
+    LIVE_DAILY_SALES,
+    LIVE_CUSTOMERS,
+    LIVE_CUSTOMER_REJECTS,
+    PENDING_ERRORS,
+    ERROR_INCIDENTS,
+)

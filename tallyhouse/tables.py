@@ -257,3 +257,15 @@ RUN_STATISTICS = Table(
     key=("run_id",),
 )
 LOGS = (ERROR_LOG, AUDIT_LOG, QUALITY_METRICS, RUN_STATISTICS)
+
+# Every table that the batch jobs keep.
+WAREHOUSE_TABLES = (
+    *STAGING,
+    *(INT_CUSTOMERS, INT_PRODUCTS, INT_ORDERS),
+    *(CLEAN_CUSTOMERS, CLEAN_PRODUCTS, CLEAN_ORDERS),
+    *(DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, TRIAL_REJECTS, SALES_KEYS),
+    *(CUSTOMER_STATES, PRODUCT_STATES, CUSTOMER_HISTORY, PRODUCT_HISTORY),
+    *(AGG_DAILY_SALES, AGG_CUSTOMER_METRICS, AGG_PRODUCT_PERFORMANCE),
+    *(ORDER_ARCHIVE, PUBLISHED_LINES, PUBLISH_ATTEMPTS),
+    *LOGS,
+)

@@ -71,6 +71,7 @@ TWINS = [
     Twin(reporting.merge_agg_daily_sales, reporting_sql.MERGED_DAILY_SALES),
     Twin(reporting.agg_customer_metrics, reporting_sql.CUSTOMER_METRICS),
     Twin(reporting.agg_product_performance, reporting_sql.PRODUCT_PERFORMANCE),
+    Twin(reporting.sales_calendar, reporting_sql.SALES_CALENDAR),
     Twin(reporting.build_reporting_layer, reporting_sql.STAR_COUNTS),
     Twin(quality.validate_customer_contacts, quality_sql.CONTACT_VERDICTS),
     Twin(quality.validate_postal_codes, quality_sql.POSTAL_CODE_VERDICTS),
@@ -93,6 +94,7 @@ TWINS = [
     Twin(quality.check_data_quality, quality_sql.COMPLETENESS_GRADES),
     Twin(quality.reconcile_staging_clean, quality_sql.COUNT_VARIANCES),
     Twin(quality.reconcile_clean_reporting, quality_sql.REVENUE_VARIANCE),
+    Twin(quality.explain_revenue_variance, quality_sql.REVENUE_BY_OUTCOME),
     Twin(monitoring.health_check, monitoring_sql.HEALTH_REPORT),
     Twin(monitoring.raise_alerts, monitoring_sql.ALERTS, ("message",)),
     Twin(monitoring.latest_quality_status, monitoring_sql.QUALITY_STANDINGS),
@@ -110,6 +112,7 @@ TWINS = [
     Twin(analytics.top_products_by_category, analytics_sql.BEST_SELLERS),
     Twin(analytics.point_in_time_margin, analytics_sql.MARGINS_THEN_AND_NOW),
     Twin(analytics.customer_cohort_retention, analytics_sql.COHORT_RETENTION),
+    Twin(analytics.customer_type_migration, analytics_sql.TYPE_MIGRATION),
     Twin(analytics.revenue_restatements, analytics_sql.RESTATEMENTS),
     Twin(analytics.order_status_transitions, analytics_sql.STATUS_TRANSITIONS),
     Twin(analytics.approx_hot_keys, analytics_sql.HOT_KEYS),
