@@ -18,9 +18,10 @@ _REPORT = """source_table string, records_read bigint, accepted bigint, quaranti
     text_chars bigint"""
 
 
-def malformed_records(table: Table) -> Table:
-    """The quarantine of an extract."""
-    return Table(f"{table.name}_malformed", "source_table string, source_file string, record_text string, reason string")
+def landed(table: Table) -> Table:
+    """An extract as the warehouse keeps it: with a quarantine for its malformed records."""
+    malformed = "source_table string, source_file string, record_text string, reason string"
+    return table.variant(table.name, quarantine=Table(f"{table.name}_malformed", malformed))
 
 
 def land_extracts(run: Run, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def land_extract(run: Run, path: str, table: Table) -> Record:
         nulls = sum(F.isnull(name).cast("bigint") for name in table.columns)
         characters = F.length(F.concat_ws("", *table.text_columns))
         load = run.warehouse.replace(
-            table.variant(table.name, quarantine=malformed_records(table)),
+            landed(table),
             read_delimited(run.spark, path, table).withColumns(origin),
             measures={"null_values": F.sum(F.when(is_sound, nulls)), "text_chars": F.sum(F.when(is_sound, characters))},
         )

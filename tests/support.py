@@ -68,9 +68,11 @@ def evaluate(spark: SparkSession, ddl: str, expression: Column, inputs: Iterable
 
 
 def write_file(path: Path, table: Table, records: Iterable[Mapping]) -> None:
-    """One Parquet file of a table."""
+    """One Parquet file of a table, which a running stream sees whole or not at all."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table.ddl, typed(table, records)), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(to_arrow(table.ddl, typed(table, records)), hidden)
+    hidden.rename(path)
 
 
 def write_folder(folder: Path, contents: Mapping[Table, Iterable[Mapping]]) -> str:
