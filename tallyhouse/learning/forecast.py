@@ -18,6 +18,8 @@ from tallyhouse.session import materialize
 SEASON_NEEDS_DAYS = 400
 # Just enough of a penalty to keep the fit unique when a weekday or a month never varies.
 RIDGE = 1e-3
+# A day further than this many interquartile ranges beyond the quartiles is learned as if it lay there (Tukey).
+FENCE = 1.5
 
 
 def daily_revenue(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -30,7 +32,8 @@ def daily_revenue(lines: DataFrame, first_day: date, last_day: date) -> DataFram
 def forecast_revenue(lines: DataFrame, history_from: date, forecast_from: date, days: int) -> DataFrame:
     """Forecast ``days`` days from the days before them, next to what was sold and to the mean of the history.
 
-    The regression works on the square root of revenue, which keeps single large orders from steering it.
+    The regression works on the square root of revenue, with outlying days drawn in, so that a single large
+    order or placeholder quantity cannot steer it.
     """
     history_days = (forecast_from - history_from).days
     if history_days < 1:
@@ -44,6 +47,9 @@ def forecast_revenue(lines: DataFrame, history_from: date, forecast_from: date,
     series = series.withColumn("features", array_to_vector(F.array(*(signal.cast("double") for signal in signals))))
     history = series.where(F.col("day") < forecast_from)
     examples = history.select("features", F.sqrt(F.greatest("revenue", F.lit(0))).alias("label"))
+    lower, upper = examples.approxQuantile("label", [0.25, 0.75], relativeError=0)
+    reach = FENCE * (upper - lower)
+    examples = examples.withColumn("label", F.least(F.greatest("label", F.lit(lower - reach)), F.lit(upper + reach)))
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
 
     baseline = history.agg(F.sum("revenue").cast("double") / history_days).scalar()

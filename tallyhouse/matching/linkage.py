@@ -144,7 +144,9 @@ def compare(pairs: DataFrame) -> DataFrame:
 
     shares_word = F.arrays_overlap(F.split("a.name", " "), F.split("b.name", " "))
     same_mailbox = F.substring_index("a.email", "@", 1) == F.substring_index("b.email", "@", 1)
-    same_town, same_place = same("city") | same("postal_code"), same("city") & same("postal_code")
+    same_place = same("city") & same("postal_code")
+    # Streets recur from town to town, so a street counts only if the town does not speak against it.
+    same_town = F.coalesce(F.greatest(same("city"), same("postal_code")), F.lit(True))
     has_address = F.coalesce(same("street"), same("city"), same("postal_code"))
     return pairs.select(
         *(F.col(f"{side}.id.source_system").alias(f"system_{side}") for side in "ab"),
@@ -152,7 +154,7 @@ def compare(pairs: DataFrame) -> DataFrame:
         *(F.col(f"{side}.name").alias(f"name_{side}") for side in "ab"),
         "rules",
         level(same("name"), shares_word, near("name", 2), same("name")).alias("name"),
-        level(has_address, same_place, near("street", 2), same("street") & same_town).alias("address"),
+        level(has_address, same_place, near("street", 2) & same_town, same("street") & same_town).alias("address"),
         level(same("email"), same_mailbox, near("email", 1), same("email")).alias("email"),
         level(same("phone"), near("phone", 2), near("phone", 1), same("phone")).alias("phone"),
     )

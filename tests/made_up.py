@@ -10,9 +10,9 @@ from tallyhouse import tables
 from tallyhouse.sources.table import Table
 
 BLANKS = [None, "", "  "]
-CUSTOMER_IDS = [*(f"C{number}" for number in range(24)), "c1", "C1 ", "\t", "Ç7", "\U0001f600", "～", *BLANKS]
+CUSTOMER_IDS = [*(f"C{number}" for number in range(24)), "c1", "C1 ", "\t", "Ç7", "\U0001f600", "\uff5e", *BLANKS]
 PRODUCT_IDS = [*(f"P{number}" for number in range(14)), "p1", " P1", 'P,"2"', "\u00a0", *BLANKS]
-ORDER_NUMBERS = [*(f"SO-{number}" for number in range(50)), "SO-1 ", "\U0001f600", "～", *BLANKS]
+ORDER_NUMBERS = [*(f"SO-{number}" for number in range(50)), "SO-1 ", "\U0001f600", "\uff5e", *BLANKS]
 NAMES = ["o'dal-MEK", " ana  ruiz ", "Ana Ruis", "ana ruiz", "ÉLODIE ØST", "4U\tltd", "a\\b,\"c\"\r\nd", "x" * 210, *BLANKS]
 EMAILS = [
     *(f"user{number}@example.com" for number in range(150)),

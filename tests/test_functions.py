@@ -26,7 +26,7 @@ def check(spark, ddl, expression, cases):
 
 
 def test_only_spaces_are_trimmed(spark):
-    check(spark, TEXT, text.tidy("a"), {" a  b ": "a  b", "\ta\n": "\ta\n", " ": " ", "  ": None, None: None})
+    check(spark, TEXT, text.tidy("a"), {" a  b ": "a  b", "\ta\n": "\ta\n", "\u00a0": "\u00a0", "  ": None, None: None})
 
 
 def test_title_case(spark):

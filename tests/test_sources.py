@@ -94,8 +94,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_delimited_files_keep_every_value(spark, run, tmp_path):
     # Made-up values that a careless reader or writer would change.
-    values = ['a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "\n", " 007 ", "\t", "#x", "\0", "﻿a", "null"]
-    values += ["order_number", "é\U0001f600 ", " ", '"a', "'", "x" * 50_000, None]
+    values = ['a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "\n", " 007 ", "\t", "#x", "\0", "\ufeffa", "null"]
+    values += ["order_number", "é\U0001f600\u2028", " ", '"a', "'", "x" * 50_000, None]
     rows = [{"order_number": value, "cust_id": value, "payment_type": value} for value in values]
     rows += [{"order_id": -(2**63), "order_date": "2024-03-10 02:30:00.000120", "discount_pct": "-999.99"}]
     original = frame(spark, ORDER_HEADERS, rows)

@@ -11,6 +11,8 @@ from tallyhouse.analytics import queries as analytics
 from tallyhouse.analytics import sql as analytics_sql
 from tallyhouse.cleaning import queries as cleaning
 from tallyhouse.cleaning import sql as cleaning_sql
+from tallyhouse.learning import queries as learning
+from tallyhouse.learning import sql as learning_sql
 from tallyhouse.maintenance import queries as maintenance
 from tallyhouse.maintenance import sql as maintenance_sql
 from tallyhouse.matching import queries as matching
@@ -117,6 +119,9 @@ TWINS = [
     Twin(analytics.order_status_transitions, analytics_sql.STATUS_TRANSITIONS),
     Twin(analytics.approx_hot_keys, analytics_sql.HOT_KEYS),
     Twin(matching.resolve_customer_identities, matching_sql.CUSTOMER_IDENTITIES),
+    Twin(learning.predict_product_category, learning_sql.PRODUCTS_TO_PREDICT, ("predicted_category", "confidence")),
+    Twin(learning.forecast_daily_revenue, learning_sql.DAYS_TO_FORECAST, ("forecast_revenue",)),
+    Twin(learning.segment_customers, learning_sql.BUYING_HABITS, ("segment",)),
     Twin(streaming.stream_stage_orders, streaming_sql.STREAMED_LINES),
     Twin(streaming.stream_dedup_orders, streaming_sql.DISTINCT_DELIVERIES),
     Twin(streaming.stream_order_completeness, streaming_sql.ORDER_STATES),
