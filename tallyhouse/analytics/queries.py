@@ -1,4 +1,4 @@
-"""Analytical reports on the staging tables in a folder."""
+"""Analytical reports on the staging tables of a source."""
 
 from __future__ import annotations
 
@@ -12,59 +12,59 @@ from tallyhouse.control.run import AS_OF
 from tallyhouse.operators.combine import stack
 from tallyhouse.reporting import histories
 from tallyhouse.reporting.facts import trial_facts
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Source, tables_of
 from tallyhouse.tables import STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 
 
-def fiscal_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def fiscal_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and profit by fiscal quarter, category and customer type, with subtotals and a grand total."""
-    return sales.fiscal_rollup(trial_facts(Folder(spark, folder)))
+    return sales.fiscal_rollup(trial_facts(tables_of(spark, source)))
 
 
-def top_products_by_category(spark: SparkSession, folder: str, count: int = sales.BEST_SELLERS) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: Source, count: int = sales.BEST_SELLERS) -> DataFrame:
     """The best-selling products of each standard category and month, with their share of its revenue."""
-    staging = Folder(spark, folder)
+    staging = tables_of(spark, source)
     return sales.best_sellers(sold_lines(staging.read(STG_ORDERS)), staging.read(STG_PRODUCTS), count)
 
 
-def point_in_time_margin(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Price each sale at the product cost known on its order date, next to today's cost."""
-    staging = Folder(spark, folder)
+    staging = tables_of(spark, source)
     return sales.margins_then_and_now(sold_lines(staging.read(STG_ORDERS)), staging.read(STG_PRODUCTS))
 
 
-def customer_cohort_retention(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source, run_time: datetime = AS_OF) -> DataFrame:
     """Follow customers from the month of their first order and show how many buy again in each later month."""
-    return customers.cohort_retention(customers.purchases(Folder(spark, folder).read(STG_ORDERS), run_time.date()))
+    return customers.cohort_retention(customers.purchases(tables_of(spark, source).read(STG_ORDERS), run_time.date()))
 
 
-def customer_type_migration(spark: SparkSession, folder: str) -> DataFrame:
+def customer_type_migration(spark: SparkSession, source: Source) -> DataFrame:
     """How much revenue was earned while a customer had another type than it has now."""
-    staging = Folder(spark, folder)
+    staging = tables_of(spark, source)
     return customers.type_migration(trial_facts(staging), histories.CUSTOMERS.daily_states(staging.read(STG_CUSTOMERS)))
 
 
-def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """How much each day's revenue changed through amendments, cancellations and redating."""
-    return amendments.restatements(Folder(spark, folder).read(STG_ORDERS))
+    return amendments.restatements(tables_of(spark, source).read(STG_ORDERS))
 
 
-def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How orders move between standard statuses from one batch to the next, and how long that takes."""
-    return amendments.status_transitions(Folder(spark, folder).read(STG_ORDERS))
+    return amendments.status_transitions(tables_of(spark, source).read(STG_ORDERS))
 
 
-def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct customers and orders of each month, and the distinct customers so far."""
-    return sketches.monthly_buyers(Folder(spark, folder).read(STG_ORDERS))
+    return sketches.monthly_buyers(tables_of(spark, source).read(STG_ORDERS))
 
 
-def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quantiles of line totals for each month, as a guide for the limits of range checks."""
-    return sketches.monthly_amount_quantiles(Folder(spark, folder).read(STG_ORDERS))
+    return sketches.monthly_amount_quantiles(tables_of(spark, source).read(STG_ORDERS))
 
 
-def approx_hot_keys(spark: SparkSession, folder: str, share: float = sketches.HOT_SHARE) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source, share: float = sketches.HOT_SHARE) -> DataFrame:
     """The customers and products that hold at least ``share`` of the staged order rows."""
-    orders = Folder(spark, folder).read(STG_ORDERS)
+    orders = tables_of(spark, source).read(STG_ORDERS)
     return stack(sketches.hot_keys(orders, column, share) for column in ("customer_id", "product_id"))

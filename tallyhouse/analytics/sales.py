@@ -35,7 +35,7 @@ def fiscal_rollup(facts: DataFrame) -> DataFrame:
         .groupBy(*levels, "first_from_depth")
         .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("lines", "revenue", "profit")))
     )
-    groups = [F.when(F.col("depth") > index, F.col(name)).otherwise("ALL").alias(name) for index, name in enumerate(levels)]
+    groups = [F.expr(f"if(depth >= {depth}, {name}, 'ALL') AS {name}") for depth, name in enumerate(levels, 1)]
     return (
         totals.withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
         .groupBy(*groups)

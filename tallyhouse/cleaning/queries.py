@@ -1,4 +1,4 @@
-"""Clean the staging tables in a folder into a scratch warehouse and return what was written."""
+"""Clean the staging tables of a source into a scratch warehouse and return what was written."""
 
 from __future__ import annotations
 
@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning import jobs
 from tallyhouse.control.run import Run
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Source, tables_of
 from tallyhouse.tables import CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEAN_PRODUCTS
 
 
-def _cleansed(spark: SparkSession, folder: str, entity: str, batch_id: int | None) -> DataFrame:
+def _cleansed(spark: SparkSession, source: Source, entity: str, batch_id: int | None) -> DataFrame:
     run = Run.scratch(spark)
-    return run.warehouse.read(jobs.cleanse(run, Folder(spark, folder), entity, batch_id=batch_id).table)
+    return run.warehouse.read(jobs.cleanse(run, tables_of(spark, source), entity, batch_id=batch_id).table)
 
 
-def cleanse_customers(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+def cleanse_customers(spark: SparkSession, source: Source, batch_id: int | None = None) -> DataFrame:
     """Staged customers that have a name and an id, with normalized names and contact fields."""
-    return _cleansed(spark, folder, "customers", batch_id)
+    return _cleansed(spark, source, "customers", batch_id)
 
 
-def cleanse_products(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+def cleanse_products(spark: SparkSession, source: Source, batch_id: int | None = None) -> DataFrame:
     """Staged products that have an id, trimmed and with missing cost and price as 0."""
-    return _cleansed(spark, folder, "products", batch_id)
+    return _cleansed(spark, source, "products", batch_id)
 
 
-def cleanse_orders(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+def cleanse_orders(spark: SparkSession, source: Source, batch_id: int | None = None) -> DataFrame:
     """The last staged row of each order in each batch, with filled amounts and a coarse status."""
-    return _cleansed(spark, folder, "orders", batch_id)
+    return _cleansed(spark, source, "orders", batch_id)
 
 
-def cleanse_all_batches(spark: SparkSession, folder: str) -> DataFrame:
+def cleanse_all_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Cleanse customers, products and orders; one run record per batch with the three counts."""
-    return jobs.cleanse_all(Run.scratch(spark), Folder(spark, folder)).select(
+    return jobs.cleanse_all(Run.scratch(spark), tables_of(spark, source)).select(
         "batch_id",
         "run_type",
         "run_status",
@@ -42,22 +42,22 @@ def cleanse_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def build_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+def build_clean_customers(spark: SparkSession, source: Source) -> DataFrame:
     """One current row per customer, with contact flags, standard type and quality score."""
     run = Run.scratch(spark)
-    jobs.update_clean_customers(run, Folder(spark, folder))
+    jobs.update_clean_customers(run, tables_of(spark, source))
     return run.warehouse.read(CLEAN_CUSTOMERS).drop("batch_id")
 
 
-def build_clean_products(spark: SparkSession, folder: str) -> DataFrame:
+def build_clean_products(spark: SparkSession, source: Source) -> DataFrame:
     """One current row per product, with standard category, price flags and margin."""
     run = Run.scratch(spark)
-    jobs.update_clean_products(run, Folder(spark, folder))
+    jobs.update_clean_products(run, tables_of(spark, source))
     return run.warehouse.read(CLEAN_PRODUCTS).drop("batch_id")
 
 
-def build_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+def build_clean_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of every order line with derived amounts; superseded versions are marked as duplicates."""
     run = Run.scratch(spark)
-    jobs.update_clean_orders(run, Folder(spark, folder))
+    jobs.update_clean_orders(run, tables_of(spark, source))
     return run.warehouse.read(CLEAN_ORDERS)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.numbering import fill_keys
 from tallyhouse.sources.records import Record
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Load, Warehouse
@@ -39,10 +38,15 @@ def revise_record(warehouse: Warehouse, log: Table, record: Record) -> None:
             warehouse.publish(log, [*others.parts, part], replacing=None)
 
 
-def add_rows(warehouse: Warehouse, log: Table, rows: DataFrame, identity: Sequence[str]) -> Load:
-    """Append entries that Spark computed, under new ids. ``identity`` must tell the entries apart."""
+def add_rows(warehouse: Warehouse, log: Table, rows: DataFrame, order: Sequence[str]) -> Load:
+    """Append entries that Spark computed, under the next ids in ``order``.
+
+    One task numbers them, so this is for findings about tables or batches, not about single rows.
+    """
     with warehouse.lock(log):
-        return add_numbered_rows(warehouse, log, fill_keys(rows, identity, log.key[0], _last_id(warehouse, log)))
+        entry_id = F.monotonically_increasing_id() + (_last_id(warehouse, log) + 1)
+        entries = rows.repartition(1).sortWithinPartitions(*order).withColumn(log.key[0], entry_id)
+        return add_numbered_rows(warehouse, log, entries)
 
 
 def add_numbered_rows(warehouse: Warehouse, log: Table, rows: DataFrame) -> Load:

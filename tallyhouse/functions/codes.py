@@ -25,9 +25,8 @@ class CodeList:
 
     def standardize(self, text: ColumnOrName) -> Column:
         """The standard code of a source value; never null."""
-        codes = {word: code for code, words in self.spellings.items() for word in words}
-        table = F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values())))
-        return F.coalesce(F.try_element_at(table, spelling(text)), F.lit(self.fallback))
+        pairs = ",".join(f"{word}:{code}" for code, words in self.spellings.items() for word in words)
+        return F.coalesce(F.try_element_at(F.str_to_map(F.lit(pairs)), spelling(text)), F.lit(self.fallback))
 
 
 # Spellings of customer types, product categories, payment methods and order statuses.

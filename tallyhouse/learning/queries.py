@@ -1,4 +1,4 @@
-"""Models learned from the staging tables in a folder."""
+"""Models learned from the staging tables of a source."""
 
 from __future__ import annotations
 
@@ -12,31 +12,31 @@ from tallyhouse.control.run import AS_OF
 from tallyhouse.learning.categories import labelled_products, predict_categories
 from tallyhouse.learning.forecast import forecast_revenue
 from tallyhouse.learning.segments import SEGMENTS, segment
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Source, tables_of
 from tallyhouse.tables import STG_ORDERS, STG_PRODUCTS
 
 
 def predict_product_category(
-    spark: SparkSession, folder: str, hold_out_from: datetime = datetime(2024, 7, 1)
+    spark: SparkSession, source: Source, hold_out_from: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
     """Propose a category for unlabelled products, and for newer labelled ones to show how far to trust it."""
-    return predict_categories(labelled_products(Folder(spark, folder).read(STG_PRODUCTS), hold_out_from))
+    return predict_categories(labelled_products(tables_of(spark, source).read(STG_PRODUCTS), hold_out_from))
 
 
 def forecast_daily_revenue(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     history_from: date = date(2023, 10, 1),
     forecast_from: date = date(2025, 2, 1),
     days: int = 21,
 ) -> DataFrame:
     """Learn trend, weekly pattern and season from daily sales, and forecast the revenue of the days after."""
-    return forecast_revenue(sold_lines(Folder(spark, folder).read(STG_ORDERS)), history_from, forecast_from, days)
+    return forecast_revenue(sold_lines(tables_of(spark, source).read(STG_ORDERS)), history_from, forecast_from, days)
 
 
 def segment_customers(
-    spark: SparkSession, folder: str, run_time: datetime = AS_OF, segments: int = SEGMENTS
+    spark: SparkSession, source: Source, run_time: datetime = AS_OF, segments: int = SEGMENTS
 ) -> DataFrame:
     """Learn customer segments from how recently, how often and how much each customer buys."""
     today = run_time.date()
-    return segment(buying_habits(purchases(Folder(spark, folder).read(STG_ORDERS), today), today), segments)
+    return segment(buying_habits(purchases(tables_of(spark, source).read(STG_ORDERS), today), today), segments)

@@ -30,7 +30,8 @@ def segment(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     point = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logarithms, moments)]
     points = habits.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, maxIter=50).fit(points.select("features"))
+    # The block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, maxIter=50, solver="row").fit(points.select("features"))
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: centres[cluster][FIGURES.index("revenue")])
     number = F.array_position(F.lit(by_revenue), F.col("prediction")) - 1

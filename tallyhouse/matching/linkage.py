@@ -107,19 +107,27 @@ def comparable_records(customers: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pair each record ``b`` with the first record ``a`` of every block it is in; ``rules`` lists the blocks.
+    """Pair each record with the first record of every block it is in; ``rules`` lists the blocks of a pair.
 
-    That joins up every block, however large, with one pair per member instead of all pairs of members.
+    That joins up every block, however large, with one pair per member instead of all pairs of members. Blocks
+    are formed from hashes, so whole records are shuffled only to meet their pairs.
     """
+    hashed = records.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash"), F.struct("*").alias("record"))
     name_words = F.split("name", " ")
-    keyed = records.withColumns(
-        {"b": F.struct(*records.columns), "first_word": F.get(name_words, 0), "second_word": F.get(name_words, 1)}
+    keyed = hashed.select("hash", "record.*").withColumns(
+        {"first_word": F.get(name_words, 0), "second_word": F.get(name_words, 1)}
     )
-    keys = F.array(*(F.concat(*(F.concat(part, F.lit("\n")) for part in key)) for key, _ in BLOCKING))
-    members = keyed.select("b", F.posexplode(keys).alias("rule", "block")).where(F.isnotnull("block"))
-    firsts = members.groupBy("rule", "block").agg(F.min("b").alias("a"), F.count("*").alias("size")).where("size > 1")
-    pairs = lookup(members, firsts, ["rule", "block"], "inner").where("a.id <> b.id")
-    return pairs.groupBy("a", "b").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    blocks = F.array(*(F.when(F.isnotnull(F.concat(*key)), F.xxhash64(*key)) for key, _ in BLOCKING))
+    members = keyed.select("hash", F.posexplode(blocks).alias("rule", "block")).where(F.isnotnull("block"))
+    firsts = members.groupBy("rule", "block").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
+    pairs = (
+        lookup(members, firsts.where("first < last"), ["rule", "block"], "inner", where=F.expr("first < hash"))
+        .groupBy("first", "hash")
+        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    )
+    pairs = lookup(lookup(pairs, hashed, ["hash"], "inner"), hashed.toDF("first", "other"), ["first"], "inner")
+    in_order = pairs.selectExpr("least(record, other) AS a", "greatest(record, other) AS b", "rules")
+    return in_order.where("a.id <> b.id")
 
 
 def stranger_pairs(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Customer matching on the tables in a folder."""
+"""Customer matching on the tables of a source."""
 
 from __future__ import annotations
 
@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.matching.crm_erp import MAX_EDITS, link_customers
 from tallyhouse.matching.identities import identities
 from tallyhouse.matching.linkage import score_customer_pairs
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Source, tables_of
 from tallyhouse.staging.mapping import crm_customers, erp_customers
 from tallyhouse.tables import CRM_ACCOUNTS, ERP_CUSTOMERS, STG_CUSTOMERS
 
 
-def match_crm_erp_customers(spark: SparkSession, folder: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def match_crm_erp_customers(spark: SparkSession, source: Source, max_edits: int = MAX_EDITS) -> DataFrame:
     """Link ERP customers to the CRM accounts at the same place whose names differ by ``max_edits`` at most."""
-    extracts = Folder(spark, folder)
+    extracts = tables_of(spark, source)
     return link_customers(extracts.read(CRM_ACCOUNTS), extracts.read(ERP_CUSTOMERS), max_edits)
 
 
-def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_customer_identities(spark: SparkSession, source: Source) -> DataFrame:
     """Group the staged customer ids that a chain of shared emails or phones links."""
-    return identities(Folder(spark, folder).read(STG_CUSTOMERS))
+    return identities(tables_of(spark, source).read(STG_CUSTOMERS))
 
 
-def learn_customer_match_scores(spark: SparkSession, folder: str) -> DataFrame:
+def learn_customer_match_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of CRM or ERP ids that may be one customer, with a learned probability, for a data steward."""
-    extracts = Folder(spark, folder)
+    extracts = tables_of(spark, source)
     customers = crm_customers(extracts.read(CRM_ACCOUNTS)).unionByName(erp_customers(extracts.read(ERP_CUSTOMERS)))
     return score_customer_pairs(customers)

@@ -1,4 +1,4 @@
-"""Monitoring reports on the tables in a folder. Logs are changed only in a scratch warehouse."""
+"""Monitoring reports on the tables of a source. Logs are changed only in a scratch warehouse."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.monitoring import arrivals, errors, health, runs
 from tallyhouse.quality.preview import Preview
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Folder, Source, tables_of
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import AUDIT_LOG, ERROR_LOG, QUALITY_METRICS, RUN_STATISTICS, STG_CUSTOMERS, STG_ORDERS
 
 
-def health_check(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+def health_check(spark: SparkSession, source: Source, run_time: datetime = AS_OF) -> DataFrame:
     """The last run, the recent pending errors, the failing quality checks, and whether all is well."""
-    return health.check_health(Run.scratch(spark, run_time), Folder(spark, folder)).result
+    return health.check_health(Run.scratch(spark, run_time), tables_of(spark, source)).result
 
 
 def raise_alerts(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
@@ -26,19 +26,19 @@ def raise_alerts(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -
     return health.run_all_checks(run, Preview(tables, one_pass=True))
 
 
-def latest_quality_status(spark: SparkSession, folder: str) -> DataFrame:
+def latest_quality_status(spark: SparkSession, source: Source) -> DataFrame:
     """The latest quality check of each table, and for how many checks in a row it has been failing."""
-    return health.quality_standings(Folder(spark, folder).read(QUALITY_METRICS))
+    return health.quality_standings(tables_of(spark, source).read(QUALITY_METRICS))
 
 
-def log_errors(spark: SparkSession, folder: str) -> DataFrame:
+def log_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Take reported errors into an error log: fields cut to their limits, new errors marked as pending."""
-    return errors.import_reports(Run.scratch(spark), Folder(spark, folder).read(ERROR_LOG)).drop("created_by")
+    return errors.import_reports(Run.scratch(spark), tables_of(spark, source).read(ERROR_LOG)).drop("created_by")
 
 
-def summarize_error_signatures(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """Group the errors that differ only in their numbers, to show which faults recur and remain pending."""
-    return errors.signature_summary(Folder(spark, folder).read(ERROR_LOG))
+    return errors.signature_summary(tables_of(spark, source).read(ERROR_LOG))
 
 
 def close_run_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +64,17 @@ def audit_durations(spark: SparkSession, folder: str) -> DataFrame:
     return runs.daily_workload(runs.fill_audit_durations(run))
 
 
-def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def batch_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that each batch and source system put into each staging table, and how many came again."""
-    return arrivals.batch_counts(Staged.read(Folder(spark, folder)))
+    return arrivals.batch_counts(Staged.read(tables_of(spark, source)))
 
 
-def load_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def load_volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the days on which a staging table received far fewer or far more rows than usual."""
-    return arrivals.volume_anomalies(Staged.read(Folder(spark, folder)))
+    return arrivals.volume_anomalies(Staged.read(tables_of(spark, source)))
 
 
-def late_arriving_customers(spark: SparkSession, folder: str) -> DataFrame:
+def late_arriving_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customers whose orders were staged before their own record, or who never got one."""
-    staging = Folder(spark, folder)
+    staging = tables_of(spark, source)
     return arrivals.late_customers(staging.read(STG_ORDERS), staging.read(STG_CUSTOMERS))

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import HOUR, month_number, slot_number
 
 
+def large(side: DataFrame) -> DataFrame:
+    """Mark a join side that must never be broadcast; Spark underrates a few columns of a well compressed table."""
+    return side.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:

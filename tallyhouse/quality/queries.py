@@ -1,4 +1,4 @@
-"""Quality reports on the tables in a folder. Metrics and alerts go to a scratch warehouse."""
+"""Quality reports on the tables of a source. Metrics and alerts go to a scratch warehouse."""
 
 from __future__ import annotations
 
@@ -19,139 +19,143 @@ from tallyhouse.quality import checks, constraints, profiling, reconciliation, v
 from tallyhouse.quality.preview import Preview
 from tallyhouse.reporting.facts import assess_staged
 from tallyhouse.reporting.star import STAR, update_star
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Source, tables_of
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import EXTRACTS, PRODUCT_MASTER, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 
 
-def validate_customer_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def validate_customer_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the email and the phone of every staged customer as valid or not."""
-    return validation.contact_verdicts(Folder(spark, folder).read(STG_CUSTOMERS))
+    return validation.contact_verdicts(tables_of(spark, source).read(STG_CUSTOMERS))
 
 
-def validate_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
+def validate_postal_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Check every staged customer's postal code against the format of its country."""
-    return validation.postal_code_verdicts(Folder(spark, folder).read(STG_CUSTOMERS))
+    return validation.postal_code_verdicts(tables_of(spark, source).read(STG_CUSTOMERS))
 
 
-def score_customer_quality(spark: SparkSession, folder: str) -> DataFrame:
+def score_customer_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Score every staged customer by the validity of its contacts and its blank fields."""
-    return validation.customer_scores(Folder(spark, folder).read(STG_CUSTOMERS))
+    return validation.customer_scores(tables_of(spark, source).read(STG_CUSTOMERS))
 
 
 def validate_order_ranges(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     run_time: datetime = AS_OF,
     limits: validation.OrderLimits = validation.ORDER_LIMITS,
 ) -> DataFrame:
     """Flag the staged order rows whose date, quantity, price or discount is missing or out of range."""
-    return validation.range_verdicts(Folder(spark, folder).read(STG_ORDERS), run_time.date(), limits)
+    return validation.range_verdicts(tables_of(spark, source).read(STG_ORDERS), run_time.date(), limits)
 
 
 def validate_product_pricing(
-    spark: SparkSession, folder: str, minimum_markup: Decimal | int = MINIMUM_MARKUP
+    spark: SparkSession, source: Source, minimum_markup: Decimal | int = MINIMUM_MARKUP
 ) -> DataFrame:
     """Check that every staged product sells above its cost with enough of a markup."""
-    return validation.pricing_verdicts(Folder(spark, folder).read(STG_PRODUCTS), minimum_markup)
+    return validation.pricing_verdicts(tables_of(spark, source).read(STG_PRODUCTS), minimum_markup)
 
 
-def verify_line_amounts(spark: SparkSession, folder: str) -> DataFrame:
+def verify_line_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Recompute the total and the tax of every staged order row and list the rows that disagree."""
-    return validation.amount_mismatches(Folder(spark, folder).read(STG_ORDERS))
+    return validation.amount_mismatches(tables_of(spark, source).read(STG_ORDERS))
 
 
-def flag_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+def flag_duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the staged order rows that an earlier batch loaded for the same customer, order, date and amount."""
-    return validation.duplicate_flags(Folder(spark, folder).read(STG_ORDERS))
+    return validation.duplicate_flags(tables_of(spark, source).read(STG_ORDERS))
 
 
-def standardize_customer_types(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_customer_types(spark: SparkSession, source: Source) -> DataFrame:
     """The staged spellings of customer types, with their standard type and their rows."""
-    customers = Folder(spark, folder).read(STG_CUSTOMERS)
+    customers = tables_of(spark, source).read(STG_CUSTOMERS)
     return profiling.spelling_counts(customers, "customer_type", CUSTOMER_TYPES, "standard_type")
 
 
-def standardize_categories(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The staged spellings of product categories, with their standard category and their rows."""
-    products = Folder(spark, folder).read(STG_PRODUCTS)
+    products = tables_of(spark, source).read(STG_PRODUCTS)
     return profiling.spelling_counts(products, "category", CATEGORIES, "standard_category")
 
 
-def standardize_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_payment_methods(spark: SparkSession, source: Source) -> DataFrame:
     """The staged spellings of payment methods, with their standard method, their rows and their amount."""
-    orders, amount = Folder(spark, folder).read(STG_ORDERS), money_sum("total_amount").alias("total_amount")
+    orders, amount = tables_of(spark, source).read(STG_ORDERS), money_sum("total_amount").alias("total_amount")
     return profiling.spelling_counts(orders, "payment_method", PAYMENT_METHODS, "standard_method", amount)
 
 
-def standardize_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_order_statuses(spark: SparkSession, source: Source) -> DataFrame:
     """The staged spellings of order statuses, with their standard status, their rows and their orders."""
-    orders = Folder(spark, folder).read(STG_ORDERS)
+    orders = tables_of(spark, source).read(STG_ORDERS)
     order_count = F.count_distinct(F.when(is_filled("order_id"), F.col("order_id"))).alias("order_count")
     return profiling.spelling_counts(orders, "status", ORDER_STATUSES, "standard_status", order_count)
 
 
-def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every text column of the five extracts."""
-    return profiling.text_profile(Folder(spark, folder), EXTRACTS)
+    return profiling.text_profile(tables_of(spark, source), EXTRACTS)
 
 
-def capture_product_changes(spark: SparkSession, folder: str) -> DataFrame:
+def capture_product_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the product master with the last staged state and list what is new, changed or gone."""
-    tables = Folder(spark, folder)
+    tables = tables_of(spark, source)
     return profiling.product_changes(tables.read(PRODUCT_MASTER), tables.read(STG_PRODUCTS))
 
 
-def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The source keys that are missing, delivered twice or delivered with conflicting values."""
-    extracts = Folder(spark, folder)
+    extracts = tables_of(spark, source)
     return stack(constraints.key_violations(extracts.read(table), table) for table in EXTRACTS if table.key)
 
 
-def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """The order, customer and product ids in the sources and in staging that point to no parent row."""
-    return constraints.orphans(Folder(spark, folder), constraints.SOURCE_RELATIONS)
+    return constraints.orphans(tables_of(spark, source), constraints.SOURCE_RELATIONS)
 
 
-def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def check_star_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """Load the star schema from staging and check every primary and foreign key of the stored tables."""
     run = Run.scratch(spark)
-    update_star(run, Clean.derive(Staged.read(Folder(spark, folder))))
+    update_star(run, Clean.derive(Staged.read(tables_of(spark, source))))
     return constraints.integrity_report(run.warehouse, STAR)
 
 
-def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
+def schema_conformance(spark: SparkSession, source: Source) -> DataFrame:
     """Count the source values that are too long for their staging columns."""
-    return constraints.width_report(Folder(spark, folder), constraints.SOURCE_WIDTHS)
+    return constraints.width_report(tables_of(spark, source), constraints.SOURCE_WIDTHS)
 
 
-def validate_staged_customers(spark: SparkSession, folder: str) -> DataFrame:
+def validate_staged_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Check that at least 95 percent of the staged customers have a name and a usable email or phone."""
-    return checks.check_reachability(Run.scratch(spark), Folder(spark, folder))
+    return checks.check_reachability(Run.scratch(spark), tables_of(spark, source))
 
 
-def summarize_staging(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_staging(spark: SparkSession, source: Source) -> DataFrame:
     """Count what staging holds, and warn if too few customers have a name and an id."""
-    return checks.staging_summary(Staged.read(Folder(spark, folder)))
+    return checks.staging_summary(Staged.read(tables_of(spark, source)))
 
 
 def check_data_quality(
-    spark: SparkSession, folder: str, table_name: str = checks.ALL_TABLES, threshold: Decimal | int = checks.PASS_MARK
+    spark: SparkSession,
+    source: Source,
+    table_name: str = checks.ALL_TABLES,
+    threshold: Decimal | int = checks.PASS_MARK,
 ) -> DataFrame:
     """Grade the completeness of the three staging tables, the clean customers and the sales facts."""
-    return checks.check_completeness(Run.scratch(spark), Preview(Folder(spark, folder)), table_name, threshold).result
+    layers = Preview(tables_of(spark, source))
+    return checks.check_completeness(Run.scratch(spark), layers, table_name, threshold).result
 
 
-def reconcile_staging_clean(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_staging_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the staged and the clean rows of each batch; alert if over 5 percent of its customers are lost."""
-    return reconciliation.reconcile_counts(Run.scratch(spark), Folder(spark, folder)).result
+    return reconciliation.reconcile_counts(Run.scratch(spark), tables_of(spark, source)).result
 
 
-def reconcile_clean_reporting(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_clean_reporting(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the lines and the revenue of clean orders and facts; alert above 1 percent of the revenue."""
-    return reconciliation.reconcile_revenue(Run.scratch(spark), Preview(Folder(spark, folder), one_pass=True)).result
+    return reconciliation.reconcile_revenue(Run.scratch(spark), Preview(tables_of(spark, source), one_pass=True)).result
 
 
-def explain_revenue_variance(spark: SparkSession, folder: str) -> DataFrame:
+def explain_revenue_variance(spark: SparkSession, source: Source) -> DataFrame:
     """Break the gap between clean and reported revenue down by order month and reason."""
-    return reconciliation.revenue_by_outcome(assess_staged(Staged.read(Folder(spark, folder))))
+    return reconciliation.revenue_by_outcome(assess_staged(Staged.read(tables_of(spark, source))))

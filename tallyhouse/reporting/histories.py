@@ -75,6 +75,7 @@ class History:
             # Should the run stop between the two, repeating it only adds states that are there already.
             warehouse.publish(self.states, fresh.parts, replacing=())
             warehouse.publish(self.table, history.parts, replacing=None, mark=run.batch_id)
+            warehouse.compact(self.states)
             step.rows = history.measures["redone"]
         return step
 

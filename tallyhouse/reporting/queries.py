@@ -1,4 +1,4 @@
-"""Build parts of the star schema from the tables in a folder, in a scratch warehouse.
+"""Build parts of the star schema from the tables of a source, in a scratch warehouse.
 
 Queries about merging make two loads: one at ``first_load`` from the rows staged by then, and one at
 ``run_time`` from all of them.
@@ -22,7 +22,7 @@ from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.reporting import dimensions, fact_loads, histories, star, summaries
 from tallyhouse.reporting.calendar import CALENDAR
 from tallyhouse.reporting.facts import trial_facts
-from tallyhouse.sources.folder import Folder, Tables
+from tallyhouse.sources.folder import Source, Tables, tables_of
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged, StagingAsOf
 from tallyhouse.tables import (
@@ -43,22 +43,22 @@ def _clean(staging: Tables) -> Clean:
 
 
 def _load_twice(
-    spark: SparkSession, folder: str, first_load: datetime, run_time: datetime, load: Callable[[Run, Tables], T]
+    spark: SparkSession, source: Source, first_load: datetime, run_time: datetime, load: Callable[[Run, Tables], T]
 ) -> T:
-    warehouse, staging = Warehouse.scratch(spark), Folder(spark, folder)
+    warehouse, staging = Warehouse.scratch(spark), tables_of(spark, source)
     load(Run(warehouse, first_load), StagingAsOf(staging, first_load))
     return load(Run(warehouse, run_time), staging)
 
 
-def customer_order_profile(spark: SparkSession, folder: str) -> DataFrame:
+def customer_order_profile(spark: SparkSession, source: Source) -> DataFrame:
     """First and last order date, lifetime value and order count of every customer, also without orders."""
-    staging = Folder(spark, folder)
+    staging = tables_of(spark, source)
     customers = identified_customers(staging.read(STG_CUSTOMERS)).selectExpr("source_id AS customer_id").distinct()
     return dimensions.with_order_profile(customers, priced(current_lines(staging.read(STG_ORDERS))))
 
 
 def merge_dim_customer(
-    spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
+    spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The customer dimension after two loads, and what the second did to each row."""
 
@@ -67,79 +67,79 @@ def merge_dim_customer(
         lines = priced(current_lines(staging.read(STG_ORDERS)))
         return dimensions.CUSTOMERS.load(run, dimensions.customer_members(customers, lines))
 
-    return _load_twice(spark, folder, first_load, run_time, load).drop("source_system")
+    return _load_twice(spark, source, first_load, run_time, load).drop("source_system")
 
 
 def merge_dim_product(
-    spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
+    spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The product dimension after two loads, and what the second did to each row."""
 
     def load(run: Run, staging: Tables) -> DataFrame:
         return dimensions.PRODUCTS.load(run, dimensions.product_members(clean_products(staging.read(STG_PRODUCTS))))
 
-    return _load_twice(spark, folder, first_load, run_time, load)
+    return _load_twice(spark, source, first_load, run_time, load)
 
 
-def _history(spark: SparkSession, folder: str, history: histories.History, first_load: datetime) -> DataFrame:
-    warehouse, staged = Warehouse.scratch(spark), Folder(spark, folder).read(history.source)
+def _history(spark: SparkSession, source: Source, history: histories.History, first_load: datetime) -> DataFrame:
+    warehouse, staged = Warehouse.scratch(spark), tables_of(spark, source).read(history.source)
     is_early = F.col("load_timestamp") < timestamp(first_load)
     history.load(Run(warehouse, first_load), staged.where(is_early))
     history.load(Run(warehouse, AS_OF), staged.where(~is_early))
     return warehouse.read(history.table)
 
 
-def scd2_customer_history(spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
+def scd2_customer_history(spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD) -> DataFrame:
     """Dated versions of each customer's email, phone, city and type."""
-    return _history(spark, folder, histories.CUSTOMERS, first_load)
+    return _history(spark, source, histories.CUSTOMERS, first_load)
 
 
-def scd2_product_history(spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
+def scd2_product_history(spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD) -> DataFrame:
     """Dated versions of each product's cost, price and discontinued flag."""
-    return _history(spark, folder, histories.PRODUCTS, first_load)
+    return _history(spark, source, histories.PRODUCTS, first_load)
 
 
-def lookup_date_keys(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_date_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar key of every source order; -1 where the date is missing or outside the calendar."""
-    headers = Folder(spark, folder).read(ORDER_HEADERS)
+    headers = tables_of(spark, source).read(ORDER_HEADERS)
     return headers.select("order_id", "order_number", "order_date", CALENDAR.key(day_of("order_date")).alias("date_sk"))
 
 
-def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def build_fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The current, uncancelled order lines of known customers and products, with keys, cost and profit."""
-    run, clean = Run.scratch(spark), _clean(Folder(spark, folder))
+    run, clean = Run.scratch(spark), _clean(tables_of(spark, source))
     star.merge_dimensions(run, clean.customers, clean.products)
     fact_loads.load_facts(run, clean.lines)
     return run.warehouse.read(FACT_SALES).drop("batch_id", "stg_order_id", "posted_batch_id")
 
 
 def append_new_facts(
-    spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
+    spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
 ) -> DataFrame:
     """An append-only fact table after two loads, and which load booked each line."""
 
     def load(run: Run, staging: Tables) -> DataFrame:
         clean = _clean(staging)
         star.merge_dimensions(run, clean.customers, clean.products)
-        fact_loads.append_unseen_facts(run, clean.lines)
+        fact_loads.append_unseen_facts(run, staging.read(STG_ORDERS))
         return run.warehouse.read(FACT_SALES)
 
     load_number = F.when(F.col("posted_batch_id") == batch_id_of(first_load), 1).otherwise(2)
-    return _load_twice(spark, folder, first_load, run_time, load).select(
+    return _load_twice(spark, source, first_load, run_time, load).select(
         *LINE_KEY, "customer_id", "date_sk", "total_amount", "cost_amount", load_number.alias("load_number")
     )
 
 
-def quarantine_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_fact_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Every current order line that does not become a fact, with the first reason that applies."""
     run = Run.scratch(spark)
-    step = fact_loads.quarantine_trial(run, Staged.read(Folder(spark, folder)))
+    step = fact_loads.quarantine_trial(run, Staged.read(tables_of(spark, source)))
     rejects = run.warehouse.read(step.table)
     return rejects.selectExpr(*LINE_KEY, *STG_ORDERS.key, "customer_id", "load_date AS order_date", "reason")
 
 
 def assign_surrogate_keys(
-    spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
+    spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
 ) -> DataFrame:
     """A repeatable, gapless key for every order line; the second load continues where the first ended."""
 
@@ -147,39 +147,39 @@ def assign_surrogate_keys(
         fact_loads.extend_sales_keys(run, staging.read(STG_ORDERS))
         return run.warehouse.read(SALES_KEYS)
 
-    return _load_twice(spark, folder, first_load, run_time, load)
+    return _load_twice(spark, source, first_load, run_time, load)
 
 
 def merge_agg_daily_sales(
-    spark: SparkSession, folder: str, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
+    spark: SparkSession, source: Source, first_load: datetime = FIRST_LOAD, run_time: datetime = AS_OF
 ) -> DataFrame:
     """The daily sales summary after two loads, and what the second did to each day."""
 
     def load(run: Run, staging: Tables) -> DataFrame:
         return summaries.merge_daily_sales(run, trial_facts(staging))
 
-    return _load_twice(spark, folder, first_load, run_time, load)
+    return _load_twice(spark, source, first_load, run_time, load)
 
 
-def agg_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def agg_customer_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Daily and month-to-date revenue and order counts of each customer."""
     run = Run.scratch(spark)
-    step = summaries.load_customer_metrics(run, trial_facts(Folder(spark, folder)))
+    step = summaries.load_customer_metrics(run, trial_facts(tables_of(spark, source)))
     return run.warehouse.read(step.table)
 
 
-def agg_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+def agg_product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Daily units, revenue, profit and margin of each product."""
     run = Run.scratch(spark)
-    step = summaries.load_product_performance(run, trial_facts(Folder(spark, folder)))
+    step = summaries.load_product_performance(run, trial_facts(tables_of(spark, source)))
     return run.warehouse.read(step.table)
 
 
-def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def sales_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every day of the date dimension with its sales, also days without any, and its fiscal quarter so far."""
-    return summaries.on_calendar(CALENDAR.days(spark), summaries.daily_sales(trial_facts(Folder(spark, folder))))
+    return summaries.on_calendar(CALENDAR.days(spark), summaries.daily_sales(trial_facts(tables_of(spark, source))))
 
 
-def build_reporting_layer(spark: SparkSession, folder: str) -> DataFrame:
+def build_reporting_layer(spark: SparkSession, source: Source) -> DataFrame:
     """Build the dimensions, the facts and the daily summary; one row per table with its size and status."""
-    return star.build_star(Run.scratch(spark), _clean(Folder(spark, folder)))
+    return star.build_star(Run.scratch(spark), _clean(tables_of(spark, source)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -41,14 +43,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may do without that setting; it gets a temporary folder.
+    Only a session on a single machine may do without that setting; it gets a folder that goes at exit.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        temporary = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 

@@ -44,3 +44,11 @@ class Folder:
         pattern = f"{self.root.rstrip('/')}/{{{table.name}.parquet}}"
         reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", self.micro_batch_bytes)
         return reader.option("maxFileAge", FILE_MEMORY).parquet(pattern)
+
+
+Source = str | Tables
+
+
+def tables_of(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a source that is given as the path of a folder or, such as a warehouse, as itself."""
+    return Folder(spark, source) if isinstance(source, str) else source

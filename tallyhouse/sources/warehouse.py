@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import io
 import json
+import math
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +36,11 @@ from tallyhouse.sources.table import DATE_RANGES, Table, date_range
 # The partition of tables that are not divided, and the one that a load's quarantined rows are written to.
 WHOLE = "whole"
 REJECTED = "rejected"
+# A table that is only ever added to is compacted once it is spread over more parts than this.
+MAX_PARTS = 256
+
+# Stands for the root in version files, so that a warehouse can be moved or reached under another name.
+_ROOT = "<root>/"
 
 
 class Part(NamedTuple):
@@ -90,6 +96,12 @@ def _read(spark: SparkSession, schema: StructType | str, parts: Sequence[Part])
     return rows if parts else rows.limit(0)
 
 
+def _rebased(parts: Iterable[Part], old: str, new: str) -> tuple[Part, ...]:
+    return tuple(
+        part._replace(path=new + part.path.removeprefix(old)) if part.path.startswith(old) else part for part in parts
+    )
+
+
 class Warehouse:
     """The tables stored under ``root``. A table that was never written is empty."""
 
@@ -120,7 +132,7 @@ class Warehouse:
         if number == 0:
             return Version()
         entry = json.loads(self._files.read(self._version_path(table, number)))
-        return Version(entry["number"], entry["mark"], tuple(Part(*part) for part in entry["parts"]))
+        return Version(number, entry["mark"], _rebased(map(Part._make, entry["parts"]), _ROOT, f"{self.root}/"))
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever published."""
@@ -222,8 +234,19 @@ class Warehouse:
         with self.lock(table):
             current = self.version(table)
             kept = [] if replacing is None else [part for part in current.parts if part.partition not in replacing]
-            version = Version(current.number + 1, current.mark if mark is None else mark, (*kept, *parts))
-            self._files.publish(self._version_path(table, version.number), json.dumps(version._asdict()).encode())
+            listed = _rebased([*kept, *parts], f"{self.root}/", _ROOT)
+            entry = {"mark": current.mark if mark is None else mark, "parts": listed}
+            self._files.publish(self._version_path(table, current.number + 1), json.dumps(entry).encode())
+
+    def compact(self, table: Table, max_parts: int = MAX_PARTS) -> None:
+        """If the table has more than ``max_parts`` parts, keep half that many, the largest, and merge the rest."""
+        with self.lock(table):
+            parts = sorted(self.version(table).parts, key=lambda part: part.rows or math.inf, reverse=True)
+            if len(parts) > max_parts:
+                large, small = parts[: max_parts // 2], parts[max_parts // 2 :]
+                types = table.types | (table.quarantine.types if table.quarantine else {})
+                rows = _read(self.spark, ", ".join(map(" ".join, types.items())), small)
+                self.publish(table, [*large, *self.write(table, rows.hint("rebalance")).parts], replacing=None)
 
     def unused_paths(self, table: Table) -> list[str]:
         """The folders of replaced and of unfinished loads, which an operator may remove while no job runs."""

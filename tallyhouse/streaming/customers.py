@@ -35,6 +35,7 @@ def follow_customers(warehouse: Warehouse, feeds: Folder, every: str | None = No
             reason = F.when(is_blank("source_id"), "NO_ID").when(is_blank("customer_name"), "NO_NAME")
             rejects = arrived.withColumn("reason", reason).where(F.isnotnull("reason"))
             warehouse.append(LIVE_CUSTOMER_REJECTS, rejects, mark=number)
+            warehouse.compact(LIVE_CUSTOMER_REJECTS)
         accepted = (
             identified_customers(arrived)
             .withColumns({**tidied(*_DETAILS), "email": F.lower(tidy("email"))})

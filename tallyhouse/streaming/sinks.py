@@ -14,6 +14,7 @@ from tallyhouse.control.run import Run
 from tallyhouse.operators.ranking import latest
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Load, Warehouse
+from tallyhouse.tables import AUDIT_LOG
 
 # Stored changes are folded into their table once they have this share of its rows, or are this many.
 FOLD_SHARE = 0.25
@@ -41,6 +42,8 @@ def follow(
             return
         with Run(warehouse).step(f"follow_{table.name}", table) as step:
             step.count(apply(batch, number))
+            warehouse.compact(table)
+            warehouse.compact(AUDIT_LOG)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)

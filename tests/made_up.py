@@ -13,7 +13,10 @@ BLANKS = [None, "", "  "]
 CUSTOMER_IDS = [*(f"C{number}" for number in range(24)), "c1", "C1 ", "\t", "Ç7", "\U0001f600", "\uff5e", *BLANKS]
 PRODUCT_IDS = [*(f"P{number}" for number in range(14)), "p1", " P1", 'P,"2"', "\u00a0", *BLANKS]
 ORDER_NUMBERS = [*(f"SO-{number}" for number in range(50)), "SO-1 ", "\U0001f600", "\uff5e", *BLANKS]
-NAMES = ["o'dal-MEK", " ana  ruiz ", "Ana Ruis", "ana ruiz", "ÉLODIE ØST", "4U\tltd", "a\\b,\"c\"\r\nd", "x" * 210, *BLANKS]
+NAMES = [
+    *["o'dal-MEK", " ana  ruiz ", "Ana Ruis", "ana ruiz", "ÉLODIE ØST"],
+    *["4U\tltd", 'a\\b,"c"\r\nd', "x" * 210, *BLANKS],
+]
 EMAILS = [
     *(f"user{number}@example.com" for number in range(150)),
     *[" USER1@Example.com ", "a@example.c|m", "a@example.com\n", "É@example.com", "nobody", *BLANKS] * 8,
@@ -34,7 +37,10 @@ STATUSES = [
 ]
 PAYMENTS = ["visa", " Wire ", "CREDIT_CARD", "cash", "CHECK", "paypal", *BLANKS]
 FLAGS = ["Y", "Y", "N", "N", "y", " Y", *BLANKS]
-PRICES = [*["19.99", "0.05", "200.00", "219.99", "7.25"] * 3, "0.01", "0", "-3.35", "9999999999.99", "-9999999999.99", None]
+PRICES = [
+    *["19.99", "0.05", "200.00", "219.99", "7.25"] * 3,
+    *["0.01", "0", "-3.35", "9999999999.99", "-9999999999.99", None],
+]
 QUANTITIES = [*[1, 2, 3] * 4, 0, -1, 10_000, 10_001, 500_000_000, 9_999_999_999, None]
 DISCOUNTS = [0, 0, 10, "12.50", 50, 100, "100.01", "-5", "999.99", "-999.99", None]
 DAYS = [

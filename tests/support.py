@@ -104,19 +104,24 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
     def counted(table: pa.Table) -> Counter:
         rows = zip(*(table[name].to_pylist() for name in names))
-        return Counter(tuple(f"{value + 0.0:.9e}" if isinstance(value, float) else value for value in row) for row in rows)
+        return Counter(tuple(f"{cell + 0.0:.9e}" if isinstance(cell, float) else cell for cell in row) for row in rows)
 
     got, wanted = counted(actual), counted(expected)
     unexpected, missing = list(got - wanted), list(wanted - got)
     assert not unexpected and not missing, f"{names}\nunexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of the rows."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the rows and describe the plan that adaptive execution settled on."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 class Stop(BaseException):

@@ -47,7 +47,8 @@ def test_phones(spark):
 
 
 def test_postal_codes(spark):
-    valid = [("12345", "US"), (" 12345-6789", "US "), ("K1A 0B1", "CA"), ("K1A0B1", "CA"), ("ab\ncde", "UK"), ("?", "us")]
+    valid = [("12345", "US"), (" 12345-6789", "US "), ("K1A 0B1", "CA"), ("K1A0B1", "CA"), ("ab\ncde", "UK")]
+    valid += [("?", "us"), ("?", None)]
     invalid = [("12345\n", "US"), ("1234", "US"), ("k1a0b1", "CA"), ("\U0001f600" * 5, "UK"), (" ", "FR"), (None, None)]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     check(spark, "a string, b string", validators.is_valid_postal_code("a", "b"), cases)
@@ -110,7 +111,8 @@ def test_the_two_status_rules_differ(spark):
 
 def test_a_standard_code_is_not_always_its_own_spelling(spark):
     check(spark, TEXT, codes.PAYMENT_METHODS.standardize("a"), {"credit card": "CREDIT_CARD", "CREDIT_CARD": "OTHER"})
-    check(spark, TEXT, codes.CATEGORIES.standardize("a"), {"outdoor": "SPORTS & OUTDOORS", "SPORTS & OUTDOORS": "OTHER"})
+    sports = "SPORTS & OUTDOORS"
+    check(spark, TEXT, codes.CATEGORIES.standardize("a"), {"outdoor": sports, sports: "OTHER"})
     check(spark, TEXT, codes.CUSTOMER_TYPES.standardize("a"), {"retail": "RETAIL", "B2B": "WHOLESALE", "": "UNKNOWN"})
 
 

@@ -42,11 +42,14 @@ def test_held_out_labels_do_not_influence_predictions(spark, odd_folder):
     assert first and first == second
 
 
-@pytest.mark.parametrize(("first_staged", "prediction"), [("2024-01-01", ("FURNITURE", 1.0)), ("2025-01-01", (None, None))])
+@pytest.mark.parametrize(
+    ("first_staged", "prediction"), [("2024-01-01", ("FURNITURE", 1.0)), ("2025-01-01", (None, None))]
+)
 def test_predictions_with_one_label_or_none_to_learn_from(spark, first_staged, prediction):
     nameless = product("P2", number=2, product_name=None, category=None, unit_price=None)
     staged = frame(spark, STG_PRODUCTS, [product("P1", load_timestamp=first_staged), nameless])
-    assert rows_of(predict_categories(labelled_products(staged, HOLD_OUT_FROM)))[-1] == ("P2", "UNLABELLED", None, *prediction)
+    predictions = rows_of(predict_categories(labelled_products(staged, HOLD_OUT_FROM)))
+    assert predictions[-1] == ("P2", "UNLABELLED", None, *prediction)
 
 
 def test_the_forecast_beats_the_mean_of_the_history(spark, samples):
@@ -87,8 +90,10 @@ def test_five_segments_explain_most_of_the_spread(spark, folder):
     assert ((points - centres) ** 2).to_numpy().sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize(("revenues", "segments"), [([5], [0]), ([5, 5], [0, 0]), ([9, -1, 0, 9], [1, 0, 0, 1])])
+@pytest.mark.parametrize(
+    ("revenues", "segments"), [([5], [0]), ([5, 5], [0, 0]), ([7, 3], [1, 0]), ([9, -1, 0, 9], [1, 0, 0, 1])]
+)
 def test_equal_customers_share_a_segment(spark, revenues, segments):
-    rows = [(number, 1, 1, revenue) for number, revenue in enumerate(revenues)]
+    rows = [(number, revenue, revenue, revenue) for number, revenue in enumerate(revenues)]
     habits = frame(spark, "customer_id int, recency_days int, order_count bigint, revenue decimal(38,2)", rows)
     assert [number for _, number in rows_of(segment(habits), "customer_id", "segment")] == segments

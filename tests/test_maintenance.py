@@ -53,7 +53,7 @@ def test_compacting_a_log_keeps_its_entries_and_its_numbering(run):
                 pass
 
     audit(4)
-    retention.compact_logs(run, max_parts=3)
+    retention.compact_logs(run, max_parts=1)
     audit(1)
     assert len(run.warehouse.version(AUDIT_LOG).parts) == 2
     assert rows_of(run.warehouse.read(AUDIT_LOG), "audit_id") == [(1,), (2,), (3,), (4,), (5,)]

@@ -29,8 +29,9 @@ def hot_rows(spark):
 
 def test_merge_updates_only_when_a_tracked_value_differs(spark):
     ddl = "id int, tracked string, following string, fixed string"
-    stored = frame(spark, ddl, [(1, "a", "old", "old"), (2, "a", "old", "old"), (3, None, "old", "old"), (4, "a", "", "")])
-    offered = frame(spark, ddl, [(1, "b", None, "new"), (2, "a", "new", "new"), (3, "b", "new", "new"), (5, None, "", "")])
+    stored = [(1, "a", "old", "old"), (2, "a", "old", "old"), (3, None, "old", "old"), (4, "a", "", "")]
+    offered = [(1, "b", None, "new"), (2, "a", "new", "new"), (3, "b", "new", "new"), (5, None, "", "")]
+    stored, offered = frame(spark, ddl, stored), frame(spark, ddl, offered)
     merged = merge(stored, offered, ["id"], update=["tracked", "following"], when_differs=["tracked"])
     assert rows_of(merged) == [
         (1, "b", None, "old", "UPDATED"),
@@ -81,7 +82,8 @@ def test_ascending_numbers_divide_a_group_of_equal_rows(spark, hot_rows):
 
 
 def test_latest_ranks_nulls_lowest_and_takes_null_as_a_key(spark):
-    rows = frame(spark, "key string, a int, b int", [("x", 1, 9), ("x", 2, None), ("x", 2, None), (None, None, 1), (None, 0, 0)])
+    records = [("x", 1, 9), ("x", 2, None), ("x", 2, None), (None, None, 1), (None, 0, 0)]
+    rows = frame(spark, "key string, a int, b int", records)
     assert rows_of(latest(rows, ["key"], ["a", "b"])) == [(None, 0, 0), ("x", 2, None)]
 
 
@@ -106,7 +108,8 @@ def test_lookup_interval_agrees_with_brute_force(spark):
         for key in "ab"
         for start, end in pairwise(sorted({0, 31, 60, *chance.sample(range(400), 6)}))
     ]
-    rows = [(key, day) for key in ("a", "b", "c", None) for day in (None, *(origin + timedelta(n) for n in range(-2, 402)))]
+    days = [None, *(origin + timedelta(offset) for offset in range(-2, 402))]
+    rows = [(key, day) for key in ("a", "b", "c", None) for day in days]
     found = lookup_interval(
         frame(spark, "key string, day date", rows),
         frame(spark, "key string, since date, until date", intervals),
@@ -127,7 +130,8 @@ def test_lookup_interval_agrees_with_brute_force(spark):
 def test_lookup_next_agrees_with_brute_force(spark):
     chance = random.Random(4)
     moments = [None, *(datetime(2024, 1, 1) + timedelta(minutes=20 * tick) for tick in range(60))]
-    rows, events = ([(n, chance.choice(["a", "b", None]), chance.choice(moments)) for n in range(size)] for size in (200, 60))
+    drawn = [(number, chance.choice(["a", "b", None]), chance.choice(moments)) for number in range(260)]
+    rows, events = drawn[:200], drawn[200:]
     found = lookup_next(
         frame(spark, "id int, key string, at timestamp_ntz", rows),
         frame(spark, "event int, key string, time timestamp_ntz", events),
@@ -154,7 +158,8 @@ def test_versions_treat_null_as_a_value_and_reopen_old_ones(spark):
 
 def test_an_episode_lasts_as_long_as_its_longest_interval(spark):
     spans = [("00:00", "05:00"), ("00:10", "00:20"), ("05:01", "05:01"), ("05:02:00.000001", "06:00")]
-    rows = frame(spark, "key int, a timestamp_ntz, b timestamp_ntz", [(1, f"2024-01-01 {a}", f"2024-01-01 {b}") for a, b in spans])
+    records = [(1, f"2024-01-01 {start}", f"2024-01-01 {end}") for start, end in spans]
+    rows = frame(spark, "key int, a timestamp_ntz, b timestamp_ntz", records)
     numbered = number_episodes(rows, ["key"], start="a", end="b", gap=60, name="episode")
     assert [episode for _, episode in rows_of(numbered, "a", "episode")] == [0, 0, 0, 1]
 
@@ -180,7 +185,8 @@ def test_edit_distance_join_misses_no_pair_of_a_crowded_block(spark, max_edits):
 
     def texts(column):
         words = ["".join(chance.choices("aab\U0001f600", k=chance.randrange(12))) for _ in range(300)]
-        return frame(spark, f"block int, {column} string", [(int(index < 20), word) for index, word in enumerate(words)])
+        blocks = [0] * 280 + [1] * 20
+        return frame(spark, f"block int, {column} string", zip(blocks, words))
 
     probes, entries = texts("probe"), texts("entry")
     found = edit_distance_join(probes, entries, ["block"], probe_text="probe", entry_text="entry", max_edits=max_edits)

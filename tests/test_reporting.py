@@ -34,11 +34,12 @@ from tallyhouse.tables import (
     STG_PRODUCTS,
 )
 from tests.made_up import customer, line, odd_tables, product
-from tests.support import Frames, Stop, assert_same_rows, failing, rows_of, run_sql
+from tests.support import Frames, Stop, assert_same_rows, failing, frame, rows_of, run_sql
 
 
 def cleaned(spark, customers=(), products=(), lines=()):
-    return Clean.derive(Staged.read(Frames(spark, {STG_CUSTOMERS: customers, STG_PRODUCTS: products, STG_ORDERS: lines})))
+    staging = Frames(spark, {STG_CUSTOMERS: customers, STG_PRODUCTS: products, STG_ORDERS: lines})
+    return Clean.derive(Staged.read(staging))
 
 
 def assert_like_sql(rows, statement, folder, columns=None):
@@ -73,7 +74,8 @@ def test_an_update_replaces_removes_and_admits_lines_and_spares_other_ranges(spa
         line("waiting", 1, 4, customer_id="C2", order_date="2023-05-01"),
     ]
     star.update_star(Run(warehouse, AS_OF, 1), cleaned(spark, [customer("C1")], [product("P1")], first))
-    keys, old_files = rows_of(warehouse.read(DIM_CUSTOMER), "customer_sk"), warehouse.read(FACT_SALES, ["part_2023"]).inputFiles()
+    keys = rows_of(warehouse.read(DIM_CUSTOMER), "customer_sk")
+    old_files = warehouse.read(FACT_SALES, ["part_2023"]).inputFiles()
 
     customers = [customer("C1", 2, 1, city="Sudby"), customer("C2", 2, 2)]
     second = [line("amended", 2, 1, order_quantity=3, customer_id="C2"), line("cancelled", 2, 2, status="cancel")]
@@ -118,11 +120,11 @@ def test_a_history_is_the_same_however_its_rows_are_divided_over_loads(spark, ru
 
 
 def test_a_stopped_or_repeated_append_doubles_no_fact(spark, run):
-    clean = cleaned(spark, [customer("C1")], [product("P1")], [line("A"), line("B", number=2)])
-    star.merge_dimensions(run, *clean)
+    orders = frame(spark, STG_ORDERS, [line("A"), line("A"), line("B", number=2)])
+    star.merge_dimensions(run, *cleaned(spark, [customer("C1")], [product("P1")]))
     with pytest.raises(Stop), failing(FACT_SALES, Stop()):
-        fact_loads.append_unseen_facts(run, clean.lines)
-    assert [fact_loads.append_unseen_facts(run, clean.lines).rows for _ in range(2)] == [2, 0]
+        fact_loads.append_unseen_facts(run, orders)
+    assert [fact_loads.append_unseen_facts(run, orders).rows for _ in range(2)] == [2, 0]
     assert rows_of(run.warehouse.read(FACT_SALES), "order_id") == [("A",), ("B",)]
 
 

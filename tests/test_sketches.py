@@ -10,7 +10,8 @@ import pytest
 
 from tallyhouse.analytics.queries import approx_amount_quantiles, approx_distinct_buyers
 from tallyhouse.analytics.sketches import PERCENTILES, hot_keys
-from tests.support import rows_of
+from tallyhouse.analytics.sql import EXACT_MONTHLY_BUYERS
+from tests.support import rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["largest", "odd", "empty"])
@@ -18,33 +19,21 @@ def folder(request, samples):
     return str(samples / "sf0.1") if request.param == "largest" else request.getfixturevalue(f"{request.param}_folder")
 
 
-@pytest.fixture(scope="module")
-def months(folder):
-    columns, grouped = ["order_date", "customer_id", "order_id", "total_amount"], defaultdict(list)
-    for row in pq.read_table(f"{folder}/stg_orders.parquet", columns=columns).to_pylist():
-        if row["order_date"]:
-            grouped[row["order_date"].replace(day=1)].append(row)
-    return dict(sorted(grouped.items()))
+def test_distinct_counts_are_within_five_percent(spark, folder):
+    estimates = rows_of(approx_distinct_buyers(spark, folder))
+    exact = sorted(tuple(month.values()) for month in run_sql(EXACT_MONTHLY_BUYERS, folder).to_pylist())
+    for estimated, counted in zip(estimates, exact, strict=True):
+        assert estimated[:2] == counted[:2]
+        assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 
 
-def test_distinct_counts_are_within_five_percent(spark, folder, months):
-    estimates, so_far = rows_of(approx_distinct_buyers(spark, folder)), set()
-    assert [row[:2] for row in estimates] == [(month, len(rows)) for month, rows in months.items()]
-    for month, _, *estimated in estimates:
-        customers, orders = (
-            {row[name] for row in months[month] if (row[name] or "").strip(" ")} for name in ("customer_id", "order_id")
-        )
-        so_far |= customers
-        assert estimated == pytest.approx([len(customers), len(orders), len(so_far)], rel=0.05, abs=2)
-
-
-def test_quantiles_are_within_one_percentage_point_of_their_rank(spark, folder, months):
-    amounts = {
-        month: sorted(row["total_amount"] for row in rows if row["total_amount"] is not None)
-        for month, rows in months.items()
-    }
+def test_quantiles_are_within_one_percentage_point_of_their_rank(spark, folder):
+    rows = pq.read_table(f"{folder}/stg_orders.parquet", columns=["order_date", "total_amount"]).drop_null()
+    amounts = defaultdict(list)
+    for month, amount in sorted((row["order_date"].replace(day=1), row["total_amount"]) for row in rows.to_pylist()):
+        amounts[month].append(amount)
     estimates = rows_of(approx_amount_quantiles(spark, folder))
-    wanted = [(month, percentile, len(values)) for month, values in amounts.items() if values for percentile in PERCENTILES]
+    wanted = [(month, rank, len(values)) for month, values in amounts.items() for rank in PERCENTILES]
     assert [row[:3] for row in estimates] == wanted
     for month, percentile, count, amount in estimates:
         below, at_most = bisect_left(amounts[month], amount), bisect_right(amounts[month], amount)

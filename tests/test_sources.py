@@ -30,7 +30,7 @@ NOTES = Table(
 
 @pytest.fixture
 def notes(spark, warehouse):
-    rows = [(1, "2023-12-31", None), (2, "2024-01-01", None), (3, "2025-01-01", None), (4, None, None), (5, None, "BAD")]
+    rows = [(1, "2023-12-31"), (2, "2024-01-01"), (3, "2025-01-01"), (4, None), (5, None, "BAD")]
     return warehouse.replace(NOTES, frame(spark, "id int, day date, reason string", rows), mark=7)
 
 
@@ -68,6 +68,23 @@ def test_the_last_of_many_versions_is_found(warehouse):
         assert warehouse.version(NOTES)[:2] == (number, -number)
 
 
+def test_a_moved_warehouse_still_knows_its_folders(spark, warehouse, notes, tmp_path):
+    moved = Warehouse(spark, Path(warehouse.root).rename(tmp_path / "moved").as_uri())
+    assert moved.read(NOTES).count() == 4
+    assert moved.unused_paths(NOTES) == []
+
+
+def test_compacting_merges_the_small_parts_and_keeps_rows_ranges_and_rejects(spark, warehouse, notes):
+    large = warehouse.append(NOTES, frame(spark, "id int, day date", [(6, None)] * 3))
+    warehouse.append(NOTES, notes.read())
+    before = [rows_of(warehouse.read(NOTES)), rows_of(warehouse.read(NOTES, ["part_2024"])), [(5, "BAD")] * 2]
+    warehouse.compact(NOTES, max_parts=2)
+    after = (warehouse.read(NOTES), warehouse.read(NOTES, ["part_2024"]), warehouse.rejects(NOTES))
+    assert list(map(rows_of, after)) == before
+    _, mark, parts = warehouse.version(NOTES)
+    assert (mark, len(parts), parts[0]) == (7, 5, large.parts[0])
+
+
 def test_adopted_files_are_never_changed_or_listed_as_unused(spark, warehouse, tmp_path):
     folder = Folder(spark, write_folder(tmp_path / "given", {STG_ORDERS: [line("A"), line("B", number=2)]}))
     content = Path(folder.path(STG_ORDERS)).read_bytes()
@@ -94,7 +111,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_delimited_files_keep_every_value(spark, run, tmp_path):
     # Made-up values that a careless reader or writer would change.
-    values = ['a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "\n", " 007 ", "\t", "#x", "\0", "\ufeffa", "null"]
+    values = ['a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "\n"]
+    values += [" 007 ", "\t", "#x", "\0", "\N{BYTE ORDER MARK}a", "null"]
     values += ["order_number", "é\U0001f600\u2028", " ", '"a', "'", "x" * 50_000, None]
     rows = [{"order_number": value, "cust_id": value, "payment_type": value} for value in values]
     rows += [{"order_id": -(2**63), "order_date": "2024-03-10 02:30:00.000120", "discount_pct": "-999.99"}]
