@@ -53,7 +53,7 @@ def current_customers(staged: DataFrame, ranked_batch: int | None = None) -> Dat
 def clean_customers(staged: DataFrame, ranked_batch: int | None = None) -> DataFrame:
     """One row per customer id, with contact flags, standard type and score; without the table's own key."""
     return (
-        with_quality(normalize_customers(current_customers(staged, ranked_batch)))
+        normalize_customers(with_quality(current_customers(staged, ranked_batch)))
         .withColumn("customer_type_standardized", CUSTOMER_TYPES.standardize("customer_type"))
         .withColumnRenamed("source_id", "source_customer_id")
         .selectExpr(*CLEAN_CUSTOMERS.columns[1:])

@@ -86,11 +86,11 @@ IS_VOID = f"{spelling('status')} IN ('CANCELLED', 'CANCEL', 'REFUNDED', 'FAILED'
 SOLD_LINES = f"SELECT * FROM ({CURRENT_LINES}) WHERE NOT {IS_VOID}"
 
 CLEAN_CUSTOMERS = f"""
-SELECT source_id AS source_customer_id, customer_name, email, {flag(valid_email("email"))} AS email_valid,
-       phone, {flag(valid_phone("phone"))} AS phone_valid, address, city, state, zip_code, country, customer_type,
+SELECT source_id AS source_customer_id, {_CUSTOMER_TEXT}, {flag(valid_email("email"))} AS email_valid,
+       {flag(valid_phone("phone"))} AS phone_valid,
        {standard(CUSTOMER_TYPES, "customer_type")} AS customer_type_standardized, source_system, is_active,
        {QUALITY_SCORE} AS data_quality_score
-FROM (SELECT source_id, source_system, is_active, {_CUSTOMER_TEXT} FROM ({CURRENT_CUSTOMERS}))
+FROM ({CURRENT_CUSTOMERS})
 """
 
 CLEAN_PRODUCTS = f"""

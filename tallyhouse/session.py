@@ -20,10 +20,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs a later shuffle.
+    # Split a hot join key early, and even where that costs a later shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide hot keys from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task writes its few date ranges and rejects side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The streams keep state for every key they have seen, which belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The separately stored ranges of dated tables, each with the first day that no longer belongs to it.
-# The open range takes all later days and missing dates.
+# The open range takes all later days and missing dates. After a change, dated tables must be written anew.
 CLOSED_RANGES = {"part_2023": date(2024, 1, 1), "part_2024": date(2025, 1, 1)}
 OPEN_RANGE = "part_future"
 DATE_RANGES = (*CLOSED_RANGES, OPEN_RANGE)

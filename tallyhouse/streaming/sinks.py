@@ -1,4 +1,4 @@
-"""Writing a stream to the warehouse exactly once, at a cost that follows the arrivals and not the table."""
+"""Writing a stream to the warehouse exactly once, without rewriting a large table for each arrival."""
 
 from __future__ import annotations
 

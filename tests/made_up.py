@@ -20,6 +20,7 @@ NAMES = [
 EMAILS = [
     *(f"user{number}@example.com" for number in range(150)),
     *[" USER1@Example.com ", "a@example.c|m", "a@example.com\n", "É@example.com", "nobody", *BLANKS] * 8,
+    *["\N{KELVIN SIGN}@example.com"] * 20,
 ]
 PHONES = [
     *(f"555-010-{number:04}" for number in range(150)),
