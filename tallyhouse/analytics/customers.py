@@ -51,11 +51,14 @@ def type_migration(facts: DataFrame, customer_states: DataFrame) -> DataFrame:
     The dimension overwrites a type, and with it moves past revenue; this shows how much. The type on the order
     date is null for sales from before the customer's first record.
     """
-    typed = lookup_as_of(facts, customer_states, "customer_id", at="load_date", since="load_day", value="customer_type")
+    days = facts.groupBy("customer_id", "load_date").agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("revenue")
+    )
+    typed = lookup_as_of(days, customer_states, "customer_id", at="load_date", since="load_day", value="customer_type")
     return typed.groupBy("customer_type_then", "customer_type_now").agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.count("*").alias("line_count"),
-        money_sum("total_amount").alias("revenue"),
+        F.sum("lines").alias("line_count"),
+        money_sum("revenue").alias("revenue"),
     )
 
 

@@ -30,7 +30,7 @@ def top_products_by_category(spark: SparkSession, source: Source, count: int = s
 def point_in_time_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Price each sale at the product cost known on its order date, next to today's cost."""
     staging = tables_of(spark, source)
-    return sales.margins_then_and_now(sold_lines(staging.read(STG_ORDERS)), staging.read(STG_PRODUCTS))
+    return sales.margins_then_and_now(staging.read(STG_ORDERS), staging.read(STG_PRODUCTS))
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source, run_time: datetime = AS_OF) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.entities import current_products
 from tallyhouse.cleaning.normalize import identified_products
+from tallyhouse.cleaning.orders import sold_lines
 from tallyhouse.functions.codes import CATEGORIES
 from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.functions.money import MONEY_SUM, money_sum, or_zero, profit
@@ -64,12 +65,15 @@ def best_sellers(lines: DataFrame, staged_products: DataFrame, count: int = BEST
     return best.join(totals, group).select(*group, "sales_rank", "product_id", "revenue", share.alias("revenue_share"))
 
 
-def margins_then_and_now(lines: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """Each dated line's cost and profit at the cost known on its order date, and at the latest cost."""
+def margins_then_and_now(staged_orders: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Each dated sale's cost and profit at the cost known on its order date, and at the latest cost."""
     seen = identified_products(staged_products).withColumn("load_day", day_of("load_timestamp"))
     costs = latest(seen, ["product_id", "load_day"], STG_PRODUCTS.key).withColumn("cost", or_zero("unit_cost"))
-    dated = lines.where(F.isnotnull("order_date"))
-    return lookup_as_of(dated, costs, "product_id", at="order_date", since="load_day", value="cost").select(
+    dated = sold_lines(staged_orders).where(F.isnotnull("order_date"))
+    costed = lookup_as_of(
+        dated, costs, "product_id", at="order_date", since="load_day", value="cost", skewed_like=staged_orders
+    )
+    return costed.select(
         *LINE_KEY,
         "order_date",
         "cost_then",

@@ -62,7 +62,8 @@ def clean_orders(staged: DataFrame, known_customers: DataFrame) -> DataFrame:
         "customer_known": flag(F.col("_known")),
         "reason": F.when(F.isnull("final_amount"), "OVERFLOW"),
     }
-    return priced(_mark_known(versions, known_customers)).withColumns(derived).select(CLEAN_ORDER_REJECTS.columns)
+    versions = lookup(versions, _known(known_customers), ["customer_id"], skewed_like=staged)
+    return priced(versions).withColumns(derived).selectExpr(*CLEAN_ORDER_REJECTS.columns)
 
 
 def restate(stored: DataFrame, later: DataFrame, known_customers: DataFrame) -> DataFrame:
@@ -78,10 +79,10 @@ def restate(stored: DataFrame, later: DataFrame, known_customers: DataFrame) ->
         "is_duplicate": F.when(outdated, "Y").otherwise(F.col("is_duplicate")),
         "customer_known": F.when(arrived, "Y").otherwise(F.col("customer_known")),
     }
-    compared = _mark_known(lookup(stored, superseded, LINE_KEY), known_customers)
+    compared = lookup(stored, superseded, LINE_KEY, skewed_like=stored)
+    compared = lookup(compared, _known(known_customers), ["customer_id"], skewed_like=stored)
     return compared.withColumns(flags).drop("_superseded", "_known")
 
 
-def _mark_known(lines: DataFrame, known_customers: DataFrame) -> DataFrame:
-    known = known_customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    return lookup(lines, known, ["customer_id"])
+def _known(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id").distinct().withColumn("_known", F.lit(True))

@@ -29,14 +29,15 @@ def identities(staged_customers: DataFrame, max_holders: int = MAX_HOLDERS) -> D
     """Each customer id with the least id of its group, and the size of the group."""
     customers = staged_customers.where(is_filled("source_id"))
     contact = F.explode(F.array(email_contact("email"), phone_contact("phone")))
-    holdings = customers.select("source_id", contact.alias("contact")).dropna().distinct()
+    mentions = customers.select("source_id", contact.alias("contact")).dropna()
+    holdings = mentions.distinct()
     shared = (
         holdings.groupBy("contact")
         .agg(F.min("source_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_holders))
     )
     # Linking each holder to the first one connects them all with one edge each.
-    edges = lookup(holdings, shared, ["contact"], "inner").select("source_id", "first_holder")
+    edges = lookup(holdings, shared, ["contact"], "inner", skewed_like=mentions).select("source_id", "first_holder")
     members = connected_components(edges).toDF("source_id", "master_id")
     sizes = members.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
     everyone = (
@@ -45,4 +46,4 @@ def identities(staged_customers: DataFrame, max_holders: int = MAX_HOLDERS) -> D
         .join(members, "source_id", "left")
         .withColumn("master_id", F.coalesce("master_id", "source_id"))
     )
-    return lookup(everyone, sizes, ["master_id"]).fillna({"group_size": 1})
+    return lookup(everyone, sizes, ["master_id"], skewed_like=members).fillna({"group_size": 1})

@@ -98,10 +98,10 @@ def comparable_records(customers: DataFrame) -> DataFrame:
         email_contact("email").alias("email"),
         F.when(F.length(number) >= PHONE_DIGITS, F.right(number, F.lit(PHONE_DIGITS))).alias("phone"),
     )
-    cleared = records = records.distinct()
+    cleared = records
     for contact in ("email", "phone"):
         holders = records.groupBy(contact).agg(F.count_distinct("id").alias("holders"))
-        cleared = lookup(cleared, holders.where(F.col("holders") > MAX_HOLDERS), [contact])
+        cleared = lookup(cleared, holders.where(F.col("holders") > MAX_HOLDERS), [contact], skewed_like=records)
         cleared = cleared.withColumn(contact, F.when(F.isnull("holders"), F.col(contact))).drop("holders")
     return cleared.distinct()
 
@@ -121,7 +121,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     members = keyed.select("hash", F.posexplode(blocks).alias("rule", "block")).where(F.isnotnull("block"))
     firsts = members.groupBy("rule", "block").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
     pairs = (
-        lookup(members, firsts.where("first < last"), ["rule", "block"], "inner", where=F.expr("first < hash"))
+        lookup(members, firsts.where("first < last"), ["rule", "block"], "inner", skewed_like=members)
+        .where("first < hash")
         .groupBy("first", "hash")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     )

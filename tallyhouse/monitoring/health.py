@@ -86,7 +86,7 @@ def quality_standings(metrics: DataFrame) -> DataFrame:
     )
     in_streak = F.expr("last_sound IS NULL OR quality_id > last_sound")
     return (
-        lookup(checks.select("subject", "quality_id"), standings, ["subject"], "inner")
+        lookup(checks.select("subject", "quality_id"), standings, ["subject"], "inner", skewed_like=checks)
         .groupBy("latest")
         .agg(F.count("*").alias("check_count"), F.count_if(in_streak).alias("failing_streak"))
         .select("latest.*", "check_count", "failing_streak")

@@ -46,7 +46,8 @@ def _keep_least_parent(links: DataFrame) -> DataFrame:
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     """The large-star step: point the greater neighbours of each node at its least neighbour."""
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "grandparent")
-    return lookup(links, parents, ["root"]).select("node", F.coalesce("grandparent", "root").alias("root"))
+    skipped = lookup(links, parents, ["root"], skewed_like=links)
+    return skipped.select("node", F.coalesce("grandparent", "root").alias("root"))
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import HOUR, month_number, slot_number
+from tallyhouse.operators.skew import SALT, fits_broadcast, hot_hashes, salted
 
 
 def large(side: DataFrame) -> DataFrame:
@@ -16,13 +17,22 @@ def large(side: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to the rows with equal ``keys`` that also meet ``where``.
 
     No broadcast is forced: Spark broadcasts ``table`` only while its size is under the session's threshold.
-    Beyond that both sides are shuffled and adaptive execution splits the partitions of hot keys.
+    Beyond that both sides are shuffled. The keys that are hot in ``skewed_like``, the rows themselves or a source
+    of theirs that is cheap to scan, are then found right away and salted. Adaptive execution splits any others.
     """
+    if skewed_like is not None and not fits_broadcast(table) and (hot := hot_hashes(skewed_like, keys)):
+        return lookup(*salted(rows, table, keys, hot), [*keys, SALT], how, where=where).drop(SALT)
     # Spark splits a join only if each side has a shuffle of its own and nothing after it relies on the join's
     # partitioning. Joining on an expression of the keys keeps it from sharing a shuffle with a neighbouring step.
     matched = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
@@ -42,6 +52,7 @@ def lookup_interval(
     end: str,
     period: Callable[[str], Column],
     how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of the interval with equal ``keys`` for which ``start <= at < end``.
 
@@ -50,10 +61,22 @@ def lookup_interval(
     """
     listed = intervals.withColumn("_period", F.explode(F.sequence(period(start), period(end))))
     covers = (F.col(start) <= F.col(at)) & (F.col(at) < F.col(end))
-    return lookup(rows.withColumn("_period", period(at)), listed, [*keys, "_period"], how, covers).drop("_period")
+    rows = rows.withColumn("_period", period(at))
+    if skewed_like is not None:
+        skewed_like = skewed_like.withColumn("_period", period(at))
+    return lookup(rows, listed, [*keys, "_period"], how, where=covers, skewed_like=skewed_like).drop("_period")
 
 
-def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, *, at: str, since: str, value: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame,
+    states: DataFrame,
+    key: str,
+    *,
+    at: str,
+    since: str,
+    value: str,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Add ``<value>_then``, which the key had on the date ``at``, and ``<value>_now``, the last that it had.
 
     ``states`` holds one row per key and date ``since``, so the window of a key is bounded by the calendar.
@@ -62,8 +85,9 @@ def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, *, at: str, since
     spans = states.select(key, F.col(value).alias("_value"), F.col(since).alias("_since"), until.alias("_until"))
     present = spans.where("_until IS NULL").selectExpr(key, f"_value AS {value}_now", "_since AS _now_since")
     past = spans.where("_until IS NOT NULL")
+    found = lookup(rows, present, [key], skewed_like=skewed_like)
     found = lookup_interval(
-        lookup(rows, present, [key]), past, [key], at=at, start="_since", end="_until", period=month_number
+        found, past, [key], at=at, start="_since", end="_until", period=month_number, skewed_like=skewed_like
     )
     then = F.when(F.col(at) >= F.col("_now_since"), F.col(f"{value}_now")).otherwise(F.col("_value"))
     return found.withColumn(f"{value}_then", then).drop("_value", "_since", "_until", "_now_since")

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import shuffle_partitions
 
 # Up to this many texts in a block, comparing them outright costs less than making their signatures.
 SMALL_BLOCK = 32
 # A signature keeps this many segments of a text. More of them mean fewer false candidates and more signatures.
 KEPT_SEGMENTS = 3
 
+_STRETCH = "struct<first:int, last:int, shift:int>"
+
 
 def edit_distance_join(
     probes: DataFrame,
@@ -39,12 +42,14 @@ def edit_distance_join(
     crowded = entries.groupBy(*block).agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > small_block)
 
     def signed(texts: DataFrame, text: str, max_shift: int) -> DataFrame:
-        signatures = F.when(F.isnotnull("_crowd"), _signatures(F.col(text), max_edits, max_shift))
-        return lookup(texts, crowded, block).select(
-            *block, text, F.explode(signatures.otherwise(F.array(F.lit(0)))).alias("_signature")
-        )
-
-    candidates = signed(probes, probe_text, max_edits).join(signed(entries, entry_text, 0), [*block, "_signature"])
+        # A text gives many signatures, so the texts go to all tasks however few bytes they are.
+        spread = lookup(texts, crowded, block, skewed_like=texts).repartition(shuffle_partitions(texts), *block, text)
+        layouts = F.from_json(F.lit(json.dumps(_layouts(max_edits, max_shift))), f"array<array<{_STRETCH}>>")
+        laid_out = spread.select(*block, text, F.explode_outer(F.when(F.isnotnull("_crowd"), layouts)).alias("_layout"))
+        signature = F.when(F.isnull("_layout"), 0).otherwise(_signature(F.col(text), F.col("_layout"), max_edits))
+        return laid_out.select(*block, text, signature.alias("_signature"))
+
+    candidates = signed(probes, probe_text, max_edits).join(signed(entries, entry_text, 0), ["_signature", *block])
     distance = F.levenshtein(probe_text, entry_text, max_edits).alias("edit_distance")
     return candidates.select(*block, probe_text, entry_text, distance).where("edit_distance >= 0").distinct()
 
@@ -70,19 +75,14 @@ def _layouts(max_edits: int, max_shift: int) -> list[list[dict[str, int]]]:
     ]
 
 
-def _signatures(text: Column, max_edits: int, max_shift: int) -> Column:
+def _signature(text: Column, layout: Column, max_edits: int) -> Column:
+    """A hash of the stretches that a layout keeps of the text, their places, and the length of the entry."""
     segments = max_edits + KEPT_SEGMENTS
-    layouts = F.from_json(
-        F.lit(json.dumps(_layouts(max_edits, max_shift))), "array<array<struct<first:int, last:int, shift:int>>>"
-    )
-
-    def signature(layout: Column) -> Column:
-        entry_length = F.length(text) - layout[max_edits]["shift"]
-
-        def excerpt(stretch: Column) -> Column:
-            begin, end = ((entry_length * stretch[cut] / segments).cast("int") for cut in ("first", "last"))
-            return F.substr(text, begin + stretch["shift"] + 1, end - begin)
+    stretches = [layout[index] for index in range(max_edits + 1)]
+    entry_length = F.length(text) - stretches[-1]["shift"]
 
-        return F.xxhash64(entry_length, layout["last"], F.transform(layout, excerpt))
+    def excerpt(stretch: Column) -> Column:
+        begin, end = ((entry_length * stretch[cut] / segments).cast("int") for cut in ("first", "last"))
+        return F.substr(text, begin + stretch["shift"] + 1, end - begin)
 
-    return F.array_distinct(F.transform(layouts, signature))
+    return F.xxhash64(entry_length, layout["last"], *map(excerpt, stretches))

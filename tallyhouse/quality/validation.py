@@ -113,7 +113,7 @@ def duplicate_flags(orders: DataFrame) -> DataFrame:
         .where("first_batch_id < last_batch_id")
     )
     distinct_rows = rows.select(*STG_ORDERS.key, *match).distinct()
-    return lookup(distinct_rows, repeated, match, where=F.col("first_batch_id") < F.col("batch_id")).select(
+    return lookup(distinct_rows, repeated, match, where=F.expr("first_batch_id < batch_id"), skewed_like=rows).select(
         *STG_ORDERS.key,
         "order_id",
         "final_amount",

@@ -10,7 +10,7 @@ from tallyhouse.cleaning.orders import current_lines, priced
 from tallyhouse.functions.codes import CATEGORIES, CUSTOMER_TYPES, VOID_STATUSES
 from tallyhouse.functions.money import or_zero, profit_percent, to_money
 from tallyhouse.operators.joins import lookup
-from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY, Calendar
+from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY
 from tallyhouse.sources.folder import Tables
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
@@ -20,17 +20,18 @@ TRIAL_KEY = 0
 
 
 def assess_lines(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, calendar: Calendar = CALENDAR
+    lines: DataFrame, customers: DataFrame, products: DataFrame, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Turn each priced line into a fact, or give the first ``reason`` why it cannot be one.
 
     ``customers`` and ``products`` hold one row per id with its surrogate key, products also their ``unit_cost``.
-    Any further columns of theirs are passed on.
+    Any further columns of theirs are passed on. Customers and products that are hot in ``skewed_like`` are salted.
     """
-    keyed = lookup(lookup(lines, customers, ["customer_id"]), products, ["product_id"])
+    keyed = lookup(lines, customers, ["customer_id"], skewed_like=skewed_like)
+    keyed = lookup(keyed, products, ["product_id"], skewed_like=skewed_like)
     cost = to_money(F.col("unit_cost") * F.col("order_quantity"))
     figures = {
-        "date_sk": calendar.key("order_date"),
+        "date_sk": CALENDAR.key("order_date"),
         "cost_amount": cost,
         "profit_amount": to_money(F.col("total_amount") - cost),
         "profit_percent": profit_percent("unit_cost", "unit_price"),
@@ -64,12 +65,11 @@ def assess_lines(
     ).drop("unit_cost")
 
 
-def assess_against_star(lines: DataFrame, star: Tables) -> DataFrame:
+def assess_against_star(lines: DataFrame, star: Tables, skewed_like: DataFrame | None = None) -> DataFrame:
     """``assess_lines`` with the current rows of the stored dimensions."""
-    customers, products = (star.read(table).where("is_current = 'Y'") for table in (DIM_CUSTOMER, DIM_PRODUCT))
-    return assess_lines(
-        lines, customers.select("customer_id", "customer_sk"), products.select("product_id", "product_sk", "unit_cost")
-    )
+    customers = star.read(DIM_CUSTOMER).where("is_current = 'Y'").select("customer_id", "customer_sk")
+    products = star.read(DIM_PRODUCT).where("is_current = 'Y'").select("product_id", "product_sk", "unit_cost")
+    return assess_lines(lines, customers, products, skewed_like)
 
 
 def assess_staged(staged: Staged) -> DataFrame:
@@ -85,7 +85,7 @@ def assess_staged(staged: Staged) -> DataFrame:
         or_zero("unit_cost").alias("unit_cost"),
         CATEGORIES.standardize("category").alias("category"),
     )
-    return assess_lines(priced(current_lines(staged.orders)), customers, products)
+    return assess_lines(priced(current_lines(staged.orders)), customers, products, skewed_like=staged.orders)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -100,5 +100,8 @@ def trial_facts(staging: Tables) -> DataFrame:
 
 def described_facts(star: Tables) -> DataFrame:
     """The stored facts, with category and customer type from their dimensions."""
-    facts = lookup(star.read(FACT_SALES), star.read(DIM_PRODUCT).select("product_sk", "category"), ["product_sk"])
-    return lookup(facts, star.read(DIM_CUSTOMER).select("customer_sk", "customer_type"), ["customer_sk"])
+    facts = star.read(FACT_SALES)
+    categories = star.read(DIM_PRODUCT).select("product_sk", "category")
+    types = star.read(DIM_CUSTOMER).select("customer_sk", "customer_type")
+    described = lookup(facts, categories, ["product_sk"], skewed_like=facts)
+    return lookup(described, types, ["customer_sk"], skewed_like=facts)

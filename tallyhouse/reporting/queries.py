@@ -109,7 +109,7 @@ def build_fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The current, uncancelled order lines of known customers and products, with keys, cost and profit."""
     run, clean = Run.scratch(spark), _clean(tables_of(spark, source))
     star.merge_dimensions(run, clean.customers, clean.products)
-    fact_loads.load_facts(run, clean.lines)
+    fact_loads.load_facts(run, clean)
     return run.warehouse.read(FACT_SALES).drop("batch_id", "stg_order_id", "posted_batch_id")
 
 

@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.records import from_records, to_arrow
 from tallyhouse.sources.table import Table
@@ -124,6 +125,12 @@ def executed_plan(rows: DataFrame) -> str:
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage handles."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 class Stop(BaseException):
     """Stands for the death of the application: no job catches it."""
 

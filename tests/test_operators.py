@@ -18,7 +18,7 @@ from tallyhouse.operators.merge import merge, update_by_key
 from tallyhouse.operators.numbering import fill_keys, number_ascending, number_consecutively
 from tallyhouse.operators.ranking import latest, top
 from tallyhouse.operators.similarity import edit_distance_join
-from tests.support import AS_IF_LARGE, executed_plan, frame, rows_of, settings
+from tests.support import AS_IF_LARGE, executed_plan, frame, largest_task_share, rows_of, settings
 
 
 @pytest.fixture
@@ -101,6 +101,21 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, hot_rows, how)
     assert rows_of(found) == rows_of(hot_rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, hot_rows, how):
+    rows = hot_rows.withColumn("key", F.expr("nullif(key, 1)"))
+    table = spark.range(0, 120_000, 4).selectExpr("int(id / 6) AS key", "id AS value")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": False}):
+        found = lookup(rows, table, ["key"], how, skewed_like=rows)
+        assert rows_of(found) == rows_of(rows.join(table, "key", how))
+        assert largest_task_share(found) < 0.2
+
+
+def test_hot_keys_are_not_looked_for_while_the_table_is_broadcast(spark, hot_rows):
+    unreadable = hot_rows.withColumn("key", F.raise_error("made-up failure"))
+    assert lookup(hot_rows, spark.range(5).toDF("key"), ["key"], "inner", skewed_like=unreadable).count() == 20_003
+
+
 def test_lookup_interval_agrees_with_brute_force(spark):
     chance, origin = random.Random(3), date(2024, 1, 1)
     intervals = [

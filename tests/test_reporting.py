@@ -121,7 +121,8 @@ def test_a_history_is_the_same_however_its_rows_are_divided_over_loads(spark, ru
 
 def test_a_stopped_or_repeated_append_doubles_no_fact(spark, run):
     orders = frame(spark, STG_ORDERS, [line("A"), line("A"), line("B", number=2)])
-    star.merge_dimensions(run, *cleaned(spark, [customer("C1")], [product("P1")]))
+    clean = cleaned(spark, [customer("C1")], [product("P1")])
+    star.merge_dimensions(run, clean.customers, clean.products)
     with pytest.raises(Stop), failing(FACT_SALES, Stop()):
         fact_loads.append_unseen_facts(run, orders)
     assert [fact_loads.append_unseen_facts(run, orders).rows for _ in range(2)] == [2, 0]
