@@ -10,7 +10,7 @@ from tallyhouse.functions.codes import ORDER_STATUSES, PAYMENT_METHODS, is_void
 from tallyhouse.functions.money import percent_of, to_money, zeroed
 from tallyhouse.functions.text import flag
 from tallyhouse.operators.joins import large, lookup
-from tallyhouse.operators.ranking import latest
+from tallyhouse.operators.ranking import latest, without_copies
 from tallyhouse.tables import CLEAN_ORDER_REJECTS, LINE_KEY, STG_ORDERS
 
 
@@ -53,8 +53,10 @@ def clean_orders(staged: DataFrame, known_customers: DataFrame) -> DataFrame:
     The latest versions are joined back by row number, which is unique on both sides. A window over the line
     would put all versions of a much-restated line into one task.
     """
-    newest = large(current_lines(staged).select(*STG_ORDERS.key, F.lit(True).alias("_newest")))
-    versions = identified_lines(staged).dropDuplicates(list(STG_ORDERS.key)).join(newest, list(STG_ORDERS.key), "left")
+    # Sorting is fastest when the first column tells most rows apart.
+    row = ["stg_order_id", "batch_id"]
+    newest = large(current_lines(staged).select(*row, F.lit(True).alias("_newest")))
+    versions = without_copies(identified_lines(staged), row).join(newest, row, "left")
     derived = {
         "order_month": F.month("order_date"),
         "order_year": F.year("order_date"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import HOUR, month_number, slot_number
-from tallyhouse.operators.skew import SALT, fits_broadcast, hot_hashes, salted
+from tallyhouse.operators.skew import SALT, fits_broadcast, hot_hashes, key_hash, salted
 
 
 def large(side: DataFrame) -> DataFrame:
@@ -33,13 +33,14 @@ def lookup(
     """
     if skewed_like is not None and not fits_broadcast(table) and (hot := hot_hashes(skewed_like, keys)):
         return lookup(*salted(rows, table, keys, hot), [*keys, SALT], how, where=where).drop(SALT)
-    # Spark splits a join only if each side has a shuffle of its own and nothing after it relies on the join's
-    # partitioning. Joining on an expression of the keys keeps it from sharing a shuffle with a neighbouring step.
-    matched = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
-    conditions = [value == F.col(name) for name, value in matched.items()]
+    # The hash sorts faster than ids with a common start. It also keeps the join from sharing a shuffle with a
+    # neighbouring step, which would stop adaptive execution from splitting it.
+    hashed, renamed = key_hash(rows, keys), {key: f"_lookup_{key}" for key in keys}
+    conditions = [hashed == F.col("_table_hash"), *(F.col(key) == F.col(name) for key, name in renamed.items())]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumns(matched).drop(*keys), conditions, how).drop(*matched)
+    keyed = table.withColumn("_table_hash", hashed).withColumnsRenamed(renamed)
+    return rows.join(keyed, conditions, how).drop("_table_hash", *renamed.values())
 
 
 def lookup_interval(

@@ -26,3 +26,8 @@ def latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[ColumnOrName]
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     newest_first = [F.desc(column) for column in recency]
     return top(hashed, ["_key_hash", *keys], newest_first, 1, "_age").drop("_key_hash", "_age")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies. On wide rows this beats ``dropDuplicates``."""
+    return top(rows, keys, keys[:1], 1, "_copy").drop("_copy")

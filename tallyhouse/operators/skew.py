@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -25,6 +25,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in ``rows``, so that it agrees on both sides of a join."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+
+
 def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, from one scan of the key columns."""
     hashes = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBE_FRACTION, seed=0)
@@ -40,7 +46,7 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence
     copies, and unlike a random number it is the same when a lost task runs again.
     """
     salts = shuffle_partitions(rows)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
+    is_hot = key_hash(rows, keys).isin(hot)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(SALT, own_salt), table.dropna(subset=list(keys)).withColumn(SALT, every_salt)
