@@ -24,15 +24,17 @@ def lookup(
     *,
     where: Column | None = None,
     skewed_like: DataFrame | None = None,
+    is_large: bool = False,
 ) -> DataFrame:
     """Add the columns of ``table`` to the rows with equal ``keys`` that also meet ``where``.
 
-    No broadcast is forced: Spark broadcasts ``table`` only while its size is under the session's threshold.
-    Beyond that both sides are shuffled. The keys that are hot in ``skewed_like``, the rows themselves or a source
-    of theirs that is cheap to scan, are then found right away and salted. Adaptive execution splits any others.
+    No broadcast is forced: Spark broadcasts ``table`` only while its size is under the session's threshold, and
+    never if it ``is_large``. Otherwise both sides are shuffled. The keys that are hot in ``skewed_like``, the rows
+    themselves or a source of theirs that is cheap to scan, are then found right away and salted. Adaptive
+    execution splits any others.
     """
-    if skewed_like is not None and not fits_broadcast(table) and (hot := hot_hashes(skewed_like, keys)):
-        return lookup(*salted(rows, table, keys, hot), [*keys, SALT], how, where=where).drop(SALT)
+    if skewed_like is not None and (is_large or not fits_broadcast(table)) and (hot := hot_hashes(skewed_like, keys)):
+        return lookup(*salted(rows, table, keys, hot), [*keys, SALT], how, where=where, is_large=is_large).drop(SALT)
     # The hash sorts faster than ids with a common start. It also keeps the join from sharing a shuffle with a
     # neighbouring step, which would stop adaptive execution from splitting it.
     hashed, renamed = key_hash(rows, keys), {key: f"_lookup_{key}" for key in keys}
@@ -40,7 +42,7 @@ def lookup(
     if where is not None:
         conditions.append(where)
     keyed = table.withColumn("_table_hash", hashed).withColumnsRenamed(renamed)
-    return rows.join(keyed, conditions, how).drop("_table_hash", *renamed.values())
+    return rows.join(large(keyed) if is_large else keyed, conditions, how).drop("_table_hash", *renamed.values())
 
 
 def lookup_interval(

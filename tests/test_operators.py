@@ -18,7 +18,8 @@ from tallyhouse.operators.merge import merge, update_by_key
 from tallyhouse.operators.numbering import fill_keys, number_ascending, number_consecutively
 from tallyhouse.operators.ranking import latest, top
 from tallyhouse.operators.similarity import edit_distance_join
-from tests.support import AS_IF_LARGE, executed_plan, frame, largest_task_share, rows_of, settings
+from tallyhouse.operators.skew import SALT
+from tests.support import AS_IF_LARGE, executed_plan, frame, largest_task_share, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -111,6 +112,11 @@ def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, hot_rows,
         assert largest_task_share(found) < 0.2
 
 
+def test_a_large_table_is_salted_whatever_spark_estimates(spark, hot_rows):
+    plan = plan_of(lookup(hot_rows, spark.range(5).toDF("key"), ["key"], skewed_like=hot_rows, is_large=True))
+    assert SALT in plan and "Broadcast" not in plan
+
+
 def test_hot_keys_are_not_looked_for_while_the_table_is_broadcast(spark, hot_rows):
     unreadable = hot_rows.withColumn("key", F.raise_error("made-up failure"))
     assert lookup(hot_rows, spark.range(5).toDF("key"), ["key"], "inner", skewed_like=unreadable).count() == 20_003
