@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, with the scheme that the session takes for granted."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def children(self, folder: str) -> list[str]:
         """The paths of what lies directly in a folder, if there is one."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
