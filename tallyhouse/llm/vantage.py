@@ -58,7 +58,8 @@ class VantageTree:
         half is skipped if that bound times ``relaxation`` exceeds the distance of the worst neighbour found so far.
         """
         search = _Search(self, ids, queries, count, relaxation)
-        search.visit(slice(0, len(self.ids)), np.arange(len(ids)))
+        for step in (search.seed, search.visit):
+            step(slice(0, len(self.ids)), np.arange(len(ids)))
         asked, rank = np.nonzero(np.isfinite(search.scores))
         return asked, search.ids[asked, rank], search.scores[asked, rank]
 
@@ -81,30 +82,45 @@ class _Search:
         self._stored, self._queries = _Rows(tree.vectors), _Rows(queries)
         self.ids = np.full((len(ids), count), _NOBODY)
         self.scores = np.full((len(ids), count), -np.inf)
+        self._first_leaf = np.full(len(ids), -1)
+
+    def seed(self, tree: slice, asking: np.ndarray) -> None:
+        """Take each of the queries ``asking`` to the leaf that it lies nearest to, so that pruning starts out tight."""
+        if _is_leaf(tree, self._tree.leaf_size):
+            self._first_leaf[asking] = tree.start
+            self._offer(asking, tree)
+            return
+        nearer = self._bounds(tree, asking).argmin(axis=1)
+        for side in np.unique(nearer):
+            self.seed(_halves(tree)[side], asking[nearer == side])
 
     def visit(self, tree: slice, asking: np.ndarray) -> None:
-        """Search a subtree for the queries ``asking``. They go together, first to the half that most are nearer to."""
-        is_leaf = _is_leaf(tree, self._tree.leaf_size)
-        rows = tree if is_leaf else slice(tree.start, tree.start + 1)
-        cosines = self._queries.units[asking] @ self._stored.units[rows].T
-        self._offer(asking, rows.start, cosines)
-        if is_leaf:
+        """Search the rest of a subtree for the queries. They go together, first to the half that is nearer overall."""
+        if _is_leaf(tree, self._tree.leaf_size):
+            self._offer(asking[self._first_leaf[asking] != tree.start], tree)
             return
-        distances, (inner, outer) = _distance(cosines), self._tree.shells[tree.start].T
-        bounds = np.maximum(inner - distances, distances - outer) - _DISTANCE_SLACK
+        self._offer(asking, slice(tree.start, tree.start + 1))
+        bounds = self._bounds(tree, asking)
         for side in np.argsort(bounds.sum(axis=0), kind="stable"):
             reaching = asking[bounds[:, side] * self._relaxation <= _distance(self.scores[asking, -1])]
             if len(reaching):
                 self.visit(_halves(tree)[side], reaching)
 
-    def _offer(self, asking: np.ndarray, first_row: int, cosines: np.ndarray) -> None:
+    def _bounds(self, tree: slice, asking: np.ndarray) -> np.ndarray:
+        """For each query and each half of a subtree, a distance that nothing in the half is nearer than."""
+        distances = _distance(self._queries.units[asking] @ self._stored.units[tree.start])[:, None]
+        inner, outer = self._tree.shells[tree.start].T
+        return np.maximum(inner - distances, distances - outer) - _DISTANCE_SLACK
+
+    def _offer(self, asking: np.ndarray, rows: slice) -> None:
         """Score the rows that may improve a query's result exactly, and keep the best."""
+        cosines = self._queries.units[asking] @ self._stored.units[rows].T
         count, floor = self.ids.shape[1], self.scores[asking, -1]
         if cosines.shape[1] > count and np.isinf(floor).any():
             # One place more than needed, since a query may meet itself.
             floor = np.maximum(floor, np.partition(cosines, -count - 1, axis=1)[:, -count - 1])
         query, row = np.nonzero(cosines >= floor[:, None] - _COSINE_SLACK)
-        query, row = asking[query], row + first_row
+        query, row = asking[query], row + rows.start
         is_other = self._own_ids[query] != self._tree.ids[row]
         query, row = query[is_other], row[is_other]
         if not len(query):
