@@ -17,14 +17,17 @@ from tallyhouse.llm.ensembles import Ensemble, Training, feature_array, fit_rand
 from tallyhouse.llm.lexical import any_of, nearness, share
 from tallyhouse.llm.spans import Generator, is_covered, locate, propose
 
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,32}-----)?"
+# An equals sign or a colon, other than the one after the user in a URL, and perhaps an opening quote.
+_ASSIGNMENT = r"""[=:](?<!://[^\s/:@]{0,64}:)[ \t]{0,4}["']?"""
 # The published formats of common credentials come first, then the general patterns.
 GENERATORS = (
-    Generator("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,32}-----)?", "-----BEG"),
+    Generator("private_key", _KEY_BLOCK, "-----BEGIN"),
     Generator("cloud_key", r"A(?:[KS]IA[A-Z0-9]{16}|Iza[\w-]{35})(?![\w-])"),
     Generator("service_token", r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-)[\w-]{16,}+", "[_-]"),
     Generator("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", "eyJ"),
     Generator("url_password", r"[^\s/@]++(?=@)", "://", lead=r"://[^\s/:@]*+:"),
-    Generator("assigned_value", r"""(?!//)[^\s"',;]{6,}+""", "[=:]", lead=r"""[=:][ \t]{0,4}["']?"""),
+    Generator("assigned_value", r"""(?!//)[^\s"',;]{6,}+""", "[=:]", lead=_ASSIGNMENT),
     Generator("random_token", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}", "[0-9]"),
 )
 FINDING = ("doc_id", "path", "kind", "start", "end", "value", "before", "after")
