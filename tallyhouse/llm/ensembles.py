@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import bounded_sample
 
+# The weight of each boosted tree after the first.
+LEARNING_RATE = 0.3
+
 # A split or a leaf in Spark ML's description of a tree, which lists them in preorder.
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<value>\S+)")
 
@@ -46,7 +49,8 @@ def fit_boosted_trees(examples: DataFrame, training: Training) -> Ensemble:
     """Fit gradient-boosted trees to the ``features`` and the boolean ``label``; the score is the probability of true."""
 
     def fit(sample: DataFrame) -> str:
-        model = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=0.3, seed=0).fit(sample)
+        booster = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=LEARNING_RATE, seed=0)
+        model = booster.fit(sample)
         terms = (f"{weight}D * {_tree_sql(tree.toDebugString)}" for weight, tree in zip(model.treeWeights, model.trees))
         return f"1 / (1 + exp(-2 * ({' + '.join(terms)})))"
 
