@@ -11,6 +11,7 @@ from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.money import quotient
 
 # Lengths of time, in seconds.
+SECOND = 1
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR

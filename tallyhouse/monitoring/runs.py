@@ -24,7 +24,7 @@ def dead_run_closings(runs: DataFrame, errors: DataFrame, audits: DataFrame) ->
     main = runs.where(F.col("run_type").isin(*MAIN_RUN_TYPES))
     unclosed = main.where(F.col("run_status") == RUNNING).select("run_id", "run_time")
     starts = main.select(F.col("run_time").alias("next_start"))
-    dead = lookup_next(unclosed, starts, [], at="run_time", event_time="next_start", slot=DAY)
+    dead = lookup_next(unclosed, starts, [], at="run_time", event_time="next_start", slots=[DAY])
     dead = materialize(dead.where(F.isnotnull("next_start")), "dead-runs")
 
     traces = stack(

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import HOUR, month_number, slot_number
-from tallyhouse.operators.skew import SALT, fits_broadcast, hot_hashes, key_hash, salted
+from tallyhouse.functions.dates import HOUR, SECOND, month_number, slot_number
+from tallyhouse.operators.skew import SALT, HotKeys, fits_broadcast, key_hash, salted
+
+# The most 64-bit words in the filter of ``having_keys``; with ten million keys it still stops nine rows in ten.
+FILTER_WORDS = 2**20
+# About the most ranges that ``in_key_ranges`` gives a scan to test.
+MAX_KEY_RANGES = 128
 
 
 def large(side: DataFrame) -> DataFrame:
@@ -23,7 +30,7 @@ def lookup(
     how: str = "left",
     *,
     where: Column | None = None,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | HotKeys | None = None,
     is_large: bool = False,
 ) -> DataFrame:
     """Add the columns of ``table`` to the rows with equal ``keys`` that also meet ``where``.
@@ -33,7 +40,8 @@ def lookup(
     themselves or a source of theirs that is cheap to scan, are then found right away and salted. Adaptive
     execution splits any others.
     """
-    if skewed_like is not None and (is_large or not fits_broadcast(table)) and (hot := hot_hashes(skewed_like, keys)):
+    probe = HotKeys(skewed_like, keys) if isinstance(skewed_like, DataFrame) else skewed_like
+    if probe and (is_large or not fits_broadcast(table)) and (hot := probe.hashes(keys)):
         return lookup(*salted(rows, table, keys, hot), [*keys, SALT], how, where=where, is_large=is_large).drop(SALT)
     # The hash sorts faster than ids with a common start. It also keeps the join from sharing a shuffle with a
     # neighbouring step, which would stop adaptive execution from splitting it.
@@ -45,6 +53,40 @@ def lookup(
     return rows.join(large(keyed) if is_large else keyed, conditions, how).drop("_table_hash", *renamed.values())
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few rows of a long history whose ``keys`` occur in ``wanted``, which is read twice."""
+    return lookup(sift(rows, wanted, keys), wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted`` and few others, without shuffling them.
+
+    The test is a Bloom filter of at most ``FILTER_WORDS`` rows, which can be broadcast however many keys there are.
+    """
+    hashed, one = key_hash(rows, keys), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    low, high = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 52))
+    bits = low.bitwiseOR(high)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def in_key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A condition that every ``key`` in ``wanted`` meets, made of few ranges, by which a scan skips most other keys.
+
+    Keys that differ only in their last characters share a range; as few characters are ignored as the limit allows.
+    """
+    text = F.col(key).cast("string")
+    stems = wanted.dropna(subset=key).withColumn("_ignored", F.explode(F.lit([0, 2, 4, 6, 2**30])))
+    groups = stems.groupBy("_ignored", F.left(text, F.length(text) - F.col("_ignored")))
+    ranges = groups.agg(F.min(key), F.max(key)).orderBy(F.desc("_ignored")).take(MAX_KEY_RANGES)
+    # If the limit cut the list short, it has only some of the ranges of its last, finest level.
+    levels = sorted({row[0] for row in ranges})[len(ranges) == MAX_KEY_RANGES :]
+    conditions = [F.col(key).between(least, greatest) for level, _, least, greatest in ranges if level == levels[0]]
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def lookup_interval(
     rows: DataFrame,
     intervals: DataFrame,
@@ -97,30 +139,36 @@ def lookup_as_of(
 
 
 def lookup_next(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], *, at: str, event_time: str, slot: int = HOUR
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    event_time: str,
+    slots: Sequence[int] = (SECOND, HOUR),
 ) -> DataFrame:
     """Add the columns of the first event with equal ``keys`` strictly after ``at``, or nulls.
 
-    Simultaneous events are ordered by their other columns. The timeline of a key is never sorted in one
-    task: it is searched within slots of ``slot`` seconds, and across slots on one summary row per slot.
+    Simultaneous events are ordered by their other columns. The timeline of a key is never sorted in one task, not
+    even in a burst: it is searched within the shortest of ``slots``, each a multiple of the one before, and across
+    slots on one summary row for each.
     """
     details = [name for name in events.columns if name not in (*keys, event_time)]
     offered = events.dropna(subset=[*keys, event_time]).select(
         *keys, F.col(event_time).alias(at), F.struct(event_time, *details).alias("_event")
     )
-    timeline = (
-        rows.select(*keys, at)
-        .unionByName(offered, allowMissingColumns=True)
-        .groupBy(*keys, slot_number(at, slot).alias("_slot"), at)
-        .agg(F.min("_event").alias("_event"))
-    )
+    numbers = {f"_slot_{length}": slot_number(at, length) for length in slots}
 
-    def first_after(position: str, *scope: str) -> Column:
+    def with_next(points: DataFrame, position: str, *coarser: str) -> DataFrame:
+        """One row per key and ``position``, with the first event at any later position as ``_next``."""
+        scope = [*keys, *coarser]
+        points = points.groupBy(*scope, position).agg(F.min("_event").alias("_event"))
         later = Window.partitionBy(*scope).orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.min("_event").over(later)
-
-    slots = timeline.groupBy(*keys, "_slot").agg(F.min("_event").alias("_event"))
-    later_slots = slots.select(*keys, "_slot", first_after("_slot", *keys).alias("_far"))
-    same_slot = timeline.withColumn("_near", first_after(at, *keys, "_slot"))
-    answers = lookup(same_slot, later_slots, [*keys, "_slot"]).withColumn("_next", F.coalesce("_near", "_far"))
-    return lookup(rows, answers.select(*keys, at, "_next.*"), [*keys, at])
+        found = points.withColumn("_next", F.min("_event").over(later))
+        if not coarser:
+            return found
+        beyond = with_next(points, *coarser).select(*scope, F.col("_next").alias("_beyond"))
+        return lookup(found, beyond, scope).withColumn("_next", F.coalesce("_next", "_beyond"))
+
+    timeline = rows.select(*keys, at).unionByName(offered, allowMissingColumns=True).withColumns(numbers)
+    return lookup(rows, with_next(timeline, at, *numbers).select(*keys, at, "_next.*"), [*keys, at])

@@ -38,8 +38,11 @@ def merge(
         inserted = offered.withColumn("merge_action", F.lit(INSERTED))
         return fill_keys(inserted, keys, surrogate) if surrogate else inserted
 
+    update = [name for name in offered.columns if name not in keys] if update is None else update
+    if surrogate:
+        # Numbering the offer spares the stored rows a shuffle. The numbers of rows that are not inserted stay unused.
+        offered = fill_keys(offered, keys, surrogate, greatest_key(stored, surrogate))
     values = [name for name in offered.columns if name not in keys]
-    update = values if update is None else update
     differences = [F.col(name) != F.col(f"_offer.{name}") for name in when_differs or ()]
     action = (
         F.when(F.isnull("_stored"), INSERTED)
@@ -52,14 +55,13 @@ def merge(
         name: F.when(takes_update if name in update else is_new, F.col(f"_offer.{name}")).otherwise(F.col(name))
         for name in values
     }
-    merged = (
+    return (
         stored.withColumn("_stored", F.lit(True))
         .join(offered.select(*keys, F.struct(*values).alias("_offer")), list(keys), "full")
         .withColumn("merge_action", action)
         .withColumns(outcome)
         .drop("_stored", "_offer")
     )
-    return fill_keys(merged, keys, surrogate, greatest_key(stored, surrogate)) if surrogate else merged
 
 
 def is_written() -> Column:

@@ -51,17 +51,12 @@ def number_consecutively(rows: DataFrame, order: Sequence[str], name: str, after
 
 
 def fill_keys(rows: DataFrame, identity: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
-    """Give each row that has no key in the column ``name`` a distinct one above ``after``.
+    """Give each row a distinct key above ``after``, in the new column ``name``.
 
     ``identity`` must tell the rows apart. It is hashed to one of ``KEY_LANES`` counters, and the counters
     interleave. That takes one balanced shuffle and gives the same keys however the input is partitioned.
     """
-    existing = F.col(name) if name in rows.columns else F.lit(None).cast("bigint")
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(F.isnotnull(existing), *identity))
-    fresh = (turn.cast("bigint") - 1) * KEY_LANES + F.col("_lane") + 1
-    return (
-        laned.withColumn("_fresh", fresh)
-        .withColumn(name, F.coalesce(existing, F.col("_fresh") + after))
-        .drop("_lane", "_fresh")
-    )
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity))
+    numbered = laned.withColumn(name, (turn.cast("bigint") - 1) * KEY_LANES + F.col("_lane") + 1)
+    return numbered.withColumn(name, F.col(name) + after).drop("_lane")

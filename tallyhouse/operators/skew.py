@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ranking import top
+
 SALT = "_salt"
-# A key is hot if it has at least one in this many rows, so there are never more hot keys than that.
+# A key is hot if it has at least one in this many rows, or a shuffle partition's share. That bounds their number.
 HOT_ONE_IN = 100
 # The share of rows that hot keys are looked for in. It decides only how a join is spread, never its result.
 PROBE_FRACTION = 0.01
@@ -31,12 +34,26 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from one scan of the key columns."""
-    hashes = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBE_FRACTION, seed=0)
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(HOT_ONE_IN + 1))
-    total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * HOT_ONE_IN >= total]
+class HotKeys:
+    """The hot values of some keys of the rows. When first asked, it finds them for all keys in one scan."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        """The hashes of the hot values of one of the keys."""
+        return self._found[self._keys.index(tuple(key))]
+
+    @cached_property
+    def _found(self) -> list[list[int]]:
+        one_in = max(HOT_ONE_IN, shuffle_partitions(self._rows))
+        hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes"))
+        values = hashes.sample(PROBE_FRACTION, seed=0).select(F.posexplode("hashes").alias("key", "hash"))
+        counts = values.groupingSets([["key", "hash"], ["key"]], "key", "hash").count()
+        leaders = top(counts, ["key"], [F.desc("count"), "hash"], one_in + 1, "rank").collect()
+        total = max((row["count"] for row in leaders), default=0)
+        hot = [row for row in leaders if row["hash"] is not None and row["count"] * one_in >= total]
+        return [[row["hash"] for row in hot if row["key"] == key] for key in range(len(self._keys))]
 
 
 def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:

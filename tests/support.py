@@ -131,6 +131,21 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that afterwards tells what the enclosed code's jobs read and shuffled."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    for stage in map(store.lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId())):
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks() + 1)
+        fetched = [tasks.apply(at).taskMetrics().get().shuffleReadMetrics().recordsRead() for at in range(tasks.size())]
+        totals |= Counter(most_rows_in_a_task=max(fetched, default=0))
+
+
 class Stop(BaseException):
     """Stands for the death of the application: no job catches it."""
 
