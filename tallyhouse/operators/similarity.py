@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.session import materialize
 
 # Up to this many texts in a block, comparing them outright costs less than making their signatures.
 SMALL_BLOCK = 32
@@ -32,28 +34,58 @@ def edit_distance_join(
 ) -> DataFrame:
     """Every pair of distinct probe and entry texts of one block that lie at most ``max_edits`` apart.
 
-    In a crowded block each entry is cut into even segments. The edits can touch only ``max_edits`` of them,
-    so the others must appear unchanged, at slightly shifted places, in any probe that matches. Only texts
-    that share such a signature are compared; no match is missed. The result has the block, both texts and
-    their ``edit_distance``.
+    The result has the block, both texts and their ``edit_distance``. No match is missed.
     """
-    probes = probes.select(*block, probe_text).distinct()
-    entries = entries.select(*block, entry_text).distinct()
-    crowded = entries.groupBy(*block).agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > small_block)
-
-    def signed(texts: DataFrame, text: str, max_shift: int) -> DataFrame:
-        # A text gives many signatures, so the texts go to all tasks however few bytes they are.
-        spread = lookup(texts, crowded, block, skewed_like=texts).repartition(shuffle_partitions(texts), *block, text)
-        layouts = F.from_json(F.lit(json.dumps(_layouts(max_edits, max_shift))), f"array<array<{_STRETCH}>>")
-        laid_out = spread.select(*block, text, F.explode_outer(F.when(F.isnotnull("_crowd"), layouts)).alias("_layout"))
-        signature = F.when(F.isnull("_layout"), 0).otherwise(_signature(F.col(text), F.col("_layout"), max_edits))
-        return laid_out.select(*block, text, signature.alias("_signature"))
-
-    candidates = signed(probes, probe_text, max_edits).join(signed(entries, entry_text, 0), ["_signature", *block])
+    candidates = candidate_pairs(
+        probes.select(*block, probe_text), entries.select(*block, entry_text), max_edits, small_block
+    )
     distance = F.levenshtein(probe_text, entry_text, max_edits).alias("edit_distance")
     return candidates.select(*block, probe_text, entry_text, distance).where("edit_distance >= 0").distinct()
 
 
+def candidate_pairs(probes: DataFrame, entries: DataFrame, max_edits: int, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """The pairs that have to be compared, given tables of the block's columns followed by a text.
+
+    In a crowded group each entry is cut into even segments. The edits can touch only ``max_edits`` of them, so the
+    others must appear unchanged, at slightly shifted places, in any probe that matches. Each such signature makes a
+    smaller group. Where one is still crowded, as when names share a long start, the segments that it left out must
+    match in turn, and are cut in the same way. That ends once nothing is left but what the edits could replace.
+    """
+    block = probes.columns[:-1]
+
+    def grouped(texts: DataFrame) -> DataFrame:
+        return texts.distinct().withColumns({"_group": F.xxhash64(*block), "_rest": F.col(texts.columns[-1])})
+
+    probes, entries, found = grouped(probes), grouped(entries), []
+    while True:
+        groups = entries.groupBy("_group").agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("longest"))
+        crowded = materialize(groups.where(F.col("size") > small_block), "crowded-groups")
+        divisible = crowded.where(F.col("longest") > max_edits).select("_group")
+        found.append(_meet(probes, lookup(entries, divisible, ["_group"], "left_anti"), crowded, block, small_block))
+        if divisible.isEmpty():
+            return stack(found)
+        probes, entries = _divide(probes, divisible, max_edits, max_edits), _divide(entries, divisible, max_edits, 0)
+
+
+def _meet(probes: DataFrame, entries: DataFrame, crowded: DataFrame, block: Sequence[str], most: int) -> DataFrame:
+    """Pair probes and entries of the same group. A crowd that is left is salted into shares of ``most`` entries."""
+    shares = crowded.select("_group", F.ceil(F.col("size") / most).alias("_shares"))
+    salt = F.pmod(F.xxhash64(*entries.columns), F.coalesce("_shares", F.lit(1)))
+    entries = lookup(entries, shares, ["_group"]).withColumn("_share", salt).drop("_shares", "_rest")
+    visits = lookup(probes.drop("_rest"), entries.select("_group", "_share").distinct(), ["_group"], "inner")
+    return visits.join(entries, ["_group", "_share", *block]).drop("_group", "_share")
+
+
+def _divide(texts: DataFrame, groups: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
+    """The texts of the groups once for each signature, as their new group, with what that leaves out as the rest."""
+    chosen = materialize(lookup(texts, groups, ["_group"], "left_semi").distinct(), "crowded-texts")
+    # A text gives many signatures, so the texts go to all tasks however few bytes they are.
+    spread = chosen.repartition(shuffle_partitions(texts), *chosen.columns)
+    layouts = F.from_json(F.lit(json.dumps(_layouts(max_edits, max_shift))), f"array<array<{_STRETCH}>>")
+    laid_out = spread.withColumn("_layout", F.explode(layouts))
+    return laid_out.withColumns(_cut(F.col("_rest"), F.col("_layout"), max_edits)).drop("_layout")
+
+
 def _layouts(max_edits: int, max_shift: int) -> list[list[dict[str, int]]]:
     """Each way to leave out ``max_edits`` segments and to change their lengths by ``max_shift`` in total.
 
@@ -75,14 +107,18 @@ def _layouts(max_edits: int, max_shift: int) -> list[list[dict[str, int]]]:
     ]
 
 
-def _signature(text: Column, layout: Column, max_edits: int) -> Column:
-    """A hash of the stretches that a layout keeps of the text, their places, and the length of the entry."""
+def _cut(text: Column, layout: Column, max_edits: int) -> dict[str, Column]:
+    """The new group, a hash of the stretches that a layout keeps, their places and the entry's length; and the rest."""
     segments = max_edits + KEPT_SEGMENTS
     stretches = [layout[index] for index in range(max_edits + 1)]
     entry_length = F.length(text) - stretches[-1]["shift"]
-
-    def excerpt(stretch: Column) -> Column:
-        begin, end = ((entry_length * stretch[cut] / segments).cast("int") for cut in ("first", "last"))
-        return F.substr(text, begin + stretch["shift"] + 1, end - begin)
-
-    return F.xxhash64(entry_length, layout["last"], *map(excerpt, stretches))
+    cuts = [
+        (entry_length * stretch[end] / segments).cast("int") + stretch["shift"]
+        for stretch in stretches
+        for end in ("first", "last")
+    ]
+    pieces = [F.substr(text, begin + 1, end - begin) for begin, end in pairwise(cuts)]
+    return {
+        "_group": F.xxhash64("_group", entry_length, layout["last"], *pieces[::2]),
+        "_rest": F.concat(F.lit(""), *pieces[1::2]),
+    }

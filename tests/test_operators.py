@@ -13,13 +13,13 @@ from tallyhouse.functions.dates import month_number
 from tallyhouse.operators.combine import side_by_side
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.history import OPEN_END, number_episodes, versions
-from tallyhouse.operators.joins import lookup, lookup_interval, lookup_next
+from tallyhouse.operators.joins import having_keys, in_key_ranges, lookup, lookup_interval, lookup_next
 from tallyhouse.operators.merge import merge, update_by_key
 from tallyhouse.operators.numbering import fill_keys, number_ascending, number_consecutively
 from tallyhouse.operators.ranking import latest, top
-from tallyhouse.operators.similarity import edit_distance_join
-from tallyhouse.operators.skew import SALT
-from tests.support import AS_IF_LARGE, executed_plan, frame, largest_task_share, plan_of, rows_of, settings
+from tallyhouse.operators.similarity import candidate_pairs, edit_distance_join
+from tallyhouse.operators.skew import SALT, HotKeys
+from tests.support import AS_IF_LARGE, executed_plan, frame, largest_task_share, measured, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -122,6 +122,29 @@ def test_hot_keys_are_not_looked_for_while_the_table_is_broadcast(spark, hot_row
     assert lookup(hot_rows, spark.range(5).toDF("key"), ["key"], "inner", skewed_like=unreadable).count() == 20_003
 
 
+def test_the_hot_values_of_several_keys_take_one_scan(spark, hot_rows):
+    ((zero,),) = spark.range(1).select(F.xxhash64("id")).collect()
+    hot_keys = HotKeys(hot_rows, ["key"], ["payload"])
+    with measured(spark) as work:
+        assert (hot_keys.hashes(["key"]), hot_keys.hashes(["payload"])) == ([zero], [])
+    assert work["rows_read"] == 60_000
+
+
+def test_finding_a_few_keys_does_not_shuffle_the_history(spark, hot_rows):
+    wanted = frame(spark, "key int", [(1,), (1,), (5,), (-1,), (None,)])
+    with settings(spark, AS_IF_LARGE), measured(spark) as work:
+        assert rows_of(having_keys(hot_rows, wanted, ["key"]), "key") == [(1,), (5,)]
+    assert work["bytes_shuffled"] < 2000
+
+
+@pytest.mark.parametrize(("step", "most"), [(9973, 11), (1000, 100), (7, 100_000)])
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_key_ranges_hold_every_wanted_key_and_few_others(spark, kind, step, most):
+    every, wanted = (spark.range(0, 100_000, by).select(F.col("id").cast(kind)) for by in (1, step))
+    condition = in_key_ranges(wanted, "id")
+    assert wanted.where(~condition).isEmpty() and every.where(condition).count() <= most
+
+
 def test_lookup_interval_agrees_with_brute_force(spark):
     chance, origin = random.Random(3), date(2024, 1, 1)
     intervals = [
@@ -150,7 +173,7 @@ def test_lookup_interval_agrees_with_brute_force(spark):
 
 def test_lookup_next_agrees_with_brute_force(spark):
     chance = random.Random(4)
-    moments = [None, *(datetime(2024, 1, 1) + timedelta(minutes=20 * tick) for tick in range(60))]
+    moments = [None, *(datetime(2024, 1, 1) + timedelta(seconds=1.25**tick / 10) for tick in range(60))]
     drawn = [(number, chance.choice(["a", "b", None]), chance.choice(moments)) for number in range(260)]
     rows, events = drawn[:200], drawn[200:]
     found = lookup_next(
@@ -168,6 +191,16 @@ def test_lookup_next_agrees_with_brute_force(spark):
     assert rows_of(found, "id", "time", "event") == [(number, *first_after(key, at)) for number, key, at in rows]
 
 
+def test_lookup_next_spreads_a_burst_over_the_tasks(spark):
+    moment = "timestampadd(MILLISECOND, id * 170, timestamp_ntz'2024')"
+    burst = spark.range(20_000).selectExpr("'job' AS key", f"{moment} AS at")
+    events = frame(spark, "key string, time timestamp_ntz", [("job", "2024-01-01 00:30")])
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": False}), measured(spark) as work:
+        assert lookup_next(burst, events, ["key"], at="at", event_time="time").dropna().count() == 10_589
+    # The busiest task has one summary row for each second of the hour.
+    assert work["most_rows_in_a_task"] <= 3600
+
+
 def test_versions_treat_null_as_a_value_and_reopen_old_ones(spark):
     states = [("a", f"2024-01-0{day}", value) for day, value in enumerate([None, None, 1, 1, None], start=1)]
     assert rows_of(versions(frame(spark, "key string, day date, value int", states), "key", "day", ["value"])) == [
@@ -213,3 +246,15 @@ def test_edit_distance_join_misses_no_pair_of_a_crowded_block(spark, max_edits):
     found = edit_distance_join(probes, entries, ["block"], probe_text="probe", entry_text="entry", max_edits=max_edits)
     all_pairs = probes.join(entries, "block").withColumn("edits", F.levenshtein("probe", "entry"))
     assert rows_of(found) == rows_of(all_pairs.where(F.col("edits") <= max_edits).distinct())
+
+
+def test_names_with_a_long_common_start_give_few_candidates_and_all_matches(spark):
+    def names(count, column, edit="{}"):
+        suffix = edit.format("left(md5(string(id)), 10)")
+        return spark.range(count).selectExpr("0 AS block", f"'lakeside trading store ' || {suffix} AS {column}")
+
+    assert candidate_pairs(names(20_000, "probe", "reverse({})"), names(20_000, "entry"), 2).count() < 50 * 20_000
+    probes, entries = names(600, "probe", "replace({}, 'a', 'xy')"), names(600, "entry", "replace({}, '1', '')")
+    found = edit_distance_join(probes, entries, ["block"], probe_text="probe", entry_text="entry", max_edits=2)
+    all_pairs = probes.join(entries, "block").withColumn("edits", F.levenshtein("probe", "entry"))
+    assert rows_of(found) == rows_of(all_pairs.where("edits <= 2"))
