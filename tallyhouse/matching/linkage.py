@@ -4,10 +4,14 @@ The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). E
 level, and a level weighs the logarithm of how much commoner it is among true matches than among strangers. The
 rates of strangers are counted on arbitrary pairs; those of matches are learned by expectation maximization.
 Spark compares the pairs and counts their patterns of levels; the fit sees only those counts.
+
+An equal email or phone weighs by how many ids hold it, so a placeholder is next to no evidence.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,38 +22,51 @@ from tallyhouse.functions.text import digits, is_filled, tidy
 from tallyhouse.functions.validators import PHONE_DIGITS
 from tallyhouse.matching.identities import MAX_HOLDERS, email_contact
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import large, lookup
 from tallyhouse.operators.ranking import latest
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import materialize
 
-FIELDS = ("name", "address", "email", "phone")
+logger = logging.getLogger(__name__)
+
+CONTACTS = ("email", "phone")
+FIELDS = ("name", "address", *CONTACTS)
 # How far a field of two records agrees. A field that one of them lacks has no level and is no evidence.
 LEVELS = ("DIFFERENT", "RELATED", "CLOSE", "EQUAL")
 
-# Records become candidates by sharing one of these keys. Beside each key are the fields that agree because of it.
+# Every two records that share one of these keys are scored. Beside each key are the fields that agree because of it.
+# A name alone is no key, and a contact alone only if at most ``MAX_HOLDERS`` ids have it; both count with more.
 BLOCKING = (
-    (("email",), ("email",)),
-    (("phone",), ("phone",)),
-    (("name",), ("name",)),
+    (("rare_email",), ("email",)),
+    (("rare_phone",), ("phone",)),
+    (("email", "name"), ("email", "name")),
+    (("phone", "name"), ("phone", "name")),
     (("name", "city"), ("name", "address")),
+    (("name", "street"), ("name", "address")),
     (("street", "city"), ("address",)),
     (("postal_code", "first_word"), ("name", "address")),
     (("postal_code", "second_word"), ("name", "address")),
 )
 STRANGERS = -1
-STRANGER_GROUPS = 1_024
+# About how many records are sorted together to draw strangers, and how many of a block one task pairs with the rest.
+RECORDS_PER_GROUP = 256
 
 # From these probabilities on, a pair is recommended as a match or for review.
 MATCH_FROM = 0.95
 REVIEW_FROM = 0.2
 
-_ITERATIONS = 200
+# The fit ends when no pattern's probability moves by more than this.
+_TOLERANCE = 1e-7
+_MAX_ITERATIONS = 100_000
 _SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds that an arbitrary pair matches, and what each level of each field adds to them."""
+    """The log odds that an arbitrary pair matches, and what each level of each field adds to them.
+
+    For an equal contact, that is its weight if only these two ids hold it.
+    """
 
     prior: float
     weights: dict[str, list[float]]
@@ -57,15 +74,24 @@ class MatchModel:
     def log_odds(self) -> Column:
         """The log odds of a compared pair."""
         terms = [F.coalesce(F.get(F.lit(weights), field), F.lit(0.0)) for field, weights in self.weights.items()]
-        return sum(terms, F.lit(self.prior))
+        discounts = [
+            F.when(F.col(contact) == LEVELS.index("EQUAL"), F.log(F.col(f"{contact}_holders") - 1)).otherwise(0.0)
+            for contact in CONTACTS
+        ]
+        return sum(terms, F.lit(self.prior)) - sum(discounts)
 
 
 def score_customer_pairs(customers: DataFrame) -> DataFrame:
-    """Learn a model from customers in the staging layout, and score each candidate pair of ids with it."""
+    """Learn a model from customers in the staging layout, and score each pair of ids that ``BLOCKING`` admits.
+
+    Where more than ``MAX_HOLDERS`` ids have the very same record, the first stands for all: the others are each
+    paired with it, and have its score with everyone else.
+    """
     records = materialize(comparable_records(customers), "customer-records")
-    pairs = materialize(compare(stack([candidate_pairs(records), stranger_pairs(records)])), "compared-pairs")
+    count = records.count()
+    pairs = materialize(compare(stack([candidate_pairs(records), stranger_pairs(records, count)])), "compared-pairs")
     patterns = pairs.groupBy("rules", *FIELDS).agg(F.count("*").alias("pairs")).collect()
-    model = fit(patterns, records.count())
+    model = fit(patterns, count)
 
     ids = ["system_a", "source_id_a", "system_b", "source_id_b"]
     candidates = pairs.where(~F.array_contains("rules", STRANGERS)).withColumn("log_odds", model.log_odds())
@@ -83,7 +109,7 @@ def score_customer_pairs(customers: DataFrame) -> DataFrame:
 
 
 def comparable_records(customers: DataFrame) -> DataFrame:
-    """The distinct records with an id, without case, punctuation and placeholder contacts."""
+    """The distinct records with an id, without case and punctuation, and how many ids hold each one's contacts."""
 
     def words(column: str) -> Column:
         return tidy(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]+", " "))
@@ -98,43 +124,63 @@ def comparable_records(customers: DataFrame) -> DataFrame:
         email_contact("email").alias("email"),
         F.when(F.length(number) >= PHONE_DIGITS, F.right(number, F.lit(PHONE_DIGITS))).alias("phone"),
     )
-    cleared = records
-    for contact in ("email", "phone"):
-        holders = records.groupBy(contact).agg(F.count_distinct("id").alias("holders"))
-        cleared = lookup(cleared, holders.where(F.col("holders") > MAX_HOLDERS), [contact], skewed_like=records)
-        cleared = cleared.withColumn(contact, F.when(F.isnull("holders"), F.col(contact))).drop("holders")
-    return cleared.distinct()
+    counted = records = materialize(records.distinct(), "distinct-records")
+    hot_keys = HotKeys(records, *([contact] for contact in CONTACTS))
+    for contact in CONTACTS:
+        holders = records.groupBy(contact).agg(F.count_distinct("id").alias(f"{contact}_holders"))
+        counted = lookup(counted, holders, [contact], skewed_like=hot_keys)
+    return counted
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pair each record with the first record of every block it is in; ``rules`` lists the blocks of a pair.
+    """Every two records of different ids that share a block; ``rules`` lists the blocks of a pair.
 
-    That joins up every block, however large, with one pair per member instead of all pairs of members. Blocks
-    are formed from hashes, so whole records are shuffled only to meet their pairs.
+    Blocks are formed from hashes, so whole records are shuffled only to meet their pairs, and a large block is
+    divided among tasks.
     """
-    hashed = records.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash"), F.struct("*").alias("record"))
     name_words = F.split("name", " ")
-    keyed = hashed.select("hash", "record.*").withColumns(
-        {"first_word": F.get(name_words, 0), "second_word": F.get(name_words, 1)}
-    )
+    parts = {
+        "first_word": F.get(name_words, 0),
+        "second_word": F.get(name_words, 1),
+        **{f"rare_{name}": F.when(F.col(f"{name}_holders") <= MAX_HOLDERS, F.col(name)) for name in CONTACTS},
+    }
     blocks = F.array(*(F.when(F.isnotnull(F.concat(*key)), F.xxhash64(*key)) for key, _ in BLOCKING))
-    members = keyed.select("hash", F.posexplode(blocks).alias("rule", "block")).where(F.isnotnull("block"))
-    firsts = members.groupBy("rule", "block").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
+    content = F.unhex(F.md5(F.to_json(F.struct(*records.columns[1:]))))
+    keyed = records.withColumns(parts).select(
+        F.struct(*records.columns).alias("record"), blocks.alias("blocks"), content.alias("content")
+    )
+    pools = keyed.groupBy("content").agg(F.min("record").alias("first"), F.count("*").alias("ids"))
+    pools = materialize(pools.where(F.col("ids") > MAX_HOLDERS).drop("ids"), "record-pools")
+    keyed, is_pooled = lookup(keyed, pools, ["content"], skewed_like=keyed), F.expr("nvl(first < record, false)")
+    own_rules = F.array_compact(F.transform("blocks", lambda block, rule: F.when(F.isnotnull(block), rule)))
+    pooled = keyed.where(is_pooled).select("first", "record", own_rules).toDF("a", "b", "rules")
+    return pooled.unionByName(_block_pairs(keyed.where(~is_pooled)))
+
+
+def _block_pairs(keyed: DataFrame) -> DataFrame:
+    keyed = keyed.withColumn("hash", F.xxhash64("content", "record.id"))
+    members = keyed.select("hash", F.posexplode("blocks").alias("rule", "block")).where(F.isnotnull("block"))
+    sizes = members.groupBy("rule", "block").count().where("count > 1")
+    members = materialize(lookup(members, sizes, ["rule", "block"], "inner", skewed_like=members), "block-members")
+    groups = F.ceil(F.col("count") / RECORDS_PER_GROUP)
+    hosts = members.select("rule", "block", F.pmod("hash", groups).alias("group"), F.col("hash").alias("host"))
+    guests = members.select("rule", "block", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"), "hash")
     pairs = (
-        lookup(members, firsts.where("first < last"), ["rule", "block"], "inner", skewed_like=members)
-        .where("first < hash")
-        .groupBy("first", "hash")
+        guests.join(large(hosts), ["rule", "block", "group"])
+        .where("host < hash")
+        .groupBy("host", "hash")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     )
-    pairs = lookup(lookup(pairs, hashed, ["hash"], "inner"), hashed.toDF("first", "other"), ["first"], "inner")
+    hashed = keyed.select("hash", "record")
+    pairs = lookup(lookup(pairs, hashed, ["hash"], "inner"), hashed.toDF("host", "other"), ["host"], "inner")
     in_order = pairs.selectExpr("least(record, other) AS a", "greatest(record, other) AS b", "rules")
     return in_order.where("a.id <> b.id")
 
 
-def stranger_pairs(records: DataFrame) -> DataFrame:
-    """Pair each record with its neighbour in hash order, which has nothing to do with their content."""
+def stranger_pairs(records: DataFrame, count: int) -> DataFrame:
+    """Pair each of the ``count`` records with its neighbour in hash order, which has nothing to do with content."""
     shuffled = records.select(F.struct(*records.columns).alias("b"), F.xxhash64(*records.columns).alias("lot"))
-    in_line = Window.partitionBy(F.pmod("lot", F.lit(STRANGER_GROUPS))).orderBy("lot", "b")
+    in_line = Window.partitionBy(F.pmod("lot", F.lit(count // RECORDS_PER_GROUP + 1))).orderBy("lot", "b")
     pairs = shuffled.select(F.lag("b").over(in_line).alias("a"), "b", F.lit([STRANGERS]).alias("rules"))
     return pairs.where("a.id <> b.id")
 
@@ -161,6 +207,7 @@ def compare(pairs: DataFrame) -> DataFrame:
         *(F.col(f"{side}.id.source_system").alias(f"system_{side}") for side in "ab"),
         *(F.col(f"{side}.id.source_id").alias(f"source_id_{side}") for side in "ab"),
         *(F.col(f"{side}.name").alias(f"name_{side}") for side in "ab"),
+        *(f"a.{contact}_holders" for contact in CONTACTS),
         "rules",
         level(same("name"), shares_word, near("name", 2), same("name")).alias("name"),
         level(has_address, same_place, near("street", 2) & same_town, same("street") & same_town).alias("address"),
@@ -192,11 +239,19 @@ def fit(patterns: list[Row], records: int) -> MatchModel:
     stranger_rates = rates(seen, pairs * ~is_candidate)
     candidates, block = pairs * is_candidate, np.maximum(rule, 0)
     matching = np.where(evidence[:, :, LEVELS.index("CLOSE") :].any(axis=(1, 2)), 0.9, 0.1)
-    for _ in range(_ITERATIONS):
-        weights = np.log(rates(evidence, candidates * matching) / stranger_rates)
+    for _ in range(_MAX_ITERATIONS):
+        match_rates = rates(evidence, candidates * matching)
+        weights, before = np.log(match_rates / stranger_rates), matching
         matched, unmatched = (np.bincount(block, candidates * share) + _SMOOTHING for share in (matching, 1 - matching))
         matching = 1 / (1 + np.exp(-np.log(matched / unmatched)[block] - np.tensordot(evidence, weights, 2)))
-
+        if np.abs(matching - before).max(initial=0) <= _TOLERANCE:
+            break
+    else:
+        logger.warning("the match model had not settled after %d steps", _MAX_ITERATIONS)
+
+    # A stranger has a contact that one other id holds only by being that id.
+    equal_contacts = [FIELDS.index(contact) for contact in CONTACTS], LEVELS.index("EQUAL")
+    weights[equal_contacts] = np.log(match_rates[equal_contacts]) + math.log(max(records - 1, 1))
     matches = (candidates * matching / listings).sum() + _SMOOTHING
     others = max(records * (records - 1) / 2 - matches, 1.0)
     return MatchModel(float(np.log(matches / others)), dict(zip(FIELDS, weights.tolist())))

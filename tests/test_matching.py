@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import combinations
 from string import ascii_lowercase
 
 import pyarrow.parquet as pq
@@ -124,3 +125,39 @@ def test_each_pair_of_ids_is_scored_once(spark, request, tables):
     assert len(ids) == len(pairs) and all(len(pair) == 2 for pair in ids)
     assert all(0 <= pair.match_probability <= 1 for pair in pairs)
     assert bool(pairs) == (tables != "empty")
+
+
+def test_every_pair_that_a_rule_admits_is_scored(spark):
+    chance = random.Random(9)
+    pools = {
+        "customer_name": [f"{given} {family}" for given in "abcde" for family in "vwxyz"],
+        "address": [*(f"{number} elm st" for number in range(12)), None],
+        "city": [*"klmnop", None],
+        "zip_code": [*map(str, range(9)), None],
+        "email": [*(f"{number}@example.com" for number in range(40)), *["none@example.com", None] * 12],
+        "phone": [*(f"555010{number:04}" for number in range(60)), *["0000000000", None] * 20],
+    }
+    people = [{field: chance.choice(pool) for field, pool in pools.items()} for _ in range(200)]
+    people += people[:3] * 2
+
+    def keys(person):
+        name, street, city, code, email, phone = person.values()
+        contacts = {"email": email, "phone": phone}
+        rare = [(value,) for field, value in contacts.items() if sum(own[field] == value for own in people) <= 20]
+        joint = [*((name, other) for other in (email, phone, city, street)), (street, city)]
+        return {key for key in (*rare, *joint, *((code, word) for word in name.split())) if None not in key}
+
+    blocks = list(map(keys, people))
+    records = frame(spark, STG_CUSTOMERS, [customer(f"{at:03}", **person) for at, person in enumerate(people)])
+    expected = [(f"{a:03}", f"{b:03}") for a, b in combinations(range(len(people)), 2) if blocks[a] & blocks[b]]
+    assert rows_of(score_customer_pairs(records), "source_id_a", "source_id_b") == expected
+
+
+def test_a_common_contact_weighs_less_and_a_crowd_of_equal_records_is_pooled(spark):
+    crowd = [customer(f"W{at:04}", customer_name="walk in", email="none@example.com", phone=None) for at in range(3000)]
+    emails = {"rare": "own@example.com", "common": "none@example.com"}
+    twins = [customer(key + side, customer_name=key, email=emails[key], phone=None) for key in emails for side in "ab"]
+    scores = score_customer_pairs(frame(spark, STG_CUSTOMERS, crowd + twins))
+    pairs = rows_of(scores, "source_id_a", "email_agreement", "match_probability")
+    assert [pair[:2] for pair in pairs] == [*[("W0000", "EQUAL")] * 2999, ("commona", "EQUAL"), ("rarea", "EQUAL")]
+    assert pairs[-2][2] < pairs[-1][2]
