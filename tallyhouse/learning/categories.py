@@ -17,8 +17,8 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.session import materialize
 from tallyhouse.tables import STG_PRODUCTS
 
-# Words are hashed into this many features, which bounds the model whatever the vocabulary.
-FEATURES = 2**15
+# Words are hashed into this many features for each distinct one, so that few share a feature as the vocabulary grows.
+FEATURES_PER_TERM = 16
 
 
 def labelled_products(staged: DataFrame, hold_out_from: datetime) -> DataFrame:
@@ -40,8 +40,11 @@ def labelled_products(staged: DataFrame, hold_out_from: datetime) -> DataFrame:
     )
 
 
-def predict_categories(products: DataFrame) -> DataFrame:
-    """Learn from the TRAINING products, and give each of the others a category and the model's confidence."""
+def predict_categories(products: DataFrame, features: tuple[int, int] = (2**15, 2**24)) -> DataFrame:
+    """Learn from the TRAINING products, and give each of the others a category and the model's confidence.
+
+    ``features`` is the least and the greatest number of hashed features, which bounds the size of the model.
+    """
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     price_band = F.concat_ws(" ", F.lit("price"), F.floor(F.log2("unit_price")).cast("string"))
     described = products.select("product_id", "product_role", "label", F.array_append(words, price_band).alias("terms"))
@@ -51,7 +54,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
     labels = sorted(row.label for row in training.select("label").distinct().collect())
     category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if labels:
-        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES), NaiveBayes(labelCol="class")]
+        (terms,) = training.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()
+        width = min(max(2 ** (terms * FEATURES_PER_TERM).bit_length(), features[0]), features[1])
+        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=width), NaiveBayes(labelCol="class")]
         classes = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
         others = Pipeline(stages=stages).fit(training.withColumn("class", classes)).transform(others)
         category = F.get(F.lit(labels), F.col("prediction").cast("int"))
