@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.control.logs import ERROR_FIELD_LIMITS, add_record, add_rows
-from tallyhouse.control.run import Run
+from tallyhouse.control.run import Run, best_effort
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.tables import ERROR_LOG
 
@@ -37,7 +37,10 @@ def send_alert(run: Run, severity: str, subject: str, message: str) -> int:
 def log_alerts(
     run: Run, findings: DataFrame, check: str, severity: str, *, subject: Column, observed: str, message: Column
 ) -> DataFrame:
-    """Log one active alert per row of ``findings``, which ``subject`` tells apart, and return the alerts."""
+    """Log one active alert per row of ``findings``, which ``subject`` tells apart.
+
+    The alerts are returned even if the log cannot be written.
+    """
     alerts = findings.select(
         F.lit(check).alias("check_name"),
         subject.cast("string").alias("subject"),
@@ -51,4 +54,6 @@ def log_alerts(
         "error_timestamp": timestamp(run.time),
         "notes": F.col("message"),
     }
-    return add_rows(run.warehouse, ERROR_LOG, alerts.withColumns(entry), ["subject"]).read().select(alerts.columns)
+    with best_effort(f"log the alerts of {check}"):
+        add_rows(run.warehouse, ERROR_LOG, alerts.withColumns(entry), ["subject"])
+    return alerts

@@ -48,6 +48,15 @@ def batch_id_of(moment: datetime) -> int:
     return int(moment.strftime("%Y%m%d%H%M%S"))
 
 
+@contextmanager
+def best_effort(task: str) -> Iterator[None]:
+    """Enclose bookkeeping whose failure must not fail the job. It is reported to the application's own log."""
+    try:
+        yield
+    except Exception:
+        logger.exception("could not %s", task)
+
+
 @dataclass
 class Step:
     """What the load of one table came to. ``found`` counts rows that an earlier attempt had already loaded."""
@@ -90,6 +99,18 @@ class Run:
         """The date of the run."""
         return self.time.date()
 
+    def settled_batch(self, table: Table) -> int | None:
+        """The last batch whose customers and products the table need not look at again; None if it is new.
+
+        That is never the run's own batch, which may have gained a source since an earlier attempt applied it.
+        """
+        mark = self.warehouse.mark(table)
+        return mark - 1 if mark == self.batch_id else mark
+
+    def is_overtaken(self, table: Table) -> bool:
+        """Whether the table has taken in a later batch than the run's."""
+        return self.warehouse.has_reached(table, self.batch_id + 1)
+
     def log_error(
         self, job: str, error: BaseException, context: str | None = None, record_count: int | None = None
     ) -> None:
@@ -97,7 +118,7 @@ class Run:
         if any(error is logged for logged in self.errors):
             return
         self.errors.append(error)
-        try:
+        with best_effort(f"write the failure of {job} to the error log"):
             condition = error.getCondition() if isinstance(error, PySparkException) else None
             fields = {
                 "procedure_name": job,
@@ -115,8 +136,6 @@ class Run:
                 "created_by": self._user(),
             }
             add_record(self.warehouse, ERROR_LOG, entry)
-        except Exception:
-            logger.exception("could not write the failure of %s to the error log", job)
 
     @contextmanager
     def logging_errors(self, job: str, context: str | None = None) -> Iterator[None]:
@@ -151,7 +170,8 @@ class Run:
                 "status": step.status,
                 "created_by": self._user(),
             }
-            add_record(self.warehouse, AUDIT_LOG, entry)
+            with best_effort(f"audit {job}"):
+                add_record(self.warehouse, AUDIT_LOG, entry)
             logger.info("%s: %s, %d rows in %s", job, step.status, step.rows, ended - started)
 
     @contextmanager

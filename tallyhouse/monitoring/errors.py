@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.control.logs import ERROR_FIELD_LIMITS, NEW_ERROR_NOTE, add_numbered_rows
-from tallyhouse.control.run import Run
+from tallyhouse.control.run import Run, best_effort
 from tallyhouse.functions.dates import log_time, timestamp
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.merge import update_by_key
@@ -31,12 +31,13 @@ def in_log_form(reports: DataFrame) -> DataFrame:
 def import_reports(run: Run, reports: DataFrame) -> DataFrame:
     """Add errors that other systems reported under their own ids; returns the entries that were added.
 
-    An id that the log already holds is skipped, so delivering a report again changes nothing.
+    An id that the log already holds is skipped, so delivering a report again changes nothing. If the log cannot be
+    written, the step is audited as a FAILURE and all reports are returned in the log's form; the caller goes on.
     """
-    with run.step("log_errors", ERROR_LOG) as step:
+    with best_effort("add reports to the error log"), run.step("log_errors", ERROR_LOG) as step:
         unseen = reports.join(run.warehouse.read(ERROR_LOG), "error_id", "left_anti")
-        load = step.count(add_numbered_rows(run.warehouse, ERROR_LOG, in_log_form(unseen)))
-    return load.read()
+        return step.count(add_numbered_rows(run.warehouse, ERROR_LOG, in_log_form(unseen))).read()
+    return in_log_form(reports)
 
 
 def resolve(run: Run, resolutions: DataFrame) -> DataFrame:
