@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.normalize import identified_lines
 from tallyhouse.functions.codes import ORDER_STATUSES, PAYMENT_METHODS, is_void
 from tallyhouse.functions.money import percent_of, to_money, zeroed
 from tallyhouse.functions.text import flag
-from tallyhouse.operators.joins import large, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import latest, without_copies
+from tallyhouse.operators.skew import HotKeys, key_hash
 from tallyhouse.tables import CLEAN_ORDER_REJECTS, LINE_KEY, STG_ORDERS
 
 
@@ -48,41 +49,54 @@ def priced(staged: DataFrame) -> DataFrame:
 
 
 def clean_orders(staged: DataFrame, known_customers: DataFrame) -> DataFrame:
-    """Every distinct version of every line; all but the latest are duplicates, overflowing ones have a reason.
-
-    The latest versions are joined back by row number, which is unique on both sides. A window over the line
-    would put all versions of a much-restated line into one task.
-    """
-    # Sorting is fastest when the first column tells most rows apart.
-    row = ["stg_order_id", "batch_id"]
-    newest = large(current_lines(staged).select(*row, F.lit(True).alias("_newest")))
-    versions = without_copies(identified_lines(staged), row).join(newest, row, "left")
+    """Every distinct version of every line; all but the latest are duplicates, overflowing ones have a reason."""
+    lines = identified_lines(staged)
+    hot_keys = HotKeys(lines, LINE_KEY, ["customer_id"])
     derived = {
         "order_month": F.month("order_date"),
         "order_year": F.year("order_date"),
-        "is_duplicate": flag(F.isnull("_newest")),
+        "is_duplicate": flag(~F.col("_newest")),
         "customer_known": flag(F.col("_known")),
+        "clean_order_id": F.lit(None),
         "reason": F.when(F.isnull("final_amount"), "OVERFLOW"),
     }
-    versions = lookup(versions, _known(known_customers), ["customer_id"], skewed_like=staged)
+    versions = _distinct_versions(lines, hot_keys.hashes(LINE_KEY))
+    versions = lookup(versions, _known(known_customers), ["customer_id"], skewed_like=hot_keys)
     return priced(versions).withColumns(derived).selectExpr(*CLEAN_ORDER_REJECTS.columns)
 
 
-def restate(stored: DataFrame, later: DataFrame, known_customers: DataFrame) -> DataFrame:
-    """Bring the two flags of stored clean orders up to date; ``restated`` tells in which rows one changed.
+def _distinct_versions(lines: DataFrame, hot: list[int]) -> DataFrame:
+    """The rows without copies, and whether each is the ``_newest`` of its line.
 
-    ``later`` holds staged rows that are newer than all stored ones, and so supersede their lines.
+    One shuffle and one sort by line do both. That would put a ``hot`` line into a single task, so the rows of those
+    are told apart by row number instead, and meet their line's newest version in a broadcast.
     """
-    superseded = identified_lines(later).select(*LINE_KEY).distinct().withColumn("_superseded", F.lit(True))
-    outdated = F.col("_superseded") & (F.col("is_duplicate") == "N")
-    arrived = F.col("_known") & (F.col("customer_known") == "N")
+    lines = lines.withColumns({"_line": key_hash(lines, LINE_KEY), "_version": F.struct(*STG_ORDERS.key)})
+    newest_first = Window.partitionBy("_line", *LINE_KEY).orderBy(*map(F.desc, STG_ORDERS.key))
+    ranked = (
+        lines.where(~F.col("_line").isin(hot))
+        .withColumn("_newer", F.lag("_version").over(newest_first))
+        .where(~F.equal_null("_newer", "_version"))
+        .select(*lines.columns, F.isnull("_newer").alias("_newest"))
+    )
+    if not hot:
+        return ranked
+    crowded = lines.where(F.col("_line").isin(hot))
+    newest = F.broadcast(crowded.groupBy(*LINE_KEY).agg(F.max("_version").alias("_latest")))
+    versions = without_copies(crowded, STG_ORDERS.key).join(newest, list(LINE_KEY))
+    return ranked.unionByName(versions.select(*lines.columns, F.expr("_version = _latest AS _newest")))
+
+
+def restate(stored: DataFrame, later: DataFrame, new_customers: DataFrame) -> DataFrame:
+    """Bring the two flags of stored clean orders up to date, given the ``later`` ones that supersede their lines."""
+    superseded = later.where("is_duplicate = 'N'").select(*LINE_KEY, F.lit(True).alias("_superseded"))
     flags = {
-        "restated": F.coalesce(outdated | arrived, F.lit(False)),
-        "is_duplicate": F.when(outdated, "Y").otherwise(F.col("is_duplicate")),
-        "customer_known": F.when(arrived, "Y").otherwise(F.col("customer_known")),
+        "is_duplicate": F.when(F.col("_superseded"), "Y").otherwise(F.col("is_duplicate")),
+        "customer_known": F.when(F.col("_known"), "Y").otherwise(F.col("customer_known")),
     }
-    compared = lookup(stored, superseded, LINE_KEY, skewed_like=stored)
-    compared = lookup(compared, _known(known_customers), ["customer_id"], skewed_like=stored)
+    hot_keys = HotKeys(stored, LINE_KEY, ["customer_id"])
+    compared = lookup(stored, superseded, LINE_KEY, skewed_like=hot_keys)
+    compared = lookup(compared, _known(new_customers), ["customer_id"], skewed_like=hot_keys)
     return compared.withColumns(flags).drop("_superseded", "_known")
 
 

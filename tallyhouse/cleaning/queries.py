@@ -60,4 +60,4 @@ def build_clean_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of every order line with derived amounts; superseded versions are marked as duplicates."""
     run = Run.scratch(spark)
     jobs.update_clean_orders(run, tables_of(spark, source))
-    return run.warehouse.read(CLEAN_ORDERS)
+    return run.warehouse.read(CLEAN_ORDERS).drop("clean_order_id")

@@ -1,4 +1,4 @@
-"""Verified, time-stamped copies of the reporting tables."""
+"""Verified, time-stamped copies of the reporting tables, and restoring them."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.control.run import Run, batch_id_of
-from tallyhouse.functions.money import MONEY_SUM, money_sum
+from tallyhouse.reporting.summaries import refresh_daily_sales, size_and_total
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.records import Record, from_records
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 
 # The tables that are backed up, each with the column whose sum an operator can check by hand.
@@ -28,7 +29,7 @@ class BackupMismatch(RuntimeError):
 
 def backup_of(table: Table, moment: datetime) -> Table:
     """The table that holds the backup of ``table`` made at ``moment``."""
-    return table.variant(f"{table.name}_bak_{batch_id_of(moment)}", quarantine=None)
+    return table.variant(f"{table.name}_bak_{batch_id_of(moment)}", sections=None)
 
 
 def fingerprint(table: Table) -> Column:
@@ -41,7 +42,8 @@ def fingerprint(table: Table) -> Column:
 def back_up_reporting(run: Run) -> DataFrame:
     """Copy the facts and both dimensions under the run's time stamp; one row per copy.
 
-    A copy is published only after it was read back and found equal. An existing backup is never replaced.
+    A copy is published only after it was read back and found equal. An existing backup is never replaced. The
+    facts are saved with their quarantine and the batch that they had reached, which a later load goes on from.
     """
     with run.logging_errors("backup_reporting_tables"):
         for table in CONTROL_TOTALS:
@@ -51,22 +53,45 @@ def back_up_reporting(run: Run) -> DataFrame:
     return from_records(run.spark, _REPORT, reports)
 
 
+def restore_reporting(run: Run, moment: datetime) -> None:
+    """Put the facts and both dimensions back as they were saved at ``moment``, and total the days anew.
+
+    Nothing changes unless all three copies exist and are verified. The next load applies the undone batches again.
+    """
+    warehouse = run.warehouse
+    copies = {table: backup_of(table, moment) for table in CONTROL_TOTALS}
+    with run.logging_errors("restore_reporting_tables"):
+        if missing := [copy.name for copy in copies.values() if not warehouse.exists(copy)]:
+            raise FileNotFoundError(f"the backup lacks {', '.join(missing)}")
+        loads = in_parallel(run.spark, *(partial(_copy, warehouse, copy, table) for table, copy in copies.items()))
+    # The facts go first, so that at no time they point to members that are gone.
+    for (table, copy), load in zip(copies.items(), loads):
+        with run.step("restore_reporting_tables", table) as step:
+            warehouse.publish(table, step.count(load).parts, replacing=None, mark=warehouse.mark(copy))
+    refresh_daily_sales(run)
+
+
+def _copy(warehouse: Warehouse, source: Table, target: Table) -> Load:
+    """Write the rows of ``source`` for ``target``, read them back and compare, without publishing them."""
+    rows = warehouse.read_with_rejects(source)
+    load = warehouse.write(target, rows, measures={"fingerprint": fingerprint(source)})
+    found = load.read().agg(F.count("*") - load.rejected, fingerprint(source)).first()
+    if tuple(found) != (warehouse.count(source), load.measures["fingerprint"]):
+        raise BackupMismatch(f"{target.name} differs from {source.name}")
+    return load
+
+
 def _back_up(run: Run, table: Table) -> Record:
     warehouse, copy, control = run.warehouse, backup_of(table, run.time), CONTROL_TOTALS[table]
     with run.step("backup_reporting_tables", copy) as step:
-        source_rows = warehouse.count(table)
-        load = warehouse.write(copy, warehouse.read(table), measures={"fingerprint": fingerprint(table)})
-        total = money_sum(control) if control else F.lit(None).cast(MONEY_SUM)
-        backup_rows, stored, control_total = load.read().agg(F.count("*"), fingerprint(table), total).first()
-        verified = (backup_rows, stored) == (source_rows, load.measures["fingerprint"])
-        if not verified:
-            raise BackupMismatch(f"{copy.name} differs from {table.name}")
-        warehouse.publish(copy, step.count(load).parts, replacing=None)
+        load = step.count(_copy(warehouse, table, copy))
+        warehouse.publish(copy, load.parts, replacing=None, mark=warehouse.mark(table))
+    backup_rows, control_total = size_and_total(warehouse.read(copy), control).first()
     return {
         "table_name": table.name,
         "backup_name": copy.name,
-        "source_rows": source_rows,
+        "source_rows": warehouse.count(table),
         "backup_rows": backup_rows,
         "control_total": control_total,
-        "verified": verified,
+        "verified": True,
     }

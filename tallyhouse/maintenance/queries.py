@@ -19,7 +19,7 @@ from tallyhouse.tables import STAGING, STG_ORDERS
 def backup_reporting_tables(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Store the facts and both dimensions, copy them to time-stamped tables and verify the copies."""
     run, clean = Run.scratch(spark, run_time), Clean.derive(Staged.read(Folder(spark, folder)))
-    merge_dimensions(run, clean.customers, clean.products)
+    merge_dimensions(run, clean.customers, clean.products, clean.lines)
     load_facts(run, clean)
     return backup.back_up_reporting(run)
 

@@ -16,7 +16,7 @@ from tallyhouse.functions.dates import date_key, month_of
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.ranking import latest
 from tallyhouse.session import in_turn
-from tallyhouse.sources.warehouse import Load, Split, Warehouse
+from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.tables import PUBLISH_ATTEMPTS, PUBLISHED_LINES
 
 # How many months one pass over staging writes. More mean fewer scans, and more work to redo after a stop.
@@ -77,7 +77,7 @@ def _write_months(warehouse: Warehouse, lines: DataFrame, months: tuple[Row, ...
     batches = F.col("batch_id").between(min(row.first_batch for row in months), max(row.last_batch for row in months))
     keys = [row.month for row in months]
     rows = latest(lines.where(batches), PUBLISHED_LINES.key, ["stg_order_id"]).where(F.col("month").isin(keys))
-    return warehouse.write(PUBLISHED_LINES, rows, split=Split(F.col("month").cast("string"), list(map(str, keys))))
+    return warehouse.write(PUBLISHED_LINES, rows, partition=F.col("month").cast("string"))
 
 
 def published_months(warehouse: Warehouse) -> DataFrame:

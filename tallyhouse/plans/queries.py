@@ -2,28 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.control.run import AS_OF, BACKFILL, FULL, INCREMENTAL, Run, batch_id_of
+from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.money import money_sum, zeroed
 from tallyhouse.operators.combine import stack
-from tallyhouse.plans.loads import follow_up, run_load, unapplied
+from tallyhouse.plans.loads import apply_staged, follow_up, run_load
 from tallyhouse.plans.publishing import publish_lines, published_months
 from tallyhouse.reporting.calendar import days_between
-from tallyhouse.reporting.star import update_star
-from tallyhouse.sources.folder import Folder
+from tallyhouse.reporting.summaries import size_and_total
+from tallyhouse.sources.folder import Folder, Tables
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged
-from tallyhouse.tables import AGG_DAILY_SALES, RUN_STATISTICS, STAGING, STG_ORDERS
+from tallyhouse.tables import (
+    AGG_DAILY_SALES,
+    CLEAN_CUSTOMERS,
+    CLEAN_ORDERS,
+    CLEAN_PRODUCTS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    INT_CUSTOMERS,
+    INT_ORDERS,
+    INT_PRODUCTS,
+    ORDER_HEADERS,
+    RUN_STATISTICS,
+    STAGING,
+    STG_CUSTOMERS,
+    STG_ORDERS,
+    STG_PRODUCTS,
+)
+
+# The tables that a run loads, each with the money column that it is checked by.
+_CONTROL_AMOUNTS = {
+    **dict.fromkeys((STG_CUSTOMERS, INT_CUSTOMERS, CLEAN_CUSTOMERS, DIM_CUSTOMER)),
+    **dict.fromkeys((STG_PRODUCTS, INT_PRODUCTS, CLEAN_PRODUCTS, DIM_PRODUCT), "unit_cost"),
+    STG_ORDERS: "total_amount",
+    INT_ORDERS: None,
+    CLEAN_ORDERS: "final_amount",
+    FACT_SALES: "total_amount",
+    AGG_DAILY_SALES: "total_revenue",
+}
+
+
+class _ExtractsAsOf(NamedTuple):
+    """Extracts without the orders that are dated after ``moment``."""
+
+    tables: Tables
+    moment: datetime
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.tables.read(table)
+        return rows.where(F.col("order_date") <= timestamp(self.moment)) if table is ORDER_HEADERS else rows
 
 
 def _load_after(
     last_batch: int,
     warehouse: Warehouse,
-    extracts: Folder,
+    extracts: Tables,
     run_time: datetime,
     run_type: str,
     order_dates: tuple[date, date] | None = None,
@@ -68,7 +111,7 @@ def hourly_incremental_load(spark: SparkSession, folder: str, run_time: datetime
     warehouse, tables = Warehouse.scratch(spark), Folder(spark, folder)
     warehouse.adopt(tables, *STAGING)
     first_run = follow_up(warehouse, run_time)
-    update_star(first_run, unapplied(warehouse))
+    apply_staged(first_run, warehouse)
     before = warehouse.read(AGG_DAILY_SALES).selectExpr("agg_date", "total_revenue AS previous_revenue")
     _load_after(first_run.batch_id, warehouse, tables, run_time, INCREMENTAL)
     figures = zeroed("total_quantity", "total_revenue", "previous_revenue")
@@ -76,6 +119,28 @@ def hourly_incremental_load(spark: SparkSession, folder: str, run_time: datetime
     return days.fillna({"total_orders": 0}).withColumns(figures).select("agg_date", "total_orders", *figures)
 
 
+def nightly_load_after_hourly_loads(
+    spark: SparkSession,
+    folder: str,
+    hours: Sequence[datetime] = (datetime(2025, 2, 28, 15), datetime(2025, 2, 28, 16)),
+    run_time: datetime = AS_OF,
+) -> DataFrame:
+    """Build a warehouse from staging, make some hourly runs and then the nightly one; each table's size and total."""
+    warehouse, tables = Warehouse.scratch(spark), Folder(spark, folder)
+    warehouse.adopt(tables, *STAGING)
+    run = follow_up(warehouse, min([*hours, run_time]))
+    apply_staged(run, warehouse)
+    for hour in hours:
+        run = _load_after(run.batch_id, warehouse, _ExtractsAsOf(tables, hour), hour, INCREMENTAL)
+    _load_after(run.batch_id, warehouse, tables, run_time, FULL)
+
+    def figures(table: Table, amount: str | None) -> DataFrame:
+        current = warehouse.read(table).where("is_duplicate = 'N'" if table is CLEAN_ORDERS else "true")
+        return size_and_total(current, amount).select(F.lit(table.label).alias("table_name"), "*")
+
+    return stack(figures(table, amount) for table, amount in _CONTROL_AMOUNTS.items())
+
+
 def backfill_order_range(
     spark: SparkSession,
     folder: str,

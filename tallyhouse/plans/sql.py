@@ -1,8 +1,9 @@
 """The outcome of whole runs in plain DuckDB SQL, for comparison in tests."""
 
+from tallyhouse.cleaning import sql as cleaning
 from tallyhouse.cleaning.sql import CLEAN_ORDERS, CURRENT_PRODUCTS, KNOWN_CUSTOMERS
-from tallyhouse.functions.sql import filled, money_sum, over
-from tallyhouse.reporting.sql import DAILY_SALES, SALES_FACTS
+from tallyhouse.functions.sql import count_if, filled, money_sum, over
+from tallyhouse.reporting.sql import CALENDAR_YEARS, DAILY_SALES, REJECTED_LINES, SALES_FACTS, first_load
 from tallyhouse.sources.table import Table
 from tallyhouse.staging.sql import ACCEPTED_SOURCE_LINES, STAGED_CUSTOMERS, STAGED_ORDERS, STAGED_PRODUCTS
 from tallyhouse.tables import STAGING
@@ -44,6 +45,88 @@ SELECT agg_date, coalesce(new.total_orders, 0) AS total_orders, coalesce(new.tot
 FROM ({over(DAILY_SALES, _ALL_BATCHES)}) new FULL JOIN ({DAILY_SALES}) old USING (agg_date)
 """
 
+
+def _hourly(rows: str, hour: int) -> str:
+    """The batch that an hourly run stages on the day before the nightly one."""
+    headers = f"SELECT * FROM ext_orders WHERE order_date <= TIMESTAMP '2025-02-28 {hour}:00:00'"
+    earlier = rows.replace("20250301020000", f"20250228{hour}0000").replace("2025-01-30", "2025-01-29")
+    return over(earlier, {"ext_orders": headers})
+
+
+_EVER_STAGED = {
+    table: " UNION ALL BY NAME ".join([_ALL_BATCHES[table], _hourly(rows, 15), _hourly(rows, 16)])
+    for table, rows in _NEW_BATCH.items()
+}
+
+TABLES_AFTER_THE_NIGHT = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, count(*) AS row_count, {money_sum(amount) if amount else "NULL"} AS amount
+FROM ({over(rows, staged)})
+"""
+    for table, rows, staged, amount in (
+        ("STG_CUSTOMERS", "SELECT * FROM stg_customers", _NEW_BATCH, None),
+        ("STG_PRODUCTS", "SELECT * FROM stg_products", _NEW_BATCH, "unit_cost"),
+        ("STG_ORDERS", "SELECT * FROM stg_orders", _NEW_BATCH, "total_amount"),
+        ("INT_CUSTOMERS", KNOWN_CUSTOMERS.replace("DISTINCT", "ALL"), _NEW_BATCH, None),
+        ("INT_PRODUCTS", cleaning.CLEANSED_PRODUCTS, _NEW_BATCH, "unit_cost"),
+        ("INT_ORDERS", cleaning.CLEANSED_ORDERS, _NEW_BATCH, None),
+        ("CLEAN_CUSTOMERS", KNOWN_CUSTOMERS, _EVER_STAGED, None),
+        ("CLEAN_PRODUCTS", CURRENT_PRODUCTS, _EVER_STAGED, "unit_cost"),
+        ("CLEAN_ORDERS", f"SELECT * FROM ({CLEAN_ORDERS}) WHERE is_duplicate = 'N'", _EVER_STAGED, "final_amount"),
+        ("DIM_CUSTOMER", KNOWN_CUSTOMERS, _EVER_STAGED, None),
+        ("DIM_PRODUCT", CURRENT_PRODUCTS, _EVER_STAGED, "unit_cost"),
+        ("FACT_SALES", SALES_FACTS, _EVER_STAGED, "total_amount"),
+        ("AGG_DAILY_SALES", DAILY_SALES, _EVER_STAGED, "total_revenue"),
+    )
+)
+
+YEARS_OF_WIDER_CALENDAR = f"""
+SELECT year(day)::INT AS year_num, {count_if("kind = 'day'")} AS calendar_days,
+       {count_if("kind = 'before'")} AS facts_before, {count_if("kind = 'after'")} AS facts_after,
+       {money_sum("amount")} AS revenue, {count_if("kind = 'BAD_DATE'")} AS bad_date_lines
+FROM (SELECT unnest(generate_series(DATE '2015-01-01', DATE '2035-12-31', INTERVAL 1 DAY)), 'day', NULL
+      UNION ALL SELECT load_date, 'before', NULL FROM ({SALES_FACTS.replace(CALENDAR_YEARS, "2020 AND 2024")})
+      UNION ALL SELECT load_date, 'after', total_amount FROM ({SALES_FACTS.replace(CALENDAR_YEARS, "2015 AND 2035")})
+      UNION ALL SELECT order_date, reason, NULL FROM ({REJECTED_LINES.replace(CALENDAR_YEARS, "2015 AND 2035")})
+                WHERE reason = 'BAD_DATE' AND order_date IS NOT NULL) dated(day, kind, amount)
+GROUP BY year_num
+"""
+
+_SAME_FACT = """order_id, product_id, customer_id, load_date, order_quantity, unit_price, discount_percent, tax_amount,
+       order_status, payment_method"""
+
+RECOSTED_FACTS = f"""
+SELECT order_id, product_id, load_date, new.total_amount, coalesce(old.cost_amount, new.cost_amount) AS booked_cost,
+       coalesce(old.profit_amount, new.profit_amount) AS booked_profit,
+       new.cost_amount, new.profit_amount, new.profit_percent,
+       coalesce(old.cost_amount <> new.cost_amount OR old.profit_percent <> new.profit_percent, false) AS recosted
+FROM ({SALES_FACTS}) new LEFT JOIN ({first_load(SALES_FACTS)}) old USING ({_SAME_FACT})
+"""
+
+RESTORED_TABLES = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, new.rows AS rows_before, old.rows AS rows_restored, new.rows AS rows_reloaded,
+       new.total AS total_before, old.total AS total_restored, new.total AS total_reloaded
+FROM (SELECT count(*) AS rows, {total} AS total FROM ({rows})) new,
+     (SELECT count(*) AS rows, {total} AS total FROM ({first_load(rows)})) old
+"""
+    for table, rows, total in (
+        ("fact_sales", SALES_FACTS, money_sum("total_amount")),
+        ("dim_customer", KNOWN_CUSTOMERS, "NULL::DECIMAL(38,2)"),
+        ("dim_product", CURRENT_PRODUCTS, money_sum("unit_price")),
+        ("agg_daily_sales", DAILY_SALES, money_sum("total_revenue")),
+    )
+)
+
+_LOAD_TIMES = "TIMESTAMP '2025-01-01 02:00:00', TIMESTAMP '2025-03-01 02:00:00'"
+
+FACT_LINEAGE = f"""
+SELECT order_id, product_id, f.customer_id, batch_id, stg_order_id,
+       if(f.customer_id IN ({first_load(KNOWN_CUSTOMERS)}), {_LOAD_TIMES}) AS customer_created,
+       if(product_id IN (SELECT product_id FROM ({first_load(CURRENT_PRODUCTS)})), {_LOAD_TIMES}) AS product_created
+FROM ({SALES_FACTS}) f JOIN ({cleaning.CURRENT_LINES}) USING (order_id, product_id)
+"""
+
 BACKFILLED_DAYS = f"""
 WITH added AS (
     SELECT DISTINCT * FROM ({ACCEPTED_SOURCE_LINES}) ANTI JOIN stg_orders USING (order_id, product_id)

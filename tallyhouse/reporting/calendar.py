@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.text import flag
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.tables import DIM_DATE
 
 # The fiscal calendar runs this many days ahead of the civil one.
 FISCAL_LEAD_DAYS = 90
@@ -36,6 +38,25 @@ class Calendar:
     first_year: int = 2020
     last_year: int = 2030
 
+    def __post_init__(self) -> None:
+        if not date.min.year <= self.first_year <= self.last_year <= date.max.year:
+            raise ValueError(f"{self.first_year} to {self.last_year} is no span of years")
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> Calendar | None:
+        """The calendar of the warehouse's date dimension, if it has one."""
+        mark = warehouse.mark(DIM_DATE)
+        return None if mark is None else cls(*divmod(mark, 10_000))
+
+    @property
+    def mark(self) -> int:
+        """Both years as one number, which the date dimension is published under."""
+        return self.first_year * 10_000 + self.last_year
+
+    def including(self, other: Calendar) -> Calendar:
+        """The shortest calendar with the days of both."""
+        return Calendar(min(self.first_year, other.first_year), max(self.last_year, other.last_year))
+
     @property
     def first_day(self) -> date:
         """The first day of the calendar."""

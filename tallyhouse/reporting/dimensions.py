@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.control.run import Run
+from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.merge import KEPT, UNCHANGED, is_written, merge
-from tallyhouse.sources.records import from_records
+from tallyhouse.sources.folder import Tables
 from tallyhouse.sources.table import Table
-from tallyhouse.tables import CLEAN_ORDERS, DIM_CUSTOMER, DIM_PRODUCT
+from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT
 
 
 @dataclass(frozen=True)
@@ -27,23 +28,30 @@ class Dimension:
     tracked: tuple[str, ...]
     following: tuple[str, ...]
 
+    def changing(self, star: Tables, members: DataFrame) -> DataFrame:
+        """The keys of the offered members that a load would insert or update."""
+        key = self.table.key
+        stored, offered = (rows.select(*key, *self.tracked) for rows in (star.read(self.table), members))
+        return merge(stored, offered, key, when_differs=self.tracked).where(is_written()).select(*key)
+
     def load(self, run: Run, members: DataFrame) -> DataFrame:
-        """Merge the offered members into the stored dimension; returns its rows with their ``merge_action``."""
+        """Merge the offered members into the stored dimension; returns their values and ``merge_action``."""
         table = self.table
+        provenance = {"created_date": timestamp(run.time), "changed_batch_id": F.lit(run.batch_id)}
         with run.step(f"merge_{table.name}", table, "MERGE") as step:
             defaults = {name: F.expr(value).cast(table.types[name]) for name, value in table.defaults.items()}
             merged = merge(
                 run.warehouse.read_if_exists(table),
-                members.withColumns({**defaults, "effective_date": F.lit(run.day)}),
+                members.withColumns({**defaults, **provenance, "effective_date": F.lit(run.day)}),
                 table.key,
-                update=self.tracked + self.following,
+                update=(*self.tracked, *self.following, "changed_batch_id"),
                 when_differs=self.tracked,
                 surrogate=self.surrogate,
             )
             measures = {"written": F.count_if(is_written())}
             load = run.warehouse.replace(table, merged, mark=run.batch_id, measures=measures)
             step.rows = load.measures["written"]
-        return load.read().replace(KEPT, UNCHANGED, "merge_action")
+        return load.read().drop(*provenance).replace(KEPT, UNCHANGED, "merge_action")
 
 
 CUSTOMERS = Dimension(
@@ -78,9 +86,14 @@ def with_order_profile(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return customers.join(profiles, "customer_id", "left").fillna({"order_count": 0})
 
 
-def customer_members(clean_customers: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """Clean customers with the figures of their lines, if there are any yet, as the dimension names them."""
-    customers = clean_customers.selectExpr(
+def customer_members(clean_customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Clean customers with the figures of their lines, as the dimension names them."""
+    return with_order_profile(customer_details(clean_customers), lines)
+
+
+def customer_details(clean_customers: DataFrame) -> DataFrame:
+    """What the customer dimension takes from the clean customers."""
+    return clean_customers.selectExpr(
         "source_customer_id AS customer_id",
         "customer_name",
         "email",
@@ -91,9 +104,6 @@ def customer_members(clean_customers: DataFrame, lines: DataFrame | None) -> Dat
         "customer_type_standardized AS customer_type",
         "source_system",
     )
-    if lines is None:
-        lines = from_records(customers.sparkSession, CLEAN_ORDERS.ddl, [])
-    return with_order_profile(customers, lines)
 
 
 def product_members(clean_products: DataFrame) -> DataFrame:

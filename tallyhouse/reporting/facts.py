@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.entities import current_customers, current_products
@@ -10,40 +10,51 @@ from tallyhouse.cleaning.orders import current_lines, priced
 from tallyhouse.functions.codes import CATEGORIES, CUSTOMER_TYPES, VOID_STATUSES
 from tallyhouse.functions.money import or_zero, profit_percent, to_money
 from tallyhouse.operators.joins import lookup
-from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallyhouse.sources.folder import Tables
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged
-from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+from tallyhouse.tables import CLEAN_ORDERS, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, LINE_KEY
 
 # Stands for a surrogate key where no dimension is stored that could hand one out.
 TRIAL_KEY = 0
 
 
+def cost_figures() -> dict[str, Column]:
+    """A line's cost, profit and profit percentage at ``unit_cost``. The profit is null if an amount overflows."""
+    gross, cost = (to_money(F.col("order_quantity") * F.col(name)) for name in ("unit_price", "unit_cost"))
+    return {
+        "cost_amount": cost,
+        "profit_amount": to_money(gross - cost),
+        "profit_percent": profit_percent("unit_cost", "unit_price"),
+    }
+
+
+def own_fault(calendar: Calendar) -> Column:
+    """Why a priced line is no sale whatever the dimensions hold; null if it may be one."""
+    is_undated = calendar.key("order_date") == UNKNOWN_DATE_KEY
+    return F.when(F.col("status_code").isin(*VOID_STATUSES), "EXCLUDED_STATUS").when(is_undated, "BAD_DATE")
+
+
 def assess_lines(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, skewed_like: DataFrame | None = None
+    lines: DataFrame, customers: DataFrame, products: DataFrame, skewed_like: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Turn each priced line into a fact, or give the first ``reason`` why it cannot be one.
 
     ``customers`` and ``products`` hold one row per id with its surrogate key, products also their ``unit_cost``.
     Any further columns of theirs are passed on. Customers and products that are hot in ``skewed_like`` are salted.
     """
-    keyed = lookup(lines, customers, ["customer_id"], skewed_like=skewed_like)
-    keyed = lookup(keyed, products, ["product_id"], skewed_like=skewed_like)
-    cost = to_money(F.col("unit_cost") * F.col("order_quantity"))
-    figures = {
-        "date_sk": CALENDAR.key("order_date"),
-        "cost_amount": cost,
-        "profit_amount": to_money(F.col("total_amount") - cost),
-        "profit_percent": profit_percent("unit_cost", "unit_price"),
-    }
+    hot_keys = HotKeys(skewed_like, ["customer_id"], ["product_id"])
+    keyed = lookup(lines, customers, ["customer_id"], skewed_like=hot_keys)
+    keyed = lookup(keyed, products, ["product_id"], skewed_like=hot_keys)
+    figures = {"date_sk": calendar.key("order_date"), **cost_figures()}
     reason = (
-        F.when(F.col("status_code").isin(*VOID_STATUSES), "EXCLUDED_STATUS")
-        .when(F.col("date_sk") == UNKNOWN_DATE_KEY, "BAD_DATE")
-        .when(F.isnull("customer_sk"), "UNKNOWN_CUSTOMER")
+        F.when(F.isnull("customer_sk"), "UNKNOWN_CUSTOMER")
         .when(F.isnull("product_sk"), "UNKNOWN_PRODUCT")
         .when(F.isnull("final_amount") | F.isnull("profit_amount"), "OVERFLOW")
     )
-    assessed = keyed.withColumns(figures).withColumn("reason", reason)
+    assessed = keyed.withColumns(figures).withColumn("reason", F.coalesce(own_fault(calendar), reason))
     return assessed.selectExpr(
         "order_id",
         *products.columns,
@@ -65,15 +76,18 @@ def assess_lines(
     ).drop("unit_cost")
 
 
-def assess_against_star(lines: DataFrame, star: Tables, skewed_like: DataFrame | None = None) -> DataFrame:
-    """``assess_lines`` with the current rows of the stored dimensions."""
+def assess_against_star(lines: DataFrame, star: Warehouse, skewed_like: DataFrame) -> DataFrame:
+    """``assess_lines`` with the stored calendar and the current rows of the stored dimensions."""
     customers = star.read(DIM_CUSTOMER).where("is_current = 'Y'").select("customer_id", "customer_sk")
     products = star.read(DIM_PRODUCT).where("is_current = 'Y'").select("product_id", "product_sk", "unit_cost")
-    return assess_lines(lines, customers, products, skewed_like)
+    return assess_lines(lines, customers, products, skewed_like, Calendar.stored(star) or CALENDAR)
 
 
-def assess_staged(staged: Staged) -> DataFrame:
-    """``assess_lines`` as a trial, straight from staging: with category and customer type, but no real keys."""
+def assess_staged(staged: Staged, *, sales_only: bool = False) -> DataFrame:
+    """``assess_lines`` as a trial, straight from staging: with category and customer type, but no real keys.
+
+    With ``sales_only``, cancelled and undated lines are left out before the joins.
+    """
     customers = current_customers(staged.customers).select(
         F.col("source_id").alias("customer_id"),
         F.lit(TRIAL_KEY).alias("customer_sk"),
@@ -85,7 +99,10 @@ def assess_staged(staged: Staged) -> DataFrame:
         or_zero("unit_cost").alias("unit_cost"),
         CATEGORIES.standardize("category").alias("category"),
     )
-    return assess_lines(priced(current_lines(staged.orders)), customers, products, skewed_like=staged.orders)
+    lines = priced(current_lines(staged.orders))
+    if sales_only:
+        lines = lines.where(F.isnull(own_fault(CALENDAR)))
+    return assess_lines(lines, customers, products, skewed_like=staged.orders)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -95,13 +112,26 @@ def accepted(assessed: DataFrame) -> DataFrame:
 
 def trial_facts(staging: Tables) -> DataFrame:
     """The facts that a first load from these staging tables would store, with category and customer type."""
-    return accepted(assess_staged(Staged.read(staging)))
+    return accepted(assess_staged(Staged.read(staging), sales_only=True))
 
 
 def described_facts(star: Tables) -> DataFrame:
     """The stored facts, with category and customer type from their dimensions."""
+    return _with_members(star, customer="customer_type", product="category")
+
+
+def fact_lineage(warehouse: Tables) -> DataFrame:
+    """The stored facts with their clean row, the line's latest staged row, and when customer and product entered."""
+    facts = _with_members(warehouse, "created_date AS customer_created", "created_date AS product_created")
+    current = warehouse.read(CLEAN_ORDERS).where("is_duplicate = 'N'")
+    origins = current.select(*LINE_KEY, "clean_order_id", *CLEAN_ORDERS.key)
+    return lookup(facts.drop(*CLEAN_ORDERS.key), origins, LINE_KEY, is_large=True)
+
+
+def _with_members(star: Tables, customer: str, product: str) -> DataFrame:
+    """The stored facts with one expression over the row of their customer, and one over that of their product."""
     facts = star.read(FACT_SALES)
-    categories = star.read(DIM_PRODUCT).select("product_sk", "category")
-    types = star.read(DIM_CUSTOMER).select("customer_sk", "customer_type")
-    described = lookup(facts, categories, ["product_sk"], skewed_like=facts)
-    return lookup(described, types, ["customer_sk"], skewed_like=facts)
+    hot_keys = HotKeys(facts, ["product_sk"], ["customer_sk"])
+    for dimension, key, detail in ((DIM_PRODUCT, "product_sk", product), (DIM_CUSTOMER, "customer_sk", customer)):
+        facts = lookup(facts, star.read(dimension).selectExpr(key, detail), [key], skewed_like=hot_keys)
+    return facts

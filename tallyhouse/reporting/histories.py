@@ -55,8 +55,8 @@ class History:
         return self._last_of_day(seen.select(self.states.columns))
 
     def update(self, run: Run, staging: Tables) -> Step:
-        """Take in the staged batches that are later than the history's last load."""
-        return self.load(run, after_batch(staging.read(self.source), run.warehouse.mark(self.table)))
+        """Take in the staged batches that are later than the history's last load, and the run's own."""
+        return self.load(run, after_batch(staging.read(self.source), run.settled_batch(self.table)))
 
     def load(self, run: Run, staged: DataFrame) -> Step:
         """Take newly staged rows into the history. Only the keys among them have their versions redone."""

@@ -108,9 +108,9 @@ def lookup_date_keys(spark: SparkSession, source: Source) -> DataFrame:
 def build_fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The current, uncancelled order lines of known customers and products, with keys, cost and profit."""
     run, clean = Run.scratch(spark), _clean(tables_of(spark, source))
-    star.merge_dimensions(run, clean.customers, clean.products)
+    star.merge_dimensions(run, clean.customers, clean.products, clean.lines)
     fact_loads.load_facts(run, clean)
-    return run.warehouse.read(FACT_SALES).drop("batch_id", "stg_order_id", "posted_batch_id")
+    return run.warehouse.read(FACT_SALES).drop("batch_id", "stg_order_id", "posted_batch_id", "sales_id")
 
 
 def append_new_facts(
@@ -120,7 +120,7 @@ def append_new_facts(
 
     def load(run: Run, staging: Tables) -> DataFrame:
         clean = _clean(staging)
-        star.merge_dimensions(run, clean.customers, clean.products)
+        star.merge_dimensions(run, clean.customers, clean.products, clean.lines)
         fact_loads.append_unseen_facts(run, staging.read(STG_ORDERS))
         return run.warehouse.read(FACT_SALES)
 

@@ -17,7 +17,7 @@ from tallyhouse.functions.sql import (
 )
 
 
-def _first_load(statement: str) -> str:
+def first_load(statement: str) -> str:
     """The statement over the rows that were staged before 2025."""
     tables = ("stg_customers", "stg_products", "stg_orders")
     return over(statement, {table: f"SELECT * FROM {table} WHERE year(load_timestamp) < 2025" for table in tables})
@@ -35,7 +35,7 @@ def _merged(source: str, key: str, columns: str, tracked: str, following: str) -
 SELECT new.{key}, {values}, if(old.{key} IS NULL, DATE '2025-03-01', DATE '2025-01-01') AS effective_date,
        DATE '9999-12-31' AS end_date, 'Y' AS is_current,
        CASE WHEN old.{key} IS NULL THEN 'INSERTED' WHEN {differs} THEN 'UPDATED' ELSE 'UNCHANGED' END AS merge_action
-FROM ({source}) new LEFT JOIN ({_first_load(source)}) old ON new.{key} = old.{key}
+FROM ({source}) new LEFT JOIN ({first_load(source)}) old ON new.{key} = old.{key}
 """
 
 
@@ -104,10 +104,12 @@ LEFT JOIN generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)
        ON calendar.day::DATE = order_date::DATE
 """
 
+CALENDAR_YEARS = "2020 AND 2030"
+
 ASSESSED_LINES = f"""
 SELECT l.*, p.cost, p.cost * order_quantity::DECIMAL(20,0) AS cost_amount, gross - cost_amount AS profit_amount,
        CASE WHEN status_code IN ('CANCELLED', 'FAILED') THEN 'EXCLUDED_STATUS'
-            WHEN order_date IS NULL OR year(order_date) NOT BETWEEN 2020 AND 2030 THEN 'BAD_DATE'
+            WHEN order_date IS NULL OR year(order_date) NOT BETWEEN {CALENDAR_YEARS} THEN 'BAD_DATE'
             WHEN c.source_id IS NULL THEN 'UNKNOWN_CUSTOMER'
             WHEN p.product_id IS NULL THEN 'UNKNOWN_PRODUCT'
             WHEN NOT (fits AND {fits_money("cost_amount", "profit_amount")}) THEN 'OVERFLOW' END AS reason
@@ -135,7 +137,7 @@ FROM ({ASSESSED_LINES}) WHERE reason IS NOT NULL
 
 APPENDED_FACTS = f"""
 SELECT order_id, product_id, customer_id, date_sk, total_amount, cost_amount, load_number
-FROM (SELECT *, 1 AS load_number FROM ({_first_load(SALES_FACTS)}) UNION ALL SELECT *, 2 FROM ({SALES_FACTS}))
+FROM (SELECT *, 1 AS load_number FROM ({first_load(SALES_FACTS)}) UNION ALL SELECT *, 2 FROM ({SALES_FACTS}))
 QUALIFY load_number = min(load_number) OVER (PARTITION BY order_id, product_id)
 """
 
@@ -153,7 +155,7 @@ FROM ({SALES_FACTS}) GROUP BY load_date
 """
 
 MERGED_DAILY_SALES = f"""
-WITH earlier AS ({_first_load(DAILY_SALES)}), later AS ({DAILY_SALES})
+WITH earlier AS ({first_load(DAILY_SALES)}), later AS ({DAILY_SALES})
 SELECT *, if(agg_date IN (SELECT agg_date FROM earlier), 'UPDATED', 'INSERTED') AS merge_action FROM later
 UNION ALL
 SELECT *, 'KEPT' FROM earlier WHERE agg_date NOT IN (SELECT agg_date FROM later)

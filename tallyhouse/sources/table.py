@@ -1,4 +1,4 @@
-"""The declaration of a table: columns, key, defaults, date ranges and quarantine."""
+"""The declaration of a table: columns, key, defaults, partitions and quarantine."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ from pyspark.sql import functions as F
 CLOSED_RANGES = {"part_2023": date(2024, 1, 1), "part_2024": date(2025, 1, 1)}
 OPEN_RANGE = "part_future"
 DATE_RANGES = (*CLOSED_RANGES, OPEN_RANGE)
+# The years whose months are stored apart. Mistyped and missing dates share one section instead of getting thousands.
+MONTHLY_YEARS = (2020, 2040)
+
+# Beside the date ranges, the areas of a table are: all its rows, its separately stored batches, and its quarantine.
+# A partition is an area or a section of one, as in "part_2024.202406" or "batch.7".
+WHOLE = "whole"
+BATCH = "batch"
+REJECTED = "rejected"
 
 
 def date_range(day: str) -> Column:
@@ -23,18 +32,15 @@ def date_range(day: str) -> Column:
     return F.coalesce(*closed, F.lit(OPEN_RANGE))
 
 
-def range_of(day: date) -> str:
-    """The name of the range that holds ``day``."""
-    return next((name for name, end in CLOSED_RANGES.items() if day < end), OPEN_RANGE)
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table with a declared schema; nothing is ever inferred from files.
 
     ``key`` identifies a row. ``defaults`` holds SQL for the columns that a load may leave out. A table with
     ``ranged_by`` is stored in date ranges of that column. A table with a ``quarantine`` sets the rows that are
-    offered with a ``reason`` aside, in that layout.
+    offered with a ``reason`` aside, in that layout. ``sections`` divides both further, so that a load can replace
+    or drop one month or batch and leave the others alone. Rows that meet ``final_when`` never change again, and
+    get a section beside their month's. ``identity`` is a column in which rows without a value get a new key.
     """
 
     name: str
@@ -43,6 +49,9 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     ranged_by: str | None = None
     quarantine: Table | None = None
+    sections: Literal["month", "batch"] | None = None
+    final_when: str | None = None
+    identity: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -68,9 +77,31 @@ class Table:
         """A table of the same shape under another name."""
         return replace(self, name=name, **changes)
 
+    def partition(self, rows: DataFrame) -> Column | None:
+        """The name of the partition that each of the rows belongs in; None if they need no dividing."""
+        has_rejects = self.quarantine is not None and "reason" in rows.columns
+        if not (has_rejects or self.ranged_by or self.sections):
+            return None
+        area = date_range(self.ranged_by) if self.ranged_by else F.lit(BATCH if self.sections else WHOLE)
+        if has_rejects:
+            area = F.when(F.isnull("reason"), area).otherwise(REJECTED)
+        if self.sections is None:
+            return area
+        if self.sections == "month":
+            year = F.year(self.ranged_by)
+            section = F.when(year.between(*MONTHLY_YEARS), year * 100 + F.month(self.ranged_by))
+        else:
+            section = F.col("batch_id")
+        is_final = F.when(F.expr(self.final_when or "false"), "final")
+        return F.concat_ws(".", area, F.coalesce(section.cast("string"), F.lit("other")), is_final)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in."""
+        return {name for (name,) in rows.select(self.partition(rows)).distinct().collect()}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put the declared columns first, with their types and defaults; any other columns follow."""
-        given, types = rows.columns, self.types
-        values = {name: name if name in given else self.defaults.get(name, name) for name in types}
+        given, types, defaults = rows.columns, self.types, {self.identity: "NULL", **self.defaults}
+        values = {name: name if name in given else defaults.get(name, name) for name in types}
         declared = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in types.items()]
         return rows.selectExpr(*declared, *(name for name in given if name not in types))

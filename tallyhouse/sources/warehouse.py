@@ -17,7 +17,8 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,39 +32,40 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.records import Record, to_arrow
-from tallyhouse.sources.table import DATE_RANGES, Table, date_range
+from tallyhouse.sources.table import REJECTED, WHOLE, Table
 
-# The partition of tables that are not divided, and the one that a load's quarantined rows are written to.
-WHOLE = "whole"
-REJECTED = "rejected"
 # A table that is only ever added to is compacted once it is spread over more parts than this.
 MAX_PARTS = 256
+# A month that only gains rows is written anew once it is spread over more parts than this.
+MAX_PARTS_OF_PARTITION = 48
 
 # Stands for the root in version files, so that a warehouse can be moved or reached under another name.
 _ROOT = "<root>/"
 
 
 class Part(NamedTuple):
-    """One folder of a table. ``rows`` is unknown for adopted files."""
+    """One folder of a table. ``rows`` is unknown for adopted files; ``last_key`` is its greatest identity."""
 
     path: str
     partition: str
     rows: int | None
+    last_key: int = 0
+
+    def is_in(self, partitions: Collection[str] | None) -> bool:
+        """Whether the part's partition, or the area of it, is among those named. None names them all."""
+        return partitions is None or self.partition in partitions or self.partition.split(".")[0] in partitions
 
 
 class Version(NamedTuple):
-    """A published state of a table. ``mark`` tells up to which batch, month or micro-batch it is loaded."""
+    """A published state of a table. ``mark`` tells up to which batch, month or micro-batch it is loaded.
+
+    ``last_key`` is the greatest identity that the table ever held, so that none is given twice.
+    """
 
     number: int = 0
     mark: int | None = None
     parts: tuple[Part, ...] = ()
-
-
-class Split(NamedTuple):
-    """How to divide a load: the partition of each row, and every name that can occur."""
-
-    partition: Column
-    names: Sequence[str]
+    last_key: int = 0
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class Load:
     @property
     def rejected(self) -> int:
         """How many rows are meant for its quarantine."""
-        return sum(part.rows for part in self.parts if part.partition == REJECTED)
+        return sum(part.rows for part in self.parts if part.is_in([REJECTED]))
 
     def read(self) -> DataFrame:
         """The written rows, including the columns that the table does not declare."""
@@ -96,6 +98,11 @@ def _read(spark: SparkSession, schema: StructType | str, parts: Sequence[Part])
     return rows if parts else rows.limit(0)
 
 
+def _joint_ddl(table: Table) -> str:
+    types = table.types | (table.quarantine.types if table.quarantine else {})
+    return ", ".join(map(" ".join, types.items()))
+
+
 def _rebased(parts: Iterable[Part], old: str, new: str) -> tuple[Part, ...]:
     return tuple(
         part._replace(path=new + part.path.removeprefix(old)) if part.path.startswith(old) else part for part in parts
@@ -132,7 +139,8 @@ class Warehouse:
         if number == 0:
             return Version()
         entry = json.loads(self._files.read(self._version_path(table, number)))
-        return Version(number, entry["mark"], _rebased(map(Part._make, entry["parts"]), _ROOT, f"{self.root}/"))
+        parts = _rebased((Part(*part) for part in entry["parts"]), _ROOT, f"{self.root}/")
+        return Version(number, entry["mark"], parts, entry.get("last_key", 0))
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever published."""
@@ -149,13 +157,16 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only some of its partitions, as it stands now; later loads don't reach the result."""
-        parts = [part for part in self._accepted_parts(table) if partitions is None or part.partition in partitions]
-        return _read(self.spark, table.ddl, parts)
+        return _read(self.spark, table.ddl, [part for part in self._accepted_parts(table) if part.is_in(partitions)])
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that the table's loads have set aside, each with its reason."""
-        parts = [part for part in self.version(table).parts if part.partition == REJECTED]
-        return _read(self.spark, table.quarantine.ddl, parts)
+        return self.read_with_rejects(table, [REJECTED]).select(table.quarantine.columns)
+
+    def read_with_rejects(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table and its quarantine as one; only the quarantined rows have a ``reason``."""
+        parts = [part for part in self.version(table).parts if part.is_in(partitions)]
+        return _read(self.spark, _joint_ddl(table), parts)
 
     def read_if_exists(self, table: Table) -> DataFrame | None:
         """The table, or None if it was never published."""
@@ -199,25 +210,34 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         *,
-        split: Split | None = None,
+        partition: Column | None = None,
         measures: Mapping[str, Column] | None = None,
     ) -> Load:
         """Write ``rows`` to a new folder without publishing them.
 
         One pass writes all partitions and the rejects, counts them and computes the aggregates ``measures``.
+        ``partition`` divides the rows otherwise than the table declares.
         """
-        path, rows, split = self._new_path(table), table.conform(rows), split or _declared_split(table, rows)
-        if split:
-            divided = rows.withColumn("part", split.partition)
-            counts = {name: F.count_if(F.col("part") == name) for name in split.names}
-        else:
-            divided, counts = rows, {WHOLE: F.count("*")}
+        path, rows, measures = self._new_path(table), table.conform(rows), measures or {}
+        partition = table.partition(rows) if partition is None else partition
+        divided, tallies = rows, {"_rows": F.count("*")}
+        if partition is not None:
+            divided = rows.withColumn("part", partition)
+            tallies |= {"_names": F.collect_set("part"), "_rejected": F.count_if(F.col("part").startswith(REJECTED))}
+        if table.sections == "month":
+            # Otherwise every task would write a small file for every month.
+            divided = divided.hint("rebalance", "part")
+        if table.identity:
+            unused = F.monotonically_increasing_id() + (self.version(table).last_key + 1)
+            divided = divided.withColumn(table.identity, F.coalesce(table.identity, unused))
+            tallies["_last_key"] = F.max(table.identity)
         observation = Observation()
-        aggregates = [value.alias(name) for name, value in {**counts, **(measures or {})}.items()]
-        divided.observe(observation, *aggregates).write.parquet(path, partitionBy="part" if split else None)
+        observed = divided.observe(observation, *(value.alias(name) for name, value in {**tallies, **measures}.items()))
+        observed.write.parquet(path, partitionBy=None if partition is None else "part")
         seen = observation.get
-        parts = [Part(f"{path}/part={name}" if split else path, name, seen[name]) for name in counts if seen[name]]
-        return Load(self.spark, rows.schema, tuple(parts), {name: seen[name] for name in measures or {}})
+        parts = [Part(path, WHOLE, seen["_rows"])] if partition is None else self._written_parts(path, seen)
+        filled = tuple(part._replace(last_key=seen.get("_last_key", 0)) for part in parts if part.rows)
+        return Load(self.spark, rows.schema, filled, {name: seen[name] for name in measures})
 
     def write_records(self, table: Table, records: Sequence[Record], partition: str = WHOLE) -> Part:
         """Write a few log records without publishing them. No Spark job runs, so this works while jobs fail."""
@@ -233,19 +253,33 @@ class Warehouse:
         """Show written parts to readers, in place of the partitions ``replacing`` (None for all of them)."""
         with self.lock(table):
             current = self.version(table)
-            kept = [] if replacing is None else [part for part in current.parts if part.partition not in replacing]
+            kept = [part for part in current.parts if not part.is_in(replacing)]
             listed = _rebased([*kept, *parts], f"{self.root}/", _ROOT)
-            entry = {"mark": current.mark if mark is None else mark, "parts": listed}
+            last_key = max(holder.last_key for holder in (current, *parts))
+            entry = {"mark": current.mark if mark is None else mark, "parts": listed, "last_key": last_key}
             self._files.publish(self._version_path(table, current.number + 1), json.dumps(entry).encode())
 
+    def revise(
+        self,
+        table: Table,
+        stale: Collection[str],
+        rewrite: Callable[[DataFrame], DataFrame],
+        added: Sequence[Part] = (),
+        mark: int | None = None,
+    ) -> None:
+        """Publish what ``rewrite`` makes of the rows of the ``stale`` partitions, together with ``added`` parts."""
+        sizes = Counter(part.partition for part in self.version(table).parts)
+        stale = {*stale, *(name for name, size in sizes.items() if size > MAX_PARTS_OF_PARTITION)}
+        carried = self.write(table, rewrite(self.read_with_rejects(table, stale))).parts if stale else ()
+        self.publish(table, [*added, *carried], replacing=stale, mark=mark)
+
     def compact(self, table: Table, max_parts: int = MAX_PARTS) -> None:
         """If the table has more than ``max_parts`` parts, keep half that many, the largest, and merge the rest."""
         with self.lock(table):
             parts = sorted(self.version(table).parts, key=lambda part: part.rows or math.inf, reverse=True)
             if len(parts) > max_parts:
                 large, small = parts[: max_parts // 2], parts[max_parts // 2 :]
-                types = table.types | (table.quarantine.types if table.quarantine else {})
-                rows = _read(self.spark, ", ".join(map(" ".join, types.items())), small)
+                rows = _read(self.spark, _joint_ddl(table), small)
                 self.publish(table, [*large, *self.write(table, rows.hint("rebalance")).parts], replacing=None)
 
     def unused_paths(self, table: Table) -> list[str]:
@@ -260,7 +294,16 @@ class Warehouse:
         return [path for path in unused if path not in used]
 
     def _accepted_parts(self, table: Table) -> list[Part]:
-        return [part for part in self.version(table).parts if part.partition != REJECTED]
+        return [part for part in self.version(table).parts if not part.is_in([REJECTED])]
+
+    def _written_parts(self, path: str, seen: Mapping[str, object]) -> list[Part]:
+        """The parts of a divided load. Where its two totals don't tell their sizes, the files' footers do."""
+        names, rejected = sorted(seen["_names"]), seen["_rejected"]
+        if len({name.startswith(REJECTED) for name in names}) == len(names):
+            counts = {name: rejected if name.startswith(REJECTED) else seen["_rows"] - rejected for name in names}
+        else:
+            counts = dict(self.spark.read.schema("part string").parquet(path).groupBy("part").count().collect())
+        return [Part(f"{path}/part={name}", name, counts[name]) for name in names]
 
     def _version_path(self, table: Table, number: int) -> str:
         return f"{self.root}/{table.name}/versions/{number:010d}.json"

@@ -26,8 +26,11 @@ def stage_customers(
 
 
 def stage_crm_customers(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """The customer load for the CRM alone, as when one source has to be reloaded."""
-    return stage_customers(spark, folder, run_time, source=CRM)
+    """Stage all customers, then reload the CRM alone while the ERP's rows stay; returns the reloaded rows."""
+    run, extracts = Run.scratch(spark, run_time), Folder(spark, folder)
+    jobs.load_customers(run, extracts)
+    jobs.load_customers(run, extracts, source=CRM)
+    return run.warehouse.read(STG_CUSTOMERS).where(F.col("source_system") == CRM).drop("load_timestamp")
 
 
 def stage_products(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from tallyhouse.sources.table import Table
 from tallyhouse.tables import LINE_KEY, STG_CUSTOMERS, STG_ORDER_REJECTS, STG_ORDERS
 
-LIVE_ORDERS = STG_ORDERS.variant("live_stg_orders", quarantine=STG_ORDER_REJECTS.variant("live_stg_order_rejects"))
+LIVE_ORDERS = STG_ORDERS.variant(
+    "live_stg_orders", quarantine=STG_ORDER_REJECTS.variant("live_stg_order_rejects"), sections=None
+)
 ORDER_DELIVERIES = Table(
     "order_deliveries",
     "order_id bigint, order_number string, cust_id string, order_date timestamp_ntz, order_status string",

@@ -46,6 +46,7 @@ STG_CUSTOMERS = Table(
     source_id string, load_timestamp timestamp_ntz, is_active string, batch_id bigint""",
     key=("batch_id", "source_system", "stg_customer_id"),
     defaults={"is_active": "'Y'"},
+    sections="batch",
 )
 STG_PRODUCTS = Table(
     "stg_products",
@@ -54,13 +55,16 @@ STG_PRODUCTS = Table(
     source_system string, source_id string, load_timestamp timestamp_ntz, batch_id bigint""",
     key=("batch_id", "stg_product_id"),
     defaults={"is_discontinued": "'N'"},
+    sections="batch",
 )
 _STAGED_ORDER = """stg_order_id bigint, order_id string, customer_id string, product_id string, order_date date,
     order_quantity decimal(10,0), unit_price decimal(12,2), total_amount decimal(12,2),
     discount_percent decimal(5,2), tax_amount decimal(12,2), status string, payment_method string,
     source_system string, source_id string, load_timestamp timestamp_ntz, batch_id bigint"""
 STG_ORDER_REJECTS = Table("stg_order_rejects", f"{_STAGED_ORDER}, reason string")
-STG_ORDERS = Table("stg_orders", _STAGED_ORDER, key=("batch_id", "stg_order_id"), quarantine=STG_ORDER_REJECTS)
+STG_ORDERS = Table(
+    "stg_orders", _STAGED_ORDER, key=("batch_id", "stg_order_id"), quarantine=STG_ORDER_REJECTS, sections="batch"
+)
 STAGING = (STG_CUSTOMERS, STG_PRODUCTS, STG_ORDERS)
 
 # Intermediate tables: each batch with its text and numbers normalized.
@@ -108,7 +112,8 @@ _CLEAN_ORDER = """batch_id bigint, stg_order_id bigint, order_id string, custome
     product_id string, order_date date, order_month int, order_year int, order_quantity decimal(10,0),
     unit_price decimal(12,2), total_amount decimal(12,2), discount_percent decimal(5,2),
     discount_amount decimal(12,2), net_amount decimal(12,2), tax_amount decimal(12,2),
-    final_amount decimal(12,2), status_code string, payment_method string, is_duplicate string"""
+    final_amount decimal(12,2), status_code string, payment_method string, is_duplicate string,
+    clean_order_id bigint"""
 CLEAN_ORDER_REJECTS = Table("clean_order_rejects", f"{_CLEAN_ORDER}, reason string")
 CLEAN_ORDERS = Table(
     "clean_orders",
@@ -116,12 +121,17 @@ CLEAN_ORDERS = Table(
     key=("batch_id", "stg_order_id"),
     ranged_by="order_date",
     quarantine=CLEAN_ORDER_REJECTS,
+    sections="month",
+    final_when="is_duplicate = 'Y' AND customer_known = 'Y'",
+    identity="clean_order_id",
 )
 
 # Star schema.
 
 LINE_KEY = ("order_id", "product_id")
 _VALIDITY = "effective_date date, end_date date, is_current string"
+# When a member entered its dimension, and the batch that last wrote it.
+_PROVENANCE = "created_date timestamp_ntz, changed_batch_id bigint"
 _STILL_VALID = {"end_date": "'9999-12-31'", "is_current": "'Y'"}
 
 DIM_DATE = Table(
@@ -137,7 +147,7 @@ DIM_CUSTOMER = Table(
     f"""customer_sk bigint, customer_id string, customer_name string, email string, phone string, city string,
     state string, country string, customer_type string, first_order_date date, last_order_date date,
     total_lifetime_value decimal(38,2), order_count bigint, active_flag string, source_system string,
-    {_VALIDITY}""",
+    {_VALIDITY}, {_PROVENANCE}""",
     key=("customer_id",),
     defaults={"active_flag": "'Y'", **_STILL_VALID},
 )
@@ -145,7 +155,7 @@ DIM_PRODUCT = Table(
     "dim_product",
     f"""product_sk bigint, product_id string, product_name string, category string, subcategory string,
     unit_cost decimal(12,2), unit_price decimal(12,2), margin_percent decimal(5,2), supplier_id string,
-    is_discontinued string, {_VALIDITY}""",
+    is_discontinued string, {_VALIDITY}, {_PROVENANCE}""",
     key=("product_id",),
     defaults=_STILL_VALID,
 )
@@ -164,10 +174,12 @@ FACT_SALES = Table(
     discount_amount decimal(12,2), subtotal_amount decimal(12,2), tax_amount decimal(12,2),
     total_amount decimal(12,2), cost_amount decimal(12,2), profit_amount decimal(12,2),
     profit_percent decimal(5,2), order_status string, payment_method string, load_date date,
-    batch_id bigint, stg_order_id bigint, posted_batch_id bigint""",
+    batch_id bigint, stg_order_id bigint, posted_batch_id bigint, sales_id bigint""",
     key=LINE_KEY,
     ranged_by="load_date",
     quarantine=FACT_REJECTS,
+    sections="month",
+    identity="sales_id",
 )
 SALES_KEYS = Table(
     "sales_keys", "order_id string, product_id string, sales_id bigint, load_number int", key=LINE_KEY

@@ -26,6 +26,14 @@ def test_a_backup_is_a_copy_of_its_own_and_is_never_replaced(spark, run):
     assert rows_of(warehouse.read(copy), "product_id", "unit_price") == [("P1", 3)]
 
 
+def test_an_incomplete_backup_restores_nothing(spark, run):
+    with pytest.raises(Stop), failing(DIM_PRODUCT, Stop()):
+        backup.back_up_reporting(run)
+    with pytest.raises(FileNotFoundError, match="dim_product_bak"):
+        backup.restore_reporting(run, run.time)
+    assert not any(map(run.warehouse.exists, backup.CONTROL_TOTALS))
+
+
 def test_a_fingerprint_ignores_order_but_not_copies_or_moved_values(spark):
     table, first, second = Table("pairs", "a string, b string"), ("x", None), ("y", "z")
 
@@ -46,6 +54,15 @@ def test_a_purge_keeps_the_boundary_and_can_be_stopped_and_repeated(spark, run):
         assert ("STG_ORDERS", *expected) in rows_of(retention.purge_staging(run, days_to_keep=2))
 
 
+def test_a_purge_of_whole_batches_writes_nothing_and_takes_their_rejects_along(spark, run):
+    warehouse, rows = run.warehouse, [line(order, batch) for batch in (1, 2, 27) for order in ("sound", "refused")]
+    reason = F.when(F.col("order_id") == "refused", "OVERFLOW")
+    before = warehouse.replace(STG_ORDERS, frame(spark, STG_ORDERS, rows).withColumn("reason", reason)).parts
+    retention.purge_staging(run, days_to_keep=7)
+    assert set(warehouse.version(STG_ORDERS).parts) < set(before)
+    assert rows_of(warehouse.read_with_rejects(STG_ORDERS), "batch_id", "reason") == [(27, None), (27, "OVERFLOW")]
+
+
 def test_compacting_a_log_keeps_its_entries_and_its_numbering(run):
     def audit(count):
         for _ in range(count):

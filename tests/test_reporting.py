@@ -13,9 +13,11 @@ from tallyhouse.cleaning import sql as cleaning_sql
 from tallyhouse.cleaning.jobs import update_clean_layer
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.control.run import AS_OF, Run
-from tallyhouse.reporting import dimensions, fact_loads, histories, sql, star
+from tallyhouse.maintenance.queries import backup_reporting_tables
+from tallyhouse.reporting import dimensions, fact_loads, histories, queries, sql, star
 from tallyhouse.reporting.facts import described_facts
 from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.layer import Staged
 from tallyhouse.tables import (
     AGG_DAILY_SALES,
@@ -34,7 +36,7 @@ from tallyhouse.tables import (
     STG_PRODUCTS,
 )
 from tests.made_up import customer, line, odd_tables, product
-from tests.support import Frames, Stop, assert_same_rows, failing, frame, rows_of, run_sql
+from tests.support import Frames, Stop, assert_same_rows, failing, frame, rows_of, run_sql, write_folder
 
 
 def cleaned(spark, customers=(), products=(), lines=()):
@@ -91,6 +93,54 @@ def test_an_update_replaces_removes_and_admits_lines_and_spares_other_ranges(spa
     assert set(old_files) < set(warehouse.read(FACT_SALES).inputFiles())
 
 
+def test_amending_one_line_of_a_long_history_rewrites_only_its_month(spark, warehouse):
+    def history(batch):
+        days = [f"{year}-{month:02}-15" for year in (2024, 2025) for month in range(1, 13)]
+        cases = [(day, status) for day in days for status in ("DONE", "CANCEL")]
+        return [line(f"{day} {word}", batch, at, order_date=day, status=word) for at, (day, word) in enumerate(cases)]
+
+    def load(batch, lines):
+        run = Run(warehouse, AS_OF, batch)
+        staged = {STG_CUSTOMERS: [customer("C1", batch)], STG_PRODUCTS: [product("P1", batch)], STG_ORDERS: lines}
+        update_clean_layer(run, Frames(spark, staged))
+        star.update_star(run, Clean.read(warehouse))
+        return [set(warehouse.version(table).parts) for table in (CLEAN_ORDERS, FACT_SALES)]
+
+    def changed(before, after):
+        return [{part.partition.removeprefix("part_future.") for part in old ^ new} for old, new in zip(before, after)]
+
+    first = load(1, history(1))
+    second = load(2, [line("2025-03-15 DONE", 2, order_date="2025-03-15", order_quantity=5)])
+    assert list(map(len, first)) == [24, 48]
+    assert changed(first, second) == [{"202503", "202503.final"}, {"202503"}]
+    assert (warehouse.count(CLEAN_ORDERS), warehouse.read(FACT_SALES, ["part_future"]).count()) == (49, 12)
+    assert sum(revenue for (revenue,) in rows_of(warehouse.read(AGG_DAILY_SALES), "total_revenue")) == 280
+    # Lines that are staged again as they were gain a clean version, but no fact or reject is written for them.
+    assert changed(second, load(3, history(3)[-2:])) == [{"202512", "202512.final"}, set()]
+
+
+def test_a_new_cost_moves_only_the_facts_that_it_makes_overflow(spark, warehouse):
+    def load(batch, costs, lines=()):
+        products = [product(name, batch, at, unit_cost=cost) for at, (name, cost) in enumerate(costs.items())]
+        star.update_star(Run(warehouse, AS_OF, batch), cleaned(spark, [customer("C1", batch)], products, lines))
+        return rows_of(warehouse.read(FACT_SALES), "order_id", "cost_amount")
+
+    lines = [line("small", 1, 1, order_quantity=2), line("bulk", 1, 2, order_quantity=500_000_000)]
+    assert load(1, {"P1": 10}, lines) == [("bulk", 5_000_000_000), ("small", 20)]
+    assert load(2, {"P1": 15, "unsold": 9_999_999_999}) == [("bulk", 5_000_000_000), ("small", 20)]
+    assert load(3, {"P1": 50}) == [("small", 20)]
+    assert load(4, {"P1": 1}) == [("bulk", 500_000_000), ("small", 20)]
+
+
+@pytest.mark.parametrize("query", [queries.build_fact_sales, queries.append_new_facts, backup_reporting_tables])
+def test_fact_queries_store_the_customers_order_figures(spark, warehouse, monkeypatch, tmp_path, query):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    lines = [line("A", 1, 1), line("B", 1, 2, order_date="2025-02-03", order_quantity=2)]
+    query(spark, write_folder(tmp_path / "staged", {STG_CUSTOMERS: [customer("C1")], STG_ORDERS: lines}))
+    figures = rows_of(warehouse.read(DIM_CUSTOMER), "first_order_date", "last_order_date", "total_lifetime_value")
+    assert figures == [(date(2025, 2, 1), date(2025, 2, 3), 30)]
+
+
 def test_a_repeated_or_failed_merge_changes_no_row(spark, run):
     def load(cost):
         members = dimensions.product_members(cleaned(spark, products=[product("P1", unit_cost=cost)]).products)
@@ -122,7 +172,7 @@ def test_a_history_is_the_same_however_its_rows_are_divided_over_loads(spark, ru
 def test_a_stopped_or_repeated_append_doubles_no_fact(spark, run):
     orders = frame(spark, STG_ORDERS, [line("A"), line("A"), line("B", number=2)])
     clean = cleaned(spark, [customer("C1")], [product("P1")])
-    star.merge_dimensions(run, clean.customers, clean.products)
+    star.merge_dimensions(run, clean.customers, clean.products, clean.lines)
     with pytest.raises(Stop), failing(FACT_SALES, Stop()):
         fact_loads.append_unseen_facts(run, orders)
     assert [fact_loads.append_unseen_facts(run, orders).rows for _ in range(2)] == [2, 0]

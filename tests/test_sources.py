@@ -81,7 +81,7 @@ def test_compacting_merges_the_small_parts_and_keeps_rows_ranges_and_rejects(spa
     warehouse.compact(NOTES, max_parts=2)
     after = (warehouse.read(NOTES), warehouse.read(NOTES, ["part_2024"]), warehouse.rejects(NOTES))
     assert list(map(rows_of, after)) == before
-    _, mark, parts = warehouse.version(NOTES)
+    _, mark, parts, _ = warehouse.version(NOTES)
     assert (mark, len(parts), parts[0]) == (7, 5, large.parts[0])
 
 

@@ -20,6 +20,7 @@ from tallyhouse.matching import sql as matching_sql
 from tallyhouse.monitoring import queries as monitoring
 from tallyhouse.monitoring import sql as monitoring_sql
 from tallyhouse.plans import queries as plans
+from tallyhouse.plans import revisions
 from tallyhouse.plans import sql as plans_sql
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality import sql as quality_sql
@@ -44,6 +45,10 @@ class Twin(NamedTuple):
 
 
 TWINS = [
+    Twin(plans.nightly_load_after_hourly_loads, plans_sql.TABLES_AFTER_THE_NIGHT),
+    Twin(revisions.restore_reporting_tables, plans_sql.RESTORED_TABLES),
+    Twin(revisions.recost_facts, plans_sql.RECOSTED_FACTS),
+    Twin(revisions.extend_calendar, plans_sql.YEARS_OF_WIDER_CALENDAR),
     Twin(plans.nightly_full_load, plans_sql.FULL_RUN_RECORD),
     Twin(plans.hourly_incremental_load, plans_sql.DAYS_AFTER_INCREMENT),
     Twin(plans.backfill_order_range, plans_sql.BACKFILLED_DAYS),
