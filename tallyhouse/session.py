@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The streams keep state for every key they have seen, which belongs on disk and not in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,11 +34,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A task writes its few date ranges and rejects side by side instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The streams keep state for every key they have seen, which belongs on disk and not in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table has a folder for each month, and listing a few years of them is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    **STATE_SETTINGS,
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,8 +11,8 @@ from tallyhouse.sources.table import Table
 
 # The most that one micro-batch takes in, so that a backlog is worked off in committed steps.
 MICRO_BATCH_BYTES = 64 * 2**30
-# By default a stream ignores a file whose time stamp is a week behind the newest one.
-FILE_MEMORY = "3650d"
+# By default a stream ignores a file whose time stamp is a week behind the newest one. None is as far behind as this.
+FILE_MEMORY = f"{2**62}ms"
 
 
 class Tables(Protocol):

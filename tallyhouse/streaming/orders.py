@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.control.run import now
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.joins import in_key_ranges
 from tallyhouse.quality.checks import COMPLETENESS, graded, pass_counts
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Load, Warehouse
@@ -22,10 +23,14 @@ BATCH_GRADES = UpsertTable(BATCH_QUALITY, fold_share=0)
 
 
 def follow_order_lines(warehouse: Warehouse, feeds: Folder, every: str | None = None) -> StreamingQuery:
-    """Stage arriving order items with the headers known by then; each micro-batch is a batch of its own."""
+    """Stage arriving order items with the headers known by then; each micro-batch is a batch of its own.
+
+    Of the headers, an arrival reads only the stretches around its own order ids.
+    """
 
     def stage(arrived: DataFrame, number: int) -> Load:
-        lines = order_lines(placed_orders(feeds.read(ORDER_HEADERS)), arrived)
+        headers = feeds.read(ORDER_HEADERS).where(in_key_ranges(arrived, "order_id"))
+        lines = order_lines(placed_orders(headers), arrived)
         return warehouse.append(LIVE_ORDERS, as_batch(lines, LIVE_ORDERS, number + 1, now()), mark=number)
 
     return follow(warehouse, feeds.stream(ORDER_ITEMS), LIVE_ORDERS, stage, every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.cleaning.orders import current_lines
 from tallyhouse.functions.codes import is_void
 from tallyhouse.functions.money import money_sum, or_zero, quotient, unit_sum
+from tallyhouse.operators.joins import having_keys, in_key_ranges
 from tallyhouse.operators.ranking import latest
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Load, Warehouse
@@ -29,15 +30,21 @@ def _add_up(entries: DataFrame) -> DataFrame:
     return remaining.withColumn("average_order_value", average)
 
 
-BOOKED_LINES = UpsertTable(LIVE_LINES)
+BOOKED_LINES = UpsertTable(LIVE_LINES, is_sorted=True)
 DAILY_TOTALS = UpsertTable(LIVE_DAILY_SALES, _add_up, fold_share=0)
 
 
 def follow_daily_sales(warehouse: Warehouse, feeds: Folder, every: str | None = None) -> StreamingQuery:
-    """Book each newer version of a line on its date, and take back what the version before it had booked."""
+    """Book each newer version of a line on its date, and take back what the version before it had booked.
+
+    Of the booked lines, an arrival reads only the stretches around its own order numbers.
+    """
 
     def book(arrived: DataFrame, number: int) -> Load:
-        versions = BOOKED_LINES.write(warehouse, _newer_versions(warehouse.read(LIVE_LINES), arrived), number)
+        booked = warehouse.read(LIVE_LINES)
+        if warehouse.exists(LIVE_LINES):
+            booked = booked.where(in_key_ranges(arrived, "order_id"))
+        versions = BOOKED_LINES.write(warehouse, _newer_versions(booked, arrived), number)
         entries = F.array(_entry("", 1), _entry("previous.", -1))
         corrections = versions.read().select(F.inline(entries)).where(F.isnotnull("agg_date"))
         DAILY_TOTALS.upsert(warehouse, _add_up(corrections), number)
@@ -57,7 +64,7 @@ def follow_daily_sales(warehouse: Warehouse, feeds: Folder, every: str | None =
 def _newer_versions(booked: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived versions that supersede the booked one, which they carry as ``previous``."""
     offered = current_lines(arrived)
-    concerned = latest(booked.join(offered, list(LINE_KEY), "left_semi"), LINE_KEY, STG_ORDERS.key)
+    concerned = latest(having_keys(booked, arrived, LINE_KEY), LINE_KEY, STG_ORDERS.key)
     version = F.struct(*STG_ORDERS.key)
     booking = F.struct(version.alias("version"), "sale_date", "quantity", "revenue")
     compared = offered.join(concerned.select(*LINE_KEY, booking.alias("previous")), list(LINE_KEY), "left")

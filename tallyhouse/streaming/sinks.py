@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.control.run import Run
 from tallyhouse.operators.ranking import latest
+from tallyhouse.session import STATE_SETTINGS
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.tables import AUDIT_LOG
@@ -33,6 +34,8 @@ def follow(
     ``apply`` must publish ``table`` last and with that number as its mark; a micro-batch that Spark replays
     after a stop is then recognized and skipped. The stream looks for new files ``every`` interval, such as
     "1 minute". Without one it works off what has arrived and ends.
+
+    A session that has not chosen a state store is given the one on disk.
     """
 
     def once(batch: DataFrame, number: int) -> None:
@@ -45,6 +48,9 @@ def follow(
             warehouse.compact(table)
             warehouse.compact(AUDIT_LOG)
 
+    conf = warehouse.spark.conf
+    for name, value in STATE_SETTINGS.items():
+        conf.set(name, conf.get(name, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/{table.name}/checkpoint").start()
@@ -57,11 +63,13 @@ class UpsertTable:
     Rewriting a large table for each arrival would cost more than the arrivals themselves. So an upsert stores
     its rows beside the table, ``read`` folds them in, and the table is rewritten only once they have piled up.
     ``combine`` merges rows of the same key and must be associative; by default the latest row wins.
+    A table that ``is_sorted`` is stored in the order of its key, so that a lookup can skip most of it.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_share: float = FOLD_SHARE
+    is_sorted: bool = False
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of each key."""
@@ -78,7 +86,8 @@ class UpsertTable:
 
     def write(self, warehouse: Warehouse, changes: DataFrame, number: int) -> Load:
         """The first half of ``upsert``: store the changes without showing them."""
-        return warehouse.write(self.table, changes.withColumn("micro_batch", F.lit(number)))
+        rows = changes.withColumn("micro_batch", F.lit(number))
+        return warehouse.write(self.table, rows.orderBy(*self.table.key) if self.is_sorted else rows)
 
     def publish(self, warehouse: Warehouse, load: Load, number: int) -> None:
         """The second half of ``upsert``: show the stored changes, unless a stopped attempt already has."""
@@ -87,7 +96,7 @@ class UpsertTable:
         warehouse.publish(self.table, load.parts, replacing=(), mark=number)
         sizes = [part.rows for part in warehouse.version(self.table).parts]
         if len(sizes) > FOLD_PARTS or (len(sizes) > 1 and sum(sizes[1:]) >= self.fold_share * sizes[0]):
-            warehouse.replace(self.table, self.read(warehouse).withColumn("micro_batch", F.lit(number)))
+            warehouse.publish(self.table, self.write(warehouse, self.read(warehouse), number).parts, replacing=None)
 
     def follow(self, warehouse: Warehouse, aggregates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start upserting the rows that each micro-batch changes in a streaming aggregation."""
