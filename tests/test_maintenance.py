@@ -27,7 +27,7 @@ def test_a_backup_is_a_copy_of_its_own_and_is_never_replaced(spark, run):
 
 
 def test_an_incomplete_backup_restores_nothing(spark, run):
-    with pytest.raises(Stop), failing(DIM_PRODUCT, Stop()):
+    with pytest.raises(Stop), failing(backup.backup_of(DIM_PRODUCT, run.time), Stop()):
         backup.back_up_reporting(run)
     with pytest.raises(FileNotFoundError, match="dim_product_bak"):
         backup.restore_reporting(run, run.time)
