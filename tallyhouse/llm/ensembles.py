@@ -46,7 +46,7 @@ def feature_array(features: Iterable[Column]) -> Column:
 
 
 def fit_boosted_trees(examples: DataFrame, training: Training) -> Ensemble:
-    """Fit gradient-boosted trees to the ``features`` and the boolean ``label``; the score is the probability of true."""
+    """Fit gradient-boosted trees to the ``features`` and the boolean ``label``; the score is the chance of true."""
 
     def fit(sample: DataFrame) -> str:
         booster = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=LEARNING_RATE, seed=0)

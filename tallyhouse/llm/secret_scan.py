@@ -37,10 +37,10 @@ DICTIONARY = (
     "access", "account", "admin", "api", "application", "auth", "bar", "base", "cache", "change", "class", "client",
     "config", "content", "data", "default", "demo", "development", "disabled", "dummy", "enabled", "env", "error",
     "example", "fake", "false", "field", "file", "foo", "get", "handler", "here", "hidden", "host", "index", "info",
-    "input", "insert", "json", "key", "local", "main", "manager", "name", "none", "null", "optional", "pass", "password",
-    "path", "placeholder", "private", "production", "public", "read", "redacted", "replace", "request", "required",
-    "response", "sample", "secret", "self", "server", "service", "session", "settings", "string", "test", "text", "the",
-    "this", "todo", "token", "true", "type", "undefined", "user", "value", "with", "xxx", "your",
+    "input", "insert", "json", "key", "local", "main", "manager", "name", "none", "null", "optional", "pass",
+    "password", "path", "placeholder", "private", "production", "public", "read", "redacted", "replace", "request",
+    "required", "response", "sample", "secret", "self", "server", "service", "session", "settings", "string", "test",
+    "text", "the", "this", "todo", "token", "true", "type", "undefined", "user", "value", "with", "xxx", "your",
 )
 # Words beside a secret, and words beside other random-looking values.
 SECRET_CUES = (

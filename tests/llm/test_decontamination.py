@@ -79,7 +79,8 @@ def test_odd_rows_and_clashing_columns(spark, index_bytes):
     docs = with_clashing_columns(documents(spark, rows), "leaks")
     result = records(find_leaks(docs, benchmark(spark, items), Matching(index_bytes=index_bytes)))
     leaks = Counter((row["doc_id"], *leak.values()) for row in result for leak in row["leaks"])
-    assert leaks == {(20, 1, 1, 100_000): 1, (20, 2, 1, 100_000): 1, (None, None, 1, 0): 1, (22, 1, 1, 0): 2, (22, 2, 1, 0): 2}
+    tied = [(key, number, 1, start) for key, start in [(20, 100_000), (22, 0), (22, 0)] for number in (1, 2)]
+    assert leaks == Counter([*tied, (None, None, 1, 0)])
     assert len(result) == len(rows) and kept_clashing_columns(result)
 
 

@@ -71,7 +71,8 @@ def test_odd_rows_whole_texts_and_clashing_columns(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    tied = train_language_model(frame(spark, LABELLED, [("same", "zz"), ("same", "aa"), ("друг друг друг", "ru")]))
+    training = [("same", "zz"), ("same", "aa"), ("друг друг друг", "ru")]
+    tied = train_language_model(frame(spark, LABELLED, training))
     docs = with_clashing_columns(documents(spark, [(1, "same"), (2, "друг"), (3, None)]), "score")
     assert rows_of(identify_languages(docs, tied), "doc_id", "lang_pred", F.round("score", 2))[0] == (1, "aa", 0.5)
     assert records(keep_identified(docs, tied)) == records(docs)[1:2]

@@ -85,7 +85,7 @@ def test_context_decides_on_held_out_sentences(spark):
     training = [*sentences(2, 900), {"text": None, "spans": []}, {"text": "call 2025550143", "spans": None}]
     model = train_span_model(from_records(spark, LABELLED, training), training=Training(trees=5))
     held_out = list(sentences(3, 300))
-    found = {row["doc_id"]: row["spans"] for row in records(find_personal_data(from_records(spark, LABELLED, held_out), model))}
+    found = dict(find_personal_data(from_records(spark, LABELLED, held_out), model).collect())
     assert sum(places(found[row["doc_id"]]) == places(row["spans"]) for row in held_out) >= 294
 
 

@@ -47,7 +47,7 @@ def test_the_forest_removes_false_positives_from_held_out_files(spark, findings)
 
 def test_each_format_is_found_once_at_its_place(spark):
     cases = [
-        ("private_key", "é ", "-----BEGIN RSA PRIVATE KEY-----\n" + "A1" * 32 + "\n-----END RSA PRIVATE KEY-----", "\n"),
+        ("private_key", "é ", "-----BEGIN EC PRIVATE KEY-----\n" + "A1" * 32 + "\n-----END EC PRIVATE KEY-----", "\n"),
         ("cloud_key", "🙂 key=", "AKIA" + "Q7" * 8, ""),
         ("service_token", 'token: "', "ghp_" + "a1" * 18, '"'),
         ("web_token", "Bearer ", ".".join(["eyJ" + "a1" * 9] * 3), " x"),

@@ -21,7 +21,7 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
     hashes, bounds = shingle_sets(pa.array(["skipped", *texts], pa.string())[1:], width)
     found = [hashes[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
     split = [(text or "").lower().split() for text in texts]
-    expected = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()} for words in split]
+    expected = [{tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1)} - {()} for own in split]
     assert all(own == sorted(set(own)) for own in found)
     assert [len(set(a) & set(b)) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
 
