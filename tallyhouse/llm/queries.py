@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import ragged
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_leaks
 from tallyhouse.llm.jaccard import jaccard_join
@@ -19,7 +14,6 @@ from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tallyhouse.llm.pieces import decode_pieces, encode_pieces
 from tallyhouse.llm.token_store import read_tokens, write_tokens
 from tallyhouse.llm.word_codes import tokenizer_file
-from tallyhouse.llm.workers import batch_function
 from tallyhouse.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -62,15 +56,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write the documents' token ids to a scratch store, and report each one's place and checksum as read back."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, bounds = ragged.from_lists(lists)
-        return pa.array(map(zlib.crc32, np.split(ids.view("<u4"), bounds[1:-1])), pa.int64())
-
     store = scratch_folder(spark, "tokens")
     write_tokens(read_table(spark, folder, "documents"), store, tokenizer_file(BYTE_TOKENIZER, tokenizers), END_ID)
-    checksum = batch_function(spark, checksums, "bigint")
-    return read_tokens(spark, store).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return read_tokens(spark, store, as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -103,11 +103,14 @@ def write_tokens(
     return manifest
 
 
-def read_tokens(spark: SparkSession, folder: str, where: Column | str | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, folder: str, where: Column | str | None = None, *, as_bytes: bool = False
+) -> DataFrame:
     """The ``doc_id``, ``start``, ``n_tokens`` and ``ids`` of the documents in a store.
 
-    ``where`` is a condition on the index, such as ``doc_id = 7``; only the frames of those documents are read. A
-    dictionary that does not have the manifest's hash is an error, and so is a frame that fails its checksum.
+    ``where`` is a condition on the index, such as ``doc_id = 7``; only the frames of those documents are read. The
+    ids are an array, or ``as_bytes`` one string of little-endian unsigned 32-bit integers. A dictionary that does not
+    have the manifest's hash is an error, and so is a frame that fails its checksum.
     """
     files = Files(spark, folder)
     manifest = Manifest(**json.loads(files.read(f"{folder}/manifest.json")))
@@ -120,16 +123,19 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | str | None = N
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         for part in ragged.portions(index["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
             documents = [decompressor.decompress(frame) for frame in _frames(index[part], shards)]
-            ids = np.frombuffer(b"".join(documents), manifest.id_type)
-            counts = np.array([len(document) for document in documents]) // ids.itemsize
+            stored = np.frombuffer(b"".join(documents), manifest.id_type)
+            counts = np.array([len(document) for document in documents]) // stored.itemsize
+            ids, bounds = stored.astype("<i4"), ragged.bounds_of(counts)
+            column = ragged.to_bytes(ids, 4 * bounds).cast(pa.binary()) if as_bytes else ragged.to_lists(ids, bounds)
             rows = index[part].select(["doc_id", "start"]).append_column("n_tokens", pa.array(counts))
-            yield rows.append_column("ids", ragged.to_lists(ids.astype(np.int32), ragged.bounds_of(counts)))
+            yield rows.append_column("ids", column)
 
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     wanted = index if where is None else index.where(where)
     # The index is far smaller than what it points to, so its own size would give too few tasks.
     tasks = wanted.repartitionByRange(len(index.inputFiles()) or 1, "start").sortWithinPartitions("start")
-    return map_batches(tasks, read, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
+    id_type = "binary" if as_bytes else "array<int>"
+    return map_batches(tasks, read, f"doc_id bigint, start bigint, n_tokens bigint, ids {id_type}")
 
 
 @dataclass(frozen=True)

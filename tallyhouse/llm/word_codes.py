@@ -14,9 +14,9 @@ from tallyhouse.llm import ragged
 from tallyhouse.sources.files import Files
 
 # How many bytes of text are cut into words at a time.
-PORTION_BYTES = 2**24
+PORTION_BYTES = 2**22
 # About how many bytes of words and ids a worker remembers.
-MEMORY_BYTES = 2**25
+MEMORY_BYTES = 2**24
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,4 +55,6 @@ class WordCodes:
         while self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
+        # Arrow would hold on to the memory of the hash table, which the JVM beside this worker needs more.
+        pa.default_memory_pool().release_unused()
         return ragged.to_lists(spelled.values, spelled.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
