@@ -7,18 +7,20 @@ reads the model and normalizes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.viterbi import Lattice, MergeLattice
 from tallyhouse.llm.word_codes import PORTION_BYTES, WordCodes, read_model
-from tallyhouse.llm.workers import batch_function
+from tallyhouse.llm.workers import batch_function, map_batches
 
 # The character that stands for a space in a piece, and what the unknown piece decodes to.
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -50,6 +52,30 @@ def decode_pieces(rows: DataFrame, model_path: str, *, ids: str = "ids", text: s
     return rows.withColumn(text, decode(ids))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """The ``doc_id``, ``ids`` and ``n_tokens`` of each row, and whether the ids decode to its text: ``round_trip``.
+
+    It does what ``encode_pieces`` followed by ``decode_pieces`` does, in one worker and a few megabytes at a time.
+    A null text has null ids and no tokens, and comes back. Other columns are not read.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(docs.sparkSession, model_path))
+
+    def there_and_back(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model.value)
+        for part in ragged.text_portions(batch["text"], PORTION_BYTES):
+            texts = batch["text"][part]
+            ids = codec.encode(texts)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"][part],
+                "ids": ids,
+                "n_tokens": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+                "round_trip": pc.equal(codec.decode(ids), texts).fill_null(True),
+            })
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return map_batches(rows, there_and_back, "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean")
+
+
 class PieceCodec:
     """Encodes and decodes Arrow batches with a serialized BPE or unigram model whose pieces stay within words."""
 

@@ -11,7 +11,7 @@ from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.neighbours import build_index, nearest_neighbours
-from tallyhouse.llm.pieces import decode_pieces, encode_pieces
+from tallyhouse.llm.pieces import encode_and_verify
 from tallyhouse.llm.token_store import read_tokens, write_tokens
 from tallyhouse.llm.word_codes import tokenizer_file
 from tallyhouse.session import scratch_folder
@@ -63,16 +63,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
 
 def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's piece ids, their number, and whether decoding them gives its text back."""
-    return piece_round_trip(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+    return encode_and_verify(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it is linked to."""
     return jaccard_join(read_table(spark, folder, "documents"))
-
-
-def piece_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
-    """The ``doc_id``, ``ids`` and ``n_tokens`` of each row, and whether the ids decode to its text: ``round_trip``."""
-    both = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model_path), model_path, text="decoded")
-    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint")
-    return both.select("doc_id", "ids", n_tokens.alias("n_tokens"), F.expr("decoded <=> text").alias("round_trip"))
