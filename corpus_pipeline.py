@@ -2,10 +2,14 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All but
 the last return the columns that they were given, whatever those are called, and all turn an empty table into one.
+
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,10 @@ from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.language import keep_identified, train_language_model
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.queries import PIECE_MODEL, piece_round_trip
+from tallyhouse.llm.pieces import encode_and_verify
+from tallyhouse.llm.queries import PIECE_MODEL
 from tallyhouse.llm.word_codes import tokenizer_file
-from tallyhouse.session import materialize
+from tallyhouse.session import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``; a null text has null ids."""
-    return piece_round_trip(docs, tokenizer_file(PIECE_MODEL))
+    return encode_and_verify(docs, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [
@@ -73,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into token ids that are ready for training.")
+    parser.add_argument("folder", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder that takes the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
