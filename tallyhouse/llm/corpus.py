@@ -7,8 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import fits_broadcast
-
 # A document is its id and the hash of its text, so that an id which comes with two texts confuses nothing.
 KEY = ["doc", "version"]
 # Where a document without an id stands in the order of documents.
@@ -32,8 +30,11 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def join_texts(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join wide rows with narrow ``facts``, one per ``KEY``, by hashing, so that the texts are never sorted."""
-    return texts.join(facts if fits_broadcast(facts) else facts.hint("shuffle_hash"), KEY, how)
+    """Join wide rows with narrow ``facts``, one per ``KEY``, by hashing, so that the texts are never sorted.
+
+    The facts grow with the corpus, so they are not broadcast at any size.
+    """
+    return texts.join(facts.hint("shuffle_hash"), KEY, how)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
