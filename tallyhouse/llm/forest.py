@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import ragged
 from tallyhouse.llm.shingles import mix
 from tallyhouse.llm.workers import batch_function, ship_library
+from tallyhouse.operators.joins import large
 from tallyhouse.session import materialize
 
 # Of each MinHash value 16 bits are kept.
@@ -75,7 +76,7 @@ class Forest:
 
 
 def candidate_links(signed: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Links (``node``, ``other``) that connect the rows of ``signed`` (``node``, ``signature``) which may be similar."""
+    """Links (``node``, ``other``) that connect the possibly similar rows of ``signed`` (``node``, ``signature``)."""
     matched = _matched_prefixes(signed, forest, forest.safe_depth(threshold))
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     pairs = materialize(matched.groupBy(*ends).agg(F.max("depth").alias("depth")), "prefixes")
@@ -124,7 +125,7 @@ def _similarity_histogram(pairs: DataFrame, signed: DataFrame) -> tuple[np.ndarr
         return pa.array((_values(ours) == _values(theirs)).mean(axis=1))
 
     signatures = signed.select("node", "signature")
-    both = pairs.join(signatures, "node").join(signatures.toDF("other", "other_signature"), "other")
+    both = pairs.join(large(signatures), "node").join(large(signatures.toDF("other", "other_signature")), "other")
     similarity = batch_function(signed.sparkSession, agreement, "double")("signature", "other_signature")
     histogram = both.select(similarity.alias("similarity")).groupBy("similarity").count().toArrow()
     return histogram["similarity"].to_numpy(), histogram["count"].to_numpy()

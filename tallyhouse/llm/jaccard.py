@@ -23,7 +23,7 @@ from tallyhouse.llm.neighbourhoods import verified_links
 from tallyhouse.llm.shingles import NEAR_DUPLICATE_SIMILARITY, SHINGLE_WORDS, shingle_sets
 from tallyhouse.llm.workers import map_batches
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.ranking import without_copies
 from tallyhouse.session import materialize
 
@@ -106,9 +106,10 @@ def _with_shingles(candidates: DataFrame, docs: DataFrame, similarity: Similarit
             rows = batch[part].drop_columns("text").append_column("size", pa.array(np.diff(bounds)))
             yield rows.append_column("shingles", ragged.to_lists(hashes.view(np.int64), bounds))
 
-    texts = join_texts(keyed(docs, "text"), candidates, "inner").select("hood", "node", "copies", "text")
+    texts = without_copies(sift(keyed(docs, "text"), candidates, KEY), KEY)
+    texts = join_texts(texts, candidates, "inner").select("hood", "node", "copies", "text")
     schema = "hood bigint, node bigint, copies bigint, size bigint, shingles array<bigint>"
-    return map_batches(without_copies(texts, ["node"]), shingle, schema)
+    return map_batches(texts, shingle, schema)
 
 
 def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ It reports how many links each set has and one link per set, enough to connect t
 
 A crowded neighbourhood is usually one text in many small variations. Its centre is the shingles that most members
 hold. Members close enough to the centre, its core, are proven to be linked with each other, so only the remaining
-rim has to be compared, with itself and with the core.
+rim has to be compared, with itself and with the core. Or it is different texts that share some boilerplate. Members
+with too many shingles that no other member has are proven to have no link, and are not compared at all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.workers import ship_library
+from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import materialize
 
 # However small the sets are, a block is planned for no more than this many.
@@ -35,10 +38,14 @@ def verified_links(members: DataFrame, threshold: float, block_shingles: int) ->
     members = members.withColumn("load", F.greatest(F.col("size") / block_shingles, F.lit(1 / _SETS_PER_BLOCK)))
     hoods = members.groupBy("hood").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
     crowded = materialize(hoods.where("load > 1").drop("load"), "crowds")
+    hot_keys = HotKeys(members, ["hood"])
+    uncrowded = lookup(members, crowded, ["hood"], "left_anti", skewed_like=hot_keys)
+    tiles = uncrowded.withColumns(dict.fromkeys(("block", "low", "high"), F.lit(0)))
     if crowded.isEmpty():
-        return _compare(members.withColumns(dict.fromkeys(("block", "low", "high"), F.lit(0))), threshold)
+        return _compare(tiles, threshold)
 
-    crowds = materialize(_split_crowds(members, crowded, threshold), "cores")
+    members = lookup(members, crowded, ["hood"], "inner", skewed_like=hot_keys)
+    crowds = materialize(_split_crowds(members, hot_keys, threshold), "cores")
     in_core = F.col("in_core")
     layouts = crowds.groupBy("hood").agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(F.col("load")))).alias("rim_blocks"),
@@ -48,20 +55,26 @@ def verified_links(members: DataFrame, threshold: float, block_shingles: int) ->
     )
     crowds = lookup(crowds, materialize(layouts, "layouts"), ["hood"], "inner", skewed_like=crowds)
     proven = crowds.where(in_core).selectExpr("node", "core_copies - copies AS links", "root")
-    return _compare(_into_tiles(members, crowds), threshold).unionByName(proven)
+    return _compare(stack([tiles, _into_tiles(members, crowds)]), threshold).unionByName(proven)
 
 
-def _split_crowds(members: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """The members of the crowded neighbourhoods, and whether each is ``in_core``.
+def _split_crowds(crowds: DataFrame, hot_keys: HotKeys, threshold: float) -> DataFrame:
+    """The members of the crowded neighbourhoods that may have links, and whether each is ``in_core``.
 
     Two sets that lack m1 and m2 of the centre's c shingles and add e1 and e2 have a similarity of at least
     (c - m1 - m2) / (c + e1 + e2). That exceeds t if m + t e < (1 - t) c / 2 holds for both. A centre is less than
     twice as large as the mean set, since more than half of the sets hold each of its shingles.
     """
-    crowds = lookup(members, crowded, ["hood"], "inner", skewed_like=members)
-    holders = crowds.select("hood", "sets", F.explode("shingles").alias("shingle")).groupBy("hood", "sets", "shingle")
-    centres = holders.count().where("2 * count > sets").groupBy("hood").agg(F.collect_list("shingle").alias("centre"))
-    crowds = lookup(crowds, materialize(centres, "centres"), ["hood"], skewed_like=members)
+    uses = crowds.select("hood", "sets", "node", F.explode("shingles").alias("shingle"))
+    shingles = uses.groupBy("hood", "sets", "shingle").agg(F.count("*").alias("holders"), F.min("node").alias("holder"))
+    # One row for each member with the shingles that only it has, and one for each neighbourhood with its centre.
+    summary = shingles.groupBy("hood", F.expr("if(holders = 1, holder, NULL) AS node")).agg(
+        F.count("*").alias("unshared"), F.expr("collect_list(if(2 * holders > sets, shingle, NULL)) AS centre")
+    )
+    summary = materialize(summary, "centres")
+    crowds = crowds.join(summary.select("node", "unshared").hint("shuffle_hash"), "node", "left")
+    crowds = crowds.where(F.expr("(size - nvl(unshared, 0)) / size") >= threshold)
+    crowds = lookup(crowds, summary.where("node IS NULL").select("hood", "centre"), ["hood"], skewed_like=hot_keys)
     common, centre = F.array_size(F.array_intersect("shingles", "centre")), F.array_size("centre")
     drift = centre - common + threshold * (F.col("size") - common)
     in_core = F.coalesce(2 * drift < (1 - threshold) * centre, F.lit(False))
@@ -76,7 +89,7 @@ def _into_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
         F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim)).alias("block"),
         F.when(in_core, rim).otherwise(rim + core).alias("partners"),
     )
-    placed = members.join(places, "node", "left").fillna({"block": 0, "partners": 1}).where("partners > 0")
+    placed = members.join(places.hint("shuffle_hash"), "node").where("partners > 0")
     tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     return tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
