@@ -18,19 +18,24 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 
+# About how many links one task contracts, which bounds its memory whatever the session's settings are.
+LINKS_PER_TASK = 2**20
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Map each ``node`` of a two-column edge list to ``root``, the least node that it is connected to.
 
     Roots get no row of their own. Every pass is stored in the scratch space, which cuts its lineage.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
+    stored = links = materialize(links, "links")
     while True:
-        links = materialize(_contract_partitions(links), "components")
-        if _is_settled(links):
-            return links
-        links = _skip_to_grandparents(_keep_least_parent(links))
+        tasks = stored.count() // links_per_task + 1
+        stored = materialize(_contract_partitions(links.repartition(tasks)), "components")
+        if _is_settled(stored):
+            return stored
+        links = _skip_to_grandparents(_keep_least_parent(stored))
 
 
 def _keep_least_parent(links: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _contract_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links of each partition by stars. Rebalancing keeps partitions at the advisory size."""
+    """Replace the links of each partition by stars."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = list(batches)
@@ -79,4 +84,4 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         yield pa.record_batch({"node": nodes.take(children), "root": nodes.take(parent[children])})
 
     node_type = links.schema["node"].dataType.simpleString()
-    return links.hint("rebalance", "node").mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return links.mapInArrow(contract, f"node {node_type}, root {node_type}")

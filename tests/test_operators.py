@@ -223,13 +223,12 @@ def test_side_by_side_keeps_nulls(spark):
     assert rows_of(side_by_side(left, right)) == [(1, None, "x")]
 
 
-@pytest.mark.parametrize("partition_size", ["64m", "1"], ids=["one task", "links of a node in many tasks"])
-def test_components_of_chains_and_stars(spark, partition_size):
+@pytest.mark.parametrize("links_per_task", [10_000, 100], ids=["one task", "links of a node in many tasks"])
+def test_components_of_chains_and_stars(spark, links_per_task):
     nodes = random.Random(5).sample(range(1_000), 700)
     chain, star, pair = nodes[:300], nodes[300:698], nodes[698:]
     edges = [*pairwise(chain), *((max(star), node) for node in star), tuple(pair), tuple(pair[::-1]), (1_000, 1_000)]
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_size}):
-        roots = rows_of(connected_components(frame(spark, "a int, b int", edges).repartition(3)))
+    roots = rows_of(connected_components(frame(spark, "a int, b int", edges).repartition(3), links_per_task))
     assert roots == sorted((node, min(group)) for group in (chain, star, pair) for node in group if node != min(group))
 
 
