@@ -310,11 +310,3 @@ class Warehouse:
 
     def _new_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}/data/{uuid.uuid4().hex}"
-
-
-def _declared_split(table: Table, rows: DataFrame) -> Split | None:
-    split = Split(date_range(table.ranged_by), DATE_RANGES) if table.ranged_by else None
-    if table.quarantine is None or "reason" not in rows.columns:
-        return split
-    accepted, names = split or (F.lit(WHOLE), [WHOLE])
-    return Split(F.when(F.isnotnull("reason"), REJECTED).otherwise(accepted), [*names, REJECTED])
