@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.normalize import identified_customers, identified_products
@@ -28,6 +28,9 @@ from tallyhouse.tables import (
     STG_PRODUCTS,
 )
 
+# A history's partitions: the versions that ended in each month. The current ones end in the last month of all.
+_ENDED = "ended."
+
 
 @dataclass(frozen=True)
 class History:
@@ -59,22 +62,30 @@ class History:
         return self.load(run, after_batch(staging.read(self.source), run.settled_batch(self.table)))
 
     def load(self, run: Run, staged: DataFrame) -> Step:
-        """Take newly staged rows into the history. Only the keys among them have their versions redone."""
+        """Take newly staged rows into the history. Only the keys among them have their versions redone.
+
+        A state cannot change a version that ended before the eve of its day. Versions are therefore stored by the
+        month of their end, and the months before that of the earliest such eve are neither read nor written.
+        """
         warehouse = run.warehouse
         with run.step(f"update_{self.table.name}", self.table, "MERGE") as step:
             earlier = warehouse.read_if_exists(self.states)
-            fresh = warehouse.write(self.states, self.daily_states(staged))
+            reach = {"first_month": F.min(_month(F.date_sub("load_day", 1)))}
+            fresh = warehouse.write(self.states, self.daily_states(staged), measures=reach)
+            stored = {part.partition for part in warehouse.version(self.table).parts}
+            settled = _months_before(stored, fresh.measures["first_month"])
             states = fresh.read()
             touched = states.select(self.key).distinct()
             if earlier is not None:
                 states = self._last_of_day(earlier.join(touched, self.key, "left_semi").unionByName(states))
             redone = versions(states, self.key, "load_day", self.tracked).withColumn("redone", F.lit(True))
-            untouched = warehouse.read(self.table).join(touched, self.key, "left_anti")
-            rows = redone.unionByName(untouched, allowMissingColumns=True)
-            history = warehouse.write(self.table, rows, measures={"redone": F.count("redone")})
+            untouched = warehouse.read(self.table, stored - settled).join(touched, self.key, "left_anti")
+            month = _month(F.col("end_date"))
+            rows = redone.where(~month.isin(settled)).unionByName(untouched, allowMissingColumns=True)
+            history = warehouse.write(self.table, rows, partition=month, measures={"redone": F.count("redone")})
             # Should the run stop between the two, repeating it only adds states that are there already.
             warehouse.publish(self.states, fresh.parts, replacing=())
-            warehouse.publish(self.table, history.parts, replacing=None, mark=run.batch_id)
+            warehouse.publish(self.table, history.parts, replacing=stored - settled, mark=run.batch_id)
             warehouse.compact(self.states)
             step.rows = history.measures["redone"]
         return step
@@ -83,6 +94,15 @@ class History:
         return latest(states, [self.key, "load_day"], self.source.key)
 
 
+def _month(end_date: Column) -> Column:
+    return F.concat(F.lit(_ENDED), F.date_format(end_date, "yyyyMM"))
+
+
+def _months_before(partitions: set[str], month: str | None) -> set[str]:
+    """Those of the partitions that are earlier months; without a ``month``, all months."""
+    return {name for name in partitions if name.startswith(_ENDED) and (month is None or name < month)}
+
+
 def _customer_values(staged: DataFrame) -> DataFrame:
     values = {
         "customer_id": F.col("source_id"),

@@ -169,6 +169,21 @@ def test_a_history_is_the_same_however_its_rows_are_divided_over_loads(spark, ru
     assert_like_sql(run.warehouse.read(history.table), statement, odd_folder)
 
 
+def test_a_load_leaves_the_versions_that_ended_in_earlier_months_alone(spark, run):
+    def load(*costs):
+        rows = [product("P1", batch, load_timestamp=f"2024-{day}", unit_cost=cost) for batch, day, cost in costs]
+        histories.PRODUCTS.load(run, frame(spark, STG_PRODUCTS, rows))
+        return set(run.warehouse.version(histories.PRODUCTS.table).parts)
+
+    first = load((1, "01-10", 1), (2, "02-10", 2), (3, "03-10", 3), (4, "05-01", 4))
+    assert load() == first
+    # A second batch of 1 May takes that day's version back, which reopens the one that ended on 30 April.
+    second = load((5, "05-01", 3))
+    assert {part.partition for part in first & second} == {"ended.202402", "ended.202403"}
+    ends = rows_of(run.warehouse.read(histories.PRODUCTS.table), "unit_cost", "end_date")
+    assert ends == [(1, date(2024, 2, 9)), (2, date(2024, 3, 9)), (3, date(9999, 12, 31))]
+
+
 def test_a_stopped_or_repeated_append_doubles_no_fact(spark, run):
     orders = frame(spark, STG_ORDERS, [line("A"), line("A"), line("B", number=2)])
     clean = cleaned(spark, [customer("C1")], [product("P1")])
