@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, from a vantage-point tree on each shard of the vectors.
 
 Vectors are dealt to shards and queries to blocks by a hash of their ids, so no popular vector makes a hot spot and a
-task holds one shard and one block at a time. Each tree is built once, every block visits every shard, and each task
-keeps only a query's best results before they are merged. Nothing is broadcast.
+task searches one shard for one block at a time. Each tree is built once. Every block has to visit every shard, so the
+shards are gathered in racks of bounded size and a block is shuffled once per rack. Each task keeps only a query's best
+results before they are merged. No vector is broadcast.
 """
 
 from __future__ import annotations
@@ -50,7 +51,12 @@ def build_index(vectors: DataFrame, shard_bytes: int = 2**23, leaf_size: int = 2
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, count: int, relaxation: float = 1.0, block_bytes: int = 2**21
+    index: VectorIndex,
+    queries: DataFrame,
+    count: int,
+    relaxation: float = 1.0,
+    block_bytes: int = 2**21,
+    rack_shards: int = 16,
 ) -> DataFrame:
     """The ``count`` nearest vectors with another id for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -58,6 +64,9 @@ def nearest_neighbours(
     is exact. A greater one prunes more, and misses only vectors that are nearer than the last result by less than
     that factor. Queries are taken as ``build_index`` takes vectors, and meet only those of their own length. A query
     gets fewer rows if there are fewer vectors, and an empty index or no queries give none.
+
+    ``rack_shards`` is the most shards that a task holds. More of them take more memory and shuffle the queries less
+    often; the result is the same.
     """
     if relaxation < 1:
         raise ValueError("the relaxation must be at least 1")
@@ -74,13 +83,7 @@ def nearest_neighbours(
 
     dealt = _deal(queries, block_bytes).groupBy("dimensions", "part")
     blocks = dealt.applyInArrow(lambda block: _pack(block, *_matrix(block)), _PACK)
-    shards = index.trees.groupBy("dimensions").agg(F.max("part").alias("last"))
-    visits = blocks.join(shards, "dimensions").selectExpr(
-        "dimensions", "explode(sequence(0, last)) AS part", "ids AS query_ids", "vectors AS query_vectors"
-    )
-    # A visit is much work for its size, so the number of tasks is fixed instead of being left to adaptive execution.
-    visits = visits.repartition(shuffle_partitions(visits), "dimensions", "part").hint("merge")
-    meetings = visits.join(index.trees, ["dimensions", "part"])
+    meetings = _meetings(blocks, index.trees, rack_shards)
     found = map_batches(meetings, search, "query_id bigint, vec_id bigint, score double")
     best = top(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -93,6 +96,19 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
+def _meetings(blocks: DataFrame, trees: DataFrame, rack_shards: int) -> DataFrame:
+    """Each block of queries beside each tree of its dimensions. Shards share a rack only once every task has one."""
+    tasks, shards = shuffle_partitions(trees), F.max("part") + 1
+    needed = F.greatest(F.ceil(shards / rack_shards), F.least(shards, F.lit(tasks)))
+    racks = materialize(trees.groupBy("dimensions").agg(needed.alias("racks")), "racks")
+    racked = lookup(trees, racks, ["dimensions"], "inner").withColumn("rack", F.col("part") % F.col("racks"))
+    visits = lookup(blocks, racks, ["dimensions"], "inner").selectExpr(
+        "dimensions", "explode(sequence(0, racks - 1)) AS rack", "ids AS query_ids", "vectors AS query_vectors"
+    )
+    # A visit is much work for its size, so the number of tasks is fixed instead of being left to adaptive execution.
+    return visits.repartition(tasks, "dimensions", "rack").hint("merge").join(racked, ["dimensions", "rack"])
+
+
 def _deal(vectors: DataFrame, part_bytes: int) -> DataFrame:
     """The usable vectors, one per id, with their ``dimensions`` and a ``part`` among the vectors of that length."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
