@@ -53,7 +53,8 @@ def without_punctuation(texts: pa.Array) -> pa.Array:
 
 def words_of(texts: pa.Array) -> Units:
     """The words of each text; a null text has none."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    # Arrow's split can take white space at the very end of a text for a word, so none is left there.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts.fill_null(""))))
     data, edges = ragged.from_bytes(split.flatten())
     sizes = np.diff(edges)
     filled = np.flatnonzero(sizes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import ragged
@@ -17,6 +17,8 @@ TEXTS = st.none() | st.lists(st.sampled_from((*WORDS, *" \n\t " * 3))).map("".j
 
 @settings(database=None, deadline=None)
 @given(st.lists(TEXTS), st.integers(1, 5))
+@example(["  "], 1)
+@example(["a", "a\u00a0", "a \n", "a "], 1)
 def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
     hashes, bounds = shingle_sets(pa.array(["skipped", *texts], pa.string())[1:], width)
     found = [hashes[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
