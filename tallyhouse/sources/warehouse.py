@@ -38,6 +38,8 @@ from tallyhouse.sources.table import REJECTED, WHOLE, Table
 MAX_PARTS = 256
 # A month that only gains rows is written anew once it is spread over more parts than this.
 MAX_PARTS_OF_PARTITION = 48
+# A load counts the rows of up to this many partitions while it writes them. More take a second job.
+TALLIED_PARTITIONS = 2048
 
 # Stands for the root in version files, so that a warehouse can be moved or reached under another name.
 _ROOT = "<root>/"
@@ -223,7 +225,8 @@ class Warehouse:
         divided, tallies = rows, {"_rows": F.count("*")}
         if partition is not None:
             divided = rows.withColumn("part", partition)
-            tallies |= {"_names": F.collect_set("part"), "_rejected": F.count_if(F.col("part").startswith(REJECTED))}
+            # The sketch is exact as long as it has room for every name.
+            tallies["_sizes"] = F.expr(f"approx_top_k(part, {TALLIED_PARTITIONS}, {4 * TALLIED_PARTITIONS})")
         if table.sections == "month":
             # Otherwise every task would write a small file for every month.
             divided = divided.hint("rebalance", "part")
@@ -297,13 +300,11 @@ class Warehouse:
         return [part for part in self.version(table).parts if not part.is_in([REJECTED])]
 
     def _written_parts(self, path: str, seen: Mapping[str, object]) -> list[Part]:
-        """The parts of a divided load. Where its two totals don't tell their sizes, the files' footers do."""
-        names, rejected = sorted(seen["_names"]), seen["_rejected"]
-        if len({name.startswith(REJECTED) for name in names}) == len(names):
-            counts = {name: rejected if name.startswith(REJECTED) else seen["_rows"] - rejected for name in names}
-        else:
+        """The parts of a divided load. If its tally does not account for every row, the files' footers do."""
+        counts = dict(seen["_sizes"])
+        if sum(counts.values()) != seen["_rows"]:
             counts = dict(self.spark.read.schema("part string").parquet(path).groupBy("part").count().collect())
-        return [Part(f"{path}/part={name}", name, counts[name]) for name in names]
+        return [Part(f"{path}/part={name}", name, rows) for name, rows in sorted(counts.items())]
 
     def _version_path(self, table: Table, number: int) -> str:
         return f"{self.root}/{table.name}/versions/{number:010d}.json"

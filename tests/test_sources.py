@@ -17,7 +17,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.landing import land_extract, landed
 from tallyhouse.tables import ERROR_LOG, ORDER_HEADERS, ORDER_ITEMS, STG_ORDERS
 from tests.made_up import line
-from tests.support import frame, rows_of, write_folder
+from tests.support import frame, measured, rows_of, write_folder
 
 NOTES = Table(
     "notes",
@@ -46,6 +46,16 @@ def test_a_load_is_divided_into_ranges_and_rejects(warehouse, notes):
     assert rows_of(warehouse.rejects(NOTES)) == [(5, "BAD")]
 
 
+@pytest.mark.parametrize(("tallied", "times_read"), [(64, 1), (2, 2)])
+def test_partitions_are_counted_while_they_are_written(spark, warehouse, monkeypatch, tallied, times_read):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.TALLIED_PARTITIONS", tallied)
+    batches = spark.range(900, numPartitions=3).selectExpr("floor(sqrt(id)) AS batch_id")
+    with measured(spark) as work:
+        load = warehouse.replace(Table("batches", "batch_id bigint", sections="batch"), batches)
+    assert {part.partition: part.rows for part in load.parts} == {f"batch.{at}": 2 * at + 1 for at in range(30)}
+    assert work["rows_read"] == 900 * times_read
+
+
 def test_replacing_a_range_leaves_other_ranges_and_earlier_readers_alone(warehouse, notes):
     before, others = warehouse.read(NOTES), set(warehouse.read(NOTES, ["part_2023", "part_future"]).inputFiles())
     warehouse.replace(NOTES, warehouse.read(NOTES, ["part_2024"]).withColumn("id", F.lit(9)), partitions=["part_2024"])
