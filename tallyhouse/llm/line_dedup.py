@@ -4,13 +4,15 @@ Documents are reduced to outlines, the hashes and lengths of their lines. Shared
 earlier ones, a patience diff aligns each pair's outlines, and the common blocks are cut from the later text.
 
 A hash pairs a document only with its first holder. A passage in a million documents thus makes a million pairs, not
-their square, and no limit on partners is needed. The texts themselves are shuffled once at most.
+their square, and no limit on partners is needed. Of each pair the shorter outline travels to the longer one, so a
+book that many pages quote is not copied for each of them. The texts themselves are shuffled once at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.corpus import KEY, bind, join_texts, keyed, packed
-from tallyhouse.llm.patience import aligned_blocks, moved_blocks
+from tallyhouse.llm.outlines import Outline, repeated_lines
 from tallyhouse.llm.shingles import mix
 from tallyhouse.llm.workers import map_batches
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import large, lookup
 from tallyhouse.operators.ranking import without_copies
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import materialize
 
+_KEY_SCHEMA = pa.schema(dict.fromkeys(KEY, pa.int64()))
+# The key of the longer document of a pair, its host. The shorter one is its guest.
+_HOST = ["host_doc", "host_version"]
+# About how many lines of guests meet a host at a time, unless the host has more itself.
+_PARTY_LINES = 2**13
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -73,21 +82,22 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each document with the earlier ones, ``source_doc`` and ``source_version``, that it overlaps."""
-    schema = "doc bigint, version bigint, anchor bigint, chars int"
+    """The overlapping pairs: the ``KEY`` and ``lines`` of the shorter, whether it ``is_later``, and its ``_HOST``."""
+    schema = "doc bigint, version bigint, lines bigint, anchor bigint, chars int"
     anchors = map_batches(outlines, lambda batch: _anchors(batch, overlap.min_chars), schema)
-    holders = anchors.groupBy("anchor", "chars").agg(F.count("*").alias("holders"), F.min(F.struct(KEY)).alias("first"))
+    holder = F.struct(*KEY, "lines")
+    holders = anchors.groupBy("anchor", "chars").agg(F.count("*").alias("holders"), F.min(holder).alias("source"))
     is_rare = (F.col("holders") <= overlap.max_holders) | (F.col("chars") >= overlap.min_chars)
-    shared = holders.where((F.col("holders") > 1) & is_rare).selectExpr(
-        "anchor", "first.doc AS source_doc", "first.version AS source_version"
-    )
+    shared = holders.where((F.col("holders") > 1) & is_rare).select("anchor", "source")
     return (
         lookup(anchors, materialize(shared, "anchors"), ["anchor"], "inner", skewed_like=anchors)
-        .where("doc <> source_doc OR version <> source_version")
-        .groupBy(*KEY, "source_doc", "source_version")
+        .where(holder != F.col("source"))
+        .groupBy(holder.alias("later"), "source")
         .agg(F.sum("chars").alias("chars"))
         .where(F.col("chars") >= overlap.min_chars)
-        .drop("chars")
+        .withColumn("is_later", F.col("later.lines") <= F.col("source.lines"))
+        .selectExpr("is_later", "if(is_later, later, source) AS guest", "if(is_later, source, later) AS host")
+        .selectExpr("guest.*", "is_later", *(f"host.{name} AS host_{name}" for name in (*KEY, "lines")))
     )
 
 
@@ -110,39 +120,57 @@ def _anchors(outlines: pa.RecordBatch, min_chars: int) -> Iterator[pa.RecordBatc
         "anchor": np.concatenate((hashes, hashes[first] + steps_to[last] - steps_to[first])).view(np.int64),
         "chars": np.concatenate((lengths, np.full(len(first), min_chars, lengths.dtype))),
     })
+    holders = outlines.select(KEY).append_column("lines", pa.array(np.diff(bounds)))
     for distinct in anchors.group_by(anchors.column_names, use_threads=False).aggregate([]).to_batches():
-        keys = outlines.select(KEY).take(distinct["owner"])
+        keys = holders.take(distinct["owner"])
         yield keys.append_column("anchor", distinct["anchor"]).append_column("chars", distinct["chars"])
 
 
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """For each later document, as ``cut``, the numbers of its lines in blocks that one of its sources has too."""
-
-    def align(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sides = zip(*(batch[name] for name in ("source_hashes", "source_lengths", "hashes", "lengths")))
-        cuts = [_lines_to_cut(*(np.asarray(side.values) for side in pair), overlap) for pair in sides]
-        keys = batch.select(KEY).take(np.repeat(np.arange(len(cuts)), [len(cut) for cut in cuts]))
-        yield keys.append_column("line", pa.array([line for cut in cuts for line in cut], pa.int32()))
-
-    sources = outlines.toDF(*(f"source_{name}" for name in outlines.columns))
-    both = lookup(pairs, sources, ["source_doc", "source_version"], "inner", skewed_like=pairs)
-    lines = map_batches(lookup(both, outlines, KEY, "inner"), align, "doc bigint, version bigint, line int")
+    schema = "doc bigint, version bigint, line int"
+    lines = map_batches(_parties(pairs, outlines), lambda batch: _align(batch, overlap.min_block_chars), schema)
     return lines.groupBy(*KEY).agg(F.collect_set("line").alias("cut"))
 
 
-def _lines_to_cut(
-    source_hashes: np.ndarray, source_lengths: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, overlap: Overlap
-) -> list[int]:
-    filled = np.flatnonzero(lengths)
-    earlier, later = source_hashes[source_lengths > 0].tolist(), hashes[filled].tolist()
-    chars_before = ragged.bounds_of(lengths[filled])
-    aligned = aligned_blocks(earlier, later)
-    return [
-        line
-        for _, start, size in (*aligned, *moved_blocks(earlier, later, aligned))
-        if chars_before[start + size] - chars_before[start] >= overlap.min_block_chars
-        for line in range(filled[start], filled[start + size - 1] + 1)
-    ]
+def _parties(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each host's outline with those of its ``guests``, who are split into parties of a bounded number of lines.
+
+    A party has room for as many lines as the host has, so the host's further copies weigh no more than its guests.
+    """
+    room = F.greatest(F.max("host_lines"), F.lit(_PARTY_LINES))
+    hosts = materialize(pairs.groupBy(_HOST).agg(F.ceil(F.sum("lines") / room).alias("parties")), "hosts")
+    hot_keys = HotKeys(pairs, _HOST, KEY)
+    invited = lookup(pairs, hosts, _HOST, "inner", skewed_like=hot_keys, is_large=True)
+    guests = (
+        lookup(invited, outlines, KEY, "inner", skewed_like=hot_keys, is_large=True)
+        .groupBy(*_HOST, F.pmod(F.xxhash64(*KEY), "parties").alias("party"))
+        .agg(F.collect_list(F.struct(*outlines.columns, "is_later")).alias("guests"))
+    )
+    hosting = lookup(hosts, outlines.withColumnsRenamed(dict(zip(KEY, _HOST))), _HOST, "inner", is_large=True)
+    copies = hosting.selectExpr(*_HOST, "hashes", "lengths", "explode(sequence(0, parties - 1)) AS party")
+    return large(copies).join(guests, [*_HOST, "party"]).withColumnsRenamed(dict(zip(_HOST, KEY)))
+
+
+def _align(parties: pa.RecordBatch, min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    """The ``KEY`` and ``line`` of every line that the later of a host and a guest repeats from the earlier."""
+    guests = pa.RecordBatch.from_struct_array(parties["guests"].flatten())
+    arrivals = zip(count(len(parties)), _each_outline(guests), guests["is_later"].to_pylist())
+    cuts: list[set[int]] = [set() for _ in range(len(parties) + len(guests))]
+    for host_row, (host, size) in enumerate(zip(_each_outline(parties), parties["guests"].value_lengths().to_pylist())):
+        for guest_row, guest, is_later in islice(arrivals, size):
+            if is_later:
+                cuts[guest_row].update(repeated_lines(host.excerpt(guest), guest, min_block_chars))
+            else:
+                cuts[host_row].update(repeated_lines(guest, host.excerpt(guest), min_block_chars))
+    keys = pa.concat_batches([parties.select(KEY).cast(_KEY_SCHEMA), guests.select(KEY).cast(_KEY_SCHEMA)])
+    keys = keys.take(np.repeat(np.arange(len(cuts)), [len(cut) for cut in cuts]))
+    yield keys.append_column("line", pa.array([line for cut in cuts for line in cut], pa.int32()))
+
+
+def _each_outline(rows: pa.RecordBatch) -> Iterator[Outline]:
+    (hashes, bounds), (lengths, _) = ragged.from_lists(rows["hashes"]), ragged.from_lists(rows["lengths"])
+    return (Outline.of(hashes[start:end], lengths[start:end]) for start, end in pairwise(bounds.tolist()))
 
 
 def _without_lines(text: Column, cut: Column) -> Column:

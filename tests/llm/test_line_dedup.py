@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.line_dedup import Overlap, dedup_lines
+from tallyhouse.llm.outlines import Outline, repeated_lines
 from tallyhouse.llm.patience import Block, aligned_blocks, moved_blocks
 from tests import support
 from tests.llm.corpora import ODD_TEXTS, documents, kept_clashing_columns, prose, records, with_clashing_columns
-from tests.support import AS_IF_LARGE, rows_of
+from tests.support import AS_IF_LARGE, measured, rows_of
 
 
 def deduplicated(spark, *texts, overlap=Overlap()):
@@ -44,6 +47,16 @@ def test_a_unique_line_outweighs_frequent_ones():
     assert aligned_blocks("u}}}a", "}}}ub") == [Block(0, 3, 1)]
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 9), max_size=40), st.lists(st.integers(-4, 5), max_size=40), st.integers(1, 12))
+def test_an_excerpt_aligns_as_the_whole_outline_does(earlier, later, min_chars):
+    # A line is as long as its hash is large, so 0 is a blank line.
+    earlier, later = (Outline.of(np.array(lines, int), np.abs(np.array(lines, int))) for lines in (earlier, later))
+    whole = repeated_lines(earlier, later, min_chars)
+    assert repeated_lines(earlier.excerpt(later), later, min_chars) == whole
+    assert repeated_lines(earlier, later.excerpt(earlier), min_chars) == whole
+
+
 def test_the_later_document_loses_what_it_shares(spark):
     random = Random(1)
     a, b, c, d, e, f = (prose(random, 25) for _ in range(6))
@@ -87,6 +100,21 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
         assert deduplicated(spark, *texts) == expected
 
 
+@pytest.mark.parametrize("book_is_first", [True, False])
+def test_a_book_is_not_copied_for_each_page_that_it_overlaps(spark, book_is_first):
+    random = Random(5)
+    quotes, remarks = ([prose(random, 30) for _ in range(5_000)] for _ in range(2))
+    own = [[f"line {number} of chapter {chapter}" for number in range(3)] for chapter in range(len(quotes))]
+    book = [line for quote, lines in zip(quotes, own) for line in (quote, *lines)]
+    pages = [list(page) for page in zip(quotes, remarks)]
+    with support.settings(spark, AS_IF_LARGE), measured(spark) as work:
+        if book_is_first:
+            assert deduplicated(spark, book, *pages) == [book, *([remark] for remark in remarks)]
+        else:
+            assert deduplicated(spark, *pages, book) == [*pages, [line for lines in own for line in lines]]
+    assert work["bytes_shuffled"] < 4 * sum(len(line) for text in (book, *pages) for line in text)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     random = Random(4)
     long, twin = "\n".join(prose(random, 3) + str(number) for number in range(30_000)), prose(random, 30)
