@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.cleaning import queries as cleaning
+from tallyhouse.learning import queries as learning
 from tallyhouse.maintenance import queries as maintenance
 from tallyhouse.matching import queries as matching
 from tallyhouse.monitoring import queries as monitoring
@@ -196,6 +197,32 @@ ON_TWO_BATCHES = {
             ("C3", "Ana Ruiz", "bo@example.com", datetime(2025, 2, 3)),
         ],
     ),
+    quality.check_star_integrity: (
+        "constraint_type constraint_name broken_rows status",
+        [
+            *(("FOREIGN_KEY", name, 0, "PASS") for name in ("FACT_CUSTOMER", "FACT_DATE", "FACT_PRODUCT")),
+            *(
+                ("PRIMARY_KEY", name, 0, "PASS")
+                for name in ("AGG_DAILY_SALES", "DIM_CUSTOMER", "DIM_DATE", "DIM_PRODUCT", "FACT_SALES")
+            ),
+        ],
+    ),
+    analytics.approx_amount_quantiles: (
+        "order_month value_count percentile amount",
+        [
+            *((date(2024, 11, 1), 5, *point) for point in [(5, 10), (25, 10), (50, 10), (75, 10), (95, 20)]),
+            *((FEB_1, 4, *point) for point in [(5, 10), (25, 10), (50, 10), (75, 27), (95, 27)]),
+        ],
+    ),
+    learning.segment_customers: (
+        "customer_id recency_days order_count revenue segment",
+        [("C1", 28, 2, 47, 1), ("C2", 28, 1, 10, 0), ("C9", 28, 1, 10, 0)],
+    ),
+    # The only sale in 489 days of history is an outlier, so none is forecast.
+    learning.forecast_daily_revenue: (
+        "forecast_date actual_revenue baseline_revenue forecast_revenue",
+        [(FEB_1, 47, 20 / 489, 0), *((date(2025, 2, day), 0, 20 / 489, 0) for day in range(2, 22))],
+    ),
 }
 
 
@@ -259,6 +286,15 @@ ON_SOURCES = {
             ("A1", "Ana Ruiz", "ana@example.com", "b2b", "CRM_SALESFORCE"),
         ],
     ),
+    staging.stage_crm_customers: (
+        "source_id customer_name email source_system",
+        [("A1", "Ana Ruiz", "ana@example.com", "CRM_SALESFORCE")],
+    ),
+    # Those with one first name and postal code are compared, and the two Bo Lunds of one city.
+    matching.learn_customer_match_scores: (
+        "source_id_a source_id_b",
+        [("02", "03"), ("A1", "01"), ("A1", "A2"), ("A2", "01"), ("A3", "02"), ("A3", "03"), ("A3", "04")],
+    ),
     staging.stage_products: (
         "product_id unit_cost unit_price is_discontinued",
         [("P1", 4, 10, "Y"), ("P2", 0, 0, "N")],
@@ -403,3 +439,30 @@ CASES = [(TWO_BATCHES, ON_TWO_BATCHES), (SOURCES, ON_SOURCES), (EVERYTHING, ON_E
 )
 def test_the_answer_by_hand(spark, tmp_path, query, contents, columns, expected):
     assert rows_of(query(spark, write_folder(tmp_path, contents)), *columns.split()) == expected
+
+
+def test_the_sales_calendar_has_every_day_and_starts_each_fiscal_quarter_at_zero(spark, tmp_path):
+    calendar = reporting.sales_calendar(spark, write_folder(tmp_path, TWO_BATCHES))
+    days = rows_of(calendar, "date_value", "fiscal_quarter", "total_orders", "total_profit", "quarter_to_date_revenue")
+    assert len(days) == 11 * 365 + 3
+    assert set(days) >= {
+        (NOV_29, "FY2025Q1", 0, 0, 0),
+        (NOV_30, "FY2025Q1", 1, 8, 20),
+        (date(2024, 12, 31), "FY2025Q1", 0, 0, 20),
+        (date(2025, 1, 1), "FY2025Q2", 0, 0, 0),
+        (FEB_1, "FY2025Q2", 2, 21, Decimal("39.40")),
+    }
+
+
+def test_a_category_follows_the_name_even_against_a_wrong_label(spark, tmp_path):
+    products = [
+        product("P1", 1, 1, product_name="Oak table", load_timestamp="2024-01-01"),
+        product("P2", 1, 2, product_name="Green tea", category="food", load_timestamp="2024-01-01"),
+        product("P3", 2, 1, product_name="Pine table", category=None),
+        product("P4", 2, 2, product_name="Black tea", category="elec"),
+    ]
+    predictions = learning.predict_product_category(spark, write_folder(tmp_path, {STG_PRODUCTS: products}))
+    assert rows_of(predictions.drop("confidence")) == [
+        ("P3", "UNLABELLED", None, "FURNITURE"),
+        ("P4", "HELD_OUT", "ELECTRONICS", "FOOD & BEVERAGE"),
+    ]

@@ -56,6 +56,12 @@ def test_partitions_are_counted_while_they_are_written(spark, warehouse, monkeyp
     assert work["rows_read"] == 900 * times_read
 
 
+@pytest.mark.parametrize("condition", ["false", "id % 2 = 2"])
+def test_a_monthly_load_without_rows_has_no_parts(spark, warehouse, condition):
+    rows = spark.range(9).where(condition).selectExpr("id", "DATE '2024-06-01' AS day")
+    assert warehouse.replace(NOTES.variant("monthly", sections="month"), rows).parts == ()
+
+
 def test_replacing_a_range_leaves_other_ranges_and_earlier_readers_alone(warehouse, notes):
     before, others = warehouse.read(NOTES), set(warehouse.read(NOTES, ["part_2023", "part_future"]).inputFiles())
     warehouse.replace(NOTES, warehouse.read(NOTES, ["part_2024"]).withColumn("id", F.lit(9)), partitions=["part_2024"])
