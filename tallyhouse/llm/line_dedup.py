@@ -16,7 +16,7 @@ from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
@@ -40,7 +40,8 @@ _PARTY_LINES = 2**13
 class Overlap:
     """When two documents overlap, and what the later one then loses.
 
-    They overlap if they share rare lines of ``min_chars`` characters in all. A line is rare if at most
+    A document that repeats rare lines of ``min_chars`` characters in all overlaps the first holder of each of them,
+    however many those are. A line is rare if at most
     ``max_holders`` documents have it. Beyond that it may be a stock phrase, and it counts as part of a run of
     ``min_chars`` characters, which is too long to recur by chance however many documents have it. Common blocks
     under ``min_block_chars`` characters, such as a lone closing brace, stay.
@@ -94,6 +95,7 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
         .where(holder != F.col("source"))
         .groupBy(holder.alias("later"), "source")
         .agg(F.sum("chars").alias("chars"))
+        .withColumn("chars", F.sum("chars").over(Window.partitionBy("later")))
         .where(F.col("chars") >= overlap.min_chars)
         .withColumn("is_later", F.col("later.lines") <= F.col("source.lines"))
         .selectExpr("is_later", "if(is_later, later, source) AS guest", "if(is_later, source, later) AS host")

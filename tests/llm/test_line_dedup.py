@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -84,12 +85,24 @@ def test_rare_lines_pair_documents_and_stock_phrases_do_not(spark):
     assert deduplicated(spark, *texts, overlap=Overlap(max_holders=3)) == texts
 
 
+def test_shared_lines_go_although_their_first_holders_differ(spark):
+    random = Random(6)
+    pool = [prose(random, 20)[:59] + "." for _ in range(12)]
+    texts = [[line] for line in pool]
+    texts += [[line for shared in random.sample(pool, 3) for line in (shared, prose(random, 9))] for _ in range(30)]
+    common = [(later, set(texts[earlier]) & set(texts[later])) for earlier, later in combinations(range(len(texts)), 2)]
+    overlapping = [(later, lines) for later, lines in common if sum(map(len, lines)) >= 100]
+    result = deduplicated(spark, *texts)
+    assert overlapping and all(lines.isdisjoint(result[later]) for later, lines in overlapping)
+    assert result == [*texts[:12], *(text[1::2] for text in texts[12:])]
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     random = Random(3)
     passages = [[prose(random, random.choice((4, 30))) for _ in range(8)] for _ in range(30)]
     # Single lines of the frequent passage come first, so that no line's first holder has the whole of it.
     passages[0] = [prose(random, 5) for _ in range(12)]
-    texts, expected, seen = [[line] for line in passages[0]], [[line] for line in passages[0]], set()
+    texts, expected, seen = [[line] for line in passages[0]], [[line] for line in passages[0]], {0}
     for number in range(450):
         own = [prose(random, 20), prose(random, 20)]
         choice = 0 if number % 3 == 0 else random.randrange(1, 30)
