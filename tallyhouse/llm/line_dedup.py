@@ -1,6 +1,6 @@
 """Deleting blocks of lines that an earlier document already holds, by pairwise alignment.
 
-Documents are reduced to outlines, the hashes and lengths of their lines. Shared rare hashes pair each document with
+Documents are reduced to outlines, the hashes and lengths of their lines. Shared hashes pair each document with
 earlier ones, a patience diff aligns each pair's outlines, and the common blocks are cut from the later text.
 
 A hash pairs a document only with its first holder. A passage in a million documents thus makes a million pairs, not
@@ -40,15 +40,12 @@ _PARTY_LINES = 2**13
 class Overlap:
     """When two documents overlap, and what the later one then loses.
 
-    A document that repeats rare lines of ``min_chars`` characters in all overlaps the first holder of each of them,
-    however many those are. A line is rare if at most
-    ``max_holders`` documents have it. Beyond that it may be a stock phrase, and it counts as part of a run of
-    ``min_chars`` characters, which is too long to recur by chance however many documents have it. Common blocks
-    under ``min_block_chars`` characters, such as a lone closing brace, stay.
+    A document that repeats lines of ``min_chars`` characters in all overlaps the first holder of each of them,
+    however many documents have them. Common blocks under ``min_block_chars`` characters, such as a lone closing
+    brace, stay.
     """
 
     min_chars: int = 100
-    max_holders: int = 100
     min_block_chars: int = 20
 
 
@@ -88,8 +85,7 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     anchors = map_batches(outlines, lambda batch: _anchors(batch, overlap.min_chars), schema)
     holder = F.struct(*KEY, "lines")
     holders = anchors.groupBy("anchor", "chars").agg(F.count("*").alias("holders"), F.min(holder).alias("source"))
-    is_rare = (F.col("holders") <= overlap.max_holders) | (F.col("chars") >= overlap.min_chars)
-    shared = holders.where((F.col("holders") > 1) & is_rare).select("anchor", "source")
+    shared = holders.where(F.col("holders") > 1).select("anchor", "source")
     return (
         lookup(anchors, materialize(shared, "anchors"), ["anchor"], "inner", skewed_like=anchors)
         .where(holder != F.col("source"))

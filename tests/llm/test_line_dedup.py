@@ -77,12 +77,12 @@ def test_the_later_document_loses_what_it_shares(spark):
     assert result[5:] == [short, ["own", "lines"]]
 
 
-def test_rare_lines_pair_documents_and_stock_phrases_do_not(spark):
+@pytest.mark.parametrize("pages", [4, 101, 300])
+def test_scattered_lines_go_however_many_documents_hold_them(spark, pages):
     random = Random(2)
     scattered = [prose(random, 6) for _ in range(5)]
-    texts = [[line for shared in scattered for line in (shared, prose(random, 20))] for _ in range(4)]
+    texts = [[line for shared in scattered for line in (shared, prose(random, 20))] for _ in range(pages)]
     assert deduplicated(spark, *texts) == [texts[0], *(text[1::2] for text in texts[1:])]
-    assert deduplicated(spark, *texts, overlap=Overlap(max_holders=3)) == texts
 
 
 def test_shared_lines_go_although_their_first_holders_differ(spark):
