@@ -16,7 +16,7 @@ from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
@@ -40,12 +40,10 @@ _PARTY_LINES = 2**13
 class Overlap:
     """When two documents overlap, and what the later one then loses.
 
-    A document that repeats lines of ``min_chars`` characters in all overlaps the first holder of each of them,
-    however many documents have them. Common blocks under ``min_block_chars`` characters, such as a lone closing
-    brace, stay.
+    They overlap if they share a line, or a run of lines, of ``min_block_chars`` characters, however many documents
+    have it. Shorter common blocks, such as a lone closing brace, stay, unless they are the whole of both documents.
     """
 
-    min_chars: int = 100
     min_block_chars: int = 20
 
 
@@ -81,18 +79,16 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """The overlapping pairs: the ``KEY`` and ``lines`` of the shorter, whether it ``is_later``, and its ``_HOST``."""
-    schema = "doc bigint, version bigint, lines bigint, anchor bigint, chars int"
-    anchors = map_batches(outlines, lambda batch: _anchors(batch, overlap.min_chars), schema)
+    schema = "doc bigint, version bigint, lines bigint, anchor bigint"
+    anchors = map_batches(outlines, lambda batch: _anchors(batch, overlap.min_block_chars), schema)
     holder = F.struct(*KEY, "lines")
-    holders = anchors.groupBy("anchor", "chars").agg(F.count("*").alias("holders"), F.min(holder).alias("source"))
+    holders = anchors.groupBy("anchor").agg(F.count("*").alias("holders"), F.min(holder).alias("source"))
     shared = holders.where(F.col("holders") > 1).select("anchor", "source")
     return (
         lookup(anchors, materialize(shared, "anchors"), ["anchor"], "inner", skewed_like=anchors)
         .where(holder != F.col("source"))
-        .groupBy(holder.alias("later"), "source")
-        .agg(F.sum("chars").alias("chars"))
-        .withColumn("chars", F.sum("chars").over(Window.partitionBy("later")))
-        .where(F.col("chars") >= overlap.min_chars)
+        .select(holder.alias("later"), "source")
+        .distinct()
         .withColumn("is_later", F.col("later.lines") <= F.col("source.lines"))
         .selectExpr("is_later", "if(is_later, later, source) AS guest", "if(is_later, source, later) AS host")
         .selectExpr("guest.*", "is_later", *(f"host.{name} AS host_{name}" for name in (*KEY, "lines")))
@@ -100,28 +96,30 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _anchors(outlines: pa.RecordBatch, min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct lines, and the run of just ``min_chars`` characters that starts at each shorter one."""
+    """Each document's distinct runs that start or end at one of its lines and just reach ``min_chars`` characters.
+
+    Every block of that size is covered by such runs. A document that is shorter is one run.
+    """
     hashes, bounds = ragged.from_lists(outlines["hashes"])
     lengths, _ = ragged.from_lists(outlines["lengths"])
     filled = np.flatnonzero(lengths)
     hashes, lengths, owner = hashes[filled].view(np.uint64), lengths[filled], ragged.owners(bounds)[filled]
 
     chars_before = ragged.bounds_of(lengths)
-    first = np.flatnonzero(lengths < min_chars)
-    last = np.searchsorted(chars_before, chars_before[first] + min_chars) - 1
-    fits = last < np.searchsorted(owner, owner[first], side="right")
-    first, last = first[fits], last[fits]
+    line, reach = np.arange(len(owner)), max(min_chars, 1)
+    start, stop = (np.searchsorted(owner, owner, side=side) for side in ("left", "right"))
+    ahead = np.searchsorted(chars_before, chars_before[:-1] + reach)
+    behind = np.searchsorted(chars_before, chars_before[1:] - reach, side="right") - 1
+    opens, closes = (ahead <= stop) | (line == start), (start <= behind) & (behind < line)
+    first = np.concatenate((line[opens], behind[closes]))
+    last = np.concatenate((np.minimum(ahead, stop)[opens] - 1, line[closes]))
     # A run's hash adds up its steps from line to line, so it depends on their order and takes two lookups.
     steps_to = np.cumsum(mix(mix(np.roll(hashes, 1)) + hashes))
-    anchors = pa.table({
-        "owner": np.concatenate((owner, owner[first])),
-        "anchor": np.concatenate((hashes, hashes[first] + steps_to[last] - steps_to[first])).view(np.int64),
-        "chars": np.concatenate((lengths, np.full(len(first), min_chars, lengths.dtype))),
-    })
+    runs = hashes[first] + steps_to[last] - steps_to[first]
+    anchors = pa.table({"owner": owner[first], "anchor": runs.view(np.int64)})
     holders = outlines.select(KEY).append_column("lines", pa.array(np.diff(bounds)))
     for distinct in anchors.group_by(anchors.column_names, use_threads=False).aggregate([]).to_batches():
-        keys = holders.take(distinct["owner"])
-        yield keys.append_column("anchor", distinct["anchor"]).append_column("chars", distinct["chars"])
+        yield holders.take(distinct["owner"]).append_column("anchor", distinct["anchor"])
 
 
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) -> DataFrame:

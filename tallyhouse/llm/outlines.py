@@ -44,13 +44,16 @@ class Outline:
 
 
 def repeated_lines(earlier: Outline, later: Outline, min_block_chars: int) -> list[int]:
-    """The numbers of the later text's lines, blank ones included, in common blocks of at least ``min_block_chars``."""
+    """The numbers of the later text's lines, blank ones included, in common blocks of at least ``min_block_chars``.
+
+    A block that is the whole later text counts however short it is.
+    """
     sides = earlier.hashes.tolist(), later.hashes.tolist()
     numbers, chars_before = later.numbers.tolist(), ragged.bounds_of(later.lengths).tolist()
     aligned = aligned_blocks(*sides)
     return [
         line
         for _, start, size in (*aligned, *moved_blocks(*sides, aligned))
-        if chars_before[start + size] - chars_before[start] >= min_block_chars
+        if chars_before[start + size] - chars_before[start] >= min_block_chars or size == len(numbers)
         for line in range(numbers[start], numbers[start + size - 1] + 1)
     ]

@@ -62,18 +62,19 @@ def test_the_later_document_loses_what_it_shares(spark):
     random = Random(1)
     a, b, c, d, e, f = (prose(random, 25) for _ in range(6))
     short = [prose(random, 4) for _ in range(8)]
+    g = prose(random, 25)
     result = deduplicated(
         spark,
         [a, b, "}", c, "All rights reserved."],
         [d, f"  {a}\r", "", b, e, "All rights reserved."],
         [c, f, a, a],
         [a, b, "}", c, "All rights reserved."],
-        [prose(random, 25), "All rights reserved."],
+        [g, "All rights reserved."],
         short,
         ["own", *short[1:], "lines"],
     )
     assert result[:4] == [[a, b, "}", c, "All rights reserved."], [d, e], [f], []]
-    assert len(result[4]) == 2
+    assert result[4] == [g]
     assert result[5:] == [short, ["own", "lines"]]
 
 
@@ -97,6 +98,18 @@ def test_shared_lines_go_although_their_first_holders_differ(spark):
     assert result == [*texts[:12], *(text[1::2] for text in texts[12:])]
 
 
+def test_one_block_makes_a_pair_and_a_copy_is_emptied_however_short(spark):
+    line, run, tiny = "a line of twenty-nine letters", ["ten chars.", "ten others"], ["ok", "}"]
+    firsts = [[line, "}"], ["a", run[0]], ["b", run[1]], ["c", *run], tiny]
+    later = [[line, "}"], [line, "d", "}"], ["e", *run, "f"], tiny, [*tiny, "g"], ["}"]]
+    assert deduplicated(spark, *firsts, *later) == [*firsts, [], ["d", "}"], ["e", "f"], [], [*tiny, "g"], ["}"]]
+
+
+def test_a_block_goes_whole_although_its_long_line_was_first_seen_alone(spark):
+    line = "a line of twenty-nine letters"
+    assert deduplicated(spark, [line], ["a", line, "}"], ["b", line, "}"]) == [[line], ["a", "}"], ["b"]]
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     random = Random(3)
     passages = [[prose(random, random.choice((4, 30))) for _ in range(8)] for _ in range(30)]
