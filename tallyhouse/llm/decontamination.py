@@ -32,7 +32,7 @@ from tallyhouse.llm.shingles import (
     without_punctuation,
     words_of,
 )
-from tallyhouse.llm.simhash import HammingIndex, fingerprints
+from tallyhouse.llm.simhash import HammingIndex, fingerprints, radius_for
 from tallyhouse.llm.workers import batch_function
 from tallyhouse.operators.combine import stack
 from tallyhouse.session import materialize
@@ -49,16 +49,23 @@ _SHINGLES_AT_ONCE = 2**13
 class Matching:
     """When a window counts as an item: fingerprints within ``radius`` bits, and a similarity of ``threshold``.
 
-    The default radius admits about 94 of 100 windows just at the default threshold and every verbatim one; widen it
-    with a lower threshold. A benchmark of more than ``index_bytes`` of text is indexed in parts of about that size,
-    each with its own pass over the corpus, which bounds the broadcast and does not change the result.
+    Unless given, the radius is the least that is expected to admit a share ``recall`` of the windows just at the
+    threshold, 22 bits by default; every verbatim window is admitted. ``blocks`` only arranges the index. A benchmark
+    of more than ``index_bytes`` of text is indexed in parts of about that size, each with its own pass over the
+    corpus, which bounds the broadcast and does not change the result.
     """
 
     shingle_words: int = SHINGLE_WORDS
     threshold: float = NEAR_DUPLICATE_SIMILARITY
-    radius: int = 14
-    blocks: int = 5
+    radius: int | None = None
+    blocks: int | None = None
     index_bytes: int = 2**24
+    recall: float = 0.9999
+
+    def index(self, prints: np.ndarray) -> HammingIndex:
+        """An index of the fingerprints, by default with so many blocks that a probe flips two bits at most."""
+        radius = radius_for(self.threshold, self.recall) if self.radius is None else self.radius
+        return HammingIndex(prints, radius, self.blocks or radius // 3 + 1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -112,7 +119,7 @@ class _ItemsOfLength:
         self._length, self._threshold = hashes.shape[1], matching.threshold
         self._lightest = weights.sum(axis=1).min()
         prints = [fingerprints(hashes[rows], weights[rows]) for rows in self._portions(len(ids))]
-        self._index = HammingIndex(np.concatenate(prints), matching.radius, matching.blocks)
+        self._index = matching.index(np.concatenate(prints))
 
     def verified(self, shingles: Units, known: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The start, item and similarity of each matching window; ``known`` are the places of the items' shingles."""

@@ -5,6 +5,7 @@ The search follows Norouzi, Punjani and Fleet, "Fast Search in Hamming Space wit
 
 from __future__ import annotations
 
+import math
 from functools import cache
 from itertools import combinations
 
@@ -13,6 +14,8 @@ import numpy as np
 from tallyhouse.llm import ragged
 
 BITS = 64
+# A wide radius meets much of a table with each probe, so about this many pairs are searched at a time.
+_PAIRS_AT_ONCE = 2**22
 
 
 def fingerprints(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -22,6 +25,16 @@ def fingerprints(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > weights.sum(axis=1, keepdims=True), axis=1).view(np.uint64)[:, 0]
 
 
+def radius_for(similarity: float, recall: float) -> int:
+    """The least radius that holds a share ``recall`` of the pairs of bags with this Jaccard similarity.
+
+    A bit differs with a chance of the bags' angle over pi. The angle is that of features of about equal weight.
+    """
+    flip = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    chances = [math.comb(BITS, bits) * flip**bits * (1 - flip) ** (BITS - bits) for bits in range(BITS)]
+    return int(np.searchsorted(np.cumsum(chances), recall))
+
+
 class HammingIndex:
     """Finds every stored fingerprint that differs from a given one in at most ``radius`` bits.
 
@@ -38,12 +51,13 @@ class HammingIndex:
 
     def within_radius(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a position in ``wanted`` and the position of a stored fingerprint near it, each once."""
-        found = []
+        found = [np.empty(0, np.int64)]
         for (mask, flips), (values, order) in zip(_probes(self._radius, self._blocks), self._tables):
-            probe, entry = ragged.matches(values, ((wanted & mask)[:, None] ^ flips).ravel())
-            asked, stored = probe // len(flips), order[entry]
-            near = np.bitwise_count(wanted[asked] ^ self._stored[stored]) <= self._radius
-            found.append(asked[near] * len(self._stored) + stored[near])
+            for part in ragged.portions(np.full(len(wanted), len(values) + len(flips)), _PAIRS_AT_ONCE):
+                probe, entry = ragged.matches(values, ((wanted[part] & mask)[:, None] ^ flips).ravel())
+                asked, stored = part.start + probe // len(flips), order[entry]
+                near = np.bitwise_count(wanted[asked] ^ self._stored[stored]) <= self._radius
+                found.append(asked[near] * len(self._stored) + stored[near])
         return np.divmod(np.unique(np.concatenate(found)), len(self._stored))
 
 

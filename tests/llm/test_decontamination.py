@@ -12,7 +12,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.decontamination import BenchmarkIndex, Matching, decontaminate, find_leaks, weighted_shingles
-from tallyhouse.llm.simhash import HammingIndex, fingerprints
+from tallyhouse.llm.simhash import BITS, HammingIndex, fingerprints
 from tests.llm.corpora import ODD_TEXTS, documents, edited, kept_clashing_columns, prose, records, with_clashing_columns
 from tests.support import plan_of
 
@@ -29,7 +29,7 @@ def bag(words):
 
 
 def best_window(text, item, matching):
-    """The similarity and start of the best window of the item's size whose fingerprint is within the radius."""
+    """The similarity and start of the best window of the item's size within the radius, if one is given."""
     words, wanted = (re.findall(r"[^\W_]+", own.lower()) for own in (text, item))
     if len(words) < len(wanted):
         return 0, 0
@@ -37,7 +37,7 @@ def best_window(text, item, matching):
         fingerprints(*(sliding_window_view(part, len(wanted) - 4) for part in (shingles.hashes, shingles.sizes)))
         for shingles in (weighted_shingles(pa.array([own]), 5) for own in (text, item))
     )
-    near = np.flatnonzero(np.bitwise_count(ours ^ theirs) <= matching.radius).tolist()
+    near = np.flatnonzero(np.bitwise_count(ours ^ theirs) <= (matching.radius or BITS)).tolist()
     bags = {start: bag(words[start : start + len(wanted)]) for start in near}
     scores = [((own & bag(wanted)).total() / (own | bag(wanted)).total(), start) for start, own in bags.items()]
     return max(scores, key=lambda score: score[0], default=(0, 0))
@@ -53,7 +53,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, bloc
     assert np.array_equal(HammingIndex(stored, radius, blocks).within_radius(wanted), expected)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.5, radius=20, blocks=7)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.5), Matching(threshold=0.5, radius=20, blocks=7)])
 def test_leaks_equal_those_of_trying_every_window(matching):
     random = Random(1)
     items = [prose(random, random.choice((5, 14, 30, 30, 60, 120))) for _ in range(12)]
@@ -69,6 +69,18 @@ def test_leaks_equal_those_of_trying_every_window(matching):
     assert any(0 < leak[1] < 1 for leaks in found for leak in leaks)
 
 
+@pytest.mark.parametrize(("threshold", "words"), [(0.8, 52), (0.6, 26)])
+def test_edited_items_just_above_the_threshold_are_found(threshold, words):
+    random = Random(5)
+    items = [prose(random, words) for _ in range(600)]
+    texts = [edited(random, item, 1) for item in items]
+    bags = [(bag(text.split()), bag(item.split())) for text, item in zip(texts, items)]
+    expected = [(ours & theirs).total() / (ours | theirs).total() >= threshold for ours, theirs in bags]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), Matching(threshold=threshold))
+    assert [bool(leaks) for leaks in index.leaks(pa.array(texts)).to_pylist()] == expected
+    assert sum(expected) > 300
+
+
 @pytest.mark.parametrize("index_bytes", [2**20, 1500], ids=["one part", "several parts"])
 def test_odd_rows_and_clashing_columns(spark, index_bytes):
     random = Random(2)
