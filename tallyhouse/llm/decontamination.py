@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-For each length of item, a window of that many words slides over each whole text, one word at a time. A window's
-SimHash is looked up in a multi-index of the items' fingerprints, and each candidate is verified by the weighted
-Jaccard similarity of the two bags of shingles. A shingle weighs as much as its words are long, so runs of short,
-common words count for less.
+For each length of item, a window of that many words slides over each whole text, one word at a time; a shorter text
+is its own only window. A window's SimHash is looked up in a multi-index of the items' fingerprints, and each
+candidate is verified by the weighted Jaccard similarity of the two bags of shingles. A shingle weighs as much as its
+words are long, so runs of short, common words count for less.
 
 Fingerprinting every window at every length would cost far more than reading the corpus. A window's similarity is
 at most the share of its weight that any item of its length holds, so windows below the threshold in that share are
@@ -74,10 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     A leak has the ``item_id``, the best ``similarity`` and the ``first_word`` of the earliest window that reaches it;
     leaks are sorted by these. Case, ASCII punctuation and the kind of white space are ignored.
 
-    Items that are null or shorter than a shingle match nothing, and neither do texts that are null or shorter than
-    the item. Repeated items count once, items that tie are all listed, and an item's id may be null. Every document
-    is kept, repeated ones too; an empty benchmark leaks nowhere and an empty table stays empty. A column ``leaks`` is
-    replaced; all others pass through.
+    Items and texts that are null or shorter than a shingle match nothing. A text that is shorter than an item is
+    compared with it whole. Repeated items count once, items that tie are all listed, and an item's id may be null.
+    Every document is kept, repeated ones too; an empty benchmark leaks nowhere and an empty table stays empty. A
+    column ``leaks`` is replaced; all others pass through.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.isnotnull("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / matching.index_bytes)
@@ -123,10 +123,12 @@ class _ItemsOfLength:
 
     def verified(self, shingles: Units, known: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The start, item and similarity of each matching window; ``known`` are the places of the items' shingles."""
-        starts = self._promising_starts(shingles, known)
+        starts, stops = self._promising_windows(shingles, known)
         for part in self._portions(len(starts)):
             places = starts[part, None] + np.arange(self._length)
-            hashes, weights = shingles.hashes[places], shingles.sizes[places]
+            # A short window is filled up with shingles of no weight.
+            weights = shingles.sizes.take(places, mode="clip") * (places < stops[part, None])
+            hashes = shingles.hashes.take(places, mode="clip")
             for window, item in zip(*self._index.within_radius(fingerprints(hashes, weights))):
                 ours, theirs = _bag(hashes[window], weights[window]), _bag(self._hashes[item], self._weights[item])
                 common = (ours & theirs).total()
@@ -134,21 +136,24 @@ class _ItemsOfLength:
                 if similarity >= self._threshold:
                     yield int(places[window, 0]), int(item), similarity
 
-    def _promising_starts(self, shingles: Units, known: np.ndarray) -> np.ndarray:
-        """The windows within one text whose known weight reaches the threshold against theirs and an item's."""
+    def _promising_windows(self, shingles: Units, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and stops of the windows whose known weight reaches the threshold against theirs and an item's."""
         known_before = ragged.bounds_of(shingles.sizes[known])
 
-        def known_weight(starts: np.ndarray) -> np.ndarray:
-            first, last = np.searchsorted(known, (starts, starts + self._length))
+        def known_weight(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+            first, last = np.searchsorted(known, (starts, stops))
             return known_before[last] - known_before[first]
 
         # Each window is reached from the first known shingle in it, and holds no more than the window starting there.
-        leads = np.flatnonzero(known_weight(known) / self._lightest >= self._threshold)
+        leads = np.flatnonzero(known_weight(known, known + self._length) / self._lightest >= self._threshold)
         reach = np.minimum(np.diff(known, prepend=-1)[leads], self._length)
         starts = ragged.ranges(known[leads] - reach + 1, reach)
-        starts = starts[starts + self._length <= shingles.bounds[np.searchsorted(shingles.bounds, starts, "right")]]
-        weight = shingles.size_before[starts + self._length] - shingles.size_before[starts]
-        return starts[known_weight(starts) / np.maximum(weight, self._lightest) >= self._threshold]
+        rows = np.searchsorted(shingles.bounds, starts, "right") - 1
+        stops = np.minimum(starts + self._length, shingles.bounds[rows + 1])
+        is_whole = (stops - starts == self._length) | (starts == shingles.bounds[rows])
+        weight = shingles.size_before[stops] - shingles.size_before[starts]
+        kept = is_whole & (known_weight(starts, stops) / np.maximum(weight, self._lightest) >= self._threshold)
+        return starts[kept], stops[kept]
 
     def _portions(self, rows: int) -> Iterator[slice]:
         return ragged.portions(np.full(rows, self._length), _SHINGLES_AT_ONCE)

@@ -31,10 +31,14 @@ def bag(words):
 def best_window(text, item, matching):
     """The similarity and start of the best window of the item's size within the radius, if one is given."""
     words, wanted = (re.findall(r"[^\W_]+", own.lower()) for own in (text, item))
-    if len(words) < len(wanted):
+    if len(words) < 5:
         return 0, 0
+
+    def windows(part):
+        return sliding_window_view(part, min(len(part), len(wanted) - 4))
+
     ours, theirs = (
-        fingerprints(*(sliding_window_view(part, len(wanted) - 4) for part in (shingles.hashes, shingles.sizes)))
+        fingerprints(windows(shingles.hashes), windows(shingles.sizes))
         for shingles in (weighted_shingles(pa.array([own]), 5) for own in (text, item))
     )
     near = np.flatnonzero(np.bitwise_count(ours ^ theirs) <= (matching.radius or BITS)).tolist()
@@ -81,6 +85,15 @@ def test_edited_items_just_above_the_threshold_are_found(threshold, words):
     assert sum(expected) > 300
 
 
+def test_a_text_shorter_than_the_item_is_compared_whole():
+    words = prose(Random(6), 30).split()
+    parts = [words[start:stop] for start in range(8) for stop in (start, start + 4, *range(20, 31))] + [words[1:]]
+    index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(words)]}), Matching())
+    found = index.leaks(pa.array(" ".join(part) for part in parts)).to_pylist()
+    shares = [bag(part).total() / bag(words).total() for part in parts]
+    assert found == [[{"item_id": 1, "similarity": share, "first_word": 0}] if share >= 0.8 else [] for share in shares]
+
+
 @pytest.mark.parametrize("index_bytes", [2**20, 1500], ids=["one part", "several parts"])
 def test_odd_rows_and_clashing_columns(spark, index_bytes):
     random = Random(2)
@@ -92,7 +105,8 @@ def test_odd_rows_and_clashing_columns(spark, index_bytes):
     result = records(find_leaks(docs, benchmark(spark, items), Matching(index_bytes=index_bytes)))
     leaks = Counter((row["doc_id"], *leak.values()) for row in result for leak in row["leaks"])
     tied = [(key, number, 1, start) for key, start in [(20, 100_000), (22, 0), (22, 0)] for number in (1, 2)]
-    assert leaks == Counter([*tied, (None, None, 1, 0)])
+    share = bag(item.split()[:-1]).total() / bag(item.split()).total()
+    assert leaks == Counter([*tied, (None, None, 1, 0), (23, 1, share, 0), (23, 2, share, 0)])
     assert len(result) == len(rows) and kept_clashing_columns(result)
 
 
