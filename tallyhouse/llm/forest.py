@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.shingles import mix
-from tallyhouse.llm.workers import batch_function, ship_library
-from tallyhouse.operators.joins import large
+from tallyhouse.llm.workers import ship_library
 from tallyhouse.session import materialize
 
 # Of each MinHash value 16 bits are kept.
@@ -59,29 +58,15 @@ class Forest:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at similarity {threshold}")
         return max(depths)
 
-    def stopping_depth(self, similarities: np.ndarray, pairs: np.ndarray, threshold: float) -> int:
-        """Shorten the prefix until the links that it is expected to find make up the recall.
-
-        ``pairs`` counts the matched pairs by estimated similarity. A corpus of close copies stops at long prefixes,
-        and one with many borderline pairs goes on, at most to the safe depth. An estimate within three standard
-        errors below the threshold is taken for a link just at it.
-        """
-        error = np.sqrt(threshold * (1 - threshold) / (self.trees * self.height))
-        links = np.where(similarities >= threshold - 3 * error, pairs, 0)
-        similarities = np.maximum(similarities, threshold)
-        depth, safe = self.height, self.safe_depth(threshold)
-        while depth > safe and links @ self.chance(similarities, depth) < self.recall * links.sum():
-            depth -= 1
-        return depth
-
 
 def candidate_links(signed: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Links (``node``, ``other``) that connect the possibly similar rows of ``signed`` (``node``, ``signature``)."""
+    """Links (``node``, ``other``) that connect the possibly similar rows of ``signed`` (``node``, ``signature``).
+
+    Prefixes are shortened to the safe depth everywhere, so the chance to find a pair does not depend on other rows.
+    """
     matched = _matched_prefixes(signed, forest, forest.safe_depth(threshold))
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    pairs = materialize(matched.groupBy(*ends).agg(F.max("depth").alias("depth")), "prefixes")
-    depth = forest.stopping_depth(*_similarity_histogram(pairs, signed), threshold)
-    return pairs.where(F.col("depth") >= depth).select("node", "other")
+    return materialize(matched.select(*ends).distinct(), "prefixes")
 
 
 def _matched_prefixes(signed: DataFrame, forest: Forest, least_depth: int) -> DataFrame:
@@ -118,19 +103,6 @@ def _matched_prefixes(signed: DataFrame, forest: Forest, least_depth: int) -> Da
     return walked.unionByName(seams).where("node <> other").drop("label")
 
 
-def _similarity_histogram(pairs: DataFrame, signed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of signature values in which the pairs agree, and how many pairs have each."""
-
-    def agreement(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array((_values(ours) == _values(theirs)).mean(axis=1))
-
-    signatures = signed.select("node", "signature")
-    both = pairs.join(large(signatures), "node").join(large(signatures.toDF("other", "other_signature")), "other")
-    similarity = batch_function(signed.sparkSession, agreement, "double")("signature", "other_signature")
-    histogram = both.select(similarity.alias("similarity")).groupBy("similarity").count().toArrow()
-    return histogram["similarity"].to_numpy(), histogram["count"].to_numpy()
-
-
 def _values(labels: pa.Array) -> np.ndarray:
     return ragged.from_bytes(labels)[0].view(_VALUE).reshape(len(labels), -1)
 

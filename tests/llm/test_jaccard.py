@@ -61,15 +61,23 @@ def test_a_crowded_leaf_gives_about_one_link_per_member(spark):
     assert links >= {(node + 1, node) for node in range(1999)} and len(links) < 2100
 
 
-def test_prefixes_are_shortened_only_as_far_as_the_corpus_needs():
-    def depth(**pairs):
-        counts = np.array([pairs.get(name, 0) for name in ("far", "borderline", "close")])
-        return Forest().stopping_depth(np.array([0.3, 0.79, 0.97]), counts, 0.8)
-
-    assert depth(close=1000, far=1000) == depth() == 8
-    assert depth(close=1000, borderline=20) == 7
-    assert depth(close=1000, borderline=100) == 6
-    assert depth(borderline=1) == Forest().safe_depth(0.8) == 5
+def test_a_crowd_does_not_cost_other_rows_their_links(spark):
+    random = np.random.default_rng(5)
+    crowd, lone = random.integers(2**16, size=(2, 24, 8), dtype=np.uint16)
+    # These differ in a fifth of their values, and in no tree share more than the first five.
+    changes = np.zeros((24, 8), np.uint16)
+    changes[:, 5], changes[:14, 6] = 1, 1
+    rows = [(-1, lone), (-2, lone ^ changes), (-3, crowd ^ changes)]
+    others = spark.createDataFrame([(node, own.tobytes()) for node, own in rows], "node bigint, signature binary")
+    signed = others.union(spark.range(2000).select("id", F.lit(crowd.tobytes())))
+    links = rows_of(candidate_links(signed, Forest(), 0.8))
+    assert (-1, -2) in links and any(other == -3 for _, other in links)
+
+
+def test_prefixes_are_shortened_only_as_far_as_the_threshold_needs():
+    forest = Forest()
+    assert [forest.safe_depth(threshold) for threshold in (0.97, 0.86, 0.83, 0.8)] == [8, 7, 6, 5]
+    assert forest.chance(0.8, 5) >= forest.recall > forest.chance(0.8, 6)
     with pytest.raises(ValueError):
         Forest(trees=2).safe_depth(0.8)
 
