@@ -29,15 +29,15 @@ def link_customers(accounts: DataFrame, erp_customers: DataFrame, max_edits: int
 
     near = edit_distance_join(erp, crm, PLACE, probe_text="erp_name", entry_text="crm_name", max_edits=max_edits)
     crm_pools = crm.groupBy(*PLACE, "crm_name", "crm_pool").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    pairs = lookup(near, crm_pools, [*PLACE, "crm_name"], "inner")
-    pairs = lookup(pairs, erp.drop("kunnr").distinct(), [*PLACE, "erp_name"], "inner")
+    pairs = lookup(near, crm_pools, [*PLACE, "crm_name"], "inner", is_large=True)
+    pairs = lookup(pairs, erp.drop("kunnr").distinct(), [*PLACE, "erp_name"], "inner", is_large=True)
     answers = (
         pairs.groupBy("erp_pool", "crm_pool", "id", "size")
         .agg(F.min("edit_distance").alias("edit_distance"))
         .groupBy("erp_pool")
         .agg(F.min(F.struct("edit_distance", "id")).alias("best"), F.sum("size").alias("candidates"))
     )
-    linked = lookup(erp.select("kunnr", "erp_pool").distinct(), answers, ["erp_pool"], "inner")
+    linked = lookup(erp.select("kunnr", "erp_pool").distinct(), answers, ["erp_pool"], "inner", is_large=True)
     return linked.selectExpr("kunnr", "best.id AS account_id", "best.edit_distance", "candidates")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import large, lookup
 from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.session import materialize
 
@@ -68,12 +68,16 @@ def candidate_pairs(probes: DataFrame, entries: DataFrame, max_edits: int, small
 
 
 def _meet(probes: DataFrame, entries: DataFrame, crowded: DataFrame, block: Sequence[str], most: int) -> DataFrame:
-    """Pair probes and entries of the same group. A crowd that is left is salted into shares of ``most`` entries."""
+    """Pair probes and entries of the same group. A crowd that is left is salted into shares of ``most`` entries.
+
+    Neither side is broadcast: Spark takes the signatures to be as few as their texts, though each text gives many.
+    """
     shares = crowded.select("_group", F.ceil(F.col("size") / most).alias("_shares"))
     salt = F.pmod(F.xxhash64(*entries.columns), F.coalesce("_shares", F.lit(1)))
     entries = lookup(entries, shares, ["_group"]).withColumn("_share", salt).drop("_shares", "_rest")
-    visits = lookup(probes.drop("_rest"), entries.select("_group", "_share").distinct(), ["_group"], "inner")
-    return visits.join(entries, ["_group", "_share", *block]).drop("_group", "_share")
+    filled = entries.select("_group", "_share").distinct()
+    visits = lookup(probes.drop("_rest"), filled, ["_group"], "inner", is_large=True)
+    return visits.join(large(entries), ["_group", "_share", *block]).drop("_group", "_share")
 
 
 def _divide(texts: DataFrame, groups: DataFrame, max_edits: int, max_shift: int) -> DataFrame:

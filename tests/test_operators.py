@@ -257,3 +257,10 @@ def test_names_with_a_long_common_start_give_few_candidates_and_all_matches(spar
     found = edit_distance_join(probes, entries, ["block"], probe_text="probe", entry_text="entry", max_edits=2)
     all_pairs = probes.join(entries, "block").withColumn("edits", F.levenshtein("probe", "entry"))
     assert rows_of(found) == rows_of(all_pairs.where("edits <= 2"))
+
+
+def test_the_signatures_of_a_crowded_block_are_never_broadcast(spark):
+    names = spark.range(200).selectExpr("id % 2 AS block", "md5(string(id)) AS probe")
+    plan = plan_of(candidate_pairs(names, names.toDF("block", "entry"), 2))
+    meetings = [step for step in plan.splitlines() if "Join" in step and "Inner" in step]
+    assert "Generate" in plan and meetings and not any("Broadcast" in step for step in meetings)
