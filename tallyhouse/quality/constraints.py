@@ -123,17 +123,27 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def orphans(tables: Tables, relations: Iterable[Relation]) -> DataFrame:
-    """The child values that no parent holds, with their rows. Both sides are made distinct before they meet."""
-
-    def missing(relation: Relation) -> DataFrame:
-        children = tables.read(relation.child).where(relation.scope)
-        used = children.groupBy(F.col(relation.column).alias("value")).agg(F.count("*").alias("child_rows"))
-        held = stack(tables.read(table).select(column).toDF("value") for table, column in relation.parents.items())
-        return used.join(held.distinct(), "value", "left_anti").select(
-            F.lit(relation.name).alias("relation"), F.col("value").cast("string").alias("missing_key"), "child_rows"
+    """The child values that no parent holds, with their rows.
+
+    Children and parents of all relations are counted in one grouping, so a task keeps a single table of distinct
+    values and sorts nothing. Repeats of a value combine before the shuffle.
+    """
+
+    def mentions(relation: Relation) -> DataFrame:
+        used = tables.read(relation.child).where(relation.scope).select(relation.column, F.lit(False))
+        held = [tables.read(table).select(column, F.lit(True)) for table, column in relation.parents.items()]
+        return stack(values.toDF("value", "is_parent") for values in (used, *held)).select(
+            F.lit(relation.name).alias("relation"), F.col("value").cast("string").alias("missing_key"), "is_parent"
         )
 
-    return stack(map(missing, relations)).where(is_filled("missing_key"))
+    return (
+        stack(map(mentions, relations))
+        .where(is_filled("missing_key"))
+        .groupBy("relation", "missing_key")
+        .agg(F.count("*").alias("child_rows"), F.bool_or("is_parent").alias("is_held"))
+        .where("NOT is_held")
+        .drop("is_held")
+    )
 
 
 def integrity_report(tables: Tables, checked: Collection[Table]) -> DataFrame:
