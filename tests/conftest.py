@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs are over before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # Tests measure the stages of their jobs. Beyond this number Spark forgets stages, even new ones if skipped.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

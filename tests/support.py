@@ -141,6 +141,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     store = context.statusStore()
     for stage in map(store.lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId())):
         totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+        totals.update(rows_shuffled=stage.shuffleWriteRecords())
         tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks() + 1)
         fetched = [tasks.apply(at).taskMetrics().get().shuffleReadMetrics().recordsRead() for at in range(tasks.size())]
         totals |= Counter(most_rows_in_a_task=max(fetched, default=0))
