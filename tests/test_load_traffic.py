@@ -7,11 +7,13 @@ import shutil
 import pytest
 
 from tallyhouse.cleaning.jobs import update_clean_orders
+from tallyhouse.cleaning.layer import Clean
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.plans.loads import apply_staged
+from tallyhouse.reporting import fact_loads
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import CLEAN_ORDERS, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
+from tallyhouse.tables import CLEAN_ORDERS, FACT_SALES, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 from tests.made_up import customer, line, product
 from tests.support import Frames, measured, rows_of, settings, write_folder
 
@@ -51,3 +53,14 @@ def test_superseding_a_clean_order_does_not_shuffle_its_month(spark, run):
     assert work["rows_shuffled"] < LINES / 10
     assert rows_of(run.warehouse.read(CLEAN_ORDERS).where("is_duplicate = 'Y'"), *CLEAN_ORDERS.key) == [(1, 7)]
     assert run.warehouse.read(CLEAN_ORDERS).count() == LINES + 1
+
+
+def test_amending_a_fact_does_not_shuffle_its_month(spark, run):
+    keys = rows_of(run.warehouse.read(FACT_SALES), "order_id", "sales_id")
+    update_clean_orders(run, Frames(spark, {STG_ORDERS: [line("SO-7", 2, order_quantity=3), line("SO-8", 2, 2)]}))
+    with measured(spark) as work:
+        fact_loads.update_facts(run, Clean.read(run.warehouse).after(1))
+    facts = run.warehouse.read(FACT_SALES)
+    assert work["rows_shuffled"] < LINES / 10
+    assert rows_of(facts.where("batch_id = 2"), "order_id", "order_quantity") == [("SO-7", 3)]
+    assert rows_of(facts, "order_id", "sales_id") == keys
