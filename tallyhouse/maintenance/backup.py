@@ -74,7 +74,7 @@ def restore_reporting(run: Run, moment: datetime) -> None:
 def _copy(warehouse: Warehouse, source: Table, target: Table) -> Load:
     """Write the rows of ``source`` for ``target``, read them back and compare, without publishing them."""
     rows = warehouse.read_with_rejects(source)
-    load = warehouse.write(target, rows, measures={"fingerprint": fingerprint(source)})
+    load = warehouse.write(target, rows, measures={"fingerprint": fingerprint(source)}, is_gathered=True)
     found = load.read().agg(F.count("*") - load.rejected, fingerprint(source)).first()
     if tuple(found) != (warehouse.count(source), load.measures["fingerprint"]):
         raise BackupMismatch(f"{target.name} differs from {source.name}")

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.cleaning.jobs import update_clean_orders
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.control.run import AS_OF, Run
+from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
 from tallyhouse.plans.loads import apply_staged
 from tallyhouse.reporting import fact_loads
 from tallyhouse.sources.folder import Folder
@@ -64,3 +65,12 @@ def test_amending_a_fact_does_not_shuffle_its_month(spark, run):
     assert work["rows_shuffled"] < LINES / 10
     assert rows_of(facts.where("batch_id = 2"), "order_id", "order_quantity") == [("SO-7", 3)]
     assert rows_of(facts, "order_id", "sales_id") == keys
+
+
+def test_restoring_shuffles_no_fact(spark, run):
+    saved = rows_of(run.warehouse.read(FACT_SALES))
+    back_up_reporting(run)
+    with measured(spark) as work:
+        restore_reporting(run, run.time)
+    assert work["rows_shuffled"] < LINES / 10
+    assert rows_of(run.warehouse.read(FACT_SALES, ["part_future.202502"])) == saved
