@@ -74,3 +74,11 @@ def test_restoring_shuffles_no_fact(spark, run):
         restore_reporting(run, run.time)
     assert work["rows_shuffled"] < LINES / 10
     assert rows_of(run.warehouse.read(FACT_SALES, ["part_future.202502"])) == saved
+
+
+def test_recosting_compares_every_fact_once_and_moves_only_the_outdated(spark, run):
+    apply_staged(run, Frames(spark, {STG_PRODUCTS: [product("P2", 2, unit_cost=6)]}))
+    with measured(spark) as work:
+        fact_loads.recost(run)
+    assert work["rows_shuffled"] < 1.1 * LINES
+    assert rows_of(run.warehouse.read(FACT_SALES).groupBy("cost_amount").count()) == [(4, LINES - 1), (6, 1)]
