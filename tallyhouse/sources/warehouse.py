@@ -41,6 +41,8 @@ MAX_PARTS = 256
 MAX_PARTS_OF_PARTITION = 48
 # A load counts the rows of up to this many partitions while it writes them. More take a second job.
 TALLIED_PARTITIONS = 2048
+# Replaced files stay until an operator removes them, so smaller files are worth more than Spark's faster default.
+COMPRESSION = "zstd"
 
 # Stands for the root in version files, so that a warehouse can be moved or reached under another name.
 _ROOT = "<root>/"
@@ -243,7 +245,7 @@ class Warehouse:
             tallies["_last_key"] = F.max(table.identity)
         observation = Observation()
         observed = divided.observe(observation, *(value.alias(name) for name, value in {**tallies, **measures}.items()))
-        observed.write.parquet(path, partitionBy=None if partition is None else "part")
+        observed.write.parquet(path, partitionBy=None if partition is None else "part", compression=COMPRESSION)
         seen = observation.get
         parts = [Part(path, WHOLE, seen["_rows"])] if partition is None else self._written_parts(path, seen)
         filled = tuple(part._replace(last_key=seen.get("_last_key", 0)) for part in parts if part.rows)

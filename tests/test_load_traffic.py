@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tallyhouse.cleaning.jobs import update_clean_orders
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads import apply_staged
 from tallyhouse.reporting import fact_loads
 from tallyhouse.sources.folder import Folder
@@ -82,3 +84,16 @@ def test_recosting_compares_every_fact_once_and_moves_only_the_outdated(spark, r
         fact_loads.recost(run)
     assert work["rows_shuffled"] < 1.1 * LINES
     assert rows_of(run.warehouse.read(FACT_SALES).groupBy("cost_amount").count()) == [(4, LINES - 1), (6, 1)]
+
+
+def test_a_lookup_shuffles_no_more_than_a_plain_join(spark):
+    rows, table = spark.range(1).selectExpr("id + 1 AS key"), spark.range(100_000).selectExpr("id + 1 AS key")
+    with measured(spark) as plain:
+        expected = rows_of(rows.join(table, "key"))
+    with measured(spark) as work:
+        assert rows_of(lookup(rows, table, ["key"], "inner")) == expected
+    assert work["bytes_shuffled"] < 1.1 * plain["bytes_shuffled"]
+
+
+def test_facts_are_stored_with_the_denser_codec(history):
+    assert {file.suffixes[-2] for file in Path(history, FACT_SALES.name).rglob("*.parquet")} == {".zstd"}
