@@ -6,9 +6,11 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.jobs import update_clean_orders
 from tallyhouse.cleaning.layer import Clean
+from tallyhouse.cleaning.orders import clean_orders
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
 from tallyhouse.operators.joins import lookup
@@ -18,7 +20,7 @@ from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import CLEAN_ORDERS, FACT_SALES, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 from tests.made_up import customer, line, product
-from tests.support import Frames, measured, rows_of, settings, write_folder
+from tests.support import Frames, frame, largest_task_share, measured, rows_of, settings, write_folder
 
 LINES = 3000
 
@@ -97,3 +99,13 @@ def test_a_lookup_shuffles_no_more_than_a_plain_join(spark):
 
 def test_facts_are_stored_with_the_denser_codec(history):
     assert {file.suffixes[-2] for file in Path(history, FACT_SALES.name).rglob("*.parquet")} == {".zstd"}
+
+
+def test_the_lines_of_an_order_stay_together_unless_it_is_hot(spark):
+    orders = [f"SO-{number // 3}" for number in range(30_000)] + ["hot"] * 15_000
+    lines = frame(spark, STG_ORDERS, [line(order, 1, at, product_id=f"P{at}") for at, order in enumerate(orders)])
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        clean = clean_orders(lines, spark.range(1).selectExpr("'C1' AS customer_id"))
+        places = set(rows_of(clean, "order_id", F.spark_partition_id()))
+        assert largest_task_share(clean.where("order_id = 'hot'")) < 0.3
+    assert len(places) < 1.01 * len(set(orders))
