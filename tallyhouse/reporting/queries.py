@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.entities import clean_customers, clean_products
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.cleaning.normalize import identified_customers
-from tallyhouse.cleaning.orders import current_lines, priced
+from tallyhouse.cleaning.orders import current_lines, current_lines_by_order, priced
 from tallyhouse.control.run import AS_OF, FIRST_LOAD, Run, batch_id_of
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.reporting import dimensions, fact_loads, histories, star, summaries
@@ -119,9 +119,10 @@ def append_new_facts(
     """An append-only fact table after two loads, and which load booked each line."""
 
     def load(run: Run, staging: Tables) -> DataFrame:
-        clean = _clean(staging)
-        star.merge_dimensions(run, clean.customers, clean.products, clean.lines)
-        fact_loads.append_unseen_facts(run, staging.read(STG_ORDERS))
+        clean, orders = _clean(staging), staging.read(STG_ORDERS)
+        lines = priced(current_lines_by_order(orders, skewed_like=orders))
+        star.merge_dimensions(run, clean.customers, clean.products, lines)
+        fact_loads.append_unseen_facts(run, orders)
         return run.warehouse.read(FACT_SALES)
 
     load_number = F.when(F.col("posted_batch_id") == batch_id_of(first_load), 1).otherwise(2)

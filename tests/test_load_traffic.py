@@ -16,6 +16,7 @@ from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads import apply_staged
 from tallyhouse.reporting import fact_loads
+from tallyhouse.session import materialize
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import CLEAN_ORDERS, FACT_SALES, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
@@ -109,3 +110,11 @@ def test_the_lines_of_an_order_stay_together_unless_it_is_hot(spark):
         places = set(rows_of(clean, "order_id", F.spark_partition_id()))
         assert largest_task_share(clean.where("order_id = 'hot'")) < 0.3
     assert len(places) < 1.01 * len(set(orders))
+
+
+def test_appending_shuffles_only_the_keys_of_booked_lines(spark, run, staging):
+    staged = staging.read(STG_ORDERS).withColumn("payment_method", F.sha2("order_id", 512))
+    staged = materialize(staged.unionByName(frame(spark, STG_ORDERS, [line("SO-new", 2)])), "wide-lines")
+    with measured(spark) as work:
+        assert fact_loads.append_unseen_facts(run, staged).rows == 1
+    assert work["bytes_shuffled"] < 64 * LINES
