@@ -47,8 +47,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def content_draw(rows: DataFrame) -> Column:
+    """A number below 2**53 that looks random and depends only on the content of a row."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(2**53))
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows, chosen and ordered by a hash of their content; all rows if there are no more."""
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**53))
+    draw = content_draw(rows)
     share = min(1.0, most / max(rows.count(), 1))
     return rows.where(draw < share * 2**53).orderBy(draw).limit(most)

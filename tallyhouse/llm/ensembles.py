@@ -1,7 +1,8 @@
-"""Tree ensembles that Spark ML fits on a bounded sample and that score rows as one plain SQL expression."""
+"""Tree ensembles that Spark ML fits on all labelled rows and that score rows as one plain SQL expression."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -11,10 +12,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import bounded_sample
+from tallyhouse.llm.corpus import bounded_sample, content_draw
 
 # The weight of each boosted tree after the first.
 LEARNING_RATE = 0.3
+# About how many labelled rows one task holds while trees are fitted.
+ROWS_PER_TASK = 50_000
 
 # A split or a leaf in Spark ML's description of a tree, which lists them in preorder.
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<value>\S+)")
@@ -22,11 +25,11 @@ _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict:
 
 @dataclass(frozen=True)
 class Training:
-    """The number and depth of the trees, and the most labelled rows that they are fitted on."""
+    """The number and depth of the trees, which are fitted on all labelled rows unless ``max_rows`` is given."""
 
     trees: int = 15
     depth: int = 4
-    max_rows: int = 20_000
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,9 @@ def feature_array(features: Iterable[Column]) -> Column:
 def fit_boosted_trees(examples: DataFrame, training: Training) -> Ensemble:
     """Fit gradient-boosted trees to the ``features`` and the boolean ``label``; the score is the chance of true."""
 
-    def fit(sample: DataFrame) -> str:
+    def fit(rows: DataFrame) -> str:
         booster = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=LEARNING_RATE, seed=0)
-        model = booster.fit(sample)
+        model = booster.fit(rows)
         terms = (f"{weight}D * {_tree_sql(tree.toDebugString)}" for weight, tree in zip(model.treeWeights, model.trees))
         return f"1 / (1 + exp(-2 * ({' + '.join(terms)})))"
 
@@ -60,8 +63,8 @@ def fit_boosted_trees(examples: DataFrame, training: Training) -> Ensemble:
 def fit_random_forest(examples: DataFrame, training: Training) -> Ensemble:
     """Fit a random forest to the ``features`` and the boolean ``label``; the score is the share of votes for true."""
 
-    def fit(sample: DataFrame) -> str:
-        model = RandomForestClassifier(numTrees=training.trees, maxDepth=training.depth, seed=0).fit(sample)
+    def fit(rows: DataFrame) -> str:
+        model = RandomForestClassifier(numTrees=training.trees, maxDepth=training.depth, seed=0).fit(rows)
         return f"({' + '.join(_tree_sql(tree.toDebugString) for tree in model.trees)}) / {training.trees}"
 
     return _fit(examples, training, fit)
@@ -69,13 +72,19 @@ def fit_random_forest(examples: DataFrame, training: Training) -> Ensemble:
 
 def _fit(examples: DataFrame, training: Training, fit: Callable[[DataFrame], str]) -> Ensemble:
     """Rows without a label are left out. If all labels agree the score is that label, and without any it is 0."""
-    sample = bounded_sample(examples.where(F.isnotnull("label")), training.max_rows)
-    sample = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double")).cache()
+    labelled = examples.where(F.isnotnull("label"))
+    if training.max_rows is not None:
+        labelled = bounded_sample(labelled, training.max_rows)
+    # Spark ML's random choices follow the places of the rows, so those are made to depend on their content alone.
+    tasks = max(1, math.ceil(labelled.count() / ROWS_PER_TASK))
+    drawn = labelled.select("features", "label", content_draw(labelled).alias("draw"))
+    dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
+    rows = dealt.select(array_to_vector("features").alias("features"), F.col("label").cast("double")).cache()
     try:
-        least, greatest = sample.agg(F.min("label"), F.max("label")).first()
-        return Ensemble(f"{greatest or 0.0}D" if least == greatest else fit(sample))
+        least, greatest = rows.agg(F.min("label"), F.max("label")).first()
+        return Ensemble(f"{greatest or 0.0}D" if least == greatest else fit(rows))
     finally:
-        sample.unpersist()
+        rows.unpersist()
 
 
 def _tree_sql(description: str) -> str:

@@ -92,9 +92,9 @@ class SpanModel:
 def train_span_model(labelled: DataFrame, precision: float = 0.98, training: Training = Training()) -> SpanModel:
     """Learn from rows of a ``text`` and its true ``spans``, each with a ``kind``, a ``start`` and an ``end``.
 
-    The trees are fitted on at most ``training.max_rows`` proposals from two thirds of the texts. The thresholds admit
-    as many true spans as they can while all proposals from the other third reach ``precision``. Rows with a null in
-    either column are left out, and a model that has seen no true span adds none to the strict formats.
+    The trees are fitted on all proposals from two thirds of the texts. The thresholds admit as many true spans as
+    they can while all proposals from the other third reach ``precision``. Rows with a null in either column are left
+    out, and a model that has seen no true span adds none to the strict formats.
     """
     proposals = locate(propose(labelled.dropna(subset=["text", "spans"]), GENERATORS, "spans"))
 

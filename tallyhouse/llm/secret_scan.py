@@ -75,7 +75,7 @@ def candidate_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
 def train_secret_model(
     findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, training: Training = Training(trees=25, depth=9)
 ) -> SecretModel:
-    """Learn from at most ``training.max_rows`` rows of ``candidate_secrets`` that have a boolean ``is_secret``.
+    """Learn from all rows of ``candidate_secrets`` that have a boolean ``is_secret``.
 
     Rows with a null label are left out, and a model that has seen no secret reports none.
     """

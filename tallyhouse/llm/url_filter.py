@@ -1,6 +1,7 @@
 """Judging URLs: by explicit rules where one fits, and otherwise by gradient-boosted trees on lexical features.
 
-Rules and trees are column expressions, so judging reads only the URL and shuffles nothing.
+Rules and trees are column expressions, so judging reads only the URL. It shuffles nothing unless the model knows
+more suffixes than Spark will broadcast.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import bounded_sample
 from tallyhouse.llm.ensembles import Ensemble, Training, feature_array, fit_boosted_trees
 from tallyhouse.llm.lexical import covered, entropy, share
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -44,27 +46,27 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and for each kind of suffix a table of its statistics, which has no more rows than their sample."""
+    """The trees, and for each kind of suffix a table of its statistics over all labelled URLs."""
 
     trees: Ensemble
     suffixes: dict[str, DataFrame]
 
 
 def train_url_model(labelled: DataFrame, training: Training = Training()) -> UrlModel:
-    """Learn from at most ``training.max_rows`` distinct pairs of a ``url`` and whether it is ``blocked``.
+    """Learn from all distinct pairs of a ``url`` and whether it is ``blocked``.
 
     Rows with a null in either are left out. A model that has seen no blocked URL allows all.
     """
     pairs = labelled.select("url", F.col("blocked").alias("label")).dropna().distinct()
-    sample = materialize(_parsed(bounded_sample(pairs, training.max_rows)), "urls")
-    average = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
+    urls = materialize(_parsed(pairs), "urls")
+    average = urls.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
 
     def statistics(kind: str) -> DataFrame:
         excess = (F.count_if("label") - average * F.count("*")) / (F.count("*") + _SUFFIX_SMOOTHING)
-        return materialize(sample.groupBy(kind).agg(excess, F.count("*")).toDF(kind, *_statistics_of(kind)), kind)
+        return materialize(urls.groupBy(kind).agg(excess, F.count("*")).toDF(kind, *_statistics_of(kind)), kind)
 
     suffixes = {kind: statistics(kind) for kind in _SUFFIXES}
-    examples = _with_features(sample, suffixes).select("url", "features", "label")
+    examples = _with_features(urls, suffixes).select("url", "features", "label")
     return UrlModel(fit_boosted_trees(examples, training), suffixes)
 
 
@@ -125,6 +127,7 @@ def _with_features(parsed: DataFrame, suffixes: dict[str, DataFrame]) -> DataFra
         F.regexp_count(url, F.lit(r"%\p{XDigit}{2}")),
         *(F.col(name) for kind in suffixes for name in _statistics_of(kind)),
     ]
+    hot_keys = HotKeys(parsed, *([kind] for kind in suffixes))
     for kind, statistics in suffixes.items():
-        parsed = parsed.join(F.broadcast(statistics), kind, "left")
+        parsed = lookup(parsed, statistics, [kind], skewed_like=hot_keys)
     return parsed.withColumn("features", feature_array(features))

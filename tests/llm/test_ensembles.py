@@ -52,3 +52,10 @@ def test_lexical_measures(spark):
     assert of(entropy(text), None, "", "aaa", "abab", "a🙂.*") == [None, 0, 0, 1, 2]
     assert of(share(text, "[0-9]"), "", "a1b2") == [None, 0.5]
     assert of(nearness(text, ["key"]), "apiKey = ", "KEY_id:", "monkey ", "key a b c", "") == [1, 0.5, 0, 0.25, 0]
+
+
+def test_every_labelled_row_weighs_in_the_trees(spark):
+    rows = spark.range(60_000).selectExpr("array(double(id % 2)) AS features", "id % 2 = 1 OR id < 20000 AS label")
+    trees = fit_boosted_trees(rows, Training(trees=1, depth=1))
+    # A third of the even rows is true, so their leaf holds the mean of one +1 and two -1.
+    assert rows.select(trees.score("features")).first()[0] == pytest.approx(1 / (1 + np.exp(2 / 3)), abs=1e-12)
