hourly_incremental_load: sort fewer order lines in each task

Symptom: Tasks of a load held all their order lines in sort buffers, which spill once the lines outgrow a task's memory.
Evidence: On 0.10 GB the fullest tasks were all sorts: ranking lines before their shuffle (101 MB), picking an order's last row (92 MB), writing by batch or month (92 MB) and joining customers and products (76 MB).
Fix: Drop the sorts that no result needs. Lines stream past a hash table of their customers and products, are ranked only after the shuffle, and only an order's last row is sorted. A session that sets no number of concurrent writers gets the library's own, so writes do not sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2909 -> 2924 s, shuffle 15.49 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.39 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1040 -> 369 MB; at 6 GB of input CPU 12911 -> 12962 s, shuffle 128.38 -> 129.79 GB, spill 7.52 -> 0.00 GB, read 44.86 -> 44.02 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 1215 -> 872 MB; with hot keys, at 1 GB of input CPU 2900 -> 2578 s, shuffle 14.46 -> 14.10 GB, spill 0.42 -> 0.00 GB, read 6.46 -> 6.02 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 906 -> 374 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import coarse_status
 from tallyhouse.functions.money import zeroed
 from tallyhouse.functions.text import is_filled, tidied, title_case
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.ranking import latest
 
 CONTACT_FIELDS = ("customer_name", "email", "phone", "address", "city", "state", "zip_code", "country")
@@ -59,8 +60,10 @@ def order_sightings(staged: DataFrame) -> DataFrame:
 def intermediate_orders(staged: DataFrame) -> DataFrame:
     """The last row of each order in each batch, with missing amounts as 0 and a coarse status."""
     amounts = zeroed("order_quantity", "unit_price", "total_amount", "discount_percent", "tax_amount")
+    # The keys alone tell which rows are last, so a task need not hold the others to sort them.
+    last = staged.groupBy("batch_id", "order_id").agg(F.max("stg_order_id").alias("stg_order_id"))
     return (
-        order_sightings(staged)
+        order_sightings(sift(staged, last, last.columns))
         .withColumns({**amounts, **tidied("payment_method"), "status": coarse_status("status")})
         .withColumnRenamed("stg_order_id", "int_order_id")
     )

@@ -10,7 +10,7 @@ from tallyhouse.functions.codes import ORDER_STATUSES, PAYMENT_METHODS, is_void
 from tallyhouse.functions.money import percent_of, to_money, zeroed
 from tallyhouse.functions.text import flag
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.joins import having_keys, lookup
+from tallyhouse.operators.joins import having_keys, lookup, slim
 from tallyhouse.operators.ranking import latest, without_copies
 from tallyhouse.operators.skew import HotKeys, key_hash
 from tallyhouse.tables import CLEAN_ORDER_REJECTS, LINE_KEY, STG_ORDERS
@@ -71,7 +71,7 @@ def clean_orders(staged: DataFrame, known_customers: DataFrame) -> DataFrame:
         "reason": F.when(F.isnull("final_amount"), "OVERFLOW"),
     }
     versions = _distinct_versions(lines, hot_keys)
-    versions = lookup(versions, _known(known_customers), ["customer_id"], skewed_like=hot_keys)
+    versions = lookup(versions, slim(_known(known_customers)), ["customer_id"], skewed_like=hot_keys)
     return priced(versions).withColumns(derived).selectExpr(*CLEAN_ORDER_REJECTS.columns)
 
 

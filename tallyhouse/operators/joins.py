@@ -24,6 +24,14 @@ def large(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def slim(side: DataFrame) -> DataFrame:
+    """Mark a join side that has one short row per key, so that a shuffle deals it out evenly.
+
+    If it is too large to broadcast, each task holds its share of it and the other side streams past unsorted.
+    """
+    return side if fits_broadcast(side) else side.hint("shuffle_hash")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -12,7 +12,7 @@ from tallyhouse.cleaning.entities import current_customers, current_products
 from tallyhouse.cleaning.orders import current_lines, priced
 from tallyhouse.functions.codes import CATEGORIES, CUSTOMER_TYPES, VOID_STATUSES
 from tallyhouse.functions.money import or_zero, profit_percent, to_money
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, slim
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.reporting.calendar import CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallyhouse.sources.folder import Tables
@@ -91,7 +91,7 @@ def join_star(lines: DataFrame, star: Tables, skewed_like: DataFrame) -> DataFra
     """
     customers = star.read(DIM_CUSTOMER).where("is_current = 'Y'").select("customer_id", "customer_sk")
     products = star.read(DIM_PRODUCT).where("is_current = 'Y'").select("product_id", "product_sk", "unit_cost")
-    keyed = join_members(lines, customers, products, skewed_like)
+    keyed = join_members(lines, slim(customers), slim(products), skewed_like)
     return gathered(keyed, replace(FACT_SALES, ranged_by="order_date").partition(keyed))
 
 

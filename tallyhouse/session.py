@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A task writes its few date ranges and rejects side by side instead of sorting its rows first.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,8 +34,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide hot keys from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A task writes its few date ranges and rejects side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **WRITE_SETTINGS,
     # A table has a folder for each month, and listing a few years of them is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     **STATE_SETTINGS,
@@ -48,6 +49,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Give any session the ``WRITE_SETTINGS``, unless it has values of its own.
+
+    They stay set, since taking them back would break a write that another thread has already planned.
+    """
+    for name, value in WRITE_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -147,6 +147,20 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         totals |= Counter(most_rows_in_a_task=max(fetched, default=0))
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that afterwards holds the physical plan of every statement that the enclosed code ran."""
+    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def next_statement() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    plans, first = [], next_statement()
+    yield plans
+    plans += [store.execution(at).get().physicalPlanDescription() for at in range(first, next_statement())]
+
+
 class Stop(BaseException):
     """Stands for the death of the application: no job catches it."""
 

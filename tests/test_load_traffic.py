@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cleaning import normalize
 from tallyhouse.cleaning.jobs import update_clean_orders
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.cleaning.orders import clean_orders
@@ -16,14 +19,26 @@ from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads import apply_staged
 from tallyhouse.reporting import fact_loads
-from tallyhouse.session import materialize
+from tallyhouse.reporting.facts import join_star
+from tallyhouse.session import materialize, write_without_sorting
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import CLEAN_ORDERS, FACT_SALES, STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS
 from tests.made_up import customer, line, product
-from tests.support import Frames, frame, largest_task_share, measured, rows_of, settings, write_folder
+from tests.support import (
+    Frames,
+    frame,
+    largest_task_share,
+    measured,
+    plan_of,
+    recorded_plans,
+    rows_of,
+    settings,
+    write_folder,
+)
 
 LINES = 3000
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture(autouse=True)
@@ -118,3 +133,49 @@ def test_appending_shuffles_only_the_keys_of_booked_lines(spark, run, staging):
     with measured(spark) as work:
         assert fact_loads.append_unseen_facts(run, staged).rows == 1
     assert work["bytes_shuffled"] < 64 * LINES
+
+
+def test_a_load_on_a_plain_session_sorts_no_rows_to_write_them(spark, run):
+    with settings(spark, {WRITERS: 0}), recorded_plans(spark) as plans:
+        spark.conf.unset(WRITERS)
+        apply_staged(run, Frames(spark, {STG_ORDERS: [line("SO-7", 2, order_date=None)]}))
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any(re.search(r"part#\d+ ASC", plan) for plan in writes)
+    assert rows_of(run.warehouse.rejects(FACT_SALES), "order_id", "reason") == [("SO-7", "BAD_DATE")]
+
+
+def test_a_session_keeps_its_own_number_of_writers(spark):
+    with settings(spark, {WRITERS: 0}):
+        write_without_sorting(spark)
+        assert spark.conf.get(WRITERS) == "0"
+
+
+def test_fresh_and_booked_lines_are_ranked_in_one_sort(spark, run):
+    staged = [*[line("SO-7", 2, customer_id=None)] * 2, line("SO-new", 2, 2), line(None, 2, 3)]
+    update_clean_orders(run, Frames(spark, {STG_ORDERS: staged}))
+    fresh, customers = Clean.read(run.warehouse).after(1).lines, frame(spark, "customer_id string", [("C1",), (None,)])
+    lines = fact_loads.lines_of_customers(run.warehouse, fresh, customers)
+    assert plan_of(lines).count("Sort [_key_hash") == 1
+    counts = rows_of(lines.groupBy("batch_id", "customer_id").count())
+    assert counts == [(1, "C1", LINES - 1), (2, None, 1), (2, "C1", 1)]
+
+
+@pytest.mark.parametrize(("threshold", "join"), [(-1, "ShuffledHashJoin"), ("10m", "BroadcastHashJoin")])
+def test_lines_are_not_sorted_to_meet_their_customer_and_product(spark, run, threshold, join):
+    staged = frame(spark, STG_ORDERS, [line("A"), line("B", 1, 2, customer_id=None, product_id="P9")] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        clean = clean_orders(staged, frame(spark, "customer_id string", [("C1",), ("C1",), (None,)]))
+        keyed = join_star(clean, run.warehouse, staged)
+        assert re.findall(r"\w+Join", plan_of(keyed)) == [join] * 3
+        found = rows_of(keyed, "order_id", "customer_known", F.isnotnull("customer_sk"), "unit_cost")
+    assert found == [("A", "Y", True, 4), ("B", "N", False, None)]
+
+
+def test_cleansing_sorts_only_the_last_row_of_each_order(spark):
+    lines = [line(order, batch, number) for order in ("A", None) for batch in (1, 2) for number in range(100)] * 2
+    odd = [{**line("A"), "batch_id": None}, {**line("B"), "stg_order_id": None}]
+    with patch.object(normalize, "latest", wraps=normalize.latest) as latest:
+        cleansed = normalize.intermediate_orders(frame(spark, STG_ORDERS, lines + odd))
+    assert latest.call_args.args[0].count() < 10
+    last_rows = rows_of(cleansed, "order_id", "batch_id", "int_order_id")
+    assert last_rows == [("A", None, 1), ("A", 1, 99), ("A", 2, 99), ("B", 1, None)]
