@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.control.run import Run, batch_id_of
+from tallyhouse.operators.combine import side_by_side, stack
 from tallyhouse.reporting.summaries import refresh_daily_sales, size_and_total
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.records import Record, from_records
+from tallyhouse.sources.records import from_records
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
@@ -50,7 +51,7 @@ def back_up_reporting(run: Run) -> DataFrame:
             if run.warehouse.exists(copy := backup_of(table, run.time)):
                 raise FileExistsError(f"the backup {copy.name} exists already")
     reports = in_parallel(run.spark, *(partial(_back_up, run, table) for table in CONTROL_TOTALS))
-    return from_records(run.spark, _REPORT, reports)
+    return stack(reports)
 
 
 def restore_reporting(run: Run, moment: datetime) -> None:
@@ -81,17 +82,17 @@ def _copy(warehouse: Warehouse, source: Table, target: Table) -> Load:
     return load
 
 
-def _back_up(run: Run, table: Table) -> Record:
+def _back_up(run: Run, table: Table) -> DataFrame:
+    """Copy and verify one table. The copy is totalled only when the returned report is read."""
     warehouse, copy, control = run.warehouse, backup_of(table, run.time), CONTROL_TOTALS[table]
     with run.step("backup_reporting_tables", copy) as step:
         load = step.count(_copy(warehouse, table, copy))
         warehouse.publish(copy, load.parts, replacing=None, mark=warehouse.mark(table))
-    backup_rows, control_total = size_and_total(warehouse.read(copy), control).first()
-    return {
+    heading = {
         "table_name": table.name,
         "backup_name": copy.name,
         "source_rows": warehouse.count(table),
-        "backup_rows": backup_rows,
-        "control_total": control_total,
         "verified": True,
     }
+    totals = size_and_total(warehouse.read(copy), control).toDF("backup_rows", "control_total")
+    return side_by_side(from_records(run.spark, _REPORT, [heading]), totals)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import normalize
-from tallyhouse.cleaning.jobs import update_clean_orders
+from tallyhouse.cleaning.jobs import update_clean_layer, update_clean_orders
 from tallyhouse.cleaning.layer import Clean
 from tallyhouse.cleaning.orders import clean_orders
 from tallyhouse.control.run import AS_OF, Run
@@ -179,3 +179,46 @@ def test_cleansing_sorts_only_the_last_row_of_each_order(spark):
     assert latest.call_args.args[0].count() < 10
     last_rows = rows_of(cleansed, "order_id", "batch_id", "int_order_id")
     assert last_rows == [("A", None, 1), ("A", 1, 99), ("A", 2, 99), ("B", 1, None)]
+
+
+def test_an_update_finds_repeats_and_earlier_versions_in_one_scan_of_the_facts(spark, run):
+    update_clean_orders(run, Frames(spark, {STG_ORDERS: [line("SO-7", 2), line("SO-new", 2, 2)]}))
+    with measured(spark) as work:
+        fact_loads.update_facts(run, Clean.read(run.warehouse).after(1))
+    assert work["rows_read"] < 1.1 * LINES
+    assert rows_of(run.warehouse.read(FACT_SALES).where("posted_batch_id = 2"), "order_id") == [("SO-new",)]
+
+
+def test_odd_lines_keep_their_keys_across_months_and_the_quarantine(spark, warehouse):
+    def load(batch, customers, products, changes):
+        lines = [line(order, batch, at, **values) for at, (order, values) in enumerate(changes.items())]
+        staged = {STG_CUSTOMERS: customers, STG_PRODUCTS: products, STG_ORDERS: lines * 2}
+        apply_staged(Run(warehouse, AS_OF, batch), Frames(spark, staged))
+        return warehouse.read_with_rejects(FACT_SALES)
+
+    unchanged = {"anonymous": {"customer_id": None}, "undated": {"order_date": None}, None: {}}
+    waiting = {"buyer": {"customer_id": "X"}, "item": {"product_id": "Y"}, "namesake": {"product_id": "X"}}
+    first = load(1, [customer("C1")], [product("P1")], {**unchanged, **waiting, "moved": {"order_date": "2023-05-01"}})
+    second = load(2, [customer("X", 2)], [product("Y", 2)], {**unchanged, "moved": {}})
+    assert rows_of(second, "order_id", "sales_id") == rows_of(first, "order_id", "sales_id")
+    assert rows_of(second, "order_id", "reason", "posted_batch_id") == [
+        ("anonymous", "UNKNOWN_CUSTOMER", 1),
+        ("buyer", None, 2),
+        ("item", None, 2),
+        ("moved", None, 2),
+        ("namesake", "UNKNOWN_PRODUCT", 1),
+        ("undated", "BAD_DATE", 1),
+    ]
+
+
+def test_updating_the_clean_layer_does_not_count_its_history(spark, run):
+    with measured(spark) as work:
+        update_clean_layer(run, Frames(spark, {}))
+    assert work["rows_read"] < LINES / 10
+
+
+def test_a_backup_reads_each_table_and_each_copy_once(spark, run):
+    with measured(spark) as work:
+        report = back_up_reporting(run)
+    assert work["rows_read"] < 2.1 * LINES
+    assert rows_of(report)[-1] == ("fact_sales", "fact_sales_bak_20250301020000", LINES, LINES, 10 * LINES, True)
