@@ -106,14 +106,17 @@ def flag_changes(stored: DataFrame, later: DataFrame, new_customers: DataFrame)
     """The stored clean orders that a ``later`` one has ``_superseded``, and those of the new customers.
 
     There is one row for each change, with the order's key and the columns that tell where it is stored.
+    An order is listed under each line or customer whose arrival would change it, so one scan finds both kinds.
     """
-    superseded = having_keys(stored.where("is_duplicate = 'N'"), later.where("is_duplicate = 'N'"), LINE_KEY)
-    recognized = having_keys(stored.where("customer_known = 'N'"), new_customers, ["customer_id"])
+    key = ("_superseded", "_id", "_item")
+    line, customer = ("true", "order_id", "product_id"), ("false", "customer_id", "''")
+    arrived = later.where("is_duplicate = 'N'").selectExpr(*line), new_customers.selectExpr(*customer)
+    arrivals = stack(rows.toDF(*key) for rows in arrived)
     place = ("clean_order_id", "order_date", "is_duplicate", "customer_known", "reason")
-    return stack(
-        rows.select(*place, F.lit(True).alias(change))
-        for change, rows in {"_superseded": superseded, "_known": recognized}.items()
-    )
+    either = F.stack(F.lit(2), *map(F.expr, line + customer)).alias(*key)
+    listed = stored.where("is_duplicate = 'N' OR customer_known = 'N'").select(*place, either)
+    waiting = listed.where("if(_superseded, is_duplicate, customer_known) = 'N'")
+    return having_keys(waiting, arrivals, key).selectExpr(*place, "_superseded", "NOT _superseded AS _known")
 
 
 def restate(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import normalize
 from tallyhouse.cleaning.jobs import update_clean_layer, update_clean_orders
 from tallyhouse.cleaning.layer import Clean
-from tallyhouse.cleaning.orders import clean_orders
+from tallyhouse.cleaning.orders import clean_orders, flag_changes, restate
 from tallyhouse.control.run import AS_OF, Run
 from tallyhouse.maintenance.backup import back_up_reporting, restore_reporting
 from tallyhouse.operators.joins import lookup
@@ -222,3 +222,28 @@ def test_a_backup_reads_each_table_and_each_copy_once(spark, run):
         report = back_up_reporting(run)
     assert work["rows_read"] < 2.1 * LINES
     assert rows_of(report)[-1] == ("fact_sales", "fact_sales_bak_20250301020000", LINES, LINES, 10 * LINES, True)
+
+
+def test_superseded_orders_and_those_of_new_customers_are_found_in_one_scan(spark):
+    def order(key, order_id, product_id, customer_id, is_duplicate, customer_known):
+        ids = {"clean_order_id": key, "order_id": order_id, "product_id": product_id, "customer_id": customer_id}
+        return {**ids, "is_duplicate": is_duplicate, "customer_known": customer_known}
+
+    orders = [
+        order(1, "A", "P1", "C1", "N", "N"),
+        order(2, "A", "P1", "C1", "Y", "N"),
+        order(3, "A", "P1", "C1", "Y", "Y"),
+        order(4, "A", "P2", None, "N", "N"),
+        order(5, "B", "P1", None, "N", "N"),
+        order(6, "C1", "", "A", "N", "N"),
+    ]
+    stored = materialize(frame(spark, CLEAN_ORDERS.quarantine, orders), "stored-orders")
+    versions = [order(7, name, "P1", "C1", "N", "Y") for name in "AAB"] + [order(8, "A", "P2", "C1", "Y", "Y")]
+    later, customers = frame(spark, CLEAN_ORDERS, versions), frame(spark, "customer_id string", [("C1",), (None,)] * 2)
+    changes = flag_changes(stored, later, customers)
+    with measured(spark) as work:
+        assert rows_of(changes, "clean_order_id") == [(1,), (1,), (2,), (5,)]
+    flags = rows_of(restate(stored, changes), "clean_order_id", F.concat("is_duplicate", "customer_known"))
+    assert flags == [(1, "YY"), (2, "YY"), (3, "YY"), (4, "NN"), (5, "YN"), (6, "NN")]
+    assert flag_changes(stored, later.limit(0), customers.limit(0)).isEmpty()
+    assert 0 < work["rows_read"] <= len(orders)
